@@ -1,9 +1,4 @@
-"""Exact arithmetic on prices.
-
-Spark rounds a decimal quotient to its own scale first, so rounding it again can go the wrong way
-just below a half. The quotients here are cut off one digit past the wanted scale, by subtracting
-a remainder, and are then rounded once.
-"""
+"""Exact arithmetic on prices."""
 
 from __future__ import annotations
 
@@ -18,9 +13,17 @@ AMOUNT_SUM = DecimalType(30, 8)
 
 
 def _rounded_quotient(dividend: Column, divisor: Column, scale: int) -> Column:
-    last_digit = F.lit(Decimal(1).scaleb(-scale - 1))
-    divisible = dividend - F.try_mod(dividend, divisor * last_digit)
-    return F.round(F.try_divide(divisible, divisor), scale)
+    """The quotient rounded half-up, as if it had been computed with all its digits.
+
+    Spark rounds a quotient to its own scale first, which can lift one from just below a half onto
+    it. Only those are computed again, after subtracting the remainder, which is slow to find.
+    """
+    next_digit = Decimal(1).scaleb(-scale - 1)
+    quotient = F.try_divide(dividend, divisor).cast(DecimalType(36, scale + 2))
+    rounded = F.round(quotient, scale)
+    cut_off = F.try_divide(dividend - F.try_mod(dividend, divisor * next_digit), divisor)
+    is_on_half = F.abs(rounded - quotient) == 5 * next_digit
+    return F.when(is_on_half, F.round(cut_off, scale)).otherwise(rounded)
 
 
 def mean_amount(total: Column, count: Column) -> Column:

@@ -77,11 +77,14 @@ def whole_seconds(interval: Column) -> Column:
     return interval.cast("long")
 
 
+def seconds(interval: Column) -> Column:
+    """The exact length of an interval in seconds, as a decimal."""
+    return interval.cast("decimal(18,6)")
+
+
 def micros(interval: Column) -> Column:
     """The exact length of an interval in microseconds."""
-    seconds = whole_seconds(interval)
-    fraction = interval - duration(SECOND) * seconds
-    return seconds * MICROS_PER_SECOND + whole_seconds(fraction * MICROS_PER_SECOND)
+    return (seconds(interval) * MICROS_PER_SECOND).cast("long")
 
 
 def epoch_micros(time: Column) -> Column:
@@ -91,8 +94,7 @@ def epoch_micros(time: Column) -> Column:
 
 def epoch_millis(time: Column) -> Column:
     """Milliseconds since 1970, rounded down."""
-    total = epoch_micros(time)
-    return F.call_function("div", total - F.pmod(total, F.lit(1000)), F.lit(1000))
+    return F.floor(seconds(time - moment(EPOCH)) * 1000).cast("long")
 
 
 def from_epoch_millis(millis: Column) -> Column:

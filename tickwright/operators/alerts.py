@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.operators.joins import Lookup, lookup_join
-from tickwright.operators.ordered import previous, running_total, split_evenly, with_running
+from tickwright.operators.ordered import BLOCK, previous, rows_before, split_evenly, with_running
 from tickwright.operators.prices import latest_prices
 from tickwright.schemas import TICK_ORDER
 
@@ -74,32 +74,53 @@ def threshold_hits(rules: DataFrame, ticks: DataFrame) -> DataFrame:
 def episodes(rules: DataFrame, ticks: DataFrame) -> DataFrame:
     """One row per usable rule and unbroken run of ticks that meet it.
 
-    The ticks of a run, and the tick that clears it, all have the same number of misses before them.
+    Runs are found inside each block of ticks, where a run and the tick that clears it have the same
+    number of misses before them. Only the pieces at a block's two ends are then joined up.
     """
     usable = usable_rules(rules)
     blocks = split_evenly(ticks.select("symbol", *TICK_ORDER, "price"), TICK_ORDER)
-    judged = usable.join_to(blocks, ["symbol"]).withColumn("hit", _meets("price"))
-    hit, price = F.col("hit"), F.col("price")
-    counted = with_running(
-        judged.drop("symbol", "threshold"),
-        ["rule_id"],
-        TICK_ORDER,
-        misses=running_total((~hit).cast("long")),
-        after_hit=previous(hit),
-    )
-    first_tick = F.min(F.struct(*TICK_ORDER))
-    extreme = _by_direction(F.max(F.when(hit, price)), F.min(F.when(hit, price)))
-    return (
-        counted.where(hit | F.col("after_hit"))
-        .groupBy("rule_id", "comparator", F.coalesce("misses", F.lit(0)).alias("episode"))
+    watched = usable.join_to(blocks, ["symbol"], "left_semi").repartition(BLOCK, "symbol")
+    hit, price, piece = F.col("hit"), F.col("price"), F.col("piece")
+    rule_block = [BLOCK, "rule_id", "symbol"]
+    in_block = Window.partitionBy(*rule_block).orderBy(*TICK_ORDER)
+    pieces = (
+        usable.join_to(watched, ["symbol"])
+        .withColumn("hit", _meets("price"))
+        .withColumns(
+            {
+                "piece": F.count_if(~hit).over(rows_before(in_block)),
+                "may_clear": F.lag(hit, default=True).over(in_block),
+                "number": F.row_number().over(in_block),
+            }
+        )
+        .where(hit | F.col("may_clear"))
+        .groupBy(*rule_block, "comparator", piece)
         .agg(
-            first_tick["id"].alias("first_tick_id"),
-            first_tick["event_time"].alias("started_at"),
+            F.min_by("id", "number").alias("id"),
+            F.min("event_time").alias("event_time"),
             F.max(F.when(~hit, F.col("event_time"))).alias("cleared_at"),
             F.count_if(hit).alias("tick_count"),
-            extreme.alias("extreme_price"),
+            F.max(F.when(hit, price)).alias("highest"),
+            F.min(F.when(hit, price)).alias("lowest"),
+        )
+    )
+
+    # Pieces in the middle of a block are complete, and stay out of the rule-wide window.
+    inner_block = F.when((piece > 0) & F.col("cleared_at").isNotNull(), F.col(BLOCK))
+    in_order = Window.partitionBy("rule_id", "inner_block").orderBy(BLOCK, piece)
+    return (
+        pieces.withColumn("inner_block", inner_block)
+        .withColumn("episode", F.count("cleared_at").over(rows_before(in_order)))
+        .groupBy("rule_id", "comparator", "inner_block", "episode")
+        .agg(
+            F.min_by("id", BLOCK).alias("first_tick_id"),
+            F.min("event_time").alias("started_at"),
+            F.max("cleared_at").alias("cleared_at"),
+            F.sum("tick_count").alias("tick_count"),
+            _by_direction(F.max("highest"), F.min("lowest")).alias("extreme_price"),
         )
-        .drop("comparator", "episode")
+        .where(F.col("tick_count") > 0)
+        .drop("comparator", "inner_block", "episode")
     )
 
 

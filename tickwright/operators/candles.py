@@ -11,7 +11,7 @@ any number of intervals costs one pass over the ticks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -80,9 +80,9 @@ def summarise(ticks: DataFrame, minutes: int) -> DataFrame:
     return by_window(ticks, minutes).agg(*summary_figures())
 
 
-def merge_summaries(summaries: DataFrame, minutes: int) -> DataFrame:
+def merge_summaries(summaries: DataFrame, minutes: int, *more_figures: Column) -> DataFrame:
     """Summaries merged into windows of the same length or a multiple of it."""
-    return by_window(summaries, minutes, "window_start").agg(*_merged_figures())
+    return by_window(summaries, minutes, "window_start").agg(*_merged_figures(), *more_figures)
 
 
 def candle_columns(minutes: Column | int) -> list[Column]:
@@ -136,22 +136,26 @@ def roll_up(candles: DataFrame, minutes: int) -> DataFrame:
     """
     order = F.struct("window_start", "id")
     weight = F.when(F.col("trade_count") > 0, F.col("trade_count")).cast("decimal(17,0)")
-    return (
-        by_window(candles, minutes, "window_start")
-        .agg(
-            F.min_by("open_price", order).alias("open_price"),
-            F.max_by("close_price", order).alias("close_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            mean_amount(F.sum(F.col("avg_price") * weight), F.sum(weight).cast("long")).alias(
-                "avg_price"
-            ),
-            F.sum("total_volume").cast(AMOUNT_SUM).alias("total_volume"),
-            F.sum("trade_count").alias("trade_count"),
-            F.count("*").alias("candle_count"),
-        )
-        .transform(lambda rolled: rolled.select(*CANDLE_KEY, *rolled.columns[2:]))
-    )
+    figures = {
+        "open_price": F.min_by("open_price", order),
+        "close_price": F.max_by("close_price", order),
+        "high_price": F.max("high_price"),
+        "low_price": F.min("low_price"),
+        "avg_price": mean_amount(F.sum(F.col("avg_price") * weight), F.sum(weight).cast("long")),
+        "total_volume": F.sum("total_volume").cast(AMOUNT_SUM),
+        "trade_count": F.sum("trade_count"),
+        "candle_count": F.count("*"),
+    }
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return by_window(candles, minutes, "window_start").agg(*named).select(*CANDLE_KEY, *figures)
+
+
+def coarsest_source(stored_intervals: Iterable[int], minutes: int) -> int:
+    """Of the stored intervals that roll up to ``minutes``, the one with the fewest rows to read."""
+    fitting = [stored for stored in stored_intervals if minutes % stored == 0]
+    if not fitting:
+        raise ValueError(f"no stored interval divides {minutes} minutes")
+    return max(fitting)
 
 
 def candles_with_late_ticks(

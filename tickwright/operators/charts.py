@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.decimals import AMOUNT_SUM, dollar_text, exact_mean, whole_quotient
 from tickwright.functions.times import DAY, HOUR, MINUTE, floor_time, moment
 from tickwright.operators.candles import candles_from_summaries, merge_summaries, summarise
 from tickwright.operators.joins import lookup_join
-from tickwright.operators.ordered import split_by_day, with_place, with_position
+from tickwright.operators.ordered import with_place
 from tickwright.operators.prices import latest_prices, trailing
 from tickwright.schemas import TICK_ORDER
 from tickwright.session import checkpointed, checkpointed_with
@@ -87,14 +87,10 @@ def candlesticks(
 def recent_candles(
     candles: DataFrame, symbol: str, now: datetime, span: timedelta = SERIES_SPAN
 ) -> DataFrame:
-    """One symbol's recent candles, with their ``recency`` from 1."""
+    """One symbol's recent candles, of which the span allows few, with their ``recency`` from 1."""
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("window_start"), F.desc("id"))
     recent = _recent(candles.where(F.col("symbol") == symbol), now, span)
-    recent, measured = checkpointed_with(recent, count=F.count("*"))
-    numbered = with_position(
-        split_by_day(recent, "window_start"), ["symbol"], ["window_start", "id"], "position"
-    )
-    recency = (measured["count"] + 1 - F.col("position")).cast("int")
-    return numbered.select(recency.alias("recency"), *candles.columns)
+    return recent.select(F.row_number().over(newest_first).alias("recency"), *candles.columns)
 
 
 def price_summary(ticks: DataFrame, page_size: int = 10) -> DataFrame:

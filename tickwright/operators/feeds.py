@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.decimals import mean_amount
-from tickwright.functions.times import MICROSECOND, duration, epoch_micros, floor_time
+from tickwright.functions.times import MICROSECOND, duration, epoch_micros, floor_time, seconds
 from tickwright.operators.ordered import as_of, previous, running_total
 from tickwright.schemas import DELIVERY_VERDICTS
 from tickwright.session import checkpointed
@@ -30,7 +30,7 @@ def activity_spans(ticks: DataFrame, max_gap: timedelta) -> DataFrame:
 def merge_sessions(spans: DataFrame, max_gap: timedelta) -> DataFrame:
     """Join a symbol's spans, new pieces or earlier sessions, that lie at most ``max_gap`` apart."""
     reach = F.col("last_event_time") - F.col("first_event_time") + duration(max_gap)
-    session = F.session_window("first_event_time", F.make_interval(secs=reach.cast("decimal(18,6)")))
+    session = F.session_window("first_event_time", F.make_interval(secs=seconds(reach)))
     return (
         spans.groupBy("symbol", session)
         .agg(
@@ -52,17 +52,13 @@ def pane_figures() -> list[Column]:
     ]
 
 
-def with_windows(panes: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
-    """One row per pane and ``window_start`` of a sliding window that covers it."""
-    pane = F.col("pane_start")
-    starts = [pane - duration(step * slide) for step in range(length // slide)]
-    return panes.withColumn("window_start", F.explode(F.array(*starts)))
-
-
-def window_statistics(panes: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+def window_statistics(
+    panes: DataFrame, length: timedelta, slide: timedelta, *more_figures: Column
+) -> DataFrame:
     """Count, least, greatest and mean price per symbol and sliding window."""
+    starts = [F.col("pane_start") - duration(step * slide) for step in range(length // slide)]
     return (
-        with_windows(panes, length, slide)
+        panes.withColumn("window_start", F.explode(F.array(*starts)))
         .groupBy("symbol", "window_start")
         .agg(
             (F.col("window_start") + duration(length)).alias("window_end"),
@@ -70,6 +66,7 @@ def window_statistics(panes: DataFrame, length: timedelta, slide: timedelta) ->
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
             mean_amount(F.sum("price_sum"), F.sum("trade_count")).alias("avg_price"),
+            *more_figures,
         )
     )
 

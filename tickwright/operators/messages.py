@@ -1,20 +1,26 @@
 """From raw ticker frames to tick messages, and from tick messages to ticks.
 
 The parsers keep every input row and add a ``reason`` that is null for accepted ones, so a bad
-message never stops a job. They work on streams and on tables alike.
+message never stops a job. They work on streams and on tables alike. Each conversion gets a column
+of its own, because Spark would evaluate it anew in every branch that mentions it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.strict_json import (
     is_absent,
     is_null,
+    is_string,
+    member_text,
     number_text,
     strict_object,
-    string_value,
     to_amount,
     to_integer,
     variant_members,
@@ -55,73 +61,92 @@ def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def _with_members(rows: DataFrame, parsed: Column, keys: Iterable[str]) -> DataFrame:
+    """Add the ``parsed`` object, and each key's value for :func:`_text` and :func:`_number`."""
+    return (
+        rows.withColumn("_object", parsed)
+        .withColumns({f"_{key}_text": member_text(_member(key)) for key in keys})
+        .withColumns({f"_{key}_number": number_text(_text(key)) for key in keys})
+    )
+
+
+def _member(key: str) -> Column:
+    return F.col(f"_object.{key}")
+
+
+def _text(key: str) -> Column:
+    return F.col(f"_{key}_text")
+
+
+def _number(key: str) -> Column:
+    return F.col(f"_{key}_number")
+
+
+def _string(key: str) -> Column:
+    return F.when(is_string(_member(key)), _text(key))
+
+
 def _with_ticker(frames: DataFrame) -> DataFrame:
-    """Add ``_ticker``: the frame's object, or its ``data`` member if present; null if no object."""
+    """Add the members of each frame's object, or those of its ``data`` member if it has one."""
     members = variant_members(_FEED_KEYS)
-    payload, frame = F.col("payload"), F.col("_frame")
-    frames = _evaluate_once(
-        frames, _frame=strict_object(payload, f"{members}, data struct<{members}>")
-    )
+    payload, frame, data = F.col("payload"), F.col("_frame"), F.col("_data")
     # Read as a struct, an absent ``data`` and a null one look alike; only then look again.
-    data = F.when(frame["data"].isNull(), strict_object(payload, "data variant")["data"])
-    bare = F.when(frame.isNotNull(), F.struct(*[frame[key].alias(key) for key in _FEED_KEYS]))
+    may_hide_data = frame["data"].isNull() & payload.rlike(r"data|\\")
+    parsed = frames.withColumn(
+        "_frame", strict_object(payload, f"{members}, data struct<{members}>")
+    ).withColumn("_data", F.when(may_hide_data, strict_object(payload, "data variant")["data"]))
+    bare = F.struct(*[frame[key].alias(key) for key in _FEED_KEYS])
     ticker = F.coalesce(
         frame["data"],
-        F.when(is_absent(F.col("_data")), bare),
-        F.try_variant_get("_data", "$", f"struct<{members}>"),
+        F.when(frame.isNotNull() & is_absent(data), bare),
+        F.try_variant_get(data, "$", f"struct<{members}>"),
     )
-    return _evaluate_once(frames, _data=data).withColumn("_ticker", ticker).drop("_frame", "_data")
+    return _with_members(parsed, ticker, _FEED_KEYS)
 
 
 def normalise_frames(frames: DataFrame) -> DataFrame:
-    """Add each frame's tick ``message``, or the ``reason`` why it has none.
+    """Add each frame's ``event_time`` and tick ``message``, or the ``reason`` why it has none.
 
     Absent amounts become 0, and a frame without a time takes ``received_at``. Numbers keep their
     digits on the way into the message.
     """
-    ticker = F.col("_ticker")
-    amounts = {
-        f"_{name}": F.when(is_absent(ticker[key]), "0").otherwise(number_text(ticker[key]))
-        for name, key in _FEED_AMOUNTS.items()
-    }
+    untimed = is_absent(_member(_TIME)) | is_null(_member(_TIME))
     values = _evaluate_once(
         _with_ticker(frames),
-        _readable=ticker.isNotNull(),
-        _symbol=string_value(ticker[_SYMBOL]),
-        _untimed=is_absent(ticker[_TIME]) | is_null(ticker[_TIME]),
-        _time=number_text(ticker[_TIME]),
-        _trades=number_text(ticker[_TRADES]),
-        **amounts,
+        readable=F.col("_object").isNotNull(),
+        symbol=_string(_SYMBOL),
+        sent_millis=F.when(untimed, 0).otherwise(to_integer(_number(_TIME))),
+        trades=F.coalesce(to_integer(_number(_TRADES)), F.lit(0)),
+        **{
+            name: F.when(is_absent(_member(key)), "0").otherwise(_number(key))
+            for name, key in _FEED_AMOUNTS.items()
+        },
     )
-    sent_millis = F.when(F.col("_untimed"), 0).otherwise(to_integer(F.col("_time")))
-    values = _evaluate_once(values, _sent_millis=sent_millis)
 
-    sent_millis = F.col("_sent_millis")
+    sent_millis, is_accepted = F.col("sent_millis"), F.col("reason").isNull()
     millis = F.when(sent_millis == 0, epoch_millis(F.col("received_at"))).otherwise(sent_millis)
-    amounts_readable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in amounts))
     reason = (
-        F.when(~F.col("_readable"), "bad_json")
-        .when(F.coalesce("_symbol", F.lit("")) == "", "missing_symbol")
-        .when(F.col("_price").isNull(), "bad_price")
+        F.when(~F.col("readable"), "bad_json")
+        .when(F.coalesce("symbol", F.lit("")) == "", "missing_symbol")
+        .when(F.col("price").isNull(), "bad_price")
         .when(sent_millis.isNull() | ~sent_millis.between(0, _LAST_MILLISECOND_OF_9999), "bad_time")
-        .when(~amounts_readable, "bad_number")
+        .when(reduce(or_, map(F.isnull, _FEED_AMOUNTS)), "bad_number")
     )
-    return values.withColumn("reason", reason).select(
-        *frames.columns,
-        "reason",
-        F.when(F.col("reason").isNull(), _frame_message(millis)).alias("message"),
+    return (
+        values.withColumn("reason", reason)
+        .withColumn("timestamp", F.when(is_accepted, millis))
+        .withColumn("event_time", from_epoch_millis(F.col("timestamp")))
+        .withColumn("message", F.when(is_accepted, _frame_message()))
+        .select(*frames.columns, "reason", "event_time", "message")
     )
 
 
-def _frame_message(millis: Column) -> Column:
-    typed = F.struct(
-        F.col("_symbol").alias("symbol"),
-        millis.alias("timestamp"),
-        iso_text(from_epoch_millis(millis)).alias("event_time"),
-        F.coalesce(to_integer(F.col("_trades")), F.lit(0)).alias("trades"),
-    )
-    amounts = [F.concat(F.lit(f',"{name}":'), F.col(f"_{name}")) for name in _FEED_AMOUNTS]
-    return F.concat(F.rtrim(F.to_json(typed), F.lit("}")), *amounts, F.lit("}"))
+def _frame_message() -> Column:
+    """The message as JSON. Amounts are pasted in as text, since no type holds every number."""
+    event_time = iso_text(F.col("event_time")).alias("event_time")
+    typed = F.to_json(F.struct("symbol", "timestamp", event_time, "trades"))
+    amounts = [F.concat(F.lit(f',"{name}":'), name) for name in _FEED_AMOUNTS]
+    return F.concat(F.rtrim(typed, F.lit("}")), *amounts, F.lit("}"))
 
 
 def as_topic_records(normalised: DataFrame, partitions: int) -> DataFrame:
@@ -158,31 +183,27 @@ def decode_messages(records: DataFrame, day_figures: bool = False) -> DataFrame:
     With ``day_figures``, also add the 24-hour ``open_price``, ``high_price``, ``low_price`` and
     ``trades``; these are null where unreadable and never reject a message.
     """
-    keys = _TICK_KEYS + _DAY_KEYS if day_figures else _TICK_KEYS
-    message = F.col("_message")
-    parsed = _evaluate_once(records, _message=strict_object(F.col("payload"), variant_members(keys)))
-    number_keys = [key for key in keys if key not in ("symbol", "event_time")]
-    numbers = _evaluate_once(parsed, **{f"_{key}": number_text(message[key]) for key in number_keys})
-
     values = {
-        "symbol": string_value(message["symbol"]),
-        "price": to_amount(F.col("_price")),
-        "timestamp_ms": to_integer(F.col("_timestamp")),
-        "event_time": parse_iso(message["event_time"].cast("string")),
-        "volume": to_amount(F.col("_volume")),
+        "symbol": _string("symbol"),
+        "price": to_amount(_number("price")),
+        "timestamp_ms": to_integer(_number("timestamp")),
+        "event_time": parse_iso(_text("event_time")),
+        "volume": to_amount(_number("volume")),
     }
     if day_figures:
-        values |= {f"{key}_price": to_amount(F.col(f"_{key}")) for key in ("open", "high", "low")}
-        values["trades"] = to_integer(F.col("_trades"))
+        values |= {f"{key}_price": to_amount(_number(key)) for key in ("open", "high", "low")}
+        values["trades"] = to_integer(_number("trades"))
     reason = (
-        F.when(message.isNull(), "bad_json")
+        F.when(F.col("_object").isNull(), "bad_json")
         .when(F.col("symbol").isNull() | (F.length("symbol") > MAX_SYMBOL_LENGTH), "bad_symbol")
         .when(F.col("price").isNull(), "bad_price")
         .when(F.col("timestamp_ms").isNull(), "bad_timestamp")
         .when(F.col("event_time").isNull(), "bad_event_time")
-        .when(F.col("volume").isNull() & ~is_null(message["volume"]), "bad_volume")
+        .when(F.col("volume").isNull() & ~is_null(_member("volume")), "bad_volume")
     )
-    decoded = _evaluate_once(numbers, **values)
+    keys = _TICK_KEYS + _DAY_KEYS if day_figures else _TICK_KEYS
+    parsed = _with_members(records, strict_object(F.col("payload"), variant_members(keys)), keys)
+    decoded = _evaluate_once(parsed, **values)
     return decoded.select(*records.columns, *values, reason.alias("reason"))
 
 

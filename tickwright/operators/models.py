@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.decimals import relative_change
-from tickwright.functions.times import EPOCH, moment
+from tickwright.functions.times import EPOCH, moment, seconds
 from tickwright.operators.candles import roll_up
 from tickwright.operators.joins import lookup_join
 from tickwright.operators.ordered import split_by_day, split_evenly, with_trailing
@@ -151,7 +151,7 @@ def anomaly_scores(ticks: DataFrame) -> DataFrame:
         return {
             "price_signal": move("price_level"),
             "volume_signal": move("volume_level"),
-            "rhythm_signal": F.sqrt(waited.cast("decimal(18,6)")),
+            "rhythm_signal": F.sqrt(seconds(waited)),
         }
 
     observed = checkpointed(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,16 @@ from tickwright.functions.times import (
     moment,
     whole_seconds,
 )
+from tickwright.operators.messages import accepted, decode_messages, normalise_frames
 from tickwright.operators.ordered import exact_percentiles, running_max, split_evenly, with_running
 from tickwright.operators.ticks import LOOKBACK, arrival_time
+from tickwright.session import checkpointed
 
 LATENCY_PERCENTS = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99}
+
+# The time by which an event should have reached each stage; for candles, from the window's end.
+FEED_GOAL = timedelta(milliseconds=100)
+TOPIC_GOAL = timedelta(milliseconds=200)
 STORAGE_GOAL = SECOND
 CANDLE_GOAL = 70 * SECOND
 
@@ -48,23 +55,59 @@ def frame_rates(frames: DataFrame) -> DataFrame:
     )
 
 
-def with_latency(ticks: DataFrame) -> DataFrame:
-    """The ticks whose time of storage is known, with the ``latency`` to it in microseconds."""
-    stored = F.col("created_at")
-    return ticks.where(stored.isNotNull()).withColumn("latency", micros(stored - F.col("event_time")))
+def with_latency(
+    rows: DataFrame, happened: str = "event_time", arrived: str = "created_at"
+) -> DataFrame:
+    """The rows whose time of arrival is known, with the ``latency`` to it in microseconds."""
+    known = rows.where(F.col(arrived).isNotNull())
+    return known.withColumn("latency", micros(F.col(arrived) - F.col(happened)))
 
 
 def storage_latencies(ticks: DataFrame, goal: timedelta = STORAGE_GOAL) -> DataFrame:
-    """Per hour of storage, exact latency percentiles and the number of ticks that missed ``goal``."""
-    timed = with_latency(ticks).withColumn("hour_start", floor_time("created_at", HOUR))
-    totals = timed.groupBy("hour_start").agg(
-        F.count("*").alias("tick_count"),
+    """Per hour of storage, exact latency percentiles and how many ticks missed ``goal``."""
+    timed = with_latency(ticks).select(
+        floor_time("created_at", HOUR).alias("hour_start"), "latency", _is_slow(goal)
+    )
+    return _latency_figures(timed, ["hour_start"]).withColumnRenamed("row_count", "tick_count")
+
+
+def stage_latencies(
+    frames: DataFrame, records: DataFrame, ticks: DataFrame, candles: DataFrame
+) -> DataFrame:
+    """Per stage and day of arrival, exact latency percentiles and how many rows missed the goal.
+
+    Frames and messages count only if they are usable, and then as often as they were delivered.
+    """
+    stages = {
+        "feed": (accepted(normalise_frames(frames)), "event_time", "received_at", FEED_GOAL),
+        "topic": (accepted(decode_messages(records)), "event_time", "sent_at", TOPIC_GOAL),
+        "storage": (ticks, "event_time", "created_at", STORAGE_GOAL),
+        "candle": (candles, "window_end", "created_at", CANDLE_GOAL),
+    }
+    timed = [
+        with_latency(rows, happened, arrived).select(
+            F.lit(stage).alias("stage"),
+            F.col(arrived).cast("date").alias("arrival_date"),
+            "latency",
+            _is_slow(goal),
+        )
+        for stage, (rows, happened, arrived, goal) in stages.items()
+    ]
+    return _latency_figures(checkpointed(reduce(DataFrame.union, timed)), ["stage", "arrival_date"])
+
+
+def _is_slow(goal: timedelta) -> Column:
+    return (F.col("latency") >= goal // MICROSECOND).alias("is_slow")
+
+
+def _latency_figures(timed: DataFrame, keys: list[str]) -> DataFrame:
+    totals = timed.groupBy(keys).agg(
+        F.count("*").alias("row_count"),
         F.max("latency").alias("max_micros"),
-        F.count_if(F.col("latency") >= goal // MICROSECOND).alias("slow_count"),
+        F.count_if("is_slow").alias("slow_count"),
     )
-    percentiles = exact_percentiles(timed, ["hour_start"], "latency", LATENCY_PERCENTS)
-    return totals.join(percentiles, "hour_start").select(
-        "hour_start", "tick_count", *LATENCY_PERCENTS, "max_micros", "slow_count"
+    return totals.join(exact_percentiles(timed, keys, "latency", LATENCY_PERCENTS), keys).select(
+        *keys, "row_count", *LATENCY_PERCENTS, "max_micros", "slow_count"
     )
 
 

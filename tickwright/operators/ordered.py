@@ -63,6 +63,11 @@ def _block_count(spark: SparkSession) -> int:
     return min(_MAX_BLOCKS, max(shuffle_partitions, 3 * spark.sparkContext.defaultParallelism))
 
 
+def rows_before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 class Running(NamedTuple):
     """An aggregate over the rows before the current one. Null values are skipped."""
 
@@ -100,7 +105,7 @@ def with_running(
     rows = blocks.withColumns({name: figure.value for name, figure in figures.items()})
 
     def over_earlier(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = rows_before(window)
         return {name: figure.over_rows(name).over(earlier) for name, figure in figures.items()}
 
     position = F.struct(*order)

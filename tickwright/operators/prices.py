@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tickwright.functions.decimals import exact_mean, percent_change
 from tickwright.functions.times import HOUR, duration, moment
 from tickwright.operators.candles import summarise
-from tickwright.operators.joins import lookup_join
 from tickwright.operators.ordered import as_of, previous, with_place
 from tickwright.schemas import LATEST_PRICES, TICK_ORDER, TICK_VALUES
 
@@ -21,20 +20,15 @@ def latest_tick() -> Column:
     return F.max(F.struct(*TICK_ORDER, "price", "timestamp_ms", "volume"))
 
 
-def keep_latest(ticks: DataFrame) -> DataFrame:
-    """Each symbol's latest tick in one aggregation, for inputs with few ticks per symbol."""
+def latest_prices(ticks: DataFrame) -> DataFrame:
+    """Each symbol's latest tick by ``(event_time, id)``. A task passes on one row per symbol."""
     latest = ticks.groupBy("symbol").agg(latest_tick().alias("tick"))
     return latest.select("symbol", "tick.*").select(LATEST_PRICES.columns)
 
 
-def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Each symbol's latest tick by ``(event_time, id)``."""
-    return keep_latest(_last_ticks_where(ticks, [F.lit(True)]))
-
-
 def latest_price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The latest prices after a merge, each with its ``previous_price`` and its ``outcome``."""
-    old = before.select("symbol", F.col("id").alias("old_id"), F.col("price").alias("previous_price"))
+    old = before.select("symbol", "id", "price").toDF("symbol", "old_id", "previous_price")
     outcome = (
         F.when(F.col("old_id").isNull(), "inserted")
         .when(F.col("old_id") == F.col("id"), "unchanged")
@@ -45,21 +39,6 @@ def latest_price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _last_ticks_where(ticks: DataFrame, conditions: Sequence[Column]) -> DataFrame:
-    """The ticks at each symbol's greatest event time that meets one of the conditions.
-
-    Finding the times takes a hash aggregation over two columns, which is far cheaper than
-    comparing whole ticks; that is then needed only among the few that share such a time.
-    """
-    times = F.array(*[F.max(F.when(condition, F.col("event_time"))) for condition in conditions])
-    wanted = (
-        ticks.groupBy("symbol")
-        .agg(times.alias("times"))
-        .select("symbol", F.explode(F.array_distinct("times")).alias("event_time"))
-    )
-    return lookup_join(ticks, wanted, ["symbol", "event_time"], "left_semi")
-
-
 def trailing(rows: DataFrame, now: datetime, span: timedelta, time: str = "event_time") -> DataFrame:
     """The rows whose time lies from ``now - span`` to ``now``, both included."""
     return rows.where(F.col(time).between(moment(now) - duration(span), moment(now)))
@@ -89,7 +68,7 @@ def lookback_changes(ticks: DataFrame, now: datetime, hours: Sequence[int]) -> D
         for back in sorted(set(hours))
     ]
     return (
-        _last_ticks_where(ticks, list(known.values()))
+        ticks.where(known[0])
         .groupBy("symbol")
         .agg(last[0]["price"].alias("current_price"), F.array(*pasts).alias("pasts"))
         .select("symbol", "current_price", F.inline("pasts"))

@@ -27,6 +27,7 @@ from tickwright.operators.candles import by_window, summarise
 from tickwright.operators.ordered import (
     BLOCK,
     previous,
+    rows_before,
     split_by_day,
     split_evenly,
     with_position,
@@ -133,7 +134,7 @@ def hourly_volatility(ticks: DataFrame) -> DataFrame:
     def fall(low: Column, peak: Column) -> Column:
         return F.abs(relative_change(low, F.greatest(peak, low)))
 
-    earlier_peak = F.max("high").over(across_blocks.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_peak = F.max("high").over(rows_before(across_blocks))
     return (
         blocks.withColumns(
             {

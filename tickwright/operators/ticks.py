@@ -18,6 +18,7 @@ from tickwright.functions.times import (
     whole_seconds,
 )
 from tickwright.operators.joins import lookup_join
+from tickwright.operators.ordered import rows_before
 from tickwright.schemas import TICK_ORDER, TICK_VALUES
 
 LOOKBACK = timedelta(minutes=10)
@@ -128,11 +129,7 @@ def last_ticks_per_symbol(ticks: DataFrame, count: int) -> DataFrame:
 
     Hourly counts show how far back each symbol has to be read, so older ticks are never sorted.
     """
-    later_hours = (
-        Window.partitionBy("symbol")
-        .orderBy(F.desc("hour_start"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_hours = rows_before(Window.partitionBy("symbol").orderBy(F.desc("hour_start")))
     reach = (
         ticks.groupBy("symbol", floor_time("event_time", HOUR).alias("hour_start"))
         .count()
@@ -145,10 +142,7 @@ def last_ticks_per_symbol(ticks: DataFrame, count: int) -> DataFrame:
     return (
         lookup_join(ticks, reach, ["symbol"])
         .where(F.col("event_time") >= F.col("_since"))
-        .select("symbol", F.row_number().over(newest_first).alias("recency"), *_others(ticks))
+        .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= count)
+        .select("symbol", "recency", *ticks.drop("symbol").columns)
     )
-
-
-def _others(ticks: DataFrame) -> list[str]:
-    return [name for name in ticks.columns if name != "symbol"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -19,6 +20,8 @@ from tickwright.sources.inputs import read_location
 from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
 from tickwright.sources.tables import Batch, Table
 
+logger = logging.getLogger(__name__)
+
 _INITIAL_LOAD = Batch("initial load", 0)
 _FLOW_FIGURES = "total long, newest_at timestamp_ntz"
 
@@ -95,6 +98,7 @@ def check_data_flow(spark: SparkSession, locations: Mapping[Layout, str]) -> Dat
     items = {}
     for layout, path in locations.items():
         if not Folder(spark, path).exists():
+            logger.warning("%s is missing: nothing at %s", layout.name, path)
             items[layout.name] = spark.createDataFrame([(None, None)], _FLOW_FIGURES)
             continue
         rows = read_location(spark, path, layout)

@@ -96,7 +96,7 @@ def replay_topic(records: DataFrame, store: PriceStore) -> Written:
 def archive_days(ticks: DataFrame, store: PriceStore) -> DataFrame:
     """Archive whole days of ticks, replacing those days, and return what each day then holds."""
     archive = store.table(TICK_ARCHIVE)
-    archive.replace_days(ticks, regroup=False)
+    archive.replace_periods(ticks, regroup=False)
     return (
         archive.read()
         .groupBy(F.col("event_time").cast("date").alias("event_date"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +61,12 @@ def candles_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.withColumnRenamed("window_start", "hour_start")
 
 
+def long_range_candles(spark: SparkSession, data_dir: str, minutes: int = 240) -> DataFrame:
+    """4-hour candles for charts of long ranges, from the coarsest stored table that yields them."""
+    source = STORED_CANDLES[candles.coarsest_source(STORED_CANDLES, minutes)]
+    return candles.roll_up(read_input(spark, data_dir, source), minutes)
+
+
 def candle_batch_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle at the last 5-minute mark, and return the candles it wrote."""
     ticks, store = read_input(spark, data_dir, TICKS), PriceStore.scratch(spark)
@@ -106,8 +111,8 @@ def candles_backfill_day(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _working_copy(spark, data_dir, 5)
     table = store.candles(5)
     last_old_id = table.last_id()
-    if table.days():
-        day = datetime.fromisoformat(table.days()[-1])
+    if periods := table.periods():
+        day = floor_moment(newest_time(table.read_periods(periods[-1:]), "window_start"), DAY)
         jobs.backfill(read_input(spark, data_dir, TICKS), store, day, day + DAY, 5)
     return table.read().select(*CANDLE_VALUES, (F.col("id") > last_old_id).alias("rebuilt"))
 

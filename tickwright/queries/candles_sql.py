@@ -29,15 +29,21 @@ WITH recent AS (
 closed AS (SELECT * FROM recent WHERE event_time < cycle_time)
 {candles_at_intervals("closed", 1, 5)}"""
 
+_ROLLED_UP = f"""
+    first(open_price ORDER BY c.window_start) AS open_price,
+    last(close_price ORDER BY c.window_start) AS close_price,
+    max(high_price) AS high_price, min(low_price) AS low_price,
+    {mean("avg_price", weight="greatest(trade_count, 0)")} AS avg_price,
+    sum(total_volume)::DECIMAL(30, 8) AS total_volume, sum(trade_count)::BIGINT AS trade_count,
+    count(*) AS candle_count"""
+
 CANDLES_HOURLY_ROLLUP = f"""
-SELECT symbol, date_trunc('hour', window_start) AS hour_start,
-       first(open_price ORDER BY window_start) AS open_price,
-       last(close_price ORDER BY window_start) AS close_price,
-       max(high_price) AS high_price, min(low_price) AS low_price,
-       {mean("avg_price", weight="greatest(trade_count, 0)")} AS avg_price,
-       sum(total_volume)::DECIMAL(30, 8) AS total_volume, sum(trade_count)::BIGINT AS trade_count,
-       count(*) AS candle_count
-FROM stored_candles_1min GROUP BY 1, 2"""
+SELECT symbol, date_trunc('hour', window_start) AS hour_start, {_ROLLED_UP}
+FROM stored_candles_1min c GROUP BY 1, 2"""
+
+LONG_RANGE_CANDLES = f"""
+SELECT symbol, time_bucket(INTERVAL 4 HOUR, c.window_start) AS window_start, {_ROLLED_UP}
+FROM stored_candles_5min c GROUP BY 1, 2"""
 
 CANDLES_UPSERT = f"""
 WITH fresh AS {candles("ticks", 1)}

@@ -43,7 +43,7 @@ def create_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_flow_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each stage holds and how new they are, and the topic's message total."""
     stages = (TICKER_FRAMES, TOPIC_RECORDS, TICKS, *STORED_CANDLES.values())
-    return check_data_flow(spark, {layout: input_path(data_dir, layout) for layout in stages})
+    return check_data_flow(spark, {stage: input_path(spark, data_dir, stage) for stage in stages})
 
 
 def newest_rows_check(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -100,6 +100,12 @@ def storage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.storage_latencies(read_input(spark, data_dir, TICKS))
 
 
+def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long an event takes to reach each stage, to show where a delay comes from."""
+    inputs = (TICKER_FRAMES, TOPIC_RECORDS, TICKS, STORED_CANDLES[1])
+    return monitoring.stage_latencies(*[read_input(spark, data_dir, layout) for layout in inputs])
+
+
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's estimated median and tail storage latency."""
     return estimates.latency_percentiles(read_input(spark, data_dir, TICKS))

@@ -1,6 +1,13 @@
 """The reports on running the system, stated in DuckDB SQL."""
 
-from tickwright.queries.shared_sql import NOW, TICK_VALUES, TIMELY_TICKS, latest
+from tickwright.queries.shared_sql import (
+    DECODED_RECORDS,
+    NOW,
+    PARSED_FRAMES,
+    TICK_VALUES,
+    TIMELY_TICKS,
+    latest,
+)
 
 CREATE_PRICE_STORE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, column_name,
@@ -59,16 +66,32 @@ SELECT symbol, max(event_time) AS last_event_time,
        max(gap) // 1000000 AS longest_gap_seconds
 FROM gaps GROUP BY 1"""
 
-STORAGE_LATENCY = """
+_PERCENTILES = """
+    latencies[ceil(50 * n / 100)::BIGINT] AS p50_micros,
+    latencies[ceil(95 * n / 100)::BIGINT] AS p95_micros,
+    latencies[ceil(99 * n / 100)::BIGINT] AS p99_micros, latencies[n] AS max_micros"""
+
+STORAGE_LATENCY = f"""
 WITH hours AS (
     SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS n,
            list_sort(list(epoch_us(created_at) - epoch_us(event_time))) AS latencies,
            count(*) FILTER (created_at >= event_time + INTERVAL 1 SECOND) AS slow_count
     FROM ticks WHERE created_at IS NOT NULL GROUP BY 1)
-SELECT hour_start, n AS tick_count, latencies[ceil(50 * n / 100)::BIGINT] AS p50_micros,
-       latencies[ceil(95 * n / 100)::BIGINT] AS p95_micros,
-       latencies[ceil(99 * n / 100)::BIGINT] AS p99_micros, latencies[n] AS max_micros, slow_count
-FROM hours"""
+SELECT hour_start, n AS tick_count, {_PERCENTILES}, slow_count FROM hours"""
+
+LATENCY_BREAKDOWN = f"""
+WITH arrivals(stage, happened, arrived, goal) AS (
+    SELECT 'feed', event_time, received_at, 100000 FROM {PARSED_FRAMES} WHERE reason IS NULL
+    UNION ALL
+    SELECT 'topic', event_time, sent_at, 200000 FROM {DECODED_RECORDS} WHERE outcome = 'accepted'
+    UNION ALL SELECT 'storage', event_time, created_at, 1000000 FROM ticks
+    UNION ALL SELECT 'candle', window_end, created_at, 70000000 FROM stored_candles_1min),
+days AS (
+    SELECT stage, arrived::DATE AS arrival_date, count(*) AS n,
+           list_sort(list(latency)) AS latencies, count(*) FILTER (latency >= goal) AS slow_count
+    FROM (SELECT *, epoch_us(arrived) - epoch_us(happened) AS latency FROM arrivals)
+    WHERE arrived IS NOT NULL GROUP BY 1, 2)
+SELECT stage, arrival_date, n AS row_count, {_PERCENTILES}, slow_count FROM days"""
 
 AGGREGATION_LATENCY = " UNION ALL ".join(
     f"""SELECT {minutes} AS interval_minutes, date_trunc('hour', window_start) AS hour_start,

@@ -69,7 +69,7 @@ def tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the broken ticks aside, and return one row per tick and rule that it breaks."""
     store = PriceStore.scratch(spark)
-    ticks = read_undeclared(spark, input_path(data_dir, TICKS), TICKS)
+    ticks = read_undeclared(spark, input_path(spark, data_dir, TICKS), TICKS)
     logger.info("ticks that break each rule: %s", validate_ticks(ticks, store))
     quarantined = store.table(QUARANTINED_TICKS).read()
     return quarantined.select("id", F.explode("broken_rules").alias("rule_name"), "symbol")

@@ -38,9 +38,10 @@ _TIME = TimestampNTZType()
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the key that merges go by, and the time whose day partitions its files.
+    """A table's columns, the key that merges go by, and the time that partitions its files.
 
-    In a ``serial`` table, rows that are written without an ``id`` get an unused one.
+    In a ``serial`` table, rows that are written without an ``id`` get an unused one. With
+    ``period_hours`` a table's partitions have that length whatever the session says.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Layout:
     key: tuple[str, ...] = ()
     time_column: str | None = None
     serial: bool = False
+    period_hours: int | None = None
 
     @property
     def schema(self) -> StructType:
@@ -144,7 +146,7 @@ REJECTED_FRAMES = TICKER_FRAMES.named("rejected_frames", *_required(reason=_TEXT
 REJECTED_MESSAGES = TOPIC_RECORDS.named("rejected_messages", *_required(reason=_TEXT))
 REFUSED_ROWS = Layout("refused_rows", _required(reason=_TEXT, row_json=_TEXT))
 CLEAN_TICKS = TICKS.named("clean_ticks")
-TICK_ARCHIVE = TICKS.named("tick_archive")
+TICK_ARCHIVE = replace(TICKS, name="tick_archive", period_hours=24)
 TIMELY_TICKS = TICKS.named("timely_ticks")
 LATE_TICKS = TICKS.named("late_ticks", *_required(delay_seconds=_LONG, window_start=_TIME))
 DISTINCT_TICKS = Layout("distinct_ticks", _TICK_FIELDS, time_column="event_time")

@@ -14,16 +14,30 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Result = TypeVar("Result")
 
-
-def build_session(name: str = "tickwright") -> SparkSession:
-    """The session for a command-line run. Master and sizing come from ``spark-submit``."""
-    return (
+# Streaming state on the executors' disks, so that it may outgrow their memory.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the library's jobs. Master and sizing normally come from ``spark-submit``."""
+    spark = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
         .getOrCreate()
     )
+    for key, default in _STATE_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, default))
+    return spark
 
 
 @contextmanager

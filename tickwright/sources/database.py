@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tickwright.functions.times import in_range
 from tickwright.schemas import Layout
@@ -54,37 +55,33 @@ class Database:
         credentials = {name: value for name, value in given.items() if value}
         return cls(spark, url, driver_class, credentials, int(connections or cls.connections))
 
-    def create_table(self, layout: Layout) -> None:
+    def create_table(self, layout: Layout, also_indexed: Sequence[str] = ()) -> None:
         """Create a table that is unique on its key and indexed by time, unless it exists."""
-        columns = [
-            f"{column.name} {_SQL_TYPES.get(kind := column.dataType.simpleString(), kind)}"
-            + ("" if column.nullable else " NOT NULL")
-            for column in layout.fields
-        ]
-        key = list(layout.key)
+        table, key = layout.name, list(layout.key)
+        columns = [_definition(column, layout.serial) for column in layout.fields]
         if "symbol" in key and self.url.startswith("jdbc:derby:"):
             # Derby ignores trailing spaces when it compares text, but symbols differ by them.
             columns.append("symbol_length INT GENERATED ALWAYS AS (LENGTH(symbol))")
             key.append("symbol_length")
-        self._define_unless_present(
-            layout.name,
-            [
-                f"CREATE TABLE {layout.name} ({', '.join(columns)}, UNIQUE ({', '.join(key)}))",
-                f"CREATE INDEX {layout.name}_by_time ON {layout.name} ({layout.time_column})",
-            ],
-        )
+        create = f"CREATE TABLE {table} ({', '.join(columns)}, UNIQUE ({', '.join(key)}))"
+        indexes = [
+            f"CREATE INDEX {table}_by_{column} ON {table} ({column})"
+            for column in (layout.time_column, *also_indexed)
+        ]
+        self._define_unless_present(table, [create, *indexes])
 
     def read(self, layout: Layout, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= time < end``. Each task asks the database for one slice."""
         reader = self.spark.read.format("jdbc").options(**self._options(layout))
         table = reader.options(preferTimestampNTZ=True, fetchsize=10_000).load()
         cuts = [start + (end - start) * part / self.connections for part in range(self.connections)]
-        slices = [table.where(in_range(layout.time_column, *ends)) for ends in pairwise([*cuts, end])]
+        ranges = pairwise([*cuts, end])
+        slices = [table.where(in_range(layout.time_column, *ends)) for ends in ranges]
         typed = [F.col(each.name).cast(each.dataType).alias(each.name) for each in layout.fields]
         return reduce(DataFrame.union, slices).select(typed)
 
     def append(self, layout: Layout, rows: DataFrame) -> None:
-        """Insert rows in batches; raise :class:`DatabaseWriteError` if the database refuses any."""
+        """Insert rows in batches; raise :class:`DatabaseWriteError` if any is refused."""
         writer = rows.write.format("jdbc").options(**self._options(layout)).mode("append")
         try:
             writer.options(numPartitions=self.connections, batchsize=10_000).save()
@@ -92,7 +89,8 @@ class Database:
             raise DatabaseWriteError(f"writing to table {layout.name} failed") from error
 
     def _options(self, layout: Layout) -> dict[str, str]:
-        return {"url": self.url, "driver": self.driver_class, "dbtable": layout.name} | self.credentials
+        options = {"url": self.url, "driver": self.driver_class, "dbtable": layout.name}
+        return options | self.credentials
 
     def _define_unless_present(self, table: str, statements: Sequence[str]) -> None:
         java = self.spark.sparkContext._jvm.java
@@ -103,10 +101,20 @@ class Database:
         connector = loader.loadClass(self.driver_class).newInstance()
         with closing(connector.connect(self.url, properties)) as connection:
             catalog = connection.getMetaData()
-            stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as found:
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
                 if found.next():
                     return
             with closing(connection.createStatement()) as statement:
                 for sql in statements:
                     statement.executeUpdate(sql)
+
+
+def _definition(column: StructField, serial: bool) -> str:
+    kind = column.dataType.simpleString()
+    words = [column.name, _SQL_TYPES.get(kind, kind)]
+    if not column.nullable:
+        words.append("NOT NULL")
+    if serial and column.name == "id":
+        words.append("GENERATED BY DEFAULT AS IDENTITY")
+    return " ".join(words)

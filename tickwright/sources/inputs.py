@@ -1,7 +1,8 @@
 """Input rows, read with their declared schema.
 
 A location is a Parquet file, a folder of them, or a :class:`~tickwright.sources.tables.Table`.
-A data folder holds one location per input, named ``<table>.parquet``.
+A data folder holds one location per input, named ``<table>.parquet`` or just ``<table>``, so a
+price store is a data folder too.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.times import in_range
-from tickwright.schemas import Layout
+from tickwright.schemas import STORED_CANDLES, Layout, candle_layout
 from tickwright.sources.folders import Folder
 from tickwright.sources.tables import Table
 
+# Candles that the library wrote have wider sums than recorded ones.
+_AS_WRITTEN = {layout: candle_layout(minutes) for minutes, layout in STORED_CANDLES.items()}
+
 
 def read_location(
     spark: SparkSession,
@@ -37,8 +41,10 @@ def read_undeclared(spark: SparkSession, path: str, layout: Layout) -> DataFrame
 
 
 def _table_at(spark: SparkSession, path: str, layout: Layout) -> Table | None:
-    table = Table(spark, path, layout)
-    return table if not Folder(spark, path).is_file() and table.exists() else None
+    if Folder(spark, path).is_file():
+        return None
+    table = Table(spark, path, _AS_WRITTEN.get(layout, layout))
+    return table if table.exists() else None
 
 
 def stream_location(spark: SparkSession, path: str, layout: Layout, **options: str) -> DataFrame:
@@ -55,16 +61,17 @@ def stream_location(spark: SparkSession, path: str, layout: Layout, **options: s
     return reader.parquet(pattern, recursiveFileLookup=True)
 
 
-def input_path(data_dir: str, layout: Layout) -> str:
+def input_path(spark: SparkSession, data_dir: str, layout: Layout) -> str:
     """Where a data folder keeps one of its inputs."""
-    return f"{str(data_dir).rstrip('/')}/{layout.name}.parquet"
+    table = Folder(spark, data_dir) / layout.name
+    return table.path if table.exists() else f"{table.path}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """One input of a data folder."""
-    return read_location(spark, input_path(data_dir, layout), layout)
+    return read_location(spark, input_path(spark, data_dir, layout), layout)
 
 
 def stream_input(spark: SparkSession, data_dir: str, layout: Layout, **options: str) -> DataFrame:
     """One input of a data folder as a stream."""
-    return stream_location(spark, input_path(data_dir, layout), layout, **options)
+    return stream_location(spark, input_path(spark, data_dir, layout), layout, **options)

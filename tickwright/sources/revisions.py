@@ -1,0 +1,125 @@
+"""Publishing a finished Parquet folder as the next revision of a table.
+
+Overwriting Parquet in place deletes the old files before the new ones are in position, so a failed
+merge loses rows and a dashboard that reads meanwhile breaks. Jobs therefore write to a hidden
+folder and rename it when it is complete::
+
+    stored_candles_1min/revision=41/period=2025033000/part-....parquet
+    stored_candles_1min/revision=41/_contents.json
+
+The small JSON file says which revisions hold each period's current rows. Like a streaming
+checkpoint, this needs a file system with atomic rename and allows one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+
+from tickwright.sources.folders import Folder
+
+PERIOD = "period"
+
+_CONTENTS = "_contents.json"
+
+
+@dataclass(frozen=True)
+class Revision:
+    """What a table holds after a change. Number 0 stands for a table that does not exist yet."""
+
+    period_hours: int
+    number: int = 0
+    periods: dict[int, list[int]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+    last_id: int = 0
+
+
+def period_folders(folder: Folder) -> dict[int, str]:
+    """The partition folders that Spark wrote into ``folder``, by period."""
+    names = [name for name in folder.child_names() if name.startswith(f"{PERIOD}=")]
+    return {int(name.partition("=")[2]): (folder / name).path for name in names}
+
+
+class Revisions:
+    """The revisions under one folder.
+
+    Files that this object published and has since replaced are removed after ``grace``, which gives
+    running readers time to finish. Files of other runs are never removed.
+    """
+
+    def __init__(self, root: Folder, period_hours: int, grace: timedelta) -> None:
+        self._root = root
+        self._grace = grace
+        self._newest = Revision(period_hours)
+        self._replaced_at: dict[tuple[int, int], float | None] = {}
+
+    def newest(self) -> Revision:
+        """The current revision. Numbers have no holes, so doubling steps find it unlisted."""
+        number, step = self._newest.number, 1
+        while step:
+            if self._folder(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._newest.number:
+            contents = json.loads((self._folder(number) / _CONTENTS).read_text())
+            periods = {int(period): held for period, held in contents.pop("periods").items()}
+            self._newest = Revision(periods=periods, **contents)
+        return self._newest
+
+    def publish(self, draft: Folder, revision: Revision) -> list[str]:
+        """Rename ``draft`` to ``revision`` and return its partition folders.
+
+        Raises ``FileExistsError``, and changes nothing, if another writer took the number first.
+        """
+        (draft / _CONTENTS).write_text(json.dumps(asdict(revision)))
+        draft.move_to(self._folder(revision.number))
+        self._newest = revision
+        published = period_folders(self._folder(revision.number))
+        self._replaced_at |= {(revision.number, period): None for period in published}
+        self._remove_own_replaced_files()
+        return list(published.values())
+
+    def current_folders(self, periods: Iterable[int]) -> list[str]:
+        """The folders that hold the current rows of ``periods``."""
+        held = self.newest().periods
+        return [
+            self._part(number, period).path
+            for period in sorted(held.keys() & set(periods))
+            for number in held[period]
+        ]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current rows."""
+        newest = self.newest()
+        return [
+            path
+            for number in range(1, newest.number + 1)
+            for period, path in period_folders(self._folder(number)).items()
+            if not self._is_current(number, period)
+        ]
+
+    def _folder(self, number: int) -> Folder:
+        return self._root / f"revision={number}"
+
+    def _part(self, number: int, period: int) -> Folder:
+        return self._folder(number) / f"{PERIOD}={period}"
+
+    def _is_current(self, number: int, period: int) -> bool:
+        # A period's revisions ascend, and replacing the period drops all that came before.
+        held = self._newest.periods.get(period)
+        return bool(held) and held[0] <= number
+
+    def _remove_own_replaced_files(self) -> None:
+        now = time.monotonic()
+        for part, replaced_at in list(self._replaced_at.items()):
+            if self._is_current(*part):
+                continue
+            if replaced_at is None:
+                self._replaced_at[part] = replaced_at = now
+            if now - replaced_at >= self._grace.total_seconds():
+                self._part(*part).remove()
+                del self._replaced_at[part]

@@ -1,39 +1,29 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables with append, replace and upsert that take effect all at once or not at all.
 
-Overwriting Parquet in place deletes the old files before the new ones are in position, so a failed
-merge loses rows and a dashboard that reads meanwhile breaks. Here every change is written to a
-hidden draft folder, which is then renamed to the next revision::
-
-    stored_candles_1min/revision=41/day=2025-03-30/part-....parquet
-    stored_candles_1min/revision=41/_manifest.json
-
-The manifest says which revisions hold each day's current rows, so a change writes only the days it
-touches and a read opens only the days it asks for. Like a streaming checkpoint, a table needs a
-file system with atomic rename. Of two simultaneous writers, the second fails and changes nothing.
+A table is partitioned into *periods* of its time column, each named by its first hour, as in
+2025033000. A change writes only the periods it touches, and a read opens only those it asks for.
+Periods last a day, unless ``spark.tickwright.partitionHours`` says otherwise when the table is
+made. Shorter ones suit a large feed, since an upsert rewrites the periods that it changes.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import DAY, MICROSECOND, as_utc, floor_moment, in_range, utc_now
+from tickwright.functions.times import HOUR, MICROSECOND, floor_moment, in_range, utc_now
 from tickwright.schemas import Layout
 from tickwright.sources.folders import Folder
+from tickwright.sources.revisions import PERIOD, Revision, Revisions, period_folders
 
-_MANIFEST = "_manifest.json"
-_DAY = "day"
-_UNDATED = "all"
-_MAX_WRITE_TASKS = 1 << 22
-_MAX_ROWS_PER_TASK = 1 << 33
+PERIOD_SETTING = "spark.tickwright.partitionHours"
 
 
 class Batch(NamedTuple):
@@ -49,45 +39,33 @@ class Written:
 
     table: Table
     count: int = 0
-    folders: tuple[str, ...] = ()
+    folders: Collection[str] = ()
 
     def read(self) -> DataFrame:
         return _read_folders(self.table.spark, self.table.layout, self.folders)
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    revision: int = 0
-    days: dict[str, list[int]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-    last_id: int = 0
-
-
 @dataclass
 class _Draft:
     folder: Folder
-    base: _Manifest
+    base: Revision
     last_id: int
-    days: list[str] = field(default_factory=list)
+    periods: dict[int, str] = field(default_factory=dict)
 
 
 class Table:
-    """A Parquet table partitioned by day, with atomic append, replace and upsert.
-
-    Rows that come without a ``created_at`` column are stamped. Files that this object wrote and
-    has since replaced are removed after ``grace``, which gives running readers time to finish.
-    Files of other runs are never removed; :meth:`superseded_folders` lists them.
-    """
+    """A table at ``path``. Rows that come without a ``created_at`` column are stamped."""
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, grace: timedelta = timedelta(hours=1)
+        self, spark: SparkSession, path: str, layout: Layout, grace: timedelta = HOUR
     ) -> None:
+        hours = layout.period_hours or int(spark.conf.get(PERIOD_SETTING, "24"))
+        if hours < 1 or 24 % hours:
+            raise ValueError(f"{PERIOD_SETTING} must divide a day, got {hours}")
         self.spark = spark
         self.layout = layout
         self._root = Folder(spark, path)
-        self._grace = grace
-        self._known = _Manifest()
-        self._own_parts: dict[tuple[int, str], float | None] = {}
+        self._revisions = Revisions(self._root, hours, grace)
 
     @property
     def name(self) -> str:
@@ -97,35 +75,55 @@ class Table:
     def path(self) -> str:
         return self._root.path
 
-    def exists(self) -> bool:
-        return self._manifest().revision > 0
+    @property
+    def period_length(self) -> timedelta:
+        return self._revisions.newest().period_hours * HOUR
 
-    def days(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
-        """The days that hold rows and overlap the half-open range, as ISO dates."""
-        days = sorted(self._manifest().days)
-        if start is not None:
-            days = [day for day in days if day >= as_utc(start).date().isoformat()]
-        if end is not None:
-            days = [day for day in days if day <= (as_utc(end) - MICROSECOND).date().isoformat()]
-        return days
+    def exists(self) -> bool:
+        return self._revisions.newest().number > 0
 
     def last_id(self) -> int:
         """The greatest id ever written. New rows get greater ones."""
-        return self._manifest().last_id
+        return self._revisions.newest().last_id
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self._manifest().batches.get(batch.writer, -1) >= batch.number
+        if batch is None:
+            return False
+        return self._revisions.newest().batches.get(batch.writer, -1) >= batch.number
+
+    def periods(self, start: datetime | None = None, end: datetime | None = None) -> list[int]:
+        """The periods that hold rows and overlap the half-open range."""
+        periods = sorted(self._revisions.newest().periods)
+        if start is not None:
+            first = self._period_at(start)
+            periods = [period for period in periods if period >= first]
+        if end is not None:
+            last = self._period_at(end - MICROSECOND)
+            periods = [period for period in periods if period <= last]
+        return periods
+
+    def periods_shared_with(self, rows: DataFrame) -> list[int]:
+        """The periods that hold rows and that any of ``rows`` would be filed under."""
+        held = set(self.periods())
+        touched = rows.select(self._period()).distinct().collect() if held else []
+        return sorted(held.intersection(period for (period,) in touched))
+
+    def current_folders(self) -> list[str]:
+        """The plain Parquet folders that make up the table, for readers other than this library."""
+        return self._revisions.current_folders(self.periods())
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current rows, for a retention job to expire."""
+        return self._revisions.superseded_folders()
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The current rows with ``start <= time < end``. Later changes do not alter the result."""
-        rows = self.read_days(self.days(start, end))
+        rows = self.read_periods(self.periods(start, end))
         return rows.where(in_range(self.layout.time_column, start, end))
 
-    def read_days(self, days: Iterable[str]) -> DataFrame:
-        """The current rows of the given days."""
-        current = self._manifest().days
-        parts = [(revision, day) for day in sorted(set(days)) for revision in current.get(day, [])]
-        return _read_folders(self.spark, self.layout, [self._part(*part).path for part in parts])
+    def read_periods(self, periods: Iterable[int]) -> DataFrame:
+        """The current rows of the given periods."""
+        return _read_folders(self.spark, self.layout, self._revisions.current_folders(periods))
 
     def stream(self, **options: str) -> DataFrame:
         """The rows as a stream, for a table that is only ever appended to."""
@@ -136,187 +134,134 @@ class Table:
     def create(self) -> None:
         """Make an empty table unless one exists."""
         if not self.exists():
-            self._publish(self._new_draft(), 0)
+            with self._draft() as draft:
+                self._publish(draft)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, regroup: bool = True) -> Written:
         """Add rows. Turn ``regroup`` off to save a shuffle if they come roughly in time order."""
         if self.has_applied(batch):
             return Written(self)
-        draft = self._new_draft()
-        return self._publish(draft, self._write(draft, rows, regroup), batch)
+        with self._draft() as draft:
+            count = self._write(draft, rows, regroup)
+            return Written(self, count, self._publish(draft, batch))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, regroup: bool = True) -> Written:
         """Make ``rows`` the whole content of the table."""
-        return self.replace_days(rows, self.days(), batch, regroup)
+        return self.replace_periods(rows, self.periods(), batch, regroup)
 
-    def replace_days(
+    def replace_periods(
         self,
         rows: DataFrame,
-        days: Iterable[str] = (),
+        periods: Iterable[int] = (),
         batch: Batch | None = None,
         regroup: bool = True,
     ) -> Written:
-        """Replace the days that ``rows`` fall on, and empty any other day listed in ``days``."""
+        """Replace the periods that ``rows`` fall in, and empty any other listed in ``periods``."""
         if self.has_applied(batch):
             return Written(self)
-        draft = self._new_draft()
-        count = self._write(draft, rows, regroup)
-        return self._publish(draft, count, batch, dropped_days={*days, *draft.days})
+        with self._draft() as draft:
+            count = self._write(draft, rows, regroup)
+            return Written(self, count, self._publish(draft, batch, {*periods, *draft.periods}))
 
     def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> int:
         """Put ``rows`` in place of those with ``start <= time < end``. Returns their number."""
-        draft, days = self._new_draft(), self.days(start, end)
-        count = self._write(draft, rows)
-        cut_days = {
-            bound.date().isoformat()
-            for bound in (as_utc(start), as_utc(end))
-            if bound != floor_moment(bound, DAY)
-        }
-        if cut_days := cut_days.intersection(days):
-            outside = ~in_range(self.layout.time_column, start, end)
-            self._write(draft, self.read_days(cut_days).where(outside))
-        return self._publish(draft, count, dropped_days=set(days)).count
+        periods = set(self.periods(start, end))
+        cut_through = periods & {self._period_at(start - MICROSECOND), self._period_at(end)}
+        with self._draft() as draft:
+            count = self._write(draft, rows)
+            if cut_through:
+                outside = ~in_range(self.layout.time_column, start, end)
+                self._write(draft, self.read_periods(cut_through).where(outside))
+            self._publish(draft, replaced=periods)
+        return count
 
     def upsert(self, rows: DataFrame) -> int:
         """Merge rows that are unique by key into the table; they win. Returns their number."""
-        draft = self._new_draft()
-        count = self._write(draft, rows)
-        if draft.base.days.keys() & draft.days:
-            key = list(self.layout.key)
-            folders = [(draft.folder / f"{_DAY}={day}").path for day in draft.days]
-            fresh_keys = _read_folders(self.spark, self.layout, folders).select(key)
-            self._write(draft, self.read_days(draft.days).join(fresh_keys, key, "left_anti"))
-        return self._publish(draft, count, dropped_days=set(draft.days)).count
+        key = list(self.layout.key)
+        with self._draft() as draft:
+            count = self._write(draft, rows)
+            if shared := draft.periods.keys() & draft.base.periods.keys():
+                fresh = _read_folders(self.spark, self.layout, [draft.periods[at] for at in shared])
+                kept = self.read_periods(shared).join(fresh.select(key), key, "left_anti")
+                self._write(draft, kept)
+            self._publish(draft, replaced=shared)
+        return count
 
     def insert_missing(self, rows: DataFrame, among: Column | None = None) -> Written:
-        """Append those of ``rows``, unique by key, whose key their day does not hold yet.
+        """Append those of ``rows``, unique by key, whose key their period does not hold yet.
 
         ``rows`` is evaluated twice. ``among`` is a condition that every stored twin is known to
         meet, and lets the scan skip files.
         """
-        if self.days():
+        if shared := self.periods_shared_with(rows):
             key = list(self.layout.key)
-            stored = self.read_days(self.days_of(rows))
+            stored = self.read_periods(shared)
             stored = stored if among is None else stored.where(among)
             rows = rows.join(stored.select(key), key, "left_anti")
         return self.append(rows)
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days under which this table would file ``rows``."""
-        days = rows.select(self._day().alias(_DAY)).distinct()
-        return sorted(day for (day,) in days.select(F.col(_DAY).cast("string")).collect())
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that hold no current rows, for a retention job to expire."""
-        manifest = self._manifest()
-        current = {(revision, day) for day, held in manifest.days.items() for revision in held}
-        return [
-            self._part(revision, day).path
-            for revision in range(1, manifest.revision + 1)
-            for day in _days_in(self._revision(revision))
-            if (revision, day) not in current
-        ]
-
-    def _revision(self, revision: int) -> Folder:
-        return self._root / f"revision={revision}"
-
-    def _part(self, revision: int, day: str) -> Folder:
-        return self._revision(revision) / f"{_DAY}={day}"
-
-    def _day(self) -> Column:
-        time_column = self.layout.time_column
-        return F.col(time_column).cast("date") if time_column else F.lit(_UNDATED)
-
-    def _manifest(self) -> _Manifest:
-        """The newest manifest. Revisions have no holes, so doubling steps find it unlisted."""
-        newest, step = self._known.revision, 1
-        while step:
-            if self._revision(newest + step).exists():
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        if newest != self._known.revision:
-            self._known = _Manifest(**json.loads((self._revision(newest) / _MANIFEST).read_text()))
-        return self._known
-
-    def _new_draft(self) -> _Draft:
-        base = self._manifest()
-        return _Draft(self._root / f"_draft-{uuid.uuid4().hex}", base, base.last_id)
+    def _period(self) -> Column:
+        time, hours = self.layout.time_column, self.period_length // HOUR
+        if time is None:
+            return F.lit(0)
+        date = F.year(time).cast("long") * 10_000 + F.month(time) * 100 + F.day(time)
+        return date * 100 + F.floor(F.hour(time) / hours) * hours
+
+    def _period_at(self, time: datetime) -> int:
+        return int(f"{floor_moment(time, self.period_length):%Y%m%d%H}")
+
+    @contextmanager
+    def _draft(self) -> Iterator[_Draft]:
+        base = self._revisions.newest()
+        draft = _Draft(self._root / f"_draft-{uuid.uuid4().hex}", base, base.last_id)
+        try:
+            yield draft
+        finally:
+            draft.folder.remove()
 
     def _write(self, draft: _Draft, rows: DataFrame, regroup: bool = True) -> int:
         """Add rows to a draft and return their number."""
         layout = self.layout
-        if "created_at" in layout.columns and "created_at" not in rows.columns:
-            rows = rows.withColumn("created_at", utc_now())
-        if layout.serial and "id" not in rows.columns:
-            rows = rows.withColumn("id", F.lit(None))
-        typed = [F.col(column.name).cast(column.dataType) for column in layout.fields]
-        rows = rows.select(*typed, self._day().alias(_DAY))
+        values = {"created_at": utc_now(), "id": F.lit(None)}
+        values |= {name: F.col(name) for name in rows.columns}
+        typed = [values[each.name].cast(each.dataType).alias(each.name) for each in layout.fields]
+        rows = rows.select(*typed, self._period().alias(PERIOD))
         if layout.time_column and regroup:
-            # Adaptive execution gives a quiet day one file and splits a busy day over many tasks.
-            rows = rows.hint("rebalance", _DAY)
+            # Adaptive execution gives a quiet period one file and splits a busy one over tasks.
+            rows = rows.hint("rebalance", PERIOD)
 
         figures = [F.count("*").alias("count")]
         if layout.serial:
-            rows = rows.withColumn("id", F.coalesce("id", _number_in_write() + draft.last_id + 1))
+            # Ids are drawn in the writing task, so a task that is run again repeats none.
+            unused_id = F.monotonically_increasing_id() + draft.last_id + 1
+            rows = rows.withColumn("id", F.coalesce("id", unused_id))
             figures.append(F.max("id").alias("last_id"))
         observation = Observation()
         rows = rows.observe(observation, *figures)
-        if layout.time_column:
-            rows = rows.sortWithinPartitions(_DAY, layout.time_column)
-        rows.write.partitionBy(_DAY).mode("append").parquet(draft.folder.path)
+        if layout.time_column and regroup:
+            rows = rows.sortWithinPartitions(PERIOD, layout.time_column)
+        rows.write.partitionBy(PERIOD).mode("append").parquet(draft.folder.path)
 
         observed = observation.get
-        draft.days = _days_in(draft.folder)
+        draft.periods = period_folders(draft.folder)
         draft.last_id = max(draft.last_id, observed.get("last_id") or 0)
         return observed["count"]
 
     def _publish(
-        self, draft: _Draft, count: int, batch: Batch | None = None, dropped_days: Iterable[str] = ()
-    ) -> Written:
-        base, revision = draft.base, draft.base.revision + 1
-        days = {day: held for day, held in base.days.items() if day not in dropped_days}
-        days |= {day: [*days.get(day, []), revision] for day in draft.days}
-        if base.revision and days == base.days:
-            draft.folder.remove()
-            return Written(self)
-
+        self, draft: _Draft, batch: Batch | None = None, replaced: Collection[int] = ()
+    ) -> list[str]:
+        base, number = draft.base, draft.base.number + 1
+        periods = {period: held for period, held in base.periods.items() if period not in replaced}
+        periods |= {period: [*periods.get(period, []), number] for period in draft.periods}
+        if base.number and periods == base.periods:
+            return []
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
-        manifest = _Manifest(revision, days, batches, draft.last_id)
-        (draft.folder / _MANIFEST).write_text(json.dumps(asdict(manifest)))
-        draft.folder.move_to(self._revision(revision))
-        self._known = manifest
-        self._own_parts |= {(revision, day): None for day in draft.days}
-        self._remove_own_superseded_parts()
-        return Written(self, count, tuple(self._part(revision, day).path for day in draft.days))
-
-    def _remove_own_superseded_parts(self) -> None:
-        now = time.monotonic()
-        for (revision, day), superseded_at in list(self._own_parts.items()):
-            # A day's revisions ascend, and replacing the day drops all that came before.
-            held = self._known.days.get(day)
-            if held and held[0] <= revision:
-                continue
-            if superseded_at is None:
-                self._own_parts[revision, day] = superseded_at = now
-            if now - superseded_at >= self._grace.total_seconds():
-                self._part(revision, day).remove()
-                del self._own_parts[revision, day]
-
-
-def _days_in(folder: Folder) -> list[str]:
-    prefix = f"{_DAY}="
-    return [name.removeprefix(prefix) for name in folder.child_names() if name.startswith(prefix)]
-
-
-def _read_folders(spark: SparkSession, layout: Layout, folders: Iterable[str]) -> DataFrame:
+        revision = Revision(base.period_hours, number, periods, batches, draft.last_id)
+        return self._revisions.publish(draft.folder, revision)
+
+
+def _read_folders(spark: SparkSession, layout: Layout, folders: Collection[str]) -> DataFrame:
     if not folders:
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in layout.fields]
         return spark.range(1).select(nulls).limit(0)
     return spark.read.schema(layout.schema).parquet(*folders)
-
-
-def _number_in_write() -> Column:
-    """A distinct number for each row, drawn in the writing task so that a retry repeats none."""
-    row_in_task = F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK
-    return row_in_task * _MAX_WRITE_TASKS + F.spark_partition_id()

@@ -11,19 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import DAY, MINUTE, floor_time, from_instant
-from tickwright.operators.candles import (
-    by_window,
-    candle_columns,
-    candles_from_summaries,
-    merge_summaries,
-    summary_figures,
-)
+from tickwright.functions.times import MINUTE, from_instant
+from tickwright.operators.candles import by_window, candle_columns, merge_summaries, summary_figures
 from tickwright.operators.messages import accepted, decode_messages
 from tickwright.operators.prices import latest_tick
 from tickwright.operators.ticks import LOOKBACK, is_late
 from tickwright.plans.candles import merge_latest
-from tickwright.schemas import CANDLE_KEY, CANDLE_SUMMARIES, DELIVERED_TICKS, TICK_VALUES
+from tickwright.schemas import CANDLE_SUMMARIES, DELIVERED_TICKS, TICK_VALUES
 from tickwright.session import cached, run_together
 from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
 from tickwright.sources.tables import Batch, Table
@@ -53,34 +47,39 @@ def start_candle_service(
     tick is read twice, and ticks may come in any order. Ticks later than ``allowance`` are left
     out; without an allowance all count.
     """
-    if any(DAY % (minutes * MINUTE) for minutes in intervals):
-        raise ValueError(f"live intervals must divide a day, got {list(intervals)}")
     name = "candle_service"
     history = job_table(store, name, CANDLE_SUMMARIES)
+    if any(history.period_length % (minutes * MINUTE) for minutes in intervals):
+        raise ValueError(f"live intervals must divide {history.period_length}, got {intervals}")
+    any_changed = F.bool_or("changed").alias("changed")
 
-    def upsert(summaries: DataFrame, fresh: DataFrame, minutes: int) -> int:
-        window_start = floor_time("window_start", minutes * MINUTE).alias("window_start")
-        changed = candles_from_summaries(summaries, 1, minutes).join(
-            fresh.select("symbol", window_start), list(CANDLE_KEY), "left_semi"
-        )
+    def upsert(summaries: DataFrame, minutes: int) -> int:
+        merged = summaries if minutes == 1 else merge_summaries(summaries, minutes, any_changed)
+        changed = merged.where("changed").select(candle_columns(minutes))
         return store.candles(minutes).upsert(changed)
 
     def run_cycle(new_ticks: DataFrame, batch: Batch) -> dict[str, int]:
+        if history.has_applied(batch):
+            return {}
         reduced = by_window(new_ticks, 1).agg(*summary_figures(), latest_tick().alias("tick"))
-        with cached(reduced):
-            fresh, days = reduced.drop("tick"), history.days_of(reduced)
-            summaries = history.read_days(days)
-            if not history.has_applied(batch):
-                summaries = merge_summaries(fresh.unionByName(summaries), 1)
-            with cached(summaries):
-                writes = {
-                    store.candles(minutes).name: partial(upsert, summaries, fresh, minutes)
-                    for minutes in intervals
-                }
-                closing_ticks = reduced.select("symbol", "tick.*")
-                writes[store.latest_prices.name] = partial(merge_latest, closing_ticks, store)
-                writes[history.name] = lambda: history.replace_days(summaries, batch=batch).count
-                return run_together(store.spark, writes)
+        with ExitStack() as kept:
+            kept.enter_context(cached(reduced)).count()
+            summaries = reduced.drop("tick").withColumn("changed", F.lit(True))
+            if periods := history.periods_shared_with(reduced):
+                earlier = history.read_periods(periods).withColumn("changed", F.lit(False))
+                merged = merge_summaries(summaries.unionByName(earlier), 1, any_changed)
+                summaries = kept.enter_context(cached(merged))
+
+            writes = {
+                store.candles(minutes).name: partial(upsert, summaries, minutes)
+                for minutes in intervals
+            }
+            closing_ticks = reduced.select("symbol", "tick.*")
+            writes[store.latest_prices.name] = partial(merge_latest, closing_ticks, store)
+            written = run_together(store.spark, writes)
+            # The history goes last, so a cycle that fails halfway is redone from the same one.
+            history.replace_periods(summaries, batch=batch)
+        return written
 
     counted = tallied(ticks) if allowance is None else timely(ticks, allowance)
     return start_batches(name, counted, run_cycle, store, every)

@@ -29,7 +29,7 @@ def start_feed_sessions(
     """Keep in ``feed_sessions`` the stretches in which a symbol never paused beyond ``max_gap``.
 
     The table shows open sessions too, which a streaming session window would hold back. It is
-    filed by the day on which a session ends, so a batch rewrites only those it could extend.
+    filed by the time at which a session ends, so a batch rewrites only those it could extend.
     """
     table = store.table(FEED_SESSIONS)
 
@@ -38,9 +38,9 @@ def start_feed_sessions(
             earliest = spans.agg(F.min("first_event_time")).first()[0]
             if earliest is None:
                 return {}
-            days = table.days(start=shifted(earliest, -max_gap))
-            sessions = merge_sessions(spans.unionByName(table.read_days(days)), max_gap)
-            return {table.name: table.replace_days(sessions, days, batch).count}
+            periods = table.periods(start=shifted(earliest, -max_gap))
+            sessions = merge_sessions(spans.unionByName(table.read_periods(periods)), max_gap)
+            return {table.name: table.replace_periods(sessions, periods, batch).count}
 
     return start_batches(table.name, timely(ticks, allowance), extend, store, every)
 

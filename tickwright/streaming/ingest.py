@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import moment
+from tickwright.functions.times import in_range, shifted
 from tickwright.operators.messages import (
     accepted,
     as_topic_records,
@@ -17,6 +18,7 @@ from tickwright.operators.messages import (
     without_accepted_payloads,
 )
 from tickwright.operators.ticks import LOOKBACK, arrival_time, is_late, late_ticks
+from tickwright.plans.database import insert_delivered_ticks
 from tickwright.schemas import (
     DELIVERED_TICKS,
     DISTINCT_TICKS,
@@ -27,6 +29,7 @@ from tickwright.schemas import (
     TIMELY_TICKS,
 )
 from tickwright.session import cached, run_together
+from tickwright.sources.database import Database
 from tickwright.sources.kafka import KafkaTopic
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch, Table
@@ -61,32 +64,45 @@ def start_publisher(
 
     def publish(normalised: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(normalised):
-            writes = {
-                topic.name: lambda: send(as_topic_records(normalised, partitions), batch),
-                rejects.name: lambda: rejects.append(rejected(normalised), batch).count,
+            return {
+                topic.name: send(as_topic_records(normalised, partitions), batch),
+                rejects.name: rejects.append(rejected(normalised), batch).count,
             }
-            return run_together(store.spark, writes)
 
     return start_batches("publisher", _parsed(normalise_frames(frames)), publish, store, every)
 
 
-def start_consumer(records: DataFrame, store: PriceStore, every: timedelta | None = None) -> StreamJob:
+def start_consumer(
+    records: DataFrame,
+    store: PriceStore,
+    every: timedelta | None = None,
+    database: Database | None = None,
+) -> StreamJob:
     """Store each valid message as a tick, and keep the others in ``rejected_messages``.
 
     Both tables remember the partition and offset of each row, so a record is stored once however
-    often and however late it is delivered again.
+    often and however late it is delivered again. With a ``database``, the ticks go there.
     """
-    ticks, rejects = store.table(DELIVERED_TICKS), store.table(REJECTED_MESSAGES)
+    rejects = store.table(REJECTED_MESSAGES)
+
+    def insert_ticks(ticks: DataFrame, start: datetime, end: datetime) -> int:
+        if database is not None:
+            return insert_delivered_ticks(database, ticks, start, end)
+        sent_then = in_range("sent_at", start, end)
+        return store.table(DELIVERED_TICKS).insert_missing(ticks, sent_then).count
+
+    def insert_rejects(messages: DataFrame, start: datetime, end: datetime) -> int:
+        return rejects.insert_missing(messages, in_range("sent_at", start, end)).count
 
     def consume(decoded: DataFrame, _: Batch) -> dict[str, int]:
         with cached(decoded.distinct()) as messages:
             first, last = messages.agg(F.min("sent_at"), F.max("sent_at")).first()
             if first is None:
                 return {}
-            sent_then = F.col("sent_at").between(moment(first), moment(last))
+            sent = first, shifted(last, MICROSECOND)
             writes = {
-                ticks.name: lambda: ticks.insert_missing(accepted(messages), sent_then).count,
-                rejects.name: lambda: rejects.insert_missing(rejected(messages), sent_then).count,
+                DELIVERED_TICKS.name: partial(insert_ticks, accepted(messages), *sent),
+                rejects.name: partial(insert_rejects, rejected(messages), *sent),
             }
             return run_together(store.spark, writes)
 

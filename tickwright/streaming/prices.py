@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import DAY, HOUR, MINUTE, SECOND, duration, from_instant
-from tickwright.operators.feeds import pane_figures, window_statistics, with_windows
+from tickwright.functions.times import HOUR, MINUTE, SECOND, duration, from_instant
+from tickwright.operators.feeds import pane_figures, window_statistics
 from tickwright.operators.prices import latest_tick
 from tickwright.operators.ticks import LOOKBACK
-from tickwright.schemas import CANDLE_KEY, LIVE_PRICES, PRICE_PANES, TRAILING_STATISTICS
-from tickwright.session import cached, run_together
+from tickwright.schemas import LIVE_PRICES, PRICE_PANES, TRAILING_STATISTICS
+from tickwright.session import cached
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch
 from tickwright.streaming.ingest import timely_with_watermark
@@ -46,31 +46,30 @@ def start_trailing_statistics(
     pane of length ``slide``, and the windows that a batch changed are put together from panes.
     Ticks must come in order of arrival.
     """
-    if length % slide or length > DAY:
-        raise ValueError("the length must be a multiple of the slide and at most a day")
     table = store.table(TRAILING_STATISTICS)
     pane_table = job_table(store, table.name, PRICE_PANES)
-    pane_start = F.col("pane_start")
+    if length % slide or length > pane_table.period_length:
+        raise ValueError(f"length must be a multiple of slide, up to {pane_table.period_length}")
+    pane_start, reach = F.col("pane_start"), duration(length)
+    nearby = F.explode(F.array(pane_start - reach, pane_start, pane_start + reach))
 
     def refresh(changed: DataFrame, _: Batch) -> dict[str, int]:
         with cached(changed):
-            nearby = F.array(pane_start - duration(length), pane_start, pane_start + duration(length))
-            days = pane_table.days_of(changed.select(F.explode(nearby).alias("pane_start")))
-            unchanged = pane_table.read_days(days).join(changed, list(PRICE_PANES.key), "left_anti")
-            windows = window_statistics(changed.unionByName(unchanged), length, slide).join(
-                with_windows(changed, length, slide), list(CANDLE_KEY), "left_semi"
+            periods = pane_table.periods_shared_with(changed.select(nearby.alias("pane_start")))
+            others = pane_table.read_periods(periods).join(changed, [*PRICE_PANES.key], "left_anti")
+            panes = changed.withColumn("changed", F.lit(True)).unionByName(
+                others.withColumn("changed", F.lit(False))
             )
-            writes = {
-                table.name: lambda: table.upsert(windows),
-                pane_table.name: lambda: pane_table.upsert(changed),
-            }
-            return run_together(store.spark, writes)
+            windows = window_statistics(panes, length, slide, F.bool_or("changed").alias("changed"))
+            written = table.upsert(windows.where("changed"))
+            pane_table.upsert(changed)
+        return {table.name: written}
 
-    panes = (
+    changed_panes = (
         timely_with_watermark(ticks, allowance)
         .groupBy(F.window(EVENT_INSTANT, f"{slide // SECOND} seconds"), "symbol")
         .agg(*pane_figures())
         .withColumn("pane_start", from_instant(F.col("window.start")))
         .select(PRICE_PANES.columns)
     )
-    return start_batches(table.name, panes, refresh, store, every)
+    return start_batches(table.name, changed_panes, refresh, store, every)

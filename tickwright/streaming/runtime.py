@@ -31,8 +31,6 @@ logger = logging.getLogger(__name__)
 EVENT_INSTANT = "event_instant"
 
 _TALLY = "tally"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _KEPT_REPORTS = 1000
 
 
@@ -201,7 +199,6 @@ def _start(
     # A query keeps the settings it was started with. No job emits rows when a watermark passes,
     # so batches without data would only cost time.
     settings = {
-        _STATE_STORE: store.spark.conf.get(_STATE_STORE, _DISK_BACKED_STATE),
         "spark.sql.streaming.multipleWatermarkPolicy": "min",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
