@@ -64,7 +64,7 @@ def start_delivery_check(
     def near(table: Table, rows: DataFrame, time: str) -> DataFrame:
         first, last = rows.agg(F.min(time), F.max(time)).first()
         if first is None:
-            return table.read_days([])
+            return table.read_periods([])
         return table.read(shifted(first, -tolerance), shifted(last, tolerance + MICROSECOND))
 
     def check(arrivals: DataFrame, batch: Batch) -> dict[str, int]:

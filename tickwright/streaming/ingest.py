@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import in_range, shifted
+from tickwright.functions.times import MICROSECOND, in_range, shifted
 from tickwright.operators.messages import (
     accepted,
     as_topic_records,

@@ -16,7 +16,7 @@ from tickwright.session import cached
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch
 from tickwright.streaming.ingest import timely_with_watermark
-from tickwright.streaming.runtime import EVENT_INSTANT, StreamJob, job_table, start_batches, tallied
+from tickwright.streaming.runtime import EVENT_INSTANT, StreamJob, job_table, start_batches
 
 
 def start_live_prices(ticks: DataFrame, store: PriceStore, every: timedelta | None = None) -> StreamJob:
