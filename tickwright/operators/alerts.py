@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwright.operators.joins import Lookup, lookup_join
 from tickwright.operators.ordered import BLOCK, previous, rows_before, split_evenly, with_running
 from tickwright.operators.prices import latest_prices
-from tickwright.schemas import TICK_ORDER
+from tickwright.schemas import TICK_ORDER, TICK_SERIES
 
 
 def _is_usable() -> Column:
@@ -78,7 +78,7 @@ def episodes(rules: DataFrame, ticks: DataFrame) -> DataFrame:
     number of misses before them. Only the pieces at a block's two ends are then joined up.
     """
     usable = usable_rules(rules)
-    blocks = split_evenly(ticks.select("symbol", *TICK_ORDER, "price"), TICK_ORDER)
+    blocks = split_evenly(ticks.select(*TICK_SERIES, "price"), TICK_SERIES)
     watched = usable.join_to(blocks, ["symbol"], "left_semi").repartition(BLOCK, "symbol")
     hit, price, piece = F.col("hit"), F.col("price"), F.col("piece")
     rule_block = [BLOCK, "rule_id", "symbol"]
@@ -129,7 +129,7 @@ def crossings(usable: Lookup, ticks: DataFrame) -> DataFrame:
 
     The ticks keep their columns, with ``id`` as ``tick_id``, and gain ``previous_price``.
     """
-    watched = usable.join_to(split_evenly(ticks, TICK_ORDER), ["symbol"], "left_semi")
+    watched = usable.join_to(split_evenly(ticks, TICK_SERIES), ["symbol"], "left_semi")
     steps = with_running(watched, ["symbol"], TICK_ORDER, previous_price=previous(F.col("price")))
     return (
         usable.join_to(steps, ["symbol"])

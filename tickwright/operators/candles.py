@@ -44,7 +44,7 @@ def common_interval(intervals: Sequence[int]) -> int:
 def by_window(rows: DataFrame, minutes: int, time: str = "event_time") -> GroupedData:
     """Rows grouped by ``window_start`` and ``symbol``.
 
-    The window leads because aggregates over structs sort their input, and it sorts faster than text.
+    Aggregates over structs sort their input, so the window leads: it sorts faster than text.
     """
     return rows.groupBy(floor_time(time, minutes * MINUTE).alias("window_start"), "symbol")
 

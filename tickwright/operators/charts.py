@@ -30,7 +30,9 @@ def _recent(candles: DataFrame, now: datetime, span: timedelta) -> DataFrame:
     return trailing(candles, now, span, "window_start")
 
 
-def current_price_tiles(ticks: DataFrame, now: datetime, span: timedelta = SERIES_SPAN) -> DataFrame:
+def current_price_tiles(
+    ticks: DataFrame, now: datetime, span: timedelta = SERIES_SPAN
+) -> DataFrame:
     """Each symbol's price, also as dollar text, and as ``trend`` its recent minute closes."""
     closes = F.sort_array(F.collect_list(F.struct("window_start", "last.price")))
     trends = (
@@ -132,7 +134,9 @@ def price_histogram(ticks: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def activity_heatmap(candles: DataFrame, now: datetime, span: timedelta = ACTIVITY_SPAN) -> DataFrame:
+def activity_heatmap(
+    candles: DataFrame, now: datetime, span: timedelta = ACTIVITY_SPAN
+) -> DataFrame:
     """The number of ticks per symbol and recent hour."""
     return (
         _recent(candles, now, span)
@@ -142,7 +146,7 @@ def activity_heatmap(candles: DataFrame, now: datetime, span: timedelta = ACTIVI
 
 
 def activity_by_hour_of_day(candles: DataFrame) -> DataFrame:
-    """One row per symbol, with its number of ticks in each hour of the day as ``h00`` to ``h23``."""
+    """One row per symbol, with its ticks in each hour of the day as ``h00`` to ``h23``."""
     hours = range(24)
     wide = (
         candles.withColumn("hour", F.hour("window_start"))
@@ -161,6 +165,7 @@ def dashboard_panels(ticks: DataFrame, now: datetime, featured_symbol: str) -> D
     """
     minutes = checkpointed(summarise(trailing(ticks, now, ACTIVITY_SPAN), 1))
     featured = minutes.where(F.col("symbol") == featured_symbol)
+    latest = _latest_at(ticks, now)
 
     def panels(rows: DataFrame, bucket: str, **amounts: str) -> DataFrame:
         named = [F.col(column).cast(AMOUNT_SUM).alias(panel) for panel, column in amounts.items()]
@@ -168,7 +173,7 @@ def dashboard_panels(ticks: DataFrame, now: datetime, featured_symbol: str) -> D
         return wide.unpivot(["symbol", "bucket"], list(amounts), "panel", "amount")
 
     parts = [
-        panels(_latest_at(ticks, now), "event_time", current_price="price", current_volume="volume"),
+        panels(latest, "event_time", current_price="price", current_volume="volume"),
         panels(
             _recent(candles_from_summaries(minutes, 1, 1), now, SERIES_SPAN),
             "window_start",
@@ -227,12 +232,12 @@ def filter_slices(ticks: DataFrame, filters: DataFrame) -> DataFrame:
         .withColumn("day", F.date_from_unix_date(day))
         .join(segments.select(day).distinct(), "day", "left_semi")
     )
-    start, symbols = F.col("start"), F.col("symbols")
+    start, takes_all = F.col("start"), F.col("symbols").isNull() | (F.size("symbols") == 0)
     return (
         lookup_join(segments, filter_days, ["day"])
         .where(F.col("range_start").isNull() | (F.col("range_start") <= start))
         .where(F.col("range_end").isNull() | (start < F.col("range_end")))
-        .where(symbols.isNull() | (F.size(symbols) == 0) | F.array_contains(symbols, F.col("symbol")))
+        .where(takes_all | F.array_contains("symbols", F.col("symbol")))
         .groupBy("filter_id", "symbol")
         .agg(
             F.sum("tick_count").alias("tick_count"),

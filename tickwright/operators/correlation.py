@@ -161,7 +161,8 @@ def _rewire(edges: DataFrame) -> DataFrame:
     greater, lesser, least = F.col("greater"), F.col("lesser"), F.col("least")
 
     def with_least_neighbour(rows: DataFrame, end: str) -> DataFrame:
-        return rows.join(rows.groupBy(greater.alias(end)).agg(F.min(lesser).alias("least")), end, "left")
+        neighbours = rows.groupBy(greater.alias(end)).agg(F.min(lesser).alias("least"))
+        return rows.join(neighbours, end, "left")
 
     large_star = with_least_neighbour(edges.select(greater, lesser), "lesser").select(
         greater, F.coalesce(least, lesser).alias("lesser"), least.isNotNull().alias("moved")

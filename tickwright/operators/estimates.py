@@ -80,6 +80,7 @@ def daily_price_quantiles(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     # The sketch holds doubles, so very large estimates are traced back to the prices behind them.
     originals = [
-        F.min(F.when(sketched == F.col(name), F.col("price"))).alias(name) for name in PRICE_PERCENTS
+        F.min(F.when(sketched == F.col(name), F.col("price"))).alias(name)
+        for name in PRICE_PERCENTS
     ]
     return Lookup(quantiles).join_to(prices, group).groupBy(*group, "tick_count").agg(*originals)

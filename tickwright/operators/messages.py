@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.strict_json import (
+    if_finite,
     is_absent,
     is_null,
-    is_string,
-    member_text,
     number_text,
     strict_object,
+    string_value,
     to_amount,
     to_integer,
+    unquoted,
     variant_members,
 )
 from tickwright.functions.times import epoch_millis, from_epoch_millis, iso_text, parse_iso
@@ -65,7 +66,7 @@ def _with_members(rows: DataFrame, parsed: Column, keys: Iterable[str]) -> DataF
     """Add the ``parsed`` object, and each key's value for :func:`_text` and :func:`_number`."""
     return (
         rows.withColumn("_object", parsed)
-        .withColumns({f"_{key}_text": member_text(_member(key)) for key in keys})
+        .withColumns({f"_{key}_text": unquoted(_member(key)) for key in keys})
         .withColumns({f"_{key}_number": number_text(_text(key)) for key in keys})
     )
 
@@ -82,10 +83,6 @@ def _number(key: str) -> Column:
     return F.col(f"_{key}_number")
 
 
-def _string(key: str) -> Column:
-    return F.when(is_string(_member(key)), _text(key))
-
-
 def _with_ticker(frames: DataFrame) -> DataFrame:
     """Add the members of each frame's object, or those of its ``data`` member if it has one."""
     members = variant_members(_FEED_KEYS)
@@ -114,11 +111,11 @@ def normalise_frames(frames: DataFrame) -> DataFrame:
     values = _evaluate_once(
         _with_ticker(frames),
         readable=F.col("_object").isNotNull(),
-        symbol=_string(_SYMBOL),
+        symbol=string_value(_member(_SYMBOL)),
         sent_millis=F.when(untimed, 0).otherwise(to_integer(_number(_TIME))),
         trades=F.coalesce(to_integer(_number(_TRADES)), F.lit(0)),
         **{
-            name: F.when(is_absent(_member(key)), "0").otherwise(_number(key))
+            name: F.when(is_absent(_member(key)), "0").otherwise(if_finite(_number(key)))
             for name, key in _FEED_AMOUNTS.items()
         },
     )
@@ -184,7 +181,7 @@ def decode_messages(records: DataFrame, day_figures: bool = False) -> DataFrame:
     ``trades``; these are null where unreadable and never reject a message.
     """
     values = {
-        "symbol": _string("symbol"),
+        "symbol": string_value(_member("symbol")),
         "price": to_amount(_number("price")),
         "timestamp_ms": to_integer(_number("timestamp")),
         "event_time": parse_iso(_text("event_time")),

@@ -16,7 +16,7 @@ from tickwright.operators.candles import roll_up
 from tickwright.operators.joins import lookup_join
 from tickwright.operators.ordered import split_by_day, split_evenly, with_trailing
 from tickwright.operators.series import CANDLE_ORDER
-from tickwright.schemas import CANDLE_KEY, TICK_ORDER
+from tickwright.schemas import CANDLE_KEY, TICK_ORDER, TICK_SERIES
 from tickwright.session import checkpointed, checkpointed_with
 
 _RANGE_MEMORIES = (1, 5, 20)
@@ -125,6 +125,11 @@ def hourly_regimes(candles: DataFrame, regimes: int = 4, seed: int = 0) -> DataF
     )
 
 
+def _signed_log(amount: str) -> Column:
+    """A logarithmic scale that stays finite for zero and negative amounts."""
+    return F.signum(amount) * F.log1p(F.abs(amount) * 1e8)
+
+
 def anomaly_scores(ticks: DataFrame) -> DataFrame:
     """Score every tick's price move, volume move and waiting time against its symbol's usual ones.
 
@@ -138,7 +143,7 @@ def anomaly_scores(ticks: DataFrame) -> DataFrame:
         "symbol",
         "event_time",
         "price",
-        *[F.asinh(F.col(name) * 1e8).alias(f"{name}_level") for name in ("price", "volume")],
+        *[_signed_log(name).alias(f"{name}_level") for name in ("price", "volume")],
     )
 
     def signals(series: WindowSpec) -> dict[str, Column]:
@@ -155,7 +160,7 @@ def anomaly_scores(ticks: DataFrame) -> DataFrame:
         }
 
     observed = checkpointed(
-        with_trailing(split_evenly(levels, TICK_ORDER), ["symbol"], TICK_ORDER, 3, signals).drop(
+        with_trailing(split_evenly(levels, TICK_SERIES), ["symbol"], TICK_ORDER, 3, signals).drop(
             "price_level", "volume_level", "position"
         )
     )

@@ -141,7 +141,11 @@ def freshness(ticks: DataFrame, now: datetime, stale_after: timedelta = LOOKBACK
         return (
             spans.withColumn("gap", F.greatest("gap", whole_seconds(F.col("first") - ended)))
             .groupBy(*keys)
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("gap").alias("gap"))
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.max("gap").alias("gap"),
+            )
         )
 
     first, last = F.col("first"), F.col("last")
@@ -168,17 +172,19 @@ def cycle_workloads(ticks: DataFrame, lookback_minutes: int = LOOKBACK // MINUTE
     minute = F.col("minute")
     stored_by = floor_time(arrival_time() + duration(MINUTE - MICROSECOND), MINUTE)
     last_cycle = add_minutes(minute, lookback_minutes)
+    cycles = F.sequence("first_cycle", last_cycle, duration(MINUTE))
+    minute_bit = F.expr("shiftleft(1L, minute(minute))")
     return (
         ticks.withColumn("minute", floor_time("event_time", MINUTE))
         .withColumn("first_cycle", F.greatest(add_minutes(minute, 1), stored_by))
         .where(F.col("first_cycle") <= last_cycle)
         .groupBy("symbol", minute, "first_cycle")
         .count()
-        .withColumn("five_minutes", floor_time(minute, 5 * MINUTE))
+        .withColumns({"five_minutes": floor_time(minute, 5 * MINUTE), "minute_bit": minute_bit})
         .repartition("symbol", "five_minutes")
-        .withColumn("cycle_time", F.explode(F.sequence("first_cycle", last_cycle, duration(MINUTE))))
+        .withColumn("cycle_time", F.explode(cycles))
         .groupBy("symbol", "five_minutes", "cycle_time")
-        .agg(F.sum("count").alias("ticks"), F.count_distinct(minute).alias("minutes"))
+        .agg(F.sum("count").alias("ticks"), F.bit_count(F.bit_or("minute_bit")).alias("minutes"))
         .groupBy("cycle_time")
         .agg(
             F.sum("ticks").alias("tick_count"),
@@ -192,9 +198,10 @@ def arrival_disorder(ticks: DataFrame, allowance: timedelta = LOOKBACK) -> DataF
     """Per symbol, how often and how far a tick was stored after one with a later event time."""
     order = ["created_at", "id"]
     stored = ticks.where(F.col("created_at").isNotNull()).select("symbol", "event_time", *order)
+    blocks = split_evenly(stored, ["symbol", *order])
     time, setback = F.col("event_time"), F.col("setback")
     return (
-        with_running(split_evenly(stored, order), ["symbol"], order, front=running_max(time))
+        with_running(blocks, ["symbol"], order, front=running_max(time))
         .withColumn("setback", _setback(time, F.col("front")))
         .groupBy("symbol")
         .agg(

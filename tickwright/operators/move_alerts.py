@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators.joins import lookup_join
 from tickwright.operators.ordered import BLOCK, split_evenly
-from tickwright.schemas import TICK_ORDER
+from tickwright.schemas import TICK_SERIES
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,10 +54,10 @@ def move_alerts(ticks: DataFrame, basis_points: int = 100) -> DataFrame:
     if not 0 < basis_points <= _BASIS_POINTS:
         raise ValueError(f"the move must be 1 to {_BASIS_POINTS} basis points")
     priced = ticks.where(F.col("price") > 0).select("id", "symbol", "event_time", "price")
-    blocks = split_evenly(priced, TICK_ORDER)
+    blocks = split_evenly(priced, TICK_SERIES)
 
     def in_order(rows: DataFrame) -> DataFrame:
-        return rows.repartition(BLOCK, "symbol").sortWithinPartitions(BLOCK, "symbol", *TICK_ORDER)
+        return rows.repartition(BLOCK, "symbol").sortWithinPartitions(BLOCK, *TICK_SERIES)
 
     entries = (
         in_order(blocks)
@@ -102,7 +102,8 @@ def _next_alerts(prices: np.ndarray, basis_points: int) -> np.ndarray:
     while stretches[-1][0] < count:
         stride, lows, highs = stretches[-1]
         ahead = np.minimum(np.arange(count + 1) + stride, count)
-        stretches.append((2 * stride, np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])))
+        lows, highs = np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])
+        stretches.append((2 * stride, lows, highs))
 
     below, above = _triggers(prices, basis_points)
     reached = np.arange(1, count + 1)
@@ -113,7 +114,7 @@ def _next_alerts(prices: np.ndarray, basis_points: int) -> np.ndarray:
 
 
 class _Exits(NamedTuple):
-    """Per new high or low of a stretch: its range so far, and how it ends if that tick fires first."""
+    """Per new high or low of a stretch: the range so far, and the end if that tick fires first."""
 
     highs: np.ndarray
     lows: np.ndarray
@@ -153,7 +154,9 @@ def _joined(earlier: _Exits, later: _Exits, basis_points: int) -> _Exits:
     return _at_new_extremes(_Exits(*map(np.concatenate, zip(carried, later, strict=True))))
 
 
-def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+def _by_block(
+    batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
     """Sorted batches regrouped, without copying, into the pieces of each symbol and block."""
 
     def pieces() -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,9 @@ from tickwright.session import checkpointed_with
 
 BLOCK = "_block"
 
-_MAX_BLOCKS = 8192
+_ROWS_PER_BLOCK = 4_000_000
+_BLOCKS_PER_CORE = 8
+_MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -34,13 +36,14 @@ def split_by_day(rows: DataFrame, time: str) -> DataFrame:
 def split_evenly(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Number blocks of about equal size along ``order``, however the rows bunch up.
 
-    The cuts come from a sample whose size depends on the cluster and not on the data. They decide
-    only how work is spread, never a result. Pass the row ``count`` if it is already known.
+    Lead ``order`` with the series' keys, so that long series are cut and short ones stay whole. The
+    cuts come from a sample of bounded size, and decide only how work is spread, never a result.
+    Pass the row ``count`` if it is already known.
     """
     position = F.struct(*order)
     positions = rows.select(position.alias("position"))
-    wanted = _block_count(rows.sparkSession) * _SAMPLES_PER_BLOCK
     count = rows.count() if count is None else count
+    wanted = _block_count(rows.sparkSession, count) * _SAMPLES_PER_BLOCK
     spaced = F.filter(
         F.sort_array(F.collect_list("position")),
         lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0,
@@ -58,9 +61,9 @@ def split_evenly(rows: DataFrame, order: Sequence[str], count: int | None = None
     return rows.drop("_position")
 
 
-def _block_count(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(_MAX_BLOCKS, max(shuffle_partitions, 3 * spark.sparkContext.defaultParallelism))
+def _block_count(spark: SparkSession, rows: int) -> int:
+    for_all_cores = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(_MAX_BLOCKS, max(for_all_cores, rows // _ROWS_PER_BLOCK))
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
@@ -161,7 +164,7 @@ def as_of(
     )
     order = ["at", "_asks", "sequence"]
     carried = {name: figure._replace(value=F.col(name)) for name, figure in figures.items()}
-    answered = with_running(split_evenly(merged, order), keys, order, **carried)
+    answered = with_running(split_evenly(merged, [*keys, *order]), keys, order, **carried)
     return answered.where("_asks").drop("_asks", "at", "sequence")
 
 

@@ -39,7 +39,9 @@ def latest_price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def trailing(rows: DataFrame, now: datetime, span: timedelta, time: str = "event_time") -> DataFrame:
+def trailing(
+    rows: DataFrame, now: datetime, span: timedelta, time: str = "event_time"
+) -> DataFrame:
     """The rows whose time lies from ``now - span`` to ``now``, both included."""
     return rows.where(F.col(time).between(moment(now) - duration(span), moment(now)))
 

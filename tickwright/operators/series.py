@@ -34,7 +34,7 @@ from tickwright.operators.ordered import (
     with_running,
     with_trailing,
 )
-from tickwright.schemas import CANDLE_KEY, TICK_ORDER
+from tickwright.schemas import CANDLE_KEY, TICK_ORDER, TICK_SERIES
 
 CANDLE_ORDER = ("window_start", "id")
 _HOUR_KEY = ("symbol", "hour_start")
@@ -86,7 +86,7 @@ def volume_changes(ticks: DataFrame, minutes: int = 5) -> DataFrame:
 
 def _hour_blocks(ticks: DataFrame) -> tuple[DataFrame, WindowSpec, WindowSpec]:
     """Each symbol's hours cut into blocks, with the windows inside a block and across blocks."""
-    blocks = split_evenly(ticks.select("symbol", *TICK_ORDER, "price"), TICK_ORDER)
+    blocks = split_evenly(ticks.select(*TICK_SERIES, "price"), TICK_SERIES)
     return (
         blocks.withColumn("hour_start", floor_time("event_time", HOUR)),
         Window.partitionBy("hour_start", BLOCK, "symbol").orderBy(*TICK_ORDER),
@@ -170,7 +170,8 @@ def hourly_volatility(ticks: DataFrame) -> DataFrame:
 
 def _positive_closes(candles: DataFrame) -> DataFrame:
     closes = candles.where(F.col("close_price") > 0).select("symbol", *CANDLE_ORDER, "close_price")
-    return split_by_day(closes.withColumn("close", closes.close_price.cast("double")), "window_start")
+    closes = closes.withColumn("close", F.col("close_price").cast("double"))
+    return split_by_day(closes, "window_start")
 
 
 def moving_average_bands(candles: DataFrame, length: int = 20, deviations: float = 2) -> DataFrame:
@@ -239,7 +240,9 @@ def exponential_averages(candles: DataFrame, spans: Mapping[str, int]) -> DataFr
     so_far = (
         Window.partitionBy("symbol", "run").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
     )
-    averages = {name: F.sum(name).over(so_far) * F.pow(decay, step) for name, decay in decays.items()}
+    averages = {
+        name: F.sum(name).over(so_far) * F.pow(decay, step) for name, decay in decays.items()
+    }
     return (
         runs.unionByName(handed_on, allowMissingColumns=True)
         .withColumns(averages)

@@ -57,7 +57,7 @@ def day_snapshots(records: DataFrame) -> DataFrame:
 
 
 def missing_ticks(decoded: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The first-sent tick of each symbol and timestamp that is in the topic but not in ``ticks``."""
+    """The first-sent tick of each symbol and timestamp that the topic has and ``ticks`` lacks."""
     identity = ["timestamp_ms", "symbol"]
     first_sent = F.min(F.struct(*_SENDING_ORDER, "price", "event_time", "volume"))
     return (
@@ -135,9 +135,9 @@ def reader_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
         end_offset=running_max(F.col("log_offset") + 1),
     ).drop("partition_id")
     current = commits.groupBy(*reader).agg(F.max(F.struct(*order))["commit_id"].alias("commit_id"))
-    offset = F.col("committed_offset")
+    blocks, offset = split_evenly(commits, [*reader, *order]), F.col("committed_offset")
     return (
-        with_running(split_evenly(commits, order), reader, order, before=previous(offset))
+        with_running(blocks, reader, order, before=previous(offset))
         .join(end_offsets, "commit_id")
         .join(current.select("commit_id", F.lit(True).alias("last")), "commit_id", "left")
         .select(

@@ -70,7 +70,9 @@ def validate_ticks(ticks: DataFrame, store: PriceStore) -> dict[str, int]:
             "broken": lambda: store.table(QUARANTINED_TICKS).replace(broken.hint("rebalance")),
         },
     )
-    counts = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in tick_rules()]
+    counts = [
+        F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in tick_rules()
+    ]
     return written["broken"].read().agg(*counts).first().asDict()
 
 

@@ -35,6 +35,13 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(*_rules_and_ticks(spark, data_dir))
 
 
+def alert_crossing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crossing of a threshold in history, late ticks included, to audit the live alerts."""
+    rules, ticks = _rules_and_ticks(spark, data_dir)
+    prices = ticks.select("id", "symbol", "event_time", "price")
+    return alerts.crossings(alerts.usable_rules(rules), prices)
+
+
 def stream_alert_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks to their end, and return every crossing of a rule's threshold."""
     store, rules = PriceStore.scratch(spark), read_input(spark, data_dir, ALERT_RULES)

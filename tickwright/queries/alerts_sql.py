@@ -37,8 +37,15 @@ SELECT rule_id, first(id ORDER BY event_time, id) AS first_tick_id, min(event_ti
        {_EXTREME} AS extreme_price
 FROM runs WHERE hit GROUP BY rule_id, comparator, run"""
 
-STREAM_ALERT_CROSSINGS = f"""
-SELECT rule_id, id AS tick_id, symbol, event_time, price,
-       lag(price) OVER ({_IN_ORDER}) AS previous_price
-FROM {_USABLE_RULES} JOIN {TIMELY_TICKS} USING (symbol)
-QUALIFY {_HIT} AND NOT lag({_HIT}, 1, false) OVER ({_IN_ORDER})"""
+
+def _crossings(ticks: str) -> str:
+    return f"""
+        SELECT rule_id, id AS tick_id, symbol, event_time, price,
+               lag(price) OVER ({_IN_ORDER}) AS previous_price
+        FROM {_USABLE_RULES} JOIN {ticks} USING (symbol)
+        QUALIFY {_HIT} AND NOT lag({_HIT}, 1, false) OVER ({_IN_ORDER})"""
+
+
+ALERT_CROSSING_HISTORY = _crossings("ticks")
+
+STREAM_ALERT_CROSSINGS = _crossings(TIMELY_TICKS)

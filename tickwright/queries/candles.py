@@ -29,10 +29,10 @@ logger = logging.getLogger(__name__)
 
 def _both_tables(store: PriceStore) -> DataFrame:
     short, long = (
-        store.candles(minutes).read().select(F.lit(minutes).alias("interval_minutes"), *CANDLE_VALUES)
+        store.candles(minutes).read().withColumn("interval_minutes", F.lit(minutes))
         for minutes in (1, 5)
     )
-    return short.union(long)
+    return short.union(long).select("interval_minutes", *CANDLE_VALUES)
 
 
 def _working_copy(spark: SparkSession, data_dir: str, minutes: int) -> PriceStore:
@@ -87,14 +87,15 @@ def candles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh 1-minute candles into the stored ones; return all with their ``outcome``."""
     store = _working_copy(spark, data_dir, 1)
     table = store.candles(1)
-    old_keys, last_old_id = table.read().select(*CANDLE_KEY).distinct(), table.last_id()
+    last_old_id = table.last_id()
+    old_keys = table.read().select(*CANDLE_KEY).distinct().withColumn("was_stored", F.lit(True))
     jobs.upsert_candles(read_input(spark, data_dir, TICKS), store, 1)
     outcome = (
         F.when(F.col("id") <= last_old_id, "kept")
         .when(F.col("was_stored"), "replaced")
         .otherwise("inserted")
     )
-    merged = table.read().join(old_keys.withColumn("was_stored", F.lit(True)), [*CANDLE_KEY], "left")
+    merged = table.read().join(old_keys, [*CANDLE_KEY], "left")
     return merged.select(*CANDLE_VALUES, outcome.alias("outcome"))
 
 

@@ -47,7 +47,8 @@ FROM stored_candles_5min c GROUP BY 1, 2"""
 
 CANDLES_UPSERT = f"""
 WITH fresh AS {candles("ticks", 1)}
-SELECT *, 'inserted' AS outcome FROM fresh ANTI JOIN stored_candles_1min USING (symbol, window_start)
+SELECT *, 'inserted' AS outcome
+FROM fresh ANTI JOIN stored_candles_1min USING (symbol, window_start)
 UNION ALL
 SELECT *, 'replaced' FROM fresh SEMI JOIN stored_candles_1min USING (symbol, window_start)
 UNION ALL

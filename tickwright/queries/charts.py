@@ -21,7 +21,9 @@ def _rows_and_now(spark: SparkSession, data_dir: str, layout: Layout) -> tuple[D
     return rows, newest_time(rows, layout.time_column)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, symbol: str = FEATURED_SYMBOL) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, symbol: str = FEATURED_SYMBOL
+) -> DataFrame:
     """Refresh every panel as of the newest tick, and return their rows."""
     ticks, now = _rows_and_now(spark, data_dir, TICKS)
     return refresh_dashboard(ticks, PriceStore.scratch(spark), now, symbol).read()
@@ -48,7 +50,9 @@ def chart_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.volume_series(*_rows_and_now(spark, data_dir, STORED_CANDLES[1]))
 
 
-def chart_candlestick(spark: SparkSession, data_dir: str, symbol: str = FEATURED_SYMBOL) -> DataFrame:
+def chart_candlestick(
+    spark: SparkSession, data_dir: str, symbol: str = FEATURED_SYMBOL
+) -> DataFrame:
     """Candlestick chart: one symbol's five-minute prices over the last six hours of candles."""
     candles, now = _rows_and_now(spark, data_dir, STORED_CANDLES[5])
     return charts.candlesticks(candles, symbol, now)

@@ -83,7 +83,8 @@ FROM {latest()}"""
 
 CHART_PRICE_HISTOGRAM = f"""
 WITH recent AS (
-    SELECT symbol, {units("price")} AS price FROM ticks WHERE event_time >= {NOW} - INTERVAL 1 HOUR),
+    SELECT symbol, {units("price")} AS price FROM ticks
+    WHERE event_time >= {NOW} - INTERVAL 1 HOUR),
 ranges AS (SELECT symbol, min(price) AS lo, max(price) AS hi FROM recent GROUP BY 1),
 bins AS (SELECT *, unnest(generate_series(1, if(lo = hi, 1, 20)))::INT AS bin_number FROM ranges)
 SELECT symbol, bin_number,

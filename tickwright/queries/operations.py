@@ -21,7 +21,7 @@ from tickwright.schemas import (
     TOPIC_RECORDS,
 )
 from tickwright.session import run_together
-from tickwright.sources.inputs import input_path, read_input, stream_input
+from tickwright.sources.inputs import input_path, read_for_parsing, read_input, stream_input
 from tickwright.sources.store import PriceStore
 from tickwright.streaming.candles import start_candle_service
 from tickwright.streaming.health import start_feed_sessions
@@ -30,7 +30,9 @@ from tickwright.streaming.runtime import run_jobs
 
 
 def _stored_candles(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
-    return {minutes: read_input(spark, data_dir, table) for minutes, table in STORED_CANDLES.items()}
+    return {
+        minutes: read_input(spark, data_dir, layout) for minutes, layout in STORED_CANDLES.items()
+    }
 
 
 def create_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +52,11 @@ def newest_rows_check(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
     """The newest ticks and the newest 1-minute candles, to see at a glance that data is flowing."""
     ticks = newest_rows(read_input(spark, data_dir, TICKS), TICK_ORDER, count)
     candles = newest_rows(_stored_candles(spark, data_dir)[1], ("window_start", "id"), count)
+    candles = candles.withColumnRenamed("window_start", "row_time")
     return (
         ticks.withColumnsRenamed({"event_time": "row_time", "price": "close_price"})
         .withColumn("stage", F.lit("tick"))
-        .unionByName(
-            candles.withColumnRenamed("window_start", "row_time").withColumn("stage", F.lit("candle")),
-            allowMissingColumns=True,
-        )
+        .unionByName(candles.withColumn("stage", F.lit("candle")), allowMissingColumns=True)
         .select("stage", "recency", "symbol", "row_time", "open_price", "close_price")
     )
 
@@ -102,8 +102,12 @@ def storage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long an event takes to reach each stage, to show where a delay comes from."""
-    inputs = (TICKER_FRAMES, TOPIC_RECORDS, TICKS, STORED_CANDLES[1])
-    return monitoring.stage_latencies(*[read_input(spark, data_dir, layout) for layout in inputs])
+    return monitoring.stage_latencies(
+        read_for_parsing(spark, data_dir, TICKER_FRAMES),
+        read_for_parsing(spark, data_dir, TOPIC_RECORDS),
+        read_input(spark, data_dir, TICKS),
+        read_input(spark, data_dir, STORED_CANDLES[1]),
+    )
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

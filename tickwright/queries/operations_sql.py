@@ -32,7 +32,8 @@ UNION ALL SELECT 'ticks', count(*), max(event_time) FROM ticks
 UNION ALL SELECT 'stored_candles_1min', count(*), max(window_start) FROM stored_candles_1min
 UNION ALL SELECT 'stored_candles_5min', count(*), max(window_start) FROM stored_candles_5min
 UNION ALL SELECT 'topic_end_offsets', coalesce(sum(end_offset), 0)::BIGINT, NULL
-          FROM (SELECT max(log_offset) + 1 AS end_offset FROM topic_records GROUP BY partition_id)"""
+          FROM (SELECT max(log_offset) + 1 AS end_offset
+                FROM topic_records GROUP BY partition_id)"""
 
 NEWEST_ROWS_CHECK = """
 SELECT 'tick' AS stage, (row_number() OVER (ORDER BY event_time DESC, id DESC))::INT AS recency,

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 NOW = "(SELECT max(event_time) FROM ticks)"
 TIMELY_TICKS = """(
-    SELECT * FROM ticks WHERE created_at IS NULL OR created_at <= event_time + INTERVAL 10 MINUTE)"""
+    SELECT * FROM ticks
+    WHERE created_at IS NULL OR created_at <= event_time + INTERVAL 10 MINUTE)"""
 TICK_VALUES = "symbol, price, timestamp_ms, event_time, volume"
 
 

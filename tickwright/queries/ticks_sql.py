@@ -5,7 +5,8 @@ from tickwright.queries.shared_sql import NOW, TICK_VALUES, TIMELY_TICKS
 
 _ENTRIES = """(
     SELECT DISTINCT subscription_id, upper(trim(entry, ' ')) AS symbol
-    FROM (SELECT subscription_id, unnest(string_split(symbol_list, ',')) AS entry FROM subscriptions)
+    FROM (SELECT subscription_id, unnest(string_split(symbol_list, ',')) AS entry
+          FROM subscriptions)
     WHERE symbol <> '')"""
 
 SUBSCRIBED_TICKS = f"SELECT id, {TICK_VALUES} FROM ticks SEMI JOIN {_ENTRIES} USING (symbol)"
@@ -39,7 +40,8 @@ TICK_VALIDATION = " UNION ALL ".join(
         "bad_price": "price <= 0",
         "bad_volume": "volume < 0",
         "bad_epoch": "timestamp_ms < 1000000000000",
-        "time_mismatch": "epoch_us(event_time) - timestamp_ms::HUGEINT * 1000 NOT BETWEEN 0 AND 999",
+        "time_mismatch": """epoch_us(event_time) - timestamp_ms::HUGEINT * 1000
+            NOT BETWEEN 0 AND 999""",
     }.items()
 )
 

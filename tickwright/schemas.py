@@ -26,6 +26,7 @@ from tickwright.functions.decimals import AMOUNT, AMOUNT_SUM
 MAX_SYMBOL_LENGTH = 20
 TICK_VALUES = ("symbol", "price", "timestamp_ms", "event_time", "volume")
 TICK_ORDER = ("event_time", "id")
+TICK_SERIES = ("symbol", *TICK_ORDER)
 CANDLE_KEY = ("symbol", "window_start")
 CANDLE_PRICES = ("open_price", "close_price", "high_price", "low_price", "avg_price")
 CANDLE_VALUES = (*CANDLE_KEY, "window_end", *CANDLE_PRICES, "total_volume", "trade_count")

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField
 
 from tickwright.functions.times import in_range
 from tickwright.schemas import Layout
+from tickwright.session import settings_under
 
 SETTINGS_PREFIX = "spark.tickwright.jdbc."
 PASSWORD_VARIABLE = "TICKWRIGHT_JDBC_PASSWORD"
@@ -31,33 +32,42 @@ class DatabaseWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A database and how to connect to it. At most ``connections`` tasks use it at a time."""
+    """A database and how to connect to it. At most ``connections`` tasks use it at a time.
+
+    ``table_names`` maps the library's table names to those of an existing schema.
+    """
 
     spark: SparkSession
     url: str
     driver_class: str
     credentials: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    table_names: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database in ``spark.tickwright.jdbc.{url,driver,user,connections}``.
+        """The database in ``spark.tickwright.jdbc.{url,driver,user,connections,table.<name>}``.
 
         The password is read from the environment variable ``TICKWRIGHT_JDBC_PASSWORD``.
         """
-        url, driver_class, user, connections = (
-            spark.conf.get(SETTINGS_PREFIX + name, None)
-            for name in ("url", "driver", "user", "connections")
-        )
-        if not (url and driver_class):
+        settings = settings_under(spark, SETTINGS_PREFIX)
+        if not {"url", "driver"} <= settings.keys():
             raise ValueError(f"set {SETTINGS_PREFIX}url and {SETTINGS_PREFIX}driver")
-        given = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-        credentials = {name: value for name, value in given.items() if value}
-        return cls(spark, url, driver_class, credentials, int(connections or cls.connections))
+        given = {"user": settings.get("user"), "password": os.environ.get(PASSWORD_VARIABLE)}
+        return cls(
+            spark,
+            settings["url"],
+            settings["driver"],
+            credentials={name: value for name, value in given.items() if value},
+            connections=int(settings.get("connections", cls.connections)),
+            table_names=settings_under(spark, f"{SETTINGS_PREFIX}table."),
+        )
 
     def create_table(self, layout: Layout, also_indexed: Sequence[str] = ()) -> None:
         """Create a table that is unique on its key and indexed by time, unless it exists."""
-        table, key = layout.name, list(layout.key)
+        table, key = self._table(layout), list(layout.key)
+        if self._exists(table):
+            return
         columns = [_definition(column, layout.serial) for column in layout.fields]
         if "symbol" in key and self.url.startswith("jdbc:derby:"):
             # Derby ignores trailing spaces when it compares text, but symbols differ by them.
@@ -65,19 +75,24 @@ class Database:
             key.append("symbol_length")
         create = f"CREATE TABLE {table} ({', '.join(columns)}, UNIQUE ({', '.join(key)}))"
         indexes = [
-            f"CREATE INDEX {table}_by_{column} ON {table} ({column})"
+            f"CREATE INDEX {table.rpartition('.')[2]}_by_{column} ON {table} ({column})"
             for column in (layout.time_column, *also_indexed)
         ]
-        self._define_unless_present(table, [create, *indexes])
+        self.execute(create, *indexes)
 
-    def read(self, layout: Layout, start: datetime, end: datetime) -> DataFrame:
+    def read(
+        self, layout: Layout, start: datetime, end: datetime, columns: Sequence[str] = ()
+    ) -> DataFrame:
         """The rows with ``start <= time < end``. Each task asks the database for one slice."""
         reader = self.spark.read.format("jdbc").options(**self._options(layout))
         table = reader.options(preferTimestampNTZ=True, fetchsize=10_000).load()
         cuts = [start + (end - start) * part / self.connections for part in range(self.connections)]
         ranges = pairwise([*cuts, end])
         slices = [table.where(in_range(layout.time_column, *ends)) for ends in ranges]
-        typed = [F.col(each.name).cast(each.dataType).alias(each.name) for each in layout.fields]
+        typed = [
+            F.col(name).cast(layout.schema[name].dataType).alias(name)
+            for name in columns or layout.columns
+        ]
         return reduce(DataFrame.union, slices).select(typed)
 
     def append(self, layout: Layout, rows: DataFrame) -> None:
@@ -88,11 +103,8 @@ class Database:
         except (Py4JJavaError, PySparkException) as error:
             raise DatabaseWriteError(f"writing to table {layout.name} failed") from error
 
-    def _options(self, layout: Layout) -> dict[str, str]:
-        options = {"url": self.url, "driver": self.driver_class, "dbtable": layout.name}
-        return options | self.credentials
-
-    def _define_unless_present(self, table: str, statements: Sequence[str]) -> None:
+    def execute(self, *statements: str) -> None:
+        """Run SQL that Spark has no writer for, such as DDL or the refresh of a view."""
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         for name, value in self.credentials.items():
@@ -100,14 +112,23 @@ class Database:
         loader = java.lang.Thread.currentThread().getContextClassLoader()
         connector = loader.loadClass(self.driver_class).newInstance()
         with closing(connector.connect(self.url, properties)) as connection:
-            catalog = connection.getMetaData()
-            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
-                if found.next():
-                    return
-            with closing(connection.createStatement()) as statement:
-                for sql in statements:
-                    statement.executeUpdate(sql)
+            for sql in statements:
+                with closing(connection.createStatement()) as statement:
+                    statement.execute(sql)
+
+    def _table(self, layout: Layout) -> str:
+        return self.table_names.get(layout.name, layout.name)
+
+    def _exists(self, table: str) -> bool:
+        try:
+            self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _options(self, layout: Layout) -> dict[str, str]:
+        options = {"url": self.url, "driver": self.driver_class, "dbtable": self._table(layout)}
+        return options | self.credentials
 
 
 def _definition(column: StructField, serial: bool) -> str:

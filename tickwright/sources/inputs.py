@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.times import in_range
-from tickwright.schemas import STORED_CANDLES, Layout, candle_layout
+from tickwright.schemas import STORED_CANDLES, TICKER_FRAMES, TOPIC_RECORDS, Layout, candle_layout
 from tickwright.sources.folders import Folder
 from tickwright.sources.tables import Table
 
@@ -53,12 +53,17 @@ def stream_location(spark: SparkSession, path: str, layout: Layout, **options: s
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
     location = Folder(spark, path)
-    pattern = location.path
-    if location.is_file():
-        # The file source wants a folder or a pattern, so a single file is given as a pattern.
-        pattern = pattern.removesuffix(location.name) + "{" + location.name + "}"
-    reader = spark.readStream.schema(layout.schema).options(**options)
-    return reader.parquet(pattern, recursiveFileLookup=True)
+    reader = spark.readStream.schema(layout.schema).options(recursiveFileLookup=True, **options)
+    if not location.is_file():
+        return reader.parquet(location.path)
+    # The file source wants a folder or a pattern, so a single file is given as a pattern.
+    rows = reader.parquet(location.path.removesuffix(location.name) + "{" + location.name + "}")
+    return _over_all_cores(rows) if layout in (TICKER_FRAMES, TOPIC_RECORDS) else rows
+
+
+def _over_all_cores(messages: DataFrame) -> DataFrame:
+    """One file of compressed JSON keeps few cores busy, and parsing costs more than a shuffle."""
+    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism)
 
 
 def input_path(spark: SparkSession, data_dir: str, layout: Layout) -> str:
@@ -72,6 +77,13 @@ def read_input(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return read_location(spark, input_path(spark, data_dir, layout), layout)
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """The frames or topic records of a data folder, for a job that parses all their payloads."""
+    path = input_path(spark, data_dir, layout)
+    messages = read_location(spark, path, layout)
+    return _over_all_cores(messages) if Folder(spark, path).is_file() else messages
+
+
 def stream_input(spark: SparkSession, data_dir: str, layout: Layout, **options: str) -> DataFrame:
     """One input of a data folder as a stream."""
     return stream_location(spark, input_path(spark, data_dir, layout), layout, **options)

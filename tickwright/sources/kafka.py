@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import from_instant
+from tickwright.session import settings_under
 
 SCHEME = "kafka://"
 
@@ -18,6 +19,11 @@ SCHEME = "kafka://"
 _PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
 
+def is_kafka(address: str | None) -> bool:
+    """Whether ``address`` names a Kafka topic and not a folder."""
+    return address is not None and address.startswith(SCHEME)
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """The connector's rows as topic records."""
     return rows.select(
@@ -49,20 +55,17 @@ class KafkaTopic:
         Session settings named ``spark.tickwright.kafka.*`` become ``kafka.*`` options.
         """
         servers, _, name = address.removeprefix(SCHEME).partition("/")
-        if not (address.startswith(SCHEME) and servers and name):
+        if not (is_kafka(address) and servers and name):
             raise ValueError(f"expected {SCHEME}host:port/topic, got {address!r}")
-        options = {
-            key.removeprefix("spark.tickwright."): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith("spark.tickwright.kafka.")
-        }
-        return cls(spark, servers, name, options)
+        settings = settings_under(spark, "spark.tickwright.kafka.")
+        return cls(spark, servers, name, {f"kafka.{key}": value for key, value in settings.items()})
 
     def reader_options(self, starting_offsets: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import MINUTE, from_instant
+from tickwright.functions.times import MINUTE
 from tickwright.operators.candles import by_window, candle_columns, merge_summaries, summary_figures
 from tickwright.operators.messages import accepted, decode_messages
 from tickwright.operators.prices import latest_tick
@@ -23,9 +23,9 @@ from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
 from tickwright.sources.tables import Batch, Table
 from tickwright.streaming.ingest import start_consumer, start_publisher, timely
 from tickwright.streaming.runtime import (
-    EVENT_INSTANT,
     BatchReport,
     StreamJob,
+    by_live_window,
     job_table,
     run_jobs,
     start_batches,
@@ -100,12 +100,10 @@ def start_topic_candles(
     valid, late = F.col("reason").isNull(), is_late(allowance, F.col("sent_at"))
     decoded = tallied(decode_messages(records), rejected=~valid, late=valid & late)
     ticks = accepted(decoded).where(~late).select(*TICK_VALUES)
+    distinct = watermarked(ticks, records.select("sent_at"), allowance).dropDuplicates()
     candles = (
-        watermarked(ticks, records.select("sent_at"), allowance)
-        .dropDuplicates()
-        .groupBy(F.window(EVENT_INSTANT, f"{minutes} minutes"), "symbol")
+        by_live_window(distinct, minutes * MINUTE, "window_start")
         .agg(*summary_figures(order=["event_time"]))
-        .withColumn("window_start", from_instant(F.col("window.start")))
         .select(candle_columns(minutes))
     )
     table = store.candles(minutes)

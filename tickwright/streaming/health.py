@@ -74,7 +74,8 @@ def start_delivery_check(
             new_messages = arrivals.where(F.col("sent_at").isNotNull()).select(message_columns)
             reopened = near(verdicts, new_ticks, "created_at").select(message_columns)
             with cached(new_messages.union(reopened).distinct()) as messages:
-                judged = delivery_verdicts(messages, near(seen_ticks, messages, "sent_at"), tolerance)
+                stored = near(seen_ticks, messages, "sent_at")
+                judged = delivery_verdicts(messages, stored, tolerance)
                 return {verdicts.name: verdicts.upsert(judged)}
 
     decoded = tallied(decode_messages(records), rejected=F.col("reason").isNotNull())

@@ -124,7 +124,10 @@ def timely_with_watermark(ticks: DataFrame, allowance: timedelta) -> DataFrame:
 
 
 def start_deduplication(
-    ticks: DataFrame, store: PriceStore, every: timedelta | None = None, allowance: timedelta = LOOKBACK
+    ticks: DataFrame,
+    store: PriceStore,
+    every: timedelta | None = None,
+    allowance: timedelta = LOOKBACK,
 ) -> StreamJob:
     """Append each distinct timely tick once to ``distinct_ticks``.
 
@@ -136,7 +139,10 @@ def start_deduplication(
 
 
 def start_late_split(
-    ticks: DataFrame, store: PriceStore, every: timedelta | None = None, allowance: timedelta = LOOKBACK
+    ticks: DataFrame,
+    store: PriceStore,
+    every: timedelta | None = None,
+    allowance: timedelta = LOOKBACK,
 ) -> list[StreamJob]:
     """Append each tick either to ``timely_ticks`` or, with its delay, to ``late_ticks``."""
     return [

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import HOUR, MINUTE, SECOND, duration, from_instant
+from tickwright.functions.times import HOUR, MINUTE, duration
 from tickwright.operators.feeds import pane_figures, window_statistics
 from tickwright.operators.prices import latest_tick
 from tickwright.operators.ticks import LOOKBACK
@@ -16,11 +16,13 @@ from tickwright.session import cached
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch
 from tickwright.streaming.ingest import timely_with_watermark
-from tickwright.streaming.runtime import EVENT_INSTANT, StreamJob, job_table, start_batches
+from tickwright.streaming.runtime import StreamJob, by_live_window, job_table, start_batches
 
 
-def start_live_prices(ticks: DataFrame, store: PriceStore, every: timedelta | None = None) -> StreamJob:
-    """Keep each symbol's latest tick and number of ticks in ``live_prices``. No tick is too late."""
+def start_live_prices(
+    ticks: DataFrame, store: PriceStore, every: timedelta | None = None
+) -> StreamJob:
+    """Keep each symbol's latest tick and tick count in ``live_prices``. No tick is too late."""
     latest = (
         ticks.groupBy("symbol")
         .agg(latest_tick().alias("tick"), F.count("*").alias("tick_count"))
@@ -66,10 +68,8 @@ def start_trailing_statistics(
         return {table.name: written}
 
     changed_panes = (
-        timely_with_watermark(ticks, allowance)
-        .groupBy(F.window(EVENT_INSTANT, f"{slide // SECOND} seconds"), "symbol")
+        by_live_window(timely_with_watermark(ticks, allowance), slide, "pane_start")
         .agg(*pane_figures())
-        .withColumn("pane_start", from_instant(F.col("window.start")))
         .select(PRICE_PANES.columns)
     )
     return start_batches(table.name, changed_panes, refresh, store, every)

@@ -16,11 +16,11 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickwright.functions.times import SECOND, as_utc, to_instant
+from tickwright.functions.times import EPOCH, SECOND, as_utc, floor_time, moment, to_instant
 from tickwright.schemas import JOB_METRICS, Layout
 from tickwright.session import session_settings
 from tickwright.sources.store import PriceStore
@@ -148,7 +148,9 @@ def watermarked(rows: DataFrame, arrivals: DataFrame, allowance: timedelta) -> D
     order of arrival.
     """
     delay = f"{allowance // SECOND + 1} seconds"
-    events = rows.withColumn(EVENT_INSTANT, to_instant(F.col("event_time")))
+    # A watermark starts at 1970 and would drop earlier rows, so they count as just after it.
+    event_time = F.greatest("event_time", moment(EPOCH + SECOND))
+    events = rows.withColumn(EVENT_INSTANT, to_instant(event_time))
     clock = arrivals.select(to_instant(arrivals[0]).alias(EVENT_INSTANT))
     return events.withWatermark(EVENT_INSTANT, delay).unionByName(
         clock.withWatermark(EVENT_INSTANT, delay).where(F.col(EVENT_INSTANT).isNull()),
@@ -156,6 +158,16 @@ def watermarked(rows: DataFrame, arrivals: DataFrame, allowance: timedelta) -> D
     )
 
 
+def by_live_window(ticks: DataFrame, length: timedelta, start: str) -> GroupedData:
+    """:func:`watermarked` ticks by symbol and tumbling window, which begins at column ``start``.
+
+    A window's state is dropped once the watermark has passed its end.
+    """
+    expiring = F.window(EVENT_INSTANT, f"{length // SECOND} seconds")
+    placed = ticks.withColumn(start, floor_time("event_time", length))
+    return placed.groupBy(start, "symbol", expiring)
+
+
 def start_batches(
     name: str,
     rows: DataFrame,
@@ -185,8 +197,8 @@ def start_appending(
 ) -> StreamJob:
     """Append a stream of ticks, exactly once, to the Parquet folder ``name`` in the store."""
     dated = rows.withColumn("day", F.col("event_time").cast("date"))
-    writer = dated.writeStream.format("parquet").partitionBy("day").option("path", store.folder(name))
-    return StreamJob(name, _start(name, writer, store, every))
+    writer = dated.writeStream.format("parquet").option("path", store.folder(name))
+    return StreamJob(name, _start(name, writer.partitionBy("day"), store, every))
 
 
 def _start(
