@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -57,3 +59,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     dtypes = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert dtypes == columns, f"{dtypes} != {columns}"
     assert_same_rows(result, cursor.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

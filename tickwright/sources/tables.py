@@ -261,7 +261,6 @@ class Table:
 
 
 def _read_folders(spark: SparkSession, layout: Layout, folders: Collection[str]) -> DataFrame:
-    if not folders:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in layout.fields]
-        return spark.range(1).select(nulls).limit(0)
-    return spark.read.schema(layout.schema).parquet(*folders)
+    rows = spark.read.schema(layout.schema).parquet(*folders)
+    # The limit tells the optimizer that the table is empty, so that it drops joins with it.
+    return rows if folders else rows.limit(0)
