@@ -14,6 +14,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Result = TypeVar("Result")
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Services repeat the same plans in every batch, so their generated code is worth keeping.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 # Streaming state on the executors' disks, so that it may outgrow their memory.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,15 +35,8 @@ _STATE_DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and sizing normally come from ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map=_SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
     for key, default in _STATE_DEFAULTS.items():
         spark.conf.set(key, spark.conf.get(key, default))
     return spark
