@@ -58,7 +58,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     columns = [(name, str(kind)) for name, kind, *_ in cursor.description]
     dtypes = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert dtypes == columns, f"{dtypes} != {columns}"
-    assert_same_rows(result, cursor.fetchall())
+    try:
+        assert_same_rows(result, cursor.fetchall())
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the data in {data_dir}")
+        raise
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -22,13 +22,13 @@ def _named(row: dict) -> tuple:
     return row["id"], row["symbol"], row["event_time"], row["price"]
 
 
-def _moves_by_loop(ticks: list[dict]) -> list[tuple]:
+def _moves_by_loop(ticks: list[dict], basis_points: int = 100) -> list[tuple]:
     anchors, numbers, fired = {}, defaultdict(lambda: count(1)), []
     for row in sorted(ticks, key=lambda row: (row["event_time"], row["id"])):
         if row["price"] <= 0:
             continue
         anchor = anchors.setdefault(row["symbol"], row["price"])
-        if abs(row["price"] - anchor) * 100 >= anchor:
+        if abs(row["price"] - anchor) * 10_000 >= anchor * basis_points:
             fired.append((*_named(row), anchor, next(numbers[row["symbol"]])))
             anchors[row["symbol"]] = row["price"]
     return fired
@@ -67,6 +67,17 @@ def test_move_alerts_carry_the_anchor_across_batches(spark):
         assert_same_rows(move_alerts(table_of(spark, TICKS, ticks)), _moves_by_loop(ticks))
 
 
+@pytest.mark.parametrize("basis_points", [30, 2500])
+def test_move_alerts_of_other_sizes_on_coarse_prices(spark, basis_points):
+    chance, ticks = random.Random(basis_points), []
+    for symbol, units in {"TINY": 8, "SMALL": 700, "RISING": 300}.items():
+        for _ in range(1500):
+            units = max(1, units + chance.choice([1] if symbol == "RISING" else [-2, -1, 0, 1, 2]))
+            ticks.append(tick(len(ticks), START, f"{units}e-8", symbol))
+    fired = move_alerts(table_of(spark, TICKS, ticks), basis_points)
+    assert_same_rows(fired, _moves_by_loop(ticks, basis_points))
+
+
 def test_a_move_of_exactly_one_percent_fires(spark):
     prices = [100, "100.99999999", 101, "99.99000001", "99.99"]
     ticks = [tick(number, START, price) for number, price in enumerate(prices)]

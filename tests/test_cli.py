@@ -119,13 +119,16 @@ def test_separate_commands_share_a_store(run, store):
     statement = "SELECT avg_price FROM stored_candles_5min"
     assert "|6.00000000|" in run(f"sql STORE --statement '{statement}'")
     assert "|AAA   |2 " in run(f"report --name price_stats_last_hour --data {store.root}")
-    stages = dict(line.split()[:2] for line in run(f"monitor --data {store.root}").splitlines())
-    assert (stages["ticks"], stages["stored_candles_1min"]) == ("2", "MISSING")
+    lines = run(f"monitor FRAMES --data {store.root}").splitlines()
+    totals = {"ticker_frames": "3", "ticks": "2", "stored_candles_1min": "MISSING"}
+    assert dict(line.split()[:2] for line in lines).items() >= totals.items()
 
 
 def test_report_can_be_written(spark, run, tmp_path):
-    run("report --name minute_candles --data DATA OUTPUT")
+    run("report --name recent_symbol_ticks --symbol AAA --data DATA OUTPUT")
     assert spark.read.parquet(str(tmp_path / "output")).count() == 2
+    with pytest.raises(ValueError, match="all symbols"):
+        run("report --name minute_candles --symbol AAA --data DATA")
 
 
 def test_a_service_ends_on_sigterm(spark, run):

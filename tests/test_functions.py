@@ -26,6 +26,7 @@ def _half_up(value: Fraction, places: int) -> Fraction:
 @_few_examples
 @given(st.lists(st.tuples(_AMOUNTS, st.integers(1, 10**13)), min_size=50, max_size=100))
 @example([(amount("0.00000001"), 2), (amount("-0.00000003"), 2), (amount("4999.99999999"), 10**12)])
+@example([(amount("0.49999999"), 10**8 - 1), (amount("0.5"), 10**8 + 1)])
 def test_mean_is_rounded_once(spark, pairs):
     rows = spark.createDataFrame(pairs, "total decimal(30,8), size long")
     for total, size, mean in rows.select("*", decimals.mean_amount(rows[0], rows[1])).collect():

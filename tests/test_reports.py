@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import importlib
+from functools import partial
 
 import pytest
 
 from tests.comparison import assert_matches_sql, physical_plan
 from tickwright.queries.catalog import REPORTS
+from tickwright.session import run_together
 
 
 def statement_of(name: str) -> str | None:
@@ -38,14 +40,17 @@ def test_every_report_is_covered():
     assert sorted(STATED + UNSTATED) == sorted(REPORTS)
 
 
-@pytest.mark.parametrize("data", ["recorded_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED)
-def test_report_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = REPORTS[name](spark, data_dir)
-    assert_matches_sql(result, statement_of(name), data_dir)
+def test_report_matches_its_sql(spark, recorded_data, awkward_data, empty_data, name):
+    def check(data_dir: str):
+        result = REPORTS[name](spark.newSession(), data_dir)
+        assert_matches_sql(result, statement_of(name), data_dir)
+        return result
+
+    checks = {data: partial(check, data) for data in (recorded_data, awkward_data, empty_data)}
+    plan = physical_plan(run_together(spark, checks)[recorded_data])
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert step not in physical_plan(result)
+        assert step not in plan
 
 
 @pytest.mark.parametrize("name", [name for name in UNSTATED if name != "job_run_metrics"])

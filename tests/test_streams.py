@@ -155,7 +155,8 @@ def test_deduplication(interrupted, store, market, awkward_data):
     reports = interrupted(_job(ingest.start_deduplication), TICKS)
     distinct = store.read(schemas.DISTINCT_TICKS)
     assert_matches_sql(distinct, ticks_sql.STREAM_TICK_DEDUP, awkward_data)
-    assert sum(report.rows_dropped for report in reports) == _late_count(market)
+    dropped_by_batch = {report.batch_id: report.rows_dropped for report in reports}
+    assert sum(dropped_by_batch.values()) == _late_count(market)
 
 
 def test_late_split(interrupted, store, market, awkward_data):

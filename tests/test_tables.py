@@ -60,6 +60,12 @@ def test_failed_upsert_loses_nothing(spark, table):
     assert [child.name for child in Path(table.path).iterdir()] == ["revision=1"]
 
 
+def test_a_missing_required_value_is_refused(spark, table):
+    with pytest.raises(ValueError, match="1 rows lack"):
+        table.upsert(_candles(spark, {START: 20, at(minutes=1): None}))
+    assert _prices(table.read()) == STORED
+
+
 def test_insert_missing_keeps_stored_rows(spark, table):
     assert table.insert_missing(_candles(spark, {START: 20, at(minutes=2): 4})).count == 1
     assert _prices(table.read()) == STORED | {at(minutes=2): 4}

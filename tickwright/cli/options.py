@@ -80,7 +80,7 @@ OPTIONS = {
     "start": _option("TIME", "start of the range, inclusive", type=utc_time),
     "statement": _option("SQL", "Spark SQL over ticks, stored_candles_<N>min and latest_prices"),
     "store": _option("FOLDER", "the folder that holds the store's tables"),
-    "symbol": _option("SYMBOL", "the symbol that the candlestick panels show"),
+    "symbol": _option("SYMBOL", "the symbol for reports and panels that show just one"),
     "then": _option("SQL", "statements for the database to run afterwards", nargs="+"),
     "ticks": _option("PATH", "Parquet files of ticks, if not the store's own"),
     "to_database": _flag("store the ticks in the database named by spark.tickwright.jdbc.*"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.plans.store import check_data_flow
 from tickwright.queries.catalog import REPORTS
-from tickwright.queries.operations import data_flow_monitor
 from tickwright.sources.store import PriceStore
 
 
@@ -16,18 +18,28 @@ def _deliver(result: DataFrame, output: str | None, rows: int) -> None:
         result.show(rows, truncate=False)
 
 
-def monitor(spark: SparkSession, data: str) -> None:
+def monitor(
+    spark: SparkSession, data: str, frames: str | None = None, topic: str | None = None
+) -> None:
     """Print how many rows each stage holds and how new they are, and which stages are missing."""
-    for item, total, newest_at in data_flow_monitor(spark, data).collect():
+    for item, total, newest_at in check_data_flow(spark, data, frames, topic).collect():
         figure = "MISSING" if total is None else f"{total:,}"
         print(f"{item:<22}{figure:>18}  {newest_at or ''}".rstrip())
 
 
 def report(
-    spark: SparkSession, name: str, data: str, output: str | None = None, rows: int = 20
+    spark: SparkSession,
+    name: str,
+    data: str,
+    symbol: str | None = None,
+    output: str | None = None,
+    rows: int = 20,
 ) -> None:
     """Run a ready-made report, and print its first rows or write all of them."""
-    _deliver(REPORTS[name](spark, data), output, rows)
+    chosen = {} if symbol is None else {"symbol": symbol}
+    if chosen and "symbol" not in inspect.signature(REPORTS[name]).parameters:
+        raise ValueError(f"{name} covers all symbols")
+    _deliver(REPORTS[name](spark, data, **chosen), output, rows)
 
 
 def sql(store: PriceStore, statement: str, output: str | None = None, rows: int = 20) -> None:

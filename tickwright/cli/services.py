@@ -56,8 +56,6 @@ def _frames(store: PriceStore, path: str, source: SourceOptions) -> DataFrame:
 def _records(store: PriceStore, topic: str | None, source: SourceOptions) -> DataFrame:
     if topic is None:
         return store.topic.stream(**dict(source))
-    if is_kafka(topic):
-        return KafkaTopic.from_address(store.spark, topic).stream(**dict(source))
     return stream_location(store.spark, topic, TOPIC_RECORDS, **dict(source))
 
 
@@ -72,11 +70,11 @@ def publish(
     frames: str,
     topic: str | None = None,
     partitions: int = 3,
-    every: timedelta | None = SECOND,
+    every: timedelta | None = 10 * SECOND,
     source: SourceOptions = (),
 ) -> None:
     """Turn raw ticker frames into tick messages on the topic."""
-    if is_kafka(topic):
+    if topic and is_kafka(topic):
         target = KafkaTopic.from_address(store.spark, topic)
     else:
         target = Table(store.spark, topic or store.topic.path, TOPIC_RECORDS)
@@ -88,7 +86,7 @@ def consume(
     store: PriceStore,
     topic: str | None = None,
     to_database: bool = False,
-    every: timedelta | None = SECOND,
+    every: timedelta | None = 10 * SECOND,
     source: SourceOptions = (),
 ) -> None:
     """Store the topic's valid messages as ticks, each record once."""
@@ -125,7 +123,7 @@ def topic_candles(
     topic: str | None = None,
     interval: int = 5,
     allowance: timedelta = LOOKBACK,
-    every: timedelta | None = SECOND,
+    every: timedelta | None = 10 * SECOND,
     source: SourceOptions = (),
 ) -> None:
     """Build candles straight from the topic, in place of consume and live-candles."""
@@ -137,7 +135,7 @@ def topic_candles(
 def live_prices(
     store: PriceStore,
     ticks: str | None = None,
-    every: timedelta | None = SECOND,
+    every: timedelta | None = 10 * SECOND,
     source: SourceOptions = (),
 ) -> None:
     """Keep each symbol's latest price and number of ticks current."""

@@ -16,20 +16,18 @@ def _rounded_quotient(dividend: Column, divisor: Column, scale: int) -> Column:
     """The quotient rounded half-up, as if it had been computed with all its digits.
 
     Spark rounds a quotient to its own scale first, which can lift one from just below a half onto
-    it. Only those are computed again, after subtracting the remainder, which is slow to find.
+    it. Taking off the remainder prevents that, but is slow, so callers keep this for close cases.
     """
-    next_digit = Decimal(1).scaleb(-scale - 1)
-    quotient = F.try_divide(dividend, divisor).cast(DecimalType(36, scale + 2))
-    rounded = F.round(quotient, scale)
-    cut_off = F.try_divide(dividend - F.try_mod(dividend, divisor * next_digit), divisor)
-    is_on_half = F.abs(rounded - quotient) == 5 * next_digit
-    return F.when(is_on_half, F.round(cut_off, scale)).otherwise(rounded)
+    remainder = F.try_mod(dividend, divisor * Decimal(1).scaleb(-scale - 1))
+    return F.round(F.try_divide(dividend - remainder, divisor), scale)
 
 
 def mean_amount(total: Column, count: Column) -> Column:
     """``total / count`` rounded half-up to eight decimals; null if ``count`` is zero."""
-    widest_exact_total = DecimalType(36, 8)
-    return _rounded_quotient(total.cast(widest_exact_total), count, AMOUNT.scale).cast(AMOUNT)
+    # Spark's quotient has eight spare decimals, which is enough for a count of eight digits.
+    quick = F.try_divide(total.cast(AMOUNT_SUM), count)
+    exact = _rounded_quotient(total.cast(DecimalType(36, 8)), count, AMOUNT.scale)
+    return F.when(count < 10**8, quick.cast(AMOUNT)).otherwise(exact.cast(AMOUNT))
 
 
 def exact_mean(amount: str) -> Column:
@@ -39,7 +37,11 @@ def exact_mean(amount: str) -> Column:
 
 def percent_change(current: Column, past: Column) -> Column:
     """The change in percent, to two decimals with halves away from zero; null if ``past`` is 0."""
-    return _rounded_quotient((current - past) * 100, past, 2).cast("double")
+    hundredths = relative_change(current, past) * 10_000
+    nearest = F.rint(hundredths)
+    is_clear_of_a_half = F.abs(hundredths - nearest) + F.abs(hundredths) * 1e-12 < 0.5
+    exact = _rounded_quotient((current - past) * 100, past, 2)
+    return F.when(is_clear_of_a_half, nearest.cast("long") / 100).otherwise(exact.cast("double"))
 
 
 def relative_change(current: Column, past: Column) -> Column:

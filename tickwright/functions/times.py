@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
@@ -58,6 +58,12 @@ def in_range(time: str, start: datetime | None, end: datetime | None) -> Column:
     return condition
 
 
+def time_range(rows: DataFrame, time: str) -> tuple[datetime, datetime]:
+    """The shortest half-open range that holds every ``time``; an empty one if there is none."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    return (EPOCH, EPOCH) if first is None else (first, shifted(last, MICROSECOND))
+
+
 def floor_time(time: Column | str, step: timedelta) -> Column:
     """The start of the epoch-aligned period that holds ``time``.
 
@@ -125,4 +131,4 @@ def iso_text(time: Column) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """The time in ISO text with optional fraction and final ``Z``; null unless it is a real one."""
-    return F.when(text.rlike(_ISO_TIME), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_ISO_TIME), F.btrim(text, F.lit("Z")).try_cast("timestamp_ntz"))

@@ -143,7 +143,7 @@ def _frame_message() -> Column:
     event_time = iso_text(F.col("event_time")).alias("event_time")
     typed = F.to_json(F.struct("symbol", "timestamp", event_time, "trades"))
     amounts = [F.concat(F.lit(f',"{name}":'), name) for name in _FEED_AMOUNTS]
-    return F.concat(F.rtrim(typed, F.lit("}")), *amounts, F.lit("}"))
+    return F.concat(F.btrim(typed, F.lit("}")), *amounts, F.lit("}"))
 
 
 def as_topic_records(normalised: DataFrame, partitions: int) -> DataFrame:

@@ -4,9 +4,10 @@ Each alert depends on the one before, which seems to tie a symbol to a single ta
 anchor a block of ticks is entered with, the first tick to fire must be a new high or low of that
 block, and from there on the block plays out the same way. So the job has three steps:
 
-1. All blocks in parallel list their *exits*: for each new high or low, the anchor and number of
-   alerts that the block would end with if that tick fired first.
-2. A walk over each symbol's short list of blocks finds the anchor that each is really entered with.
+1. All blocks in parallel list their *openings*: each new high or low, with the anchor and number
+   of alerts that the block would end with if it fired first. The list ends once prices have spread
+   over two moves, since by then any anchor has fired.
+2. A walk over each symbol's openings finds the anchor that each block is really entered with.
 3. All blocks in parallel replay their ticks from that anchor.
 
 Ticks are handled one Arrow batch at a time, as whole numbers of the price's last decimal.
@@ -15,12 +16,13 @@ Ticks are handled one Arrow batch at a time, as whole numbers of the price's las
 from __future__ import annotations
 
 import sys
+from bisect import insort
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from decimal import Decimal
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -34,10 +36,13 @@ from tickwright.schemas import TICK_SERIES
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BASIS_POINTS = 10_000
-_EXITS_SCHEMA = (
-    f"symbol string, {BLOCK} int, highs array<decimal(20,8)>, lows array<decimal(20,8)>, "
-    "anchors array<decimal(20,8)>, alerts array<long>"
+Batches = Iterator[pa.RecordBatch]
+
+_WHOLE = 10_000
+_PRICE = pa.decimal128(20, 8)
+_OPENING_SCHEMA = (
+    f"symbol string, {BLOCK} int, step long, price decimal(20,8), last_anchor decimal(20,8), "
+    "alerts long"
 )
 _ENTRY_SCHEMA = f"symbol string, {BLOCK} int, anchor decimal(20,8), alerts_before long"
 _ALERT_SCHEMA = (
@@ -51,8 +56,8 @@ def move_alerts(ticks: DataFrame, basis_points: int = 100) -> DataFrame:
 
     The anchor is the symbol's first price at the start, and then the price of its last alert.
     """
-    if not 0 < basis_points <= _BASIS_POINTS:
-        raise ValueError(f"the move must be 1 to {_BASIS_POINTS} basis points")
+    if not 0 < basis_points < _WHOLE:
+        raise ValueError(f"the move must lie between 0 and {_WHOLE} basis points")
     priced = ticks.where(F.col("price") > 0).select("id", "symbol", "event_time", "price")
     blocks = split_evenly(priced, TICK_SERIES)
 
@@ -62,173 +67,134 @@ def move_alerts(ticks: DataFrame, basis_points: int = 100) -> DataFrame:
     entries = (
         in_order(blocks)
         .select("symbol", BLOCK, "price")
-        .mapInArrow(partial(_list_exits, basis_points=basis_points), _EXITS_SCHEMA)
+        .mapInArrow(partial(_list_openings, move=basis_points), _OPENING_SCHEMA)
         .repartition("symbol")
-        .sortWithinPartitions("symbol", BLOCK)
-        .mapInArrow(partial(_find_entries, basis_points=basis_points), _ENTRY_SCHEMA)
-    )
-    return in_order(lookup_join(blocks, entries, ["symbol", BLOCK])).mapInArrow(
-        partial(_replay, basis_points=basis_points), _ALERT_SCHEMA
+        .sortWithinPartitions("symbol", BLOCK, "step")
+        .mapInArrow(partial(_find_entries, move=basis_points), _ENTRY_SCHEMA)
     )
+    entered = in_order(lookup_join(blocks, entries, ["symbol", BLOCK]))
+    return entered.mapInArrow(partial(_replay, move=basis_points), _ALERT_SCHEMA)
 
 
-def _to_units(prices: pa.Array) -> np.ndarray:
-    """Prices as whole numbers: 64-bit where twice the greatest still fits, else unbounded."""
-    units = prices.view(pa.decimal128(20, 0))
-    if pc.max(units).as_py() < 2**62:
-        return units.cast(pa.int64()).to_numpy()
-    return np.array([int(unit) for unit in units.to_pylist()], dtype=object)
+def _fires(price: int, anchor: int, move: int) -> bool:
+    return abs(price - anchor) * _WHOLE >= anchor * move
 
 
-def _to_prices(units: Iterable[int]) -> pa.Array:
-    return pa.array([int(unit) for unit in units], pa.decimal128(20, 0)).view(pa.decimal128(20, 8))
+def _list_openings(batches: Batches, move: int) -> Batches:
+    for (symbol, block), pieces in _by_block(batches):
+        prices = chain.from_iterable(_to_units(piece["price"]) for piece in pieces)
+        opening_prices, last_anchors, alerts = zip(*_openings(prices, move))
+        yield pa.record_batch(
+            {
+                "symbol": [symbol] * len(alerts),
+                BLOCK: pa.array([block] * len(alerts), pa.int32()),
+                "step": range(len(alerts)),
+                "price": _to_prices(opening_prices),
+                "last_anchor": _to_prices(last_anchors),
+                "alerts": alerts,
+            }
+        )
 
 
-def _triggers(anchors: np.ndarray, basis_points: int) -> tuple[np.ndarray, np.ndarray]:
-    """The prices at or below, and at or above, which each anchor fires."""
-    whole, rest = anchors // _BASIS_POINTS, anchors % _BASIS_POINTS
-    move = whole * basis_points + (rest * basis_points + _BASIS_POINTS - 1) // _BASIS_POINTS
-    return anchors - move, anchors + move
+def _openings(prices: Iterable[int], move: int) -> list[tuple[int, int, int]]:
+    """Each opening's price, last anchor and number of alerts, from one pass over the prices.
 
+    All openings are followed at once, and those that fire on the same tick go on as one.
+    """
+    anchors, successor, opened, waiting = [], {}, [], []
+    high = low = None
+    may_open = True
+    for price in prices:
+        number, is_anchor = len(anchors), False
+        # ``waiting`` is sorted by anchor, so those that fire are at its two ends.
+        for end in (0, -1):
+            while waiting and _fires(price, waiting[end][0], move):
+                successor[waiting.pop(end)[1]], is_anchor = number, True
+        if may_open and not (opened and low <= price <= high):
+            high, low = max(high or price, price), min(low or price, price)
+            may_open = high * (_WHOLE - move) < low * (_WHOLE + move)
+            opened.append(number)
+            is_anchor = True
+        if is_anchor:
+            anchors.append(price)
+            insort(waiting, (price, number))
+
+    last_anchors, alerts = list(anchors), [1] * len(anchors)
+    for earlier, later in reversed(successor.items()):
+        last_anchors[earlier], alerts[earlier] = last_anchors[later], alerts[later] + 1
+    return [(anchors[number], last_anchors[number], alerts[number]) for number in opened]
+
+
+def _find_entries(batches: Batches, move: int) -> Batches:
+    rows = chain.from_iterable(
+        zip(
+            batch["symbol"].to_pylist(),
+            batch[BLOCK].to_pylist(),
+            _to_units(batch["price"]),
+            _to_units(batch["last_anchor"]),
+            batch["alerts"].to_pylist(),
+        )
+        for batch in batches
+    )
+    for symbol, of_symbol in groupby(rows, itemgetter(0)):
+        anchor, alerts_so_far, entries = None, 0, []
+        for block, of_block in groupby(of_symbol, itemgetter(1)):
+            openings = [row[2:] for row in of_block]
+            anchor = anchor or openings[0][0]
+            entries.append((block, anchor, alerts_so_far))
+            for price, last_anchor, alerts in openings:
+                if _fires(price, anchor, move):
+                    anchor, alerts_so_far = last_anchor, alerts_so_far + alerts
+                    break
+        blocks, anchors, alerts_before = zip(*entries)
+        yield pa.record_batch(
+            {
+                "symbol": [symbol] * len(blocks),
+                BLOCK: pa.array(blocks, pa.int32()),
+                "anchor": _to_prices(anchors),
+                "alerts_before": alerts_before,
+            }
+        )
 
-def _next_alerts(prices: np.ndarray, basis_points: int) -> np.ndarray:
-    """For each tick taken as the anchor, the index of the next to fire; ``len(prices)`` if none.
 
-    All ticks at once skip ahead by halving strides, over stretches that stay between the triggers.
-    """
-    count = len(prices)
-    ending = np.append(prices, prices[-1:])
-    stretches = [(1, ending, ending)]
-    while stretches[-1][0] < count:
-        stride, lows, highs = stretches[-1]
-        ahead = np.minimum(np.arange(count + 1) + stride, count)
-        lows, highs = np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])
-        stretches.append((2 * stride, lows, highs))
-
-    below, above = _triggers(prices, basis_points)
-    reached = np.arange(1, count + 1)
-    for stride, lows, highs in reversed(stretches):
-        calm = (lows[reached] > below) & (highs[reached] < above)
-        reached = np.minimum(reached + calm * stride, count)
-    return reached
-
-
-class _Exits(NamedTuple):
-    """Per new high or low of a stretch: the range so far, and the end if that tick fires first."""
-
-    highs: np.ndarray
-    lows: np.ndarray
-    anchors: np.ndarray
-    alerts: np.ndarray
-
-
-def _exits_of(prices: np.ndarray, basis_points: int) -> _Exits:
-    following = _next_alerts(prices, basis_points)
-    goes_on = following < len(prices)
-    last, hops = np.where(goes_on, following, np.arange(len(prices))), goes_on.astype(np.int64)
-    while (further := hops[last]).any():
-        last, hops = last[last], hops + further
-    return _at_new_extremes(_Exits(prices, prices, prices[last], hops + 1))
-
-
-def _at_new_extremes(exits: _Exits) -> _Exits:
-    highs, lows = np.maximum.accumulate(exits.highs), np.minimum.accumulate(exits.lows)
-    widens = np.append(True, (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1]))
-    return _Exits(highs[widens], lows[widens], exits.anchors[widens], exits.alerts[widens])
-
-
-def _pass_through(
-    exits: _Exits, anchors: np.ndarray, basis_points: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors that a stretch is left with, and its alerts, when entered with ``anchors``."""
-    below, above = _triggers(anchors, basis_points)
-    first = np.minimum(np.searchsorted(exits.highs, above), np.searchsorted(-exits.lows, -below))
-    fires = first < len(exits.highs)
-    first = np.where(fires, first, 0)
-    return np.where(fires, exits.anchors[first], anchors), np.where(fires, exits.alerts[first], 0)
-
-
-def _joined(earlier: _Exits, later: _Exits, basis_points: int) -> _Exits:
-    anchors, alerts = _pass_through(later, earlier.anchors, basis_points)
-    carried = earlier._replace(anchors=anchors, alerts=earlier.alerts + alerts)
-    return _at_new_extremes(_Exits(*map(np.concatenate, zip(carried, later, strict=True))))
-
-
-def _by_block(
-    batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+def _replay(batches: Batches, move: int) -> Batches:
+    for _, pieces in _by_block(batches):
+        first = next(pieces)
+        [anchor], alerts = _to_units(first["anchor"][:1]), first["alerts_before"][0].as_py()
+        for piece in chain([first], pieces):
+            fired = {}
+            for index, price in enumerate(_to_units(piece["price"])):
+                if _fires(price, anchor, move):
+                    fired[index], anchor = anchor, price
+            if fired:
+                numbers = range(alerts + 1, alerts + len(fired) + 1)
+                alerts = numbers[-1]
+                yield (
+                    piece.select(["id", "symbol", "event_time", "price"])
+                    .take(list(fired))
+                    .append_column("anchor_price", _to_prices(fired.values()))
+                    .append_column("alert_number", pa.array(numbers))
+                )
+
+
+def _by_block(batches: Batches) -> Iterator[tuple[tuple[str, int], Batches]]:
     """Sorted batches regrouped, without copying, into the pieces of each symbol and block."""
 
-    def pieces() -> Iterator[pa.RecordBatch]:
+    def pieces() -> Batches:
         for batch in filter(len, batches):
             changes = [pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("symbol", BLOCK)]
-            starts = pc.indices_nonzero(pc.or_(*changes)).to_numpy().astype(np.int64) + 1
+            starts = [index + 1 for index in pc.indices_nonzero(pc.or_(*changes)).to_pylist()]
             for start, end in pairwise([0, *starts, len(batch)]):
                 yield batch.slice(start, end - start)
 
     return groupby(pieces(), lambda piece: (piece["symbol"][0].as_py(), piece[BLOCK][0].as_py()))
 
 
-def _list_exits(batches: Iterable[pa.RecordBatch], basis_points: int) -> Iterator[pa.RecordBatch]:
-    for (symbol, block), pieces in _by_block(batches):
-        exits = reduce(
-            partial(_joined, basis_points=basis_points),
-            (_exits_of(_to_units(piece["price"]), basis_points) for piece in pieces),
-        )
-        lists = [*map(_to_prices, exits[:3]), pa.array(exits.alerts, pa.int64())]
-        yield pa.record_batch(
-            [pa.array([symbol]), pa.array([block], pa.int32())]
-            + [pa.ListArray.from_arrays([0, len(values)], values) for values in lists],
-            ["symbol", BLOCK, *_Exits._fields],
-        )
-
-
-def _find_entries(batches: Iterable[pa.RecordBatch], basis_points: int) -> Iterator[pa.RecordBatch]:
-    current_symbol, anchor, alerts = None, None, 0
-    for batch in batches:
-        entry_anchors, alerts_before = [], []
-        for row, symbol in enumerate(batch["symbol"].to_pylist()):
-            lists = [batch[name][row].values for name in _Exits._fields]
-            exits = _Exits(*map(_to_units, lists[:3]), lists[3].to_numpy())
-            if symbol != current_symbol:
-                current_symbol, anchor, alerts = symbol, exits.highs[:1], 0
-            entry_anchors.append(anchor[0])
-            alerts_before.append(alerts)
-            anchor, fired = _pass_through(exits, anchor, basis_points)
-            alerts += int(fired[0])
-        yield (
-            batch.select(["symbol", BLOCK])
-            .append_column("anchor", _to_prices(entry_anchors))
-            .append_column("alerts_before", pa.array(alerts_before, pa.int64()))
-        )
-
+def _to_units(prices: pa.Array) -> Iterator[int]:
+    """Prices as whole numbers. They go by way of text, since the largest do not fit 64 bits."""
+    digits = prices.view(pa.decimal128(_PRICE.precision, 0)).cast(pa.string())
+    return map(int, digits.to_numpy(zero_copy_only=False))
 
-def _alerts_in(prices: np.ndarray, anchor: np.ndarray, basis_points: int) -> list[int]:
-    """The indexes of the ticks that fire in a stretch entered with ``anchor``."""
-    below, above = _triggers(anchor, basis_points)
-    outside = np.flatnonzero((prices <= below) | (prices >= above))
-    if not len(outside):
-        return []
-    following = _next_alerts(prices, basis_points)
-    fired = [outside[0]]
-    while following[fired[-1]] < len(prices):
-        fired.append(following[fired[-1]])
-    return fired
 
-
-def _replay(batches: Iterable[pa.RecordBatch], basis_points: int) -> Iterator[pa.RecordBatch]:
-    for _, pieces in _by_block(batches):
-        anchor, alerts = None, 0
-        for piece in pieces:
-            if anchor is None:
-                anchor, alerts = _to_units(piece["anchor"][:1]), piece["alerts_before"][0].as_py()
-            prices = _to_units(piece["price"])
-            if fired := _alerts_in(prices, anchor, basis_points):
-                anchors = np.concatenate([anchor, prices[fired]])
-                yield (
-                    piece.select(["id", "symbol", "event_time", "price"])
-                    .take(fired)
-                    .append_column("anchor_price", _to_prices(anchors[:-1]))
-                    .append_column("alert_number", pa.array(alerts + 1 + np.arange(len(fired))))
-                )
-                anchor, alerts = anchors[-1:], alerts + len(fired)
+def _to_prices(units: Iterable[int]) -> pa.Array:
+    return pa.array([Decimal(unit).scaleb(-_PRICE.scale) for unit in units], _PRICE)

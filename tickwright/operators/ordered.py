@@ -7,6 +7,7 @@ inside each block, and only one summary row per block is carried across.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -40,25 +41,28 @@ def split_evenly(rows: DataFrame, order: Sequence[str], count: int | None = None
     cuts come from a sample of bounded size, and decide only how work is spread, never a result.
     Pass the row ``count`` if it is already known.
     """
-    position = F.struct(*order)
-    positions = rows.select(position.alias("position"))
-    count = rows.count() if count is None else count
+    placed = rows.withColumns({BLOCK: F.lit(0), "_position": F.struct(*order)})
+    positions = ArrayType(placed.schema["_position"].dataType)
+    cuts = _even_cuts(rows, order, rows.count() if count is None else count)
+
+    # A binary search that stays inside generated code. Each step knows only the cuts it can meet.
+    for bit in reversed(range(len(cuts).bit_length())):
+        step_cuts = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{step_cuts}]"), positions, _EXACT_TIMES), BLOCK)
+        side = F.when(cut <= F.col("_position"), 1).otherwise(0)
+        placed = placed.withColumn(BLOCK, 2 * F.col(BLOCK) + side)
+    return placed.drop("_position")
+
+
+def _even_cuts(rows: DataFrame, order: Sequence[str], count: int) -> list[str]:
+    """The ascending positions, each as JSON, at which the blocks after the first begin."""
     wanted = _block_count(rows.sparkSession, count) * _SAMPLES_PER_BLOCK
     spaced = F.filter(
-        F.sort_array(F.collect_list("position")),
+        F.sort_array(F.collect_list(F.struct(*order))),
         lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0,
     )
-    sample = positions.sample(min(1.0, wanted / max(count, 1)), seed=0)
-    cuts_json, cut_count = sample.agg(F.to_json(spaced, _EXACT_TIMES), F.size(spaced)).first()
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema[0].dataType), _EXACT_TIMES)
-
-    # A binary search with one projection per step, which stays inside generated code.
-    block = F.col(BLOCK)
-    rows = rows.withColumns({BLOCK: F.lit(0), "_position": position})
-    for bit in reversed(range(cut_count.bit_length())):
-        beyond = F.get(cuts, block + (2**bit - 1)) <= F.col("_position")
-        rows = rows.withColumn(BLOCK, block + F.when(beyond, 2**bit).otherwise(0))
-    return rows.drop("_position")
+    sample = rows.sample(min(1.0, wanted / max(count, 1)), seed=0)
+    return sample.agg(F.transform(spaced, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
 
 
 def _block_count(spark: SparkSession, rows: int) -> int:
@@ -145,7 +149,7 @@ def with_place(rows: DataFrame, score: str, tie_break: str) -> DataFrame:
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     before = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
     in_block = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order))
-    place = F.lit(list(before))[F.col(BLOCK)] + in_block
+    place = F.from_json(F.lit(json.dumps(list(before))), "array<int>")[F.col(BLOCK)] + in_block
     return blocks.select(*rows.columns, place.alias("place"))
 
 

@@ -13,10 +13,18 @@ from tickwright.operators.monitoring import stage_total
 from tickwright.operators.quality import enforce_constraints
 from tickwright.operators.topic import end_offset_total
 from tickwright.plans.candles import refresh_latest
-from tickwright.schemas import REFUSED_ROWS, TICK_VALUES, TOPIC_RECORDS, Layout
+from tickwright.schemas import (
+    REFUSED_ROWS,
+    STORED_CANDLES,
+    TICK_VALUES,
+    TICKER_FRAMES,
+    TICKS,
+    TOPIC_RECORDS,
+)
 from tickwright.session import run_together
 from tickwright.sources.folders import Folder
-from tickwright.sources.inputs import read_location
+from tickwright.sources.inputs import input_path, read_location
+from tickwright.sources.kafka import is_kafka
 from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
 from tickwright.sources.tables import Batch, Table
 
@@ -90,14 +98,18 @@ def _describe(table: Table, columns: Sequence[str]) -> DataFrame:
     return table.read().agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
-def check_data_flow(spark: SparkSession, locations: Mapping[Layout, str]) -> DataFrame:
+def check_data_flow(
+    spark: SparkSession, data_dir: str, frames: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Per stage its number of rows and newest time, and the sum of the topic's end offsets.
 
-    A stage whose location does not exist is reported with a null ``total``.
+    ``frames`` and ``topic`` are for those stages if they lie outside the data folder. A stage that
+    does not exist is reported with a null ``total``.
     """
-    items = {}
-    for layout, path in locations.items():
-        if not Folder(spark, path).exists():
+    elsewhere, items = {TICKER_FRAMES: frames, TOPIC_RECORDS: topic}, {}
+    for layout in (TICKER_FRAMES, TOPIC_RECORDS, TICKS, *STORED_CANDLES.values()):
+        path = elsewhere.get(layout) or input_path(spark, data_dir, layout)
+        if not (is_kafka(path) or Folder(spark, path).exists()):
             logger.warning("%s is missing: nothing at %s", layout.name, path)
             items[layout.name] = spark.createDataFrame([(None, None)], _FLOW_FIGURES)
             continue

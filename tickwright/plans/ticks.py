@@ -28,11 +28,12 @@ from tickwright.schemas import (
     TICK_VALUES,
     TICKS,
 )
-from tickwright.session import checkpointed, run_together
+from tickwright.session import checkpointed_with, no_rows, run_together
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Table, Written
 
 _DAYS_PER_MONTH = 30
+_FILE_ROWS = "table_name string, event_date date, file_path string, file_size long"
 
 
 def _export(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -82,13 +83,20 @@ def write_deduplicated(ticks: DataFrame, store: PriceStore) -> Written:
 
 
 def replay_topic(records: DataFrame, store: PriceStore) -> Written:
-    """Append the topic's ticks that the tick table lacks, and record the rejected messages."""
-    decoded = checkpointed(without_accepted_payloads(decode_messages(records)))
+    """Append the topic's ticks that the tick table lacks, and record the rejected messages.
+
+    A topic reaches back far less than the table, so only ticks in its range of times are compared.
+    """
+    millis = F.when(F.col("reason").isNull(), F.col("timestamp_ms"))
+    decoded, span = checkpointed_with(
+        without_accepted_payloads(decode_messages(records)), first=F.min(millis), last=F.max(millis)
+    )
+    stored = store.ticks.read().where(F.col("timestamp_ms").between(span["first"], span["last"]))
     rejects = rejected(decoded).select(REJECTED_MESSAGES.columns).distinct()
     written = run_together(
         store.spark,
         {
-            "ticks": lambda: store.ticks.append(missing_ticks(decoded, store.ticks.read())),
+            "ticks": lambda: store.ticks.append(missing_ticks(decoded, stored)),
             "rejects": lambda: store.table(REJECTED_MESSAGES).insert_missing(rejects),
         },
     )
@@ -96,9 +104,12 @@ def replay_topic(records: DataFrame, store: PriceStore) -> Written:
 
 
 def archive_days(ticks: DataFrame, store: PriceStore) -> DataFrame:
-    """Archive whole days of ticks, replacing those days, and return what each day then holds."""
+    """Archive whole days of ticks, replacing those days, and return what each day then holds.
+
+    The many small files that a consumer leaves become few large ones, each in order of time.
+    """
     archive = store.table(TICK_ARCHIVE)
-    archive.replace_periods(ticks, regroup=False)
+    archive.replace_periods(ticks)
     return (
         archive.read()
         .groupBy(F.col("event_time").cast("date").alias("event_date"))
@@ -124,6 +135,7 @@ def measure_footprint(tables: Sequence[Table]) -> DataFrame:
             "_metadata.file_size",
         )
         for table in tables
+        if table.periods()
     ]
     size, of_table = F.col("stored_bytes"), Window.partitionBy("table_name")
     by_day = of_table.orderBy("event_date")
@@ -132,7 +144,7 @@ def measure_footprint(tables: Sequence[Table]) -> DataFrame:
         F.avg(F.when(F.col("is_full_day"), size)).over(of_table), F.avg(size).over(of_table)
     )
     return (
-        reduce(DataFrame.unionByName, files)
+        reduce(DataFrame.unionByName, files, no_rows(tables[0].spark, _FILE_ROWS))
         .groupBy("table_name", "event_date", "file_path", "file_size")
         .count()
         .groupBy("table_name", "event_date")

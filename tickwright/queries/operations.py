@@ -21,7 +21,7 @@ from tickwright.schemas import (
     TOPIC_RECORDS,
 )
 from tickwright.session import run_together
-from tickwright.sources.inputs import input_path, read_for_parsing, read_input, stream_input
+from tickwright.sources.inputs import read_for_parsing, read_input, stream_input
 from tickwright.sources.store import PriceStore
 from tickwright.streaming.candles import start_candle_service
 from tickwright.streaming.health import start_feed_sessions
@@ -44,8 +44,7 @@ def create_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_flow_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each stage holds and how new they are, and the topic's message total."""
-    stages = (TICKER_FRAMES, TOPIC_RECORDS, TICKS, *STORED_CANDLES.values())
-    return check_data_flow(spark, {stage: input_path(spark, data_dir, stage) for stage in stages})
+    return check_data_flow(spark, data_dir)
 
 
 def newest_rows_check(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

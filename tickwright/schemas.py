@@ -6,7 +6,11 @@ All times are ``timestamp_ntz`` and mean UTC. Symbols compare exactly: case and
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -64,6 +68,10 @@ class Layout:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if not field.nullable]
 
+    def lacks_value(self) -> Column:
+        """Whether a row has a null in a required column."""
+        return reduce(or_, map(F.isnull, self.required_columns))
+
     def named(self, name: str, *more_fields: StructField) -> Layout:
         """The same layout for another table, optionally with further columns."""
         return replace(self, name=name, fields=(*self.fields, *more_fields))
@@ -150,9 +158,9 @@ CLEAN_TICKS = TICKS.named("clean_ticks")
 TICK_ARCHIVE = replace(TICKS, name="tick_archive", period_hours=24)
 TIMELY_TICKS = TICKS.named("timely_ticks")
 LATE_TICKS = TICKS.named("late_ticks", *_required(delay_seconds=_LONG, window_start=_TIME))
-DISTINCT_TICKS = Layout("distinct_ticks", _TICK_FIELDS, time_column="event_time")
+DISTINCT_TICKS = Layout("distinct_ticks", _TICK_FIELDS, key=TICK_VALUES, time_column="event_time")
 QUARANTINED_TICKS = Layout(
-    "quarantined_ticks", TICKS.fields + _required(broken_rules=ArrayType(_TEXT))
+    "quarantined_ticks", (*TICKS.schema.toNullable(), *_required(broken_rules=ArrayType(_TEXT)))
 )
 DEDUPLICATED_TICKS = Layout(
     "deduplicated_ticks",

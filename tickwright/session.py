@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -23,23 +24,12 @@ _SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# Streaming state on the executors' disks, so that it may outgrow their memory.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and sizing normally come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
-    spark = builder.config(map=_SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
-    for key, default in _STATE_DEFAULTS.items():
-        spark.conf.set(key, spark.conf.get(key, default))
-    return spark
+    return builder.config(map=_SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
@@ -64,12 +54,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tickwright-")
     if context.getCheckpointDir() is None:
@@ -82,6 +77,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, and so leaves out of joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

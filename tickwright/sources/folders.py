@@ -37,6 +37,9 @@ class Folder:
     def child_names(self) -> list[str]:
         return [status.getPath().getName() for status in self._files.listStatus(self._location)]
 
+    def make(self) -> None:
+        self._files.mkdirs(self._location)
+
     def read_text(self) -> str:
         stream = self._files.open(self._location)
         try:

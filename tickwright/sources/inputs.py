@@ -1,8 +1,8 @@
 """Input rows, read with their declared schema.
 
-A location is a Parquet file, a folder of them, or a :class:`~tickwright.sources.tables.Table`.
-A data folder holds one location per input, named ``<table>.parquet`` or just ``<table>``, so a
-price store is a data folder too.
+A location is a Parquet file, a folder of them, a :class:`~tickwright.sources.tables.Table`, or for
+topic records a ``kafka://`` address. A data folder holds one location per input, named
+``<table>.parquet`` or just ``<table>``, so a price store is a data folder too.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.functions.times import in_range
 from tickwright.schemas import STORED_CANDLES, TICKER_FRAMES, TOPIC_RECORDS, Layout, candle_layout
 from tickwright.sources.folders import Folder
+from tickwright.sources.kafka import KafkaTopic, is_kafka
 from tickwright.sources.tables import Table
 
 # Candles that the library wrote have wider sums than recorded ones.
@@ -28,9 +29,12 @@ def read_location(
     end: datetime | None = None,
 ) -> DataFrame:
     """The rows at ``path`` with ``start <= time < end``; the range is pushed into the scan."""
-    if table := _table_at(spark, path, layout):
+    if is_kafka(path):
+        rows = KafkaTopic.from_address(spark, path).read()
+    elif table := _table_at(spark, path, layout):
         return table.read(start, end)
-    rows = spark.read.schema(layout.schema).parquet(str(path)).select(layout.columns)
+    else:
+        rows = spark.read.schema(layout.schema).parquet(str(path)).select(layout.columns)
     return rows.where(in_range(layout.time_column, start, end))
 
 
@@ -50,8 +54,10 @@ def _table_at(spark: SparkSession, path: str, layout: Layout) -> Table | None:
 def stream_location(spark: SparkSession, path: str, layout: Layout, **options: str) -> DataFrame:
     """The rows at ``path`` as a stream, oldest file first.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``options`` go to Spark's source; ``maxBytesPerTrigger`` bounds the size of a batch of files.
     """
+    if is_kafka(path):
+        return KafkaTopic.from_address(spark, path).stream(**options)
     location = Folder(spark, path)
     reader = spark.readStream.schema(layout.schema).options(recursiveFileLookup=True, **options)
     if not location.is_file():

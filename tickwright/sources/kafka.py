@@ -19,9 +19,9 @@ SCHEME = "kafka://"
 _PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
 
-def is_kafka(address: str | None) -> bool:
+def is_kafka(address: str) -> bool:
     """Whether ``address`` names a Kafka topic and not a folder."""
-    return address is not None and address.startswith(SCHEME)
+    return str(address).startswith(SCHEME)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

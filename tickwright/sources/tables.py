@@ -18,8 +18,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import HOUR, MICROSECOND, floor_moment, in_range, utc_now
+from tickwright.functions.times import (
+    HOUR,
+    MICROSECOND,
+    floor_moment,
+    in_range,
+    time_range,
+    utc_now,
+)
 from tickwright.schemas import Layout
+from tickwright.session import cached, no_rows
 from tickwright.sources.folders import Folder
 from tickwright.sources.revisions import PERIOD, Revision, Revisions, period_folders
 
@@ -54,7 +62,10 @@ class _Draft:
 
 
 class Table:
-    """A table at ``path``. Rows that come without a ``created_at`` column are stamped."""
+    """A table at ``path``. Rows that come without a ``created_at`` column are stamped.
+
+    A change that would leave a required column null raises ``ValueError`` and has no effect.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, layout: Layout, grace: timedelta = HOUR
@@ -127,7 +138,7 @@ class Table:
 
     def stream(self, **options: str) -> DataFrame:
         """The rows as a stream, for a table that is only ever appended to."""
-        self.create()
+        self._root.make()
         reader = self.spark.readStream.schema(self.layout.schema).options(**options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
@@ -187,18 +198,20 @@ class Table:
             self._publish(draft, replaced=shared)
         return count
 
-    def insert_missing(self, rows: DataFrame, among: Column | None = None) -> Written:
+    def insert_missing(self, rows: DataFrame, same_time: str | None = None) -> Written:
         """Append those of ``rows``, unique by key, whose key their period does not hold yet.
 
-        ``rows`` is evaluated twice. ``among`` is a condition that every stored twin is known to
-        meet, and lets the scan skip files.
+        Rows with the same key must agree in ``same_time``, by default the table's time column. Only
+        the stored rows in the new ones' range of it are read.
         """
-        if shared := self.periods_shared_with(rows):
-            key = list(self.layout.key)
-            stored = self.read_periods(shared)
-            stored = stored if among is None else stored.where(among)
-            rows = rows.join(stored.select(key), key, "left_anti")
-        return self.append(rows)
+        if not self.periods():
+            return self.append(rows)
+        time, key = same_time or self.layout.time_column, self.layout.key
+        with cached(rows):
+            stored = self.read_periods(self.periods_shared_with(rows))
+            stored = stored.where(in_range(time, *time_range(rows, time))).alias("stored")
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+            return self.append(rows.alias("new").join(stored, same, "left_anti"))
 
     def _period(self) -> Column:
         time, hours = self.layout.time_column, self.period_length // HOUR
@@ -227,10 +240,12 @@ class Table:
         typed = [values[each.name].cast(each.dataType).alias(each.name) for each in layout.fields]
         rows = rows.select(*typed, self._period().alias(PERIOD))
         if layout.time_column and regroup:
-            # Adaptive execution gives a quiet period one file and splits a busy one over tasks.
-            rows = rows.hint("rebalance", PERIOD)
+            # Files then hold few hours each, so range reads skip most. Adaptive execution puts
+            # quiet hours into one task and splits a busy one over several.
+            by_hour = rows.withColumn("_hour", F.hour(layout.time_column))
+            rows = by_hour.hint("rebalance", PERIOD, "_hour").drop("_hour")
 
-        figures = [F.count("*").alias("count")]
+        figures = [F.count("*").alias("count"), F.count_if(layout.lacks_value()).alias("refused")]
         if layout.serial:
             # Ids are drawn in the writing task, so a task that is run again repeats none.
             unused_id = F.monotonically_increasing_id() + draft.last_id + 1
@@ -243,6 +258,8 @@ class Table:
         rows.write.partitionBy(PERIOD).mode("append").parquet(draft.folder.path)
 
         observed = observation.get
+        if refused := observed["refused"]:
+            raise ValueError(f"{self.name}: {refused} rows lack one of {layout.required_columns}")
         draft.periods = period_folders(draft.folder)
         draft.last_id = max(draft.last_id, observed.get("last_id") or 0)
         return observed["count"]
@@ -261,6 +278,6 @@ class Table:
 
 
 def _read_folders(spark: SparkSession, layout: Layout, folders: Collection[str]) -> DataFrame:
-    rows = spark.read.schema(layout.schema).parquet(*folders)
-    # The limit tells the optimizer that the table is empty, so that it drops joins with it.
-    return rows if folders else rows.limit(0)
+    if not folders:
+        return no_rows(spark, layout.schema.toNullable())
+    return spark.read.schema(layout.schema).parquet(*folders)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.times import duration, moment
 from tickwright.operators.alerts import crossings, usable_rules
+from tickwright.operators.joins import Lookup
 from tickwright.operators.ticks import LOOKBACK, arrival_time, newest_time
 from tickwright.schemas import CROSSINGS, HELD_TICKS, TICK_ORDER
 from tickwright.session import cached
@@ -35,9 +36,10 @@ def start_crossing_alerts(
     """Append a row to ``crossings`` each time a price passes a rule's threshold.
 
     Ticks must come in order of arrival. A shorter ``allowance`` gives quicker alerts and leaves out
-    more late ticks. Stopping the job keeps the held ticks for its next start.
+    more late ticks. Stopping the job keeps the held ticks for its next start, which is also when
+    changed ``rules`` take effect.
     """
-    held = job_table(store, _JOB, HELD_TICKS)
+    held, usable = job_table(store, _JOB, HELD_TICKS), usable_rules(rules)
 
     def judge(new_ticks: DataFrame, batch: Batch) -> dict[str, int]:
         if held.has_applied(batch):
@@ -46,7 +48,7 @@ def start_crossing_alerts(
             horizon = moment(newest_time(new_ticks, "arrived_at")) - duration(allowance)
             is_settled = F.col("judged") | (F.col("event_time") < horizon)
             known = new_ticks.drop("arrived_at").unionByName(held.read())
-            notified = _notify(known.where(is_settled), rules, store)
+            notified = _notify(known.where(is_settled), usable, store)
             last_judged = (
                 known.where(is_settled)
                 .groupBy("symbol")
@@ -63,9 +65,9 @@ def start_crossing_alerts(
 
 def finish_crossing_alerts(rules: DataFrame, store: PriceStore) -> int:
     """Judge the ticks that are still held, once the feed has ended for good."""
-    return _notify(job_table(store, _JOB, HELD_TICKS).read(), rules, store)
+    return _notify(job_table(store, _JOB, HELD_TICKS).read(), usable_rules(rules), store)
 
 
-def _notify(ticks: DataFrame, rules: DataFrame, store: PriceStore) -> int:
-    with cached(crossings(usable_rules(rules), ticks).where(~F.col("judged"))) as found:
-        return store.table(CROSSINGS).insert_missing(found).count
+def _notify(ticks: DataFrame, usable: Lookup, store: PriceStore) -> int:
+    found = crossings(usable, ticks).where(~F.col("judged"))
+    return store.table(CROSSINGS).insert_missing(found).count

@@ -25,13 +25,12 @@ from tickwright.streaming.ingest import start_consumer, start_publisher, timely
 from tickwright.streaming.runtime import (
     BatchReport,
     StreamJob,
-    by_live_window,
     job_table,
     run_jobs,
     start_batches,
     tallied,
-    watermarked,
 )
+from tickwright.streaming.state import by_live_window, watermarked, without_copies
 
 
 def start_candle_service(
@@ -100,7 +99,7 @@ def start_topic_candles(
     valid, late = F.col("reason").isNull(), is_late(allowance, F.col("sent_at"))
     decoded = tallied(decode_messages(records), rejected=~valid, late=valid & late)
     ticks = accepted(decoded).where(~late).select(*TICK_VALUES)
-    distinct = watermarked(ticks, records.select("sent_at"), allowance).dropDuplicates()
+    distinct = without_copies(watermarked(ticks, records.select("sent_at"), allowance))
     candles = (
         by_live_window(distinct, minutes * MINUTE, "window_start")
         .agg(*summary_figures(order=["event_time"]))

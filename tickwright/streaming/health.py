@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import MICROSECOND, MINUTE, shifted
+from tickwright.functions.times import MINUTE, shifted, time_range
 from tickwright.operators.feeds import activity_spans, delivery_verdicts, merge_sessions
 from tickwright.operators.messages import accepted, decode_messages
 from tickwright.operators.ticks import LOOKBACK
@@ -62,10 +62,8 @@ def start_delivery_check(
     message_columns = [*RECORD_KEY, "sent_at", "symbol", "timestamp_ms"]
 
     def near(table: Table, rows: DataFrame, time: str) -> DataFrame:
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        if first is None:
-            return table.read_periods([])
-        return table.read(shifted(first, -tolerance), shifted(last, tolerance + MICROSECOND))
+        start, end = time_range(rows, time)
+        return table.read(shifted(start, -tolerance), shifted(end, tolerance))
 
     def check(arrivals: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(arrivals):

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import MICROSECOND, in_range, shifted
 from tickwright.operators.messages import (
     accepted,
     as_topic_records,
@@ -17,7 +15,7 @@ from tickwright.operators.messages import (
     rejected,
     without_accepted_payloads,
 )
-from tickwright.operators.ticks import LOOKBACK, arrival_time, is_late, late_ticks
+from tickwright.operators.ticks import LOOKBACK, is_late, late_ticks
 from tickwright.plans.database import insert_delivered_ticks
 from tickwright.schemas import (
     DELIVERED_TICKS,
@@ -33,14 +31,7 @@ from tickwright.sources.database import Database
 from tickwright.sources.kafka import KafkaTopic
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch, Table
-from tickwright.streaming.runtime import (
-    EVENT_INSTANT,
-    StreamJob,
-    start_appending,
-    start_batches,
-    tallied,
-    watermarked,
-)
+from tickwright.streaming.runtime import StreamJob, start_appending, start_batches, tallied
 
 
 def start_publisher(
@@ -85,24 +76,16 @@ def start_consumer(
     """
     rejects = store.table(REJECTED_MESSAGES)
 
-    def insert_ticks(ticks: DataFrame, start: datetime, end: datetime) -> int:
+    def insert(ticks: DataFrame) -> int:
         if database is not None:
-            return insert_delivered_ticks(database, ticks, start, end)
-        sent_then = in_range("sent_at", start, end)
-        return store.table(DELIVERED_TICKS).insert_missing(ticks, sent_then).count
-
-    def insert_rejects(messages: DataFrame, start: datetime, end: datetime) -> int:
-        return rejects.insert_missing(messages, in_range("sent_at", start, end)).count
+            return insert_delivered_ticks(database, ticks)
+        return store.table(DELIVERED_TICKS).insert_missing(ticks, same_time="sent_at").count
 
     def consume(decoded: DataFrame, _: Batch) -> dict[str, int]:
         with cached(decoded.distinct()) as messages:
-            first, last = messages.agg(F.min("sent_at"), F.max("sent_at")).first()
-            if first is None:
-                return {}
-            sent = first, shifted(last, MICROSECOND)
             writes = {
-                DELIVERED_TICKS.name: partial(insert_ticks, accepted(messages), *sent),
-                rejects.name: partial(insert_rejects, rejected(messages), *sent),
+                DELIVERED_TICKS.name: lambda: insert(accepted(messages)),
+                rejects.name: lambda: rejects.insert_missing(rejected(messages)).count,
             }
             return run_together(store.spark, writes)
 
@@ -118,11 +101,6 @@ def timely(ticks: DataFrame, allowance: timedelta) -> DataFrame:
     return tallied(ticks, late=is_late(allowance)).where(~is_late(allowance))
 
 
-def timely_with_watermark(ticks: DataFrame, allowance: timedelta) -> DataFrame:
-    """:func:`timely` ticks for a stateful operator. They must come in order of arrival."""
-    return watermarked(timely(ticks, allowance), ticks.select(arrival_time()), allowance)
-
-
 def start_deduplication(
     ticks: DataFrame,
     store: PriceStore,
@@ -131,11 +109,16 @@ def start_deduplication(
 ) -> StreamJob:
     """Append each distinct timely tick once to ``distinct_ticks``.
 
-    A tick is remembered only until any further copy of it would be late.
+    Copies within a batch are combined before the shuffle. Those of earlier batches are found in the
+    table itself, so there is no second copy of the ticks as state, and they may come in any order.
     """
-    values = timely_with_watermark(ticks, allowance).select(*TICK_VALUES, EVENT_INSTANT)
-    distinct = values.dropDuplicates().drop(EVENT_INSTANT)
-    return start_appending(DISTINCT_TICKS.name, distinct, store, every)
+    table = store.table(DISTINCT_TICKS)
+
+    def append_new(new_ticks: DataFrame, _: Batch) -> dict[str, int]:
+        return {table.name: table.insert_missing(new_ticks.distinct()).count}
+
+    values = timely(ticks, allowance).select(*TICK_VALUES)
+    return start_batches(table.name, values, append_new, store, every)
 
 
 def start_late_split(

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tickwright.functions.times import HOUR, MINUTE, duration
 from tickwright.operators.feeds import pane_figures, window_statistics
 from tickwright.operators.prices import latest_tick
-from tickwright.operators.ticks import LOOKBACK
+from tickwright.operators.ticks import LOOKBACK, arrival_time
 from tickwright.schemas import LIVE_PRICES, PRICE_PANES, TRAILING_STATISTICS
 from tickwright.session import cached
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch
-from tickwright.streaming.ingest import timely_with_watermark
-from tickwright.streaming.runtime import StreamJob, by_live_window, job_table, start_batches
+from tickwright.streaming.ingest import timely
+from tickwright.streaming.runtime import StreamJob, job_table, start_batches
+from tickwright.streaming.state import by_live_window, watermarked
 
 
 def start_live_prices(
@@ -67,8 +68,9 @@ def start_trailing_statistics(
             pane_table.upsert(changed)
         return {table.name: written}
 
+    counted = watermarked(timely(ticks, allowance), ticks.select(arrival_time()), allowance)
     changed_panes = (
-        by_live_window(timely_with_watermark(ticks, allowance), slide, "pane_start")
+        by_live_window(counted, slide, "pane_start")
         .agg(*pane_figures())
         .select(PRICE_PANES.columns)
     )

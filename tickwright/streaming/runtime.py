@@ -16,22 +16,33 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickwright.functions.times import EPOCH, SECOND, as_utc, floor_time, moment, to_instant
+from tickwright.functions.times import as_utc
 from tickwright.schemas import JOB_METRICS, Layout
-from tickwright.session import session_settings
+from tickwright.session import is_local, session_settings
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
 
-EVENT_INSTANT = "event_instant"
-
 _TALLY = "tally"
 _KEPT_REPORTS = 1000
+# Streaming state on the executors' disks, so that it may outgrow their memory.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_REQUIRED_SETTINGS = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # No job emits rows when a watermark passes, so batches without data would only cost time.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class BatchReport(NamedTuple):
@@ -48,6 +59,12 @@ class BatchReport(NamedTuple):
     dropped: dict[str, int]
     written: dict[str, int]
 
+    def __str__(self) -> str:
+        return (
+            f"{self.job} batch {self.batch_id}: {self.rows_processed} rows in "
+            f"{self.duration_ms} ms, dropped {self.dropped}, written {self.written}"
+        )
+
 
 @dataclass
 class StreamJob:
@@ -139,35 +156,6 @@ def tallied(rows: DataFrame, **dropped: Column) -> DataFrame:
     return rows.observe(_TALLY, F.count("*").alias("processed"), *counts)
 
 
-def watermarked(rows: DataFrame, arrivals: DataFrame, allowance: timedelta) -> DataFrame:
-    """Add ``event_instant``, with a watermark that no row arriving within ``allowance`` is behind.
-
-    A plain event-time watermark jumps ahead on one tick from a wrong clock, and then drops good
-    ticks. So the times in ``arrivals``, a one-column stream, get a watermark too and are united
-    with the rows without adding any; Spark goes by the lesser of the two. The input must come in
-    order of arrival.
-    """
-    delay = f"{allowance // SECOND + 1} seconds"
-    # A watermark starts at 1970 and would drop earlier rows, so they count as just after it.
-    event_time = F.greatest("event_time", moment(EPOCH + SECOND))
-    events = rows.withColumn(EVENT_INSTANT, to_instant(event_time))
-    clock = arrivals.select(to_instant(arrivals[0]).alias(EVENT_INSTANT))
-    return events.withWatermark(EVENT_INSTANT, delay).unionByName(
-        clock.withWatermark(EVENT_INSTANT, delay).where(F.col(EVENT_INSTANT).isNull()),
-        allowMissingColumns=True,
-    )
-
-
-def by_live_window(ticks: DataFrame, length: timedelta, start: str) -> GroupedData:
-    """:func:`watermarked` ticks by symbol and tumbling window, which begins at column ``start``.
-
-    A window's state is dropped once the watermark has passed its end.
-    """
-    expiring = F.window(EVENT_INSTANT, f"{length // SECOND} seconds")
-    placed = ticks.withColumn(start, floor_time("event_time", length))
-    return placed.groupBy(start, "symbol", expiring)
-
-
 def start_batches(
     name: str,
     rows: DataFrame,
@@ -208,11 +196,14 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    # A query keeps the settings it was started with. No job emits rows when a watermark passes,
-    # so batches without data would only cost time.
-    settings = {
-        "spark.sql.streaming.multipleWatermarkPolicy": "min",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with session_settings(store.spark, settings):
+    # A query keeps the settings it was started with.
+    with session_settings(store.spark, _query_settings(store.spark)):
         return writer.option("checkpointLocation", store.folder(f"_jobs/{name}/checkpoint")).start()
+
+
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Nothing coalesces a stream's partitions, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()} | _REQUIRED_SETTINGS

@@ -1,0 +1,51 @@
+"""Stateful stream operators, whose state is dropped as the watermark passes."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tickwright.functions.times import EPOCH, SECOND, floor_time, moment, to_instant
+
+_EVENT_INSTANT = "event_instant"
+
+
+def watermarked(rows: DataFrame, arrivals: DataFrame, allowance: timedelta) -> DataFrame:
+    """Add ``event_instant``, with a watermark that no row arriving within ``allowance`` is behind.
+
+    A plain event-time watermark jumps ahead on one tick from a wrong clock, and then drops good
+    ticks. So the times in ``arrivals``, a one-column stream, get a watermark too and are united
+    with the rows without adding any; Spark goes by the lesser of the two. The input must come in
+    order of arrival.
+    """
+    delay = f"{allowance // SECOND + 1} seconds"
+    # A watermark starts at 1970 and would drop earlier rows, so they count as just after it.
+    event_time = F.greatest("event_time", moment(EPOCH + SECOND))
+    events = rows.withColumn(_EVENT_INSTANT, to_instant(event_time))
+    clock = arrivals.select(to_instant(arrivals[0]).alias(_EVENT_INSTANT))
+    return events.withWatermark(_EVENT_INSTANT, delay).unionByName(
+        clock.withWatermark(_EVENT_INSTANT, delay).where(F.col(_EVENT_INSTANT).isNull()),
+        allowMissingColumns=True,
+    )
+
+
+def by_live_window(ticks: DataFrame, length: timedelta, start: str) -> GroupedData:
+    """:func:`watermarked` ticks by symbol and tumbling window, which begins at column ``start``.
+
+    A window's state is dropped once the watermark has passed its end.
+    """
+    expiring = F.window(_EVENT_INSTANT, f"{length // SECOND} seconds")
+    placed = ticks.withColumn(start, floor_time("event_time", length))
+    return placed.groupBy(start, "symbol", expiring)
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct :func:`watermarked` row once.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would
+    land in one task. They are therefore dropped per input split first.
+    """
+    once_per_split = rows.withColumn("_split", F.spark_partition_id()).dropDuplicates()
+    return once_per_split.drop("_split").dropDuplicates()
