@@ -15,9 +15,12 @@ from tickwright.sources.store import PriceStore
 
 @pytest.fixture(scope="session")
 def spark():
-    """A small local session. Its zone is not UTC, to catch any result that depends on the zone."""
+    """A small local session that tries a failed task once more.
+
+    Its zone is not UTC, to catch any result that depends on the zone.
+    """
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/New_York",

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import START, at, candle, table_of
@@ -60,6 +61,19 @@ def test_failed_upsert_loses_nothing(spark, table):
     assert [child.name for child in Path(table.path).iterdir()] == ["revision=1"]
 
 
+def test_a_task_that_dies_while_writing_repeats_no_rows(spark, store):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = _candles(spark, STORED)
+    shaky = rows.mapInArrow(die_at_first_attempt, rows.schema)
+    written = store.candles(1).append(shaky, regroup=False)
+    assert (written.count, _prices(written.read())) == (3, STORED)
+    assert written.read().select("id").distinct().count() == 3
+
+
 def test_a_missing_required_value_is_refused(spark, table):
     with pytest.raises(ValueError, match="1 rows lack"):
         table.upsert(_candles(spark, {START: 20, at(minutes=1): None}))

@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 import tickwright
 from tickwright.cli import reports, scheduled, services
 from tickwright.cli.options import OPTIONS, pair
-from tickwright.session import build_session
+from tickwright.session import build_session, is_local
 from tickwright.sources.store import PriceStore
+from tickwright.sources.tables import PERIOD_SETTING
 
 COMMANDS: dict[str, Callable[..., dict[str, int] | None]] = {
     command.__name__.replace("_", "-"): command
@@ -57,6 +58,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     name = arguments.pop("command")
     spark = build_session(f"tickwright {name}", dict(arguments.pop("conf") or ()))
+    if not is_local(spark):
+        # A feed that needs a cluster is too large to rewrite its whole day in every cycle.
+        spark.conf.set(PERIOD_SETTING, spark.conf.get(PERIOD_SETTING, "1"))
     context = PriceStore(spark, arguments.pop("store")) if "store" in arguments else spark
     figures = COMMANDS[name](context, **arguments)
     if figures is not None:

@@ -31,7 +31,7 @@ from tickwright.functions.times import (
 )
 from tickwright.operators.joins import lookup_join
 from tickwright.operators.ticks import LOOKBACK, is_late
-from tickwright.schemas import CANDLE_KEY, TICK_ORDER
+from tickwright.schemas import CANDLE_KEY, CANDLE_ORDER, TICK_ORDER
 
 
 def common_interval(intervals: Sequence[int]) -> int:
@@ -134,7 +134,7 @@ def roll_up(candles: DataFrame, minutes: int) -> DataFrame:
 
     The mean price is weighted by trade count, over the candles that have a positive one.
     """
-    order = F.struct("window_start", "id")
+    order = F.struct(*CANDLE_ORDER)
     weight = F.when(F.col("trade_count") > 0, F.col("trade_count")).cast("decimal(17,0)")
     figures = {
         "open_price": F.min_by("open_price", order),

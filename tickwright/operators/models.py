@@ -14,9 +14,8 @@ from tickwright.functions.decimals import relative_change
 from tickwright.functions.times import EPOCH, moment, seconds
 from tickwright.operators.candles import roll_up
 from tickwright.operators.joins import lookup_join
-from tickwright.operators.ordered import split_by_day, split_evenly, with_trailing
-from tickwright.operators.series import CANDLE_ORDER
-from tickwright.schemas import CANDLE_KEY, TICK_ORDER, TICK_SERIES
+from tickwright.operators.ordered import split_evenly, with_trailing
+from tickwright.schemas import CANDLE_KEY, CANDLE_ORDER, CANDLE_SERIES, TICK_ORDER, TICK_SERIES
 from tickwright.session import checkpointed, checkpointed_with
 
 _RANGE_MEMORIES = (1, 5, 20)
@@ -39,7 +38,7 @@ def forecast_ranges(candles: DataFrame, held_out_share: int = 5) -> DataFrame:
     """
     low, high, start = F.col("low_price"), F.col("high_price"), F.col("window_start")
     ranges = candles.where((low > 0) & (low <= high)).select(
-        "symbol", *CANDLE_ORDER, relative_change(high, low).alias("actual_range")
+        *CANDLE_SERIES, relative_change(high, low).alias("actual_range")
     )
     is_training = start < moment(_first_held_out(ranges, held_out_share))
     usual = ranges.where(is_training).approxQuantile("actual_range", [_OUTLIER_QUANTILE], 0.001)
@@ -53,7 +52,7 @@ def forecast_ranges(candles: DataFrame, held_out_share: int = 5) -> DataFrame:
     scaled = ranges.withColumn("label", F.least(F.col("actual_range") / cap, F.lit(1.0)))
     examples, measured = checkpointed_with(
         with_trailing(
-            split_by_day(scaled, "window_start"),
+            split_evenly(scaled, CANDLE_SERIES),
             ["symbol"],
             CANDLE_ORDER,
             max(_RANGE_MEMORIES),

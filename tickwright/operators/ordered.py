@@ -30,7 +30,7 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def split_by_day(rows: DataFrame, time: str) -> DataFrame:
-    """One block per calendar day, for series such as candles whose days are bounded in size."""
+    """One block per calendar day, for a series with at most one row per fixed window."""
     return rows.withColumn(BLOCK, F.col(time).cast("date"))
 
 

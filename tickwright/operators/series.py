@@ -34,9 +34,8 @@ from tickwright.operators.ordered import (
     with_running,
     with_trailing,
 )
-from tickwright.schemas import CANDLE_KEY, TICK_ORDER, TICK_SERIES
+from tickwright.schemas import CANDLE_KEY, CANDLE_ORDER, CANDLE_SERIES, TICK_ORDER, TICK_SERIES
 
-CANDLE_ORDER = ("window_start", "id")
 _HOUR_KEY = ("symbol", "hour_start")
 
 
@@ -169,9 +168,9 @@ def hourly_volatility(ticks: DataFrame) -> DataFrame:
 
 
 def _positive_closes(candles: DataFrame) -> DataFrame:
-    closes = candles.where(F.col("close_price") > 0).select("symbol", *CANDLE_ORDER, "close_price")
+    closes = candles.where(F.col("close_price") > 0).select(*CANDLE_SERIES, "close_price")
     closes = closes.withColumn("close", F.col("close_price").cast("double"))
-    return split_by_day(closes, "window_start")
+    return split_evenly(closes, CANDLE_SERIES)
 
 
 def moving_average_bands(candles: DataFrame, length: int = 20, deviations: float = 2) -> DataFrame:

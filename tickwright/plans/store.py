@@ -73,7 +73,7 @@ def _load_once(store: PriceStore, table: Table, rows: DataFrame | None) -> int:
     taken, refused = enforce_constraints(rows, table.read(), table.layout, list(unique_keys))
     row_json = F.to_json(F.struct(*[F.col(name).cast("string") for name in rows.columns]))
     refused_rows(store, table).replace(refused.withColumn("row_json", row_json).hint("rebalance"))
-    return table.append(taken, _INITIAL_LOAD, regroup=False).count
+    return table.append(taken, _INITIAL_LOAD).count
 
 
 def describe_store(store: PriceStore) -> DataFrame:

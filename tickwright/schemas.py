@@ -32,6 +32,8 @@ TICK_VALUES = ("symbol", "price", "timestamp_ms", "event_time", "volume")
 TICK_ORDER = ("event_time", "id")
 TICK_SERIES = ("symbol", *TICK_ORDER)
 CANDLE_KEY = ("symbol", "window_start")
+CANDLE_ORDER = ("window_start", "id")
+CANDLE_SERIES = ("symbol", *CANDLE_ORDER)
 CANDLE_PRICES = ("open_price", "close_price", "high_price", "low_price", "avg_price")
 CANDLE_VALUES = (*CANDLE_KEY, "window_end", *CANDLE_PRICES, "total_volume", "trade_count")
 RECORD_KEY = ("partition_id", "log_offset")
@@ -154,7 +156,7 @@ DELIVERED_TICKS = replace(
 REJECTED_FRAMES = TICKER_FRAMES.named("rejected_frames", *_required(reason=_TEXT))
 REJECTED_MESSAGES = TOPIC_RECORDS.named("rejected_messages", *_required(reason=_TEXT))
 REFUSED_ROWS = Layout("refused_rows", _required(reason=_TEXT, row_json=_TEXT))
-CLEAN_TICKS = TICKS.named("clean_ticks")
+CLEAN_TICKS = Layout("clean_ticks", TICKS.fields)
 TICK_ARCHIVE = replace(TICKS, name="tick_archive", period_hours=24)
 TIMELY_TICKS = TICKS.named("timely_ticks")
 LATE_TICKS = TICKS.named("late_ticks", *_required(delay_seconds=_LONG, window_start=_TIME))

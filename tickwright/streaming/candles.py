@@ -20,7 +20,7 @@ from tickwright.plans.candles import merge_latest
 from tickwright.schemas import CANDLE_SUMMARIES, DELIVERED_TICKS, TICK_VALUES
 from tickwright.session import cached, run_together
 from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
-from tickwright.sources.tables import Batch, Table
+from tickwright.sources.tables import PERIOD_SETTING, Batch, Table
 from tickwright.streaming.ingest import start_consumer, start_publisher, timely
 from tickwright.streaming.runtime import (
     BatchReport,
@@ -49,7 +49,7 @@ def start_candle_service(
     name = "candle_service"
     history = job_table(store, name, CANDLE_SUMMARIES)
     if any(history.period_length % (minutes * MINUTE) for minutes in intervals):
-        raise ValueError(f"live intervals must divide {history.period_length}, got {intervals}")
+        raise ValueError(f"live intervals must divide {PERIOD_SETTING}, got {intervals} minutes")
     any_changed = F.bool_or("changed").alias("changed")
 
     def upsert(summaries: DataFrame, minutes: int) -> int:
