@@ -8,13 +8,23 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import LARGEST_PRICE, START, at, message, record, table_of, tick, write_file
+from tests.builders import (
+    LARGEST_PRICE,
+    START,
+    at,
+    frame,
+    message,
+    record,
+    table_of,
+    tick,
+    write_file,
+)
 from tests.comparison import assert_same_rows, physical_plan
 from tickwright.cli.main import main
 from tickwright.functions.times import to_instant
 from tickwright.operators.candles import build_candles
 from tickwright.plans.database import run_database_cycle
-from tickwright.schemas import CANDLE_VALUES, TICKS, TOPIC_RECORDS, candle_layout
+from tickwright.schemas import CANDLE_VALUES, TICKER_FRAMES, TICKS, TOPIC_RECORDS, candle_layout
 from tickwright.session import session_settings
 from tickwright.sources.database import (
     PASSWORD_VARIABLE,
@@ -24,7 +34,7 @@ from tickwright.sources.database import (
 )
 from tickwright.sources.inputs import stream_location
 from tickwright.sources.kafka import KafkaTopic, from_kafka_rows, to_kafka_rows
-from tickwright.streaming.ingest import start_consumer
+from tickwright.streaming.ingest import start_consumer, start_publisher
 from tickwright.streaming.runtime import run_jobs
 
 
@@ -111,6 +121,17 @@ def test_kafka_options(spark):
         KafkaTopic.from_address(spark, "kafka://one:9092")
 
 
+def test_publisher_hands_only_usable_frames_to_kafka(spark, store, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopic, "send", lambda _, records: sent.extend(records.collect()))
+    write_file(tmp_path / "feed.parquet", TICKER_FRAMES, [frame(1, '{"s": "A"}'), frame(2, "ping")])
+    frames = stream_location(spark, tmp_path / "feed.parquet", TICKER_FRAMES)
+    topic = KafkaTopic(spark, "one:9092", "prices")
+    [report] = run_jobs([start_publisher(frames, store, topic=topic)])
+    assert [row.log_offset for row in sent] == [1]
+    assert report.written == {"prices": 1, "rejected_frames": 1}
+
+
 def test_records_survive_the_kafka_row_format(spark):
     records = table_of(spark, TOPIC_RECORDS, [record(7, '{"symbol": "Ä"}', partition=2)])
     [(value,)] = to_kafka_rows(records).collect()

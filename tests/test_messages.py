@@ -69,6 +69,7 @@ PUBLISHED_FRAMES = {
     '{"s": "A", "c": 999999999999.99999999}': {"price": LARGEST_PRICE},
     '{"s": "data \\u00e4\\"}", "n": "7"}': {"symbol": 'data ä"}', "trades": 7},
     '{"s": "A", "n": 9223372036854775808}': {"trades": 0},
+    '{"s": "A", "items": 1, "unreadable": "x", "end": []}': {"symbol": "A"},
 }
 
 _VALID_MEMBERS = {

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 import tickwright
 from tickwright.cli import reports, scheduled, services
 from tickwright.cli.options import OPTIONS, pair
+from tickwright.queries.catalog import describe_reports
 from tickwright.session import build_session, is_local
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import PERIOD_SETTING
@@ -30,7 +31,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         summary = inspect.getdoc(command)
-        options = commands.add_parser(name, help=summary, description=summary)
+        options = commands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=describe_reports() if command is reports.report else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in inspect.signature(command).parameters.values():
             if parameter.name != "spark":
                 _add_option(options, parameter)

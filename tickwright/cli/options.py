@@ -68,7 +68,7 @@ OPTIONS = {
     "keep_stored": _flag("only add missing candles instead of replacing stored ones"),
     "lookback": _option("MINUTES", "how far back to read ticks", type=minutes),
     "merge": _flag("merge the ticks into the table instead of rebuilding it from them"),
-    "name": _option("NAME", f"one of: {', '.join(sorted(REPORTS))}", choices=sorted(REPORTS)),
+    "name": _option("NAME", "one of the reports listed below", choices=sorted(REPORTS)),
     "now": _option("TIME", "the moment to run for, if not the present", type=utc_time),
     "output": _option("FOLDER", "a folder to write to, which must not exist yet"),
     "partitions": _option("COUNT", "partitions of a topic folder", type=positive),

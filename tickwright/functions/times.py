@@ -12,6 +12,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.decimals import whole_quotient
+
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -90,7 +92,7 @@ def seconds(interval: Column) -> Column:
 
 def micros(interval: Column) -> Column:
     """The exact length of an interval in microseconds."""
-    return (seconds(interval) * MICROS_PER_SECOND).cast("long")
+    return whole_quotient(interval, duration(MICROSECOND))
 
 
 def epoch_micros(time: Column) -> Column:
@@ -100,7 +102,8 @@ def epoch_micros(time: Column) -> Column:
 
 def epoch_millis(time: Column) -> Column:
     """Milliseconds since 1970, rounded down."""
-    return F.floor(seconds(time - moment(EPOCH)) * 1000).cast("long")
+    since_epoch = epoch_micros(time)
+    return whole_quotient(since_epoch - F.pmod(since_epoch, 1000), 1000)
 
 
 def from_epoch_millis(millis: Column) -> Column:

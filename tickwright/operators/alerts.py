@@ -29,6 +29,11 @@ def usable_rules(rules: DataFrame) -> Lookup:
     return Lookup(rules.where(_is_usable()))
 
 
+def only_watched(usable: Lookup, ticks: DataFrame) -> DataFrame:
+    """The ticks of the symbols that any of :func:`usable_rules` watches."""
+    return usable.join_to(ticks, ["symbol"], "left_semi")
+
+
 def rule_statuses(rules: DataFrame, ticks: DataFrame) -> DataFrame:
     """Every rule against its symbol's latest tick: invalid, no_data, firing or quiet."""
     latest = latest_prices(ticks).select(
@@ -78,13 +83,12 @@ def episodes(rules: DataFrame, ticks: DataFrame) -> DataFrame:
     number of misses before them. Only the pieces at a block's two ends are then joined up.
     """
     usable = usable_rules(rules)
-    blocks = split_evenly(ticks.select(*TICK_SERIES, "price"), TICK_SERIES)
-    watched = usable.join_to(blocks, ["symbol"], "left_semi").repartition(BLOCK, "symbol")
+    blocks = split_evenly(only_watched(usable, ticks.select(*TICK_SERIES, "price")), TICK_SERIES)
     hit, price, piece = F.col("hit"), F.col("price"), F.col("piece")
     rule_block = [BLOCK, "rule_id", "symbol"]
     in_block = Window.partitionBy(*rule_block).orderBy(*TICK_ORDER)
     pieces = (
-        usable.join_to(watched, ["symbol"])
+        usable.join_to(blocks.repartition(BLOCK, "symbol"), ["symbol"])
         .withColumn("hit", _meets("price"))
         .withColumns(
             {
@@ -129,8 +133,8 @@ def crossings(usable: Lookup, ticks: DataFrame) -> DataFrame:
 
     The ticks keep their columns, with ``id`` as ``tick_id``, and gain ``previous_price``.
     """
-    watched = usable.join_to(split_evenly(ticks, TICK_SERIES), ["symbol"], "left_semi")
-    steps = with_running(watched, ["symbol"], TICK_ORDER, previous_price=previous(F.col("price")))
+    blocks = split_evenly(only_watched(usable, ticks), TICK_SERIES)
+    steps = with_running(blocks, ["symbol"], TICK_ORDER, previous_price=previous(F.col("price")))
     return (
         usable.join_to(steps, ["symbol"])
         .where(_meets("price") & ~F.coalesce(_meets("previous_price"), F.lit(False)))

@@ -49,12 +49,14 @@ def by_window(rows: DataFrame, minutes: int, time: str = "event_time") -> Groupe
     return rows.groupBy(floor_time(time, minutes * MINUTE).alias("window_start"), "symbol")
 
 
-def summary_figures(order: Sequence[str] = TICK_ORDER) -> list[Column]:
-    """The aggregates that reduce a window's ticks to a summary. Ties in ``order`` go by price."""
-    placed_price = F.struct(*order, "price")
+def summary_figures(order: Sequence[str] = TICK_ORDER, of_last: Sequence[str] = ()) -> list[Column]:
+    """The aggregates that reduce a window's ticks to a summary. Ties in ``order`` go by price.
+
+    ``of_last`` names further columns to keep of the last tick.
+    """
     return [
-        F.min(placed_price).alias("first"),
-        F.max(placed_price).alias("last"),
+        F.min(F.struct(*order, "price")).alias("first"),
+        F.max(F.struct(*order, "price", *of_last)).alias("last"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.sum("price").alias("price_sum"),

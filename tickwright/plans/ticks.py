@@ -67,7 +67,7 @@ def validate_ticks(ticks: DataFrame, store: PriceStore) -> dict[str, int]:
     written = run_together(
         store.spark,
         {
-            "clean": lambda: store.table(CLEAN_TICKS).replace(clean, regroup=False),
+            "clean": lambda: store.table(CLEAN_TICKS).replace(clean),
             "broken": lambda: store.table(QUARANTINED_TICKS).replace(broken.hint("rebalance")),
         },
     )

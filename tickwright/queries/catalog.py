@@ -17,3 +17,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+
+def describe_reports() -> str:
+    """Each report's name, and below it what it returns."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(report)}" for name, report in REPORTS.items())

@@ -33,6 +33,8 @@ from tickwright.sources.revisions import PERIOD, Revision, Revisions, period_fol
 
 PERIOD_SETTING = "spark.tickwright.partitionHours"
 
+_WRITERS_PER_HOUR = 8
+
 
 class Batch(NamedTuple):
     """Names one step of one writer, so that a step which is run again is applied only once."""
@@ -156,22 +158,18 @@ class Table:
             count = self._write(draft, rows, regroup)
             return Written(self, count, self._publish(draft, batch))
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, regroup: bool = True) -> Written:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Make ``rows`` the whole content of the table."""
-        return self.replace_periods(rows, self.periods(), batch, regroup)
+        return self.replace_periods(rows, self.periods(), batch)
 
     def replace_periods(
-        self,
-        rows: DataFrame,
-        periods: Iterable[int] = (),
-        batch: Batch | None = None,
-        regroup: bool = True,
+        self, rows: DataFrame, periods: Iterable[int] = (), batch: Batch | None = None
     ) -> Written:
         """Replace the periods that ``rows`` fall in, and empty any other listed in ``periods``."""
         if self.has_applied(batch):
             return Written(self)
         with self._draft() as draft:
-            count = self._write(draft, rows, regroup)
+            count = self._write(draft, rows)
             return Written(self, count, self._publish(draft, batch, {*periods, *draft.periods}))
 
     def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> int:
@@ -240,10 +238,7 @@ class Table:
         typed = [values[each.name].cast(each.dataType).alias(each.name) for each in layout.fields]
         rows = rows.select(*typed, self._period().alias(PERIOD))
         if layout.time_column and regroup:
-            # Files then hold few hours each, so range reads skip most. Adaptive execution puts
-            # quiet hours into one task and splits a busy one over several.
-            by_hour = rows.withColumn("_hour", F.hour(layout.time_column))
-            rows = by_hour.hint("rebalance", PERIOD, "_hour").drop("_hour")
+            rows = _regrouped(rows, layout.time_column)
 
         figures = [F.count("*").alias("count"), F.count_if(layout.lacks_value()).alias("refused")]
         if layout.serial:
@@ -277,6 +272,15 @@ class Table:
         return self._revisions.publish(draft.folder, revision)
 
 
+def _regrouped(rows: DataFrame, time: str) -> DataFrame:
+    """Shuffle rows so that a file holds few hours, and a range read can skip most files.
+
+    An hour is salted over a few tasks. Adaptive execution joins quiet ones and splits busy ones.
+    """
+    keys = {"_hour": F.hour(time), "_salt": F.spark_partition_id() % _WRITERS_PER_HOUR}
+    return rows.withColumns(keys).hint("rebalance", PERIOD, *keys).drop(*keys)
+
+
 def _read_folders(spark: SparkSession, layout: Layout, folders: Collection[str]) -> DataFrame:
     if not folders:
         return no_rows(spark, layout.schema.toNullable())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import duration, moment
-from tickwright.operators.alerts import crossings, usable_rules
+from tickwright.operators.alerts import crossings, only_watched, usable_rules
 from tickwright.operators.joins import Lookup
 from tickwright.operators.ticks import LOOKBACK, arrival_time, newest_time
 from tickwright.schemas import CROSSINGS, HELD_TICKS, TICK_ORDER
@@ -47,7 +47,7 @@ def start_crossing_alerts(
         with cached(new_ticks):
             horizon = moment(newest_time(new_ticks, "arrived_at")) - duration(allowance)
             is_settled = F.col("judged") | (F.col("event_time") < horizon)
-            known = new_ticks.drop("arrived_at").unionByName(held.read())
+            known = only_watched(usable, new_ticks).drop("arrived_at").unionByName(held.read())
             notified = _notify(known.where(is_settled), usable, store)
             last_judged = (
                 known.where(is_settled)

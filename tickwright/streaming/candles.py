@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tickwright.functions.times import MINUTE
 from tickwright.operators.candles import by_window, candle_columns, merge_summaries, summary_figures
 from tickwright.operators.messages import accepted, decode_messages
-from tickwright.operators.prices import latest_tick
 from tickwright.operators.ticks import LOOKBACK, is_late
 from tickwright.plans.candles import merge_latest
 from tickwright.schemas import CANDLE_SUMMARIES, DELIVERED_TICKS, TICK_VALUES
@@ -32,6 +31,8 @@ from tickwright.streaming.runtime import (
 )
 from tickwright.streaming.state import by_live_window, watermarked, without_copies
 
+_FOR_LATEST_PRICES = ("timestamp_ms", "volume")
+
 
 def start_candle_service(
     ticks: DataFrame,
@@ -60,10 +61,12 @@ def start_candle_service(
     def run_cycle(new_ticks: DataFrame, batch: Batch) -> dict[str, int]:
         if history.has_applied(batch):
             return {}
-        reduced = by_window(new_ticks, 1).agg(*summary_figures(), latest_tick().alias("tick"))
+        reduced = by_window(new_ticks, 1).agg(*summary_figures(of_last=_FOR_LATEST_PRICES))
         with ExitStack() as kept:
             kept.enter_context(cached(reduced)).count()
-            summaries = reduced.drop("tick").withColumn("changed", F.lit(True))
+            summaries = reduced.withColumns(
+                {"last": F.col("last").dropFields(*_FOR_LATEST_PRICES), "changed": F.lit(True)}
+            )
             if periods := history.periods_shared_with(reduced):
                 earlier = history.read_periods(periods).withColumn("changed", F.lit(False))
                 merged = merge_summaries(summaries.unionByName(earlier), 1, any_changed)
@@ -73,7 +76,7 @@ def start_candle_service(
                 store.candles(minutes).name: partial(upsert, summaries, minutes)
                 for minutes in intervals
             }
-            closing_ticks = reduced.select("symbol", "tick.*")
+            closing_ticks = reduced.select("symbol", "last.*")
             writes[store.latest_prices.name] = partial(merge_latest, closing_ticks, store)
             written = run_together(store.spark, writes)
             # The history goes last, so a cycle that fails halfway is redone from the same one.

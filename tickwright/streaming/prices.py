@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import HOUR, MINUTE, duration
+from tickwright.functions.times import HOUR, MINUTE, duration, moment, time_range
 from tickwright.operators.feeds import pane_figures, window_statistics
 from tickwright.operators.prices import latest_tick
 from tickwright.operators.ticks import LOOKBACK, arrival_time
@@ -59,10 +59,15 @@ def start_trailing_statistics(
     def refresh(changed: DataFrame, _: Batch) -> dict[str, int]:
         with cached(changed):
             periods = pane_table.periods_shared_with(changed.select(nearby.alias("pane_start")))
-            others = pane_table.read_periods(periods).join(changed, [*PRICE_PANES.key], "left_anti")
-            panes = changed.withColumn("changed", F.lit(True)).unionByName(
-                others.withColumn("changed", F.lit(False))
-            )
+            panes = changed.withColumn("changed", F.lit(True))
+            if periods:
+                start, end = time_range(changed, "pane_start")
+                panes = panes.unionByName(
+                    pane_table.read_periods(periods)
+                    .where(pane_start.between(moment(start) - reach, moment(end) + reach))
+                    .join(changed, [*PRICE_PANES.key], "left_anti")
+                    .withColumn("changed", F.lit(False))
+                )
             windows = window_statistics(panes, length, slide, F.bool_or("changed").alias("changed"))
             written = table.upsert(windows.where("changed"))
             pane_table.upsert(changed)
