@@ -14,7 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import START, frame, tick, write_file
+from tests.builders import START, at, frame, message, record, tick, write_file
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.market import arrival
 from tickwright import schemas
@@ -178,6 +178,29 @@ def test_trailing_statistics(interrupted, store, awkward_data):
     assert_matches_sql(statistics, prices_sql.STREAM_TRAILING_HOUR_STATS, awkward_data)
 
 
+@pytest.mark.parametrize(
+    ("start", "layout"),
+    [(prices.start_trailing_statistics, TICKS), (candles.start_topic_candles, TOPIC_RECORDS)],
+)
+def test_state_expires_by_arrival_and_not_by_a_wrong_clock(spark, store, tmp_path, start, layout):
+    ticks = [
+        tick(0, START, 1),
+        tick(1, at(days=400), 1, created_at=at(hours=1)),
+        tick(2, at(minutes=55), 1, created_at=at(hours=1)),
+        tick(3, at(minutes=56), 1, created_at=at(hours=1)),
+    ]
+    for row in ticks:
+        sent = row if layout == TICKS else record(row["id"], message(row), row["created_at"])
+        write_file(tmp_path / "input" / f"{row['id']}.parquet", layout, [sent])
+        job = start(stream_location(spark, tmp_path / "input", layout), store)
+        [report] = run_jobs([job])
+        assert report.rows_dropped == 0
+        if row["id"] == 2:
+            progress = job.query.lastProgress
+            assert progress.eventTime["watermark"] == "2025-03-09T02:49:59.000Z"
+            assert all(state.numRowsRemoved == 1 for state in progress.stateOperators)
+
+
 def test_crossing_alerts(spark, interrupted, store, awkward_data):
     rules = read_input(spark, awkward_data, schemas.ALERT_RULES)
     interrupted(_job(lambda ticks, into: alerts.start_crossing_alerts(ticks, rules, into)), TICKS)

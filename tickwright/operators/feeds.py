@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.decimals import mean_amount
 from tickwright.functions.times import MICROSECOND, duration, epoch_micros, floor_time, seconds
+from tickwright.operators.joins import lookup_join
 from tickwright.operators.ordered import as_of, previous, running_total
 from tickwright.schemas import DELIVERY_VERDICTS
-from tickwright.session import checkpointed
+from tickwright.session import checkpointed, checkpointed_with
+
+_IDENTITY = ["timestamp_ms", "symbol"]
 
 
 def activity_spans(ticks: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -74,22 +77,50 @@ def window_statistics(
 def delivery_verdicts(messages: DataFrame, ticks: DataFrame, tolerance: timedelta) -> DataFrame:
     """Per message, the ticks with its symbol and timestamp stored within ``tolerance`` of sending.
 
-    Joining the two would pair every copy of a message with every copy of its tick. Instead, the
-    ticks are counted backwards in time, and each message reads the count at both ends of its range.
+    Joining the two would pair every copy of a message with every copy of its tick. So a tick's
+    copies are reduced to one row first, which settles each message that has them all in range.
     """
-    identity = ["timestamp_ms", "symbol"]
+    stored_at, sent_at, reach = F.col("created_at"), F.col("sent_at"), duration(tolerance)
+    copies = checkpointed(
+        ticks.select(*_IDENTITY, stored_at)
+        .unionByName(messages.select(*_IDENTITY, sent_at), allowMissingColumns=True)
+        .groupBy(_IDENTITY)
+        .agg(
+            F.count(sent_at).alias("sent_count"),
+            F.count(stored_at).alias("stored_count"),
+            F.min(stored_at).alias("first_stored_at"),
+            F.max(stored_at).alias("last_stored_at"),
+        )
+        .where((F.col("sent_count") > 0) & (F.col("stored_count") > 0))
+    )
+    is_settled = F.col("first_stored_at").isNull() | (
+        (F.col("first_stored_at") >= sent_at - reach) & (F.col("last_stored_at") <= sent_at + reach)
+    )
+    matched, measured = checkpointed_with(
+        messages.join(copies, _IDENTITY, "left"), unsettled=F.count_if(~is_settled)
+    )
+    verdicts = matched.where(is_settled).fillna(0, "stored_count").select(DELIVERY_VERDICTS.columns)
+    if not measured["unsettled"]:
+        return verdicts
+    unsettled = matched.where(~is_settled).select(messages.columns)
+    return verdicts.union(_count_in_range(unsettled, ticks, tolerance))
+
+
+def _count_in_range(messages: DataFrame, ticks: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Count ticks backwards in time; each message reads the count at both ends of its range."""
     edge, reach = F.col("edge"), tolerance // MICROSECOND
     is_far_edge = edge == reach
     questions = messages.withColumn("edge", F.explode(F.lit([-reach - 1, reach]))).withColumns(
         {"at": edge - epoch_micros(F.col("sent_at")), "sequence": F.col("log_offset")}
     )
-    candidates = ticks.join(messages.select(identity).distinct(), identity).withColumns(
+    sought = messages.select(_IDENTITY).distinct()
+    candidates = lookup_join(ticks, sought, _IDENTITY, "left_semi").withColumns(
         {"at": -epoch_micros(F.col("created_at")), "sequence": F.col("id")}
     )
     counted = as_of(
         questions,
         checkpointed(candidates),
-        identity,
+        _IDENTITY,
         passed=running_total(F.lit(1).cast("long")),
         nearest=previous(F.col("created_at")),
     )

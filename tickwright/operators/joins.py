@@ -34,10 +34,9 @@ class Lookup:
             raise ValueError(f"a lookup cannot be joined with {how!r}")
         if self._fits:
             return large.join(F.broadcast(self.rows), list(on), how)
-        salt = F.pmod(F.xxhash64(*large.columns), F.lit(_SALTS))
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1)))
-        salted = large.withColumn("_salt", salt)
-        copies = self.rows.withColumn("_salt", every_salt)
+        # A salt by input split also spreads rows that are equal in every column.
+        salted = large.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

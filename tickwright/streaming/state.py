@@ -18,17 +18,19 @@ def watermarked(rows: DataFrame, arrivals: DataFrame, allowance: timedelta) -> D
     A plain event-time watermark jumps ahead on one tick from a wrong clock, and then drops good
     ticks. So the times in ``arrivals``, a one-column stream, get a watermark too and are united
     with the rows without adding any; Spark goes by the lesser of the two. The input must come in
-    order of arrival.
+    order of arrival. Filter ``rows`` before this call: a later filter lets the optimizer drop the
+    arrivals, and the watermark then stands still.
     """
-    delay = f"{allowance // SECOND + 1} seconds"
-    # A watermark starts at 1970 and would drop earlier rows, so they count as just after it.
-    event_time = F.greatest("event_time", moment(EPOCH + SECOND))
-    events = rows.withColumn(_EVENT_INSTANT, to_instant(event_time))
-    clock = arrivals.select(to_instant(arrivals[0]).alias(_EVENT_INSTANT))
-    return events.withWatermark(_EVENT_INSTANT, delay).unionByName(
-        clock.withWatermark(_EVENT_INSTANT, delay).where(F.col(_EVENT_INSTANT).isNull()),
-        allowMissingColumns=True,
-    )
+
+    def with_watermark(timed: DataFrame) -> DataFrame:
+        # A watermark starts at 1970 and would drop earlier rows, so they count as just after it.
+        instant = to_instant(F.greatest("event_time", moment(EPOCH + SECOND)))
+        delay = f"{allowance // SECOND + 1} seconds"
+        return timed.withColumn(_EVENT_INSTANT, instant).withWatermark(_EVENT_INSTANT, delay)
+
+    clock = with_watermark(arrivals.toDF("event_time"))
+    none_of_its_rows = clock.where(F.unix_seconds(_EVENT_INSTANT) < 0)
+    return with_watermark(rows).unionByName(none_of_its_rows, allowMissingColumns=True)
 
 
 def by_live_window(ticks: DataFrame, length: timedelta, start: str) -> GroupedData:
