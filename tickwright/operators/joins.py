@@ -28,12 +28,19 @@ class Lookup:
         self.is_empty = measured["size"] is None
         self._fits = self.is_empty or measured["size"] <= int(limit)
 
-    def join_to(self, large: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``large`` joined with this table; ``how`` is inner, left, left_semi or left_anti."""
+    def join_to(
+        self, large: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True
+    ) -> DataFrame:
+        """``large`` joined with this table; ``how`` is inner, left, left_semi or left_anti.
+
+        ``skewed=False`` saves the salt where no key of ``large`` can be frequent.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined with {how!r}")
         if self._fits:
             return large.join(F.broadcast(self.rows), list(on), how)
+        if not skewed:
+            return large.join(self.rows, list(on), how)
         # A salt by input split also spreads rows that are equal in every column.
         salted = large.withColumn("_salt", F.spark_partition_id() % _SALTS)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
@@ -45,3 +52,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``large`` with a :class:`Lookup` that is used only once."""
     return Lookup(lookup).join_to(large, on, how)
+
+
+def spread_join(
+    large: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join two tables of any size, where one key may hold much of ``large``.
+
+    The rows of a key are salted by their column ``spread_by``. A row of ``other`` is copied only for
+    the salts that its key really has, so rare keys cost one copy. ``large`` is read twice.
+    """
+    salts = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = large.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*on, "_salt").distinct().join(other, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
