@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.session import checkpointed_with
@@ -54,6 +54,12 @@ def lookup_join(
     return Lookup(lookup).join_to(large, on, how)
 
 
+def salt_of(rows: DataFrame, column: str) -> Column:
+    """A hash of ``column`` that takes as many values as a shuffle has partitions."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(column), F.lit(salts))
+
+
 def spread_join(
     large: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -62,7 +68,6 @@ def spread_join(
     The rows of a key are salted by their column ``spread_by``. A row of ``other`` is copied only for
     the salts that its key really has, so rare keys cost one copy. ``large`` is read twice.
     """
-    salts = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = large.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = large.withColumn("_salt", salt_of(large, spread_by))
     copies = salted.select(*on, "_salt").distinct().join(other, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
