@@ -60,21 +60,31 @@ class KeyedDocuments:
     """Documents with a unique integer key each, so that verdicts can travel without the texts.
 
     The key is ``doc_id`` if that is a unique integer that is never null. Otherwise the rows are
-    numbered and checkpointed, so that repeated rows and rows without an id stay apart.
+    numbered in the order of their ids, nulls last, and checkpointed, so that they all stay apart.
     """
 
     def __init__(self, docs: DataFrame) -> None:
         self._key = free_name(docs, "row_key")
-        key = F.col("doc_id").try_cast("long")
-        if docs.select(F.count_distinct(key) == F.count("*")).first()[0]:
+        key, number = F.col("doc_id").try_cast("long"), F.monotonically_increasing_id()
+        self._keys_are_ids = docs.select(F.count_distinct(key) == F.count("*")).first()[0]
+        if self._keys_are_ids:
             self._rows = docs.withColumn(self._key, key)
         else:
-            self._rows = checkpointed(docs.withColumn(self._key, F.monotonically_increasing_id()))
+            ordered = docs.withColumn(self._key, number).sort(F.asc_nulls_last("doc_id"), self._key)
+            self._rows = checkpointed(ordered.withColumn(self._key, number))
 
     def select(self, *columns: Column | str) -> DataFrame:
         """The column ``row_key`` and the given ones."""
         return self._rows.select(F.col(self._key).alias("row_key"), *columns)
 
+    def keys_to_ids(self, results: DataFrame, column: str) -> DataFrame:
+        """``results`` by ``row_key``, with the keys in another ``column`` replaced by their ids."""
+        if self._keys_are_ids:
+            return results
+        ids = self._rows.select(F.col(self._key).alias(column), F.col("doc_id").alias("its_id"))
+        named = spread_join(results, ids, [column], "row_key")
+        return named.withColumn(column, F.col("its_id")).select(*results.columns)
+
     def without(self, rejected: DataFrame) -> DataFrame:
         """The documents whose ``row_key`` is not in ``rejected``, with their own columns."""
         keys = Lookup(rejected.select(F.col("row_key").alias(self._key)))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tickwright.llm import decontamination, sentence_pieces, sharding
 from tickwright.llm.frames import utf8
-from tickwright.session import checkpointed
+from tickwright.llm.jaccard import JaccardJoin
+from tickwright.llm.language_id import LanguageIdentifier
+from tickwright.llm.licenses import scan_licenses
+from tickwright.llm.quality_classifier import classify_quality
+from tickwright.llm.quality_rules import QualityRules
+from tickwright.llm.toxicity import ToxicityModel
+from tickwright.llm.warc import WarcWriter, read_archive
+from tickwright.session import checkpointed, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 16
@@ -25,8 +32,8 @@ def piece_model_path(tokenizer_folder: str | None = None) -> str:
     return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(utf8("doc_id")) % folds
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(utf8("doc_id")) % folds == fold
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +51,55 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, their category, and the sentences that show them."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.select("doc_id", "licenses", "category", "sentence_ids")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a fifth are held out, to test the model."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    model = ToxicityModel.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_gain", "n_windows"
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of copies and near copies, by 5-word shingles at 75% similarity."""
+    return JaccardJoin(read_table(spark, folder, "documents")).components()
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and perplexity, and whether the quality rules keep it."""
+    verdicts = QualityRules().judge(read_table(spark, folder, "documents"))
+    band = ["log_perplexity", "band_low", "band_high"]
+    return verdicts.select(*verdicts.drop(*band).columns, *band)
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a WARC archive in the shared folder, and list what it gives back."""
+    archive = scratch_folder(spark, "archive")
+    WarcWriter().write(read_table(spark, folder, "pages"), archive)
+    return read_archive(spark, archive, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+    )
+
+
+def trusted_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled as good, and its verdict."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return classify_quality(read_table(spark, folder, "documents"), trusted)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language. A quarter is held out, to test the network."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
+    predicted = LanguageIdentifier.train(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 16 shards whose row counts are at most one apart.
 

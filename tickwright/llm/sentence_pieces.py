@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import text_function, with_fields
+from tickwright.llm.frames import text_function, utf8, with_fields
 from tickwright.llm.texts import (
     Texts,
     count_between,
@@ -278,7 +278,7 @@ def encode(
         return struct_array(**fields)
 
     result = "ids array<int>, n_tokens long" + ", decoded string" * with_decoded
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.make_valid_utf8(utf8().cast("string"))
     return with_fields(docs, text_function(encode_batch, result, _BATCH_BYTES)(text))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,6 +66,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def rows_by_value(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value of an integer column with the rows that have it."""
+    values = np.asarray(column)
+    return ((int(value), np.flatnonzero(values == value)) for value in np.unique(values))
+
+
+def tally(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct integers of all ``parts`` in ascending order, and how often each occurs."""
+    values, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for part in map(np.sort, parts):
+        starts = run_starts(part)
+        values = np.append(values, part[starts])
+        counts = np.append(counts, np.diff(starts, append=len(part)))
+        order = np.argsort(values, kind="stable")
+        starts = run_starts(values[order])
+        values, counts = values[order[starts]], np.add.reduceat(counts[order], starts)
+    return values, counts
+
+
 class HashSet:
     """Sorted 64-bit hashes behind a filter that turns most other hashes away in one lookup."""
 
