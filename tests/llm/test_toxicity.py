@@ -48,7 +48,7 @@ def test_training_does_not_depend_on_partitioning(corpus, model):
 
 def test_an_insult_is_seen_wherever_it_stands(spark, model):
     texts = ["k" * lead + " grobwit" for lead in (*range(2 * WINDOW_BYTES), 500_000)]
-    assert model.measure(documents(spark, texts)).where("toxic_gain = 0").count() == 0
+    assert model.measure(documents(spark, texts)).where("toxic_windows = 0").count() == 0
 
 
 def test_odd_texts_are_not_toxic(spark, model):

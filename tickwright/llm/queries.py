@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
     model = ToxicityModel.train(docs, read_table(spark, folder, "labels").where(~held_out))
     return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_gain", "n_windows"
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_windows", "n_windows"
     )
 
 

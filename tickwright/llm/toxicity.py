@@ -1,113 +1,106 @@
 """Toxicity by compression distance, with one Zstandard dictionary for each kind of text.
 
-Every window of a text is compressed with the toxic and with the ordinary dictionary. The bytes that
-each saves over the other are added up, and a logistic curve, calibrated on all labelled documents,
-turns them into a probability. Its threshold of one half rises with the length of the text.
+Every window of a text is compressed with the toxic and with the ordinary dictionary. The windows in
+which each does better are counted, and a logistic curve, calibrated on all labelled documents, turns
+the counts into a probability. The count that it takes to reach one half rises with the text's length.
 
 Zstandard's own trainer fills a dictionary with the commonest strings, which both kinds of text share,
-so that chance decides which one wins a window. The trainer here covers the documents of a kind
-greedily too, but only with segments that are rare in the other kind.
+so that chance decides which one wins a window. The trainer here also covers the documents of a kind
+greedily, but with *segments*, the beginnings of words, that are rare in the other kind. The other
+dictionary gets each segment's near misses, so that only a whole segment wins a window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.frames import text_function, utf8, with_fields
-from tickwright.llm.texts import (
-    Texts,
-    offsets_of,
-    pieces,
-    rows_by_value,
-    run_starts,
-    struct_array,
-    tally,
-)
-from tickwright.operators.joins import spread_join
+from tickwright.llm.texts import Texts, count_between, offsets_of, struct_array
+from tickwright.operators.joins import lookup_join
 from tickwright.session import checkpointed, checkpointed_with
 
-SAMPLE_PER_KIND = 10_000
-WINDOW_BYTES = 224
+SAMPLE_PER_KIND = 8000
+# Zstandard stores fewer than 64 literals as they are, so one more matched byte shows in the size.
+WINDOW_BYTES = 60
 
-_SEGMENT_BYTES = 5
+_SEGMENT_BYTES = range(5, 13)
 _CANDIDATES = 2048
-_MAX_SEGMENTS = 512
-_MIN_LIFT = 16
-_MIN_COVER = 1.0
+_MAX_SEGMENTS = 384
+_MIN_LIFT = 12
+# A segment must cover this many documents, and this share of the sample.
+_MIN_COVER, _MIN_COVERED_SHARE = 1.0, 0.001
+_COST_OF_OTHER_USE = 0.25
 _PLAIN = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Zeros after a window let the search reach its last bytes, and keep it from being stored raw.
-_PADDING = 32
-
-
-def _normalised(batch: pa.Array) -> Texts:
-    return Texts.of(batch, b" ", b" ").lower().translate(_PLAIN)
+_PADDING = 24
+# All content lies one to two such distances before a window, where every match costs the same.
+_DISTANCE = 1 << 14
 
 
 def _compressed_sizes(dictionary: bytes, windows: np.ndarray) -> np.ndarray:
-    # A target length turns entropy coding of literals off, so that every match shows in the size.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST,
-        min_match=_SEGMENT_BYTES,
-        target_length=1,
-        window_log=17,
-        hash_log=17,
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=_SEGMENT_BYTES[0],
+        search_log=6,
+        window_log=14,
+        chain_log=15,
+        hash_log=15,
     )
     prepared = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=settings)
     compressor = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+    rows = windows.view(f"V{windows.shape[1]}").ravel().tolist()
+    return np.fromiter(map(len, map(compressor.compress, rows)), np.int64, len(rows))
 
 
 def _compare(toxic: bytes, ordinary: bytes, batch: pa.Array) -> pa.Array:
-    windows, _, counts = _normalised(batch).windows(WINDOW_BYTES, _SEGMENT_BYTES - 1)
+    texts = Texts.of(batch, b" ", b" ").lower().translate(_PLAIN)
+    windows, _, counts = texts.windows(WINDOW_BYTES, _SEGMENT_BYTES[-1] - 1)
     windows = np.pad(windows, ((0, 0), (0, _PADDING)))
     gains = _compressed_sizes(ordinary, windows) - _compressed_sizes(toxic, windows)
-    firsts = offsets_of(counts)[:-1]
     return struct_array(
         n_windows=counts,
-        toxic_gain=np.add.reduceat(np.maximum(gains, 0), firsts),
-        ordinary_gain=np.add.reduceat(np.maximum(-gains, 0), firsts),
+        toxic_windows=count_between(np.flatnonzero(gains > 0), offsets_of(counts)),
+        ordinary_windows=count_between(np.flatnonzero(gains < 0), offsets_of(counts)),
     )
 
 
-def _segments(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct segments of each text, as the text's row and the segment's bytes."""
-    grams, counts = _normalised(batch).byte_grams(_SEGMENT_BYTES)
-    held = np.sort(np.repeat(np.arange(len(counts)), counts) << 8 * _SEGMENT_BYTES | grams)
-    return np.divmod(held[run_starts(held)], 1 << 8 * _SEGMENT_BYTES)
+def _openings(batch: pa.Array) -> pa.Array:
+    """The longest segment of each distinct word of each text."""
+    words = (text.lower().translate(_PLAIN).split() for text in batch.to_pylist())
+    openings = ({(b" %b " % word)[: _SEGMENT_BYTES[-1]] for word in set(own)} for own in words)
+    return pa.array(map(list, openings), pa.list_(pa.binary()))
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for kind, rows in rows_by_value(batch["toxic"]):
-            texts = batch["text"].take(rows)
-            segments, holders = tally(_segments(texts[piece])[1] for piece in pieces(texts))
-            kinds = np.full(len(segments), kind)
-            yield pa.record_batch({"toxic": kinds, "segment": segments, "holders": holders})
+def _candidate_bits(candidates: list[bytes], batch: pa.Array) -> pa.Array:
+    """For each text, a bit for each candidate segment that tells whether a word begins with it."""
+    numbers = {segment: number for number, segment in enumerate(candidates)}
+    heads = {segment[: _SEGMENT_BYTES[0]] for segment in candidates}
 
+    @cache
+    def found_in(opening: bytes) -> list[int]:
+        return [numbers[opening[:size]] for size in _SEGMENT_BYTES if opening[:size] in numbers]
 
-def _candidate_bits(candidates: np.ndarray, batch: pa.Array) -> pa.Array:
-    rows, segments = _segments(batch)
-    held = np.zeros((len(batch), _CANDIDATES + 1), bool)
-    held[rows, pd.Index(candidates).get_indexer(segments)] = True
-    return pa.array(map(bytes, np.packbits(held[:, :-1], axis=1)), pa.binary())
+    held = np.zeros((len(batch), _CANDIDATES), bool)
+    for row, openings in enumerate(_openings(batch).to_pylist()):
+        likely = (opening for opening in openings if opening[: _SEGMENT_BYTES[0]] in heads)
+        held[row, [number for opening in likely for number in found_in(opening)]] = True
+    return pa.array(map(bytes, np.packbits(held, axis=1)), pa.binary())
 
 
 def _cover(held: np.ndarray, costs: np.ndarray) -> list[int]:
     """Greedily pick columns that cover the rows. Each time a row is covered, it counts half."""
     needs = np.ones(len(held), np.float32)
-    gains = held.sum(axis=0) - costs
+    gains, enough = held.sum(axis=0) - costs, max(_MIN_COVER, _MIN_COVERED_SHARE * len(held))
     picked: list[int] = []
-    while len(picked) < _MAX_SEGMENTS and gains.max(initial=0) >= _MIN_COVER:
+    while len(picked) < _MAX_SEGMENTS and gains.max(initial=0) >= enough:
         picked.append(int(gains.argmax()))
         covered = np.flatnonzero(held[:, picked[-1]])
         needs[covered] /= 2
@@ -116,44 +109,65 @@ def _cover(held: np.ndarray, costs: np.ndarray) -> list[int]:
     return picked
 
 
-def _train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary. The driver gets a row of bits for each sampled text."""
-    sample, sizes = checkpointed_with(sample, toxic=F.count_if(F.col("toxic") == 1), all=F.count("*"))
-    texts = [sizes["all"] - sizes["toxic"], sizes["toxic"]]
-    frequencies = checkpointed(
-        sample.mapInArrow(_count_holders, "toxic long, segment long, holders long")
-        .groupBy("segment")
-        .agg(F.sum("holders").alias("all"), F.sum(F.col("holders") * F.col("toxic")).alias("toxic"))
+def _segment_uses(sample: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """How many ``toxic`` and ``ordinary`` words begin with each segment, and how many there are."""
+    sums = {kind: F.coalesce(F.sum(kind), F.lit(0)) for kind in ("toxic", "ordinary")}
+    named = [total.alias(kind) for kind, total in sums.items()]
+    openings = text_function(_openings, "array<binary>")("text")
+    words, totals = checkpointed_with(
+        sample.select("toxic", F.expr("1 - toxic AS ordinary"), openings.alias("words"))
+        .select("toxic", "ordinary", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*named),
+        **sums,
     )
-    holders = [F.col("all") - F.col("toxic"), F.col("toxic")]
+    uses = (
+        words.withColumn("size", F.explode(F.lit(list(_SEGMENT_BYTES))))
+        .where(F.col("size") <= F.length("word"))
+        .groupBy(F.substring("word", 1, "size").alias("segment"))
+        .agg(*named)
+    )
+    return checkpointed(uses), totals
+
 
-    def dictionary(kind: int) -> bytes:
-        own, other = holders[kind], holders[1 - kind]
+def _telling_segments(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
+    """The toxic and the ordinary segments. The driver gets a row of bits for each sampled text."""
+    uses, totals = _segment_uses(sample)
+
+    def telling(own: str, other: str, texts: DataFrame) -> list[bytes]:
+        cost = _COST_OF_OTHER_USE * F.col(other)
         top = (
-            frequencies.where(own * texts[1 - kind] >= (other + 1) * _MIN_LIFT * texts[kind])
-            .where(own > 1)
-            .sort((other - own), "segment")
-            .select("segment", other.cast("double").alias("cost"))
+            uses.where(F.col(own) * totals[other] >= (F.col(other) + 1) * _MIN_LIFT * totals[own])
+            .where(F.col(own) > 2)
+            .sort(cost - F.col(own), F.desc("segment"))
+            .select("segment", cost.alias("cost"))
             .limit(_CANDIDATES)
             .toArrow()
         )
-        candidates = top["segment"].to_numpy()
+        candidates = top["segment"].to_pylist()
         bits = text_function(partial(_candidate_bits, candidates), "binary")
-        rows = sample.where(F.col("toxic") == kind).select(bits("text")).toArrow()[0].to_pylist()
-        held = np.unpackbits(np.frombuffer(b"".join(sorted(rows)), np.uint8)).reshape(-1, _CANDIDATES)
-        picked = candidates[_cover(held[:, : len(candidates)], top["cost"].to_numpy())].tolist()
-        # The best segments go last, where a reference to them is cheapest.
-        content = b"\xff".join(segment.to_bytes(_SEGMENT_BYTES) for segment in reversed(picked))
-        return (content + b"\xff" * 8).rjust(32 * _MAX_SEGMENTS, b"\xff")
+        rows = sorted(texts.select(bits("text")).toArrow()[0].to_pylist())
+        held = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8)).reshape(-1, _CANDIDATES)
+        picked = [candidates[i] for i in _cover(held[:, : len(candidates)], top["cost"].to_numpy())]
+        # A segment that begins with another adds nothing, and its near misses would cancel that one.
+        return [segment for segment in picked if sum(map(segment.startswith, picked)) == 1]
+
+    return (
+        telling("toxic", "ordinary", sample.where("toxic = 1")),
+        telling("ordinary", "toxic", sample.where("toxic = 0")),
+    )
+
 
-    return dictionary(1), dictionary(0)
+def _dictionary(own: list[bytes], other: list[bytes]) -> bytes:
+    near_misses = [part for segment in other for part in (segment[:-1], segment[1:])]
+    return b"\xff".join([b"", *near_misses, *own]) + b"\xff" * _DISTANCE
 
 
 def _evidence() -> list[Column]:
     return [
         F.lit(1.0),
-        F.log1p("toxic_gain"),
-        F.log1p("ordinary_gain"),
+        F.log1p("toxic_windows"),
+        F.log1p("ordinary_windows"),
         F.log("n_windows"),
     ]
 
@@ -206,23 +220,23 @@ class ToxicityModel:
         )
         shuffled = labels.sort(F.xxhash64("doc_id"))
         chosen = [shuffled.where(F.col("toxic") == kind).limit(sample_per_kind) for kind in (0, 1)]
-        sample = (
+        sample = checkpointed(
             texts.join(F.broadcast(DataFrame.union(*chosen)), "doc_id")
             .groupBy("doc_id", "toxic")
             .agg(F.min("text").alias("text"))
             .select("toxic", "text")
             .distinct()
         )
-        model = cls(*_train_dictionaries(sample))
-        measured = checkpointed(model.measure(texts).drop("text"))
-        labelled = spread_join(measured, labels, ["doc_id"], "n_windows")
-        return replace(model, weights=_calibrate(labelled))
+        toxic, ordinary = _telling_segments(sample)
+        model = cls(_dictionary(toxic, ordinary), _dictionary(ordinary, toxic))
+        labelled = lookup_join(texts, labels, ["doc_id"])
+        return replace(model, weights=_calibrate(model.measure(labelled)))
 
     def measure(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``n_windows``, and the bytes by which each dictionary won its windows."""
+        """``docs`` with ``n_windows``, and how many of them each dictionary compresses better."""
         compare = partial(_compare, self.toxic_dictionary, self.ordinary_dictionary)
-        measure = text_function(compare, "n_windows long, toxic_gain long, ordinary_gain long")
-        return with_fields(docs, measure(utf8()))
+        counts = "n_windows long, toxic_windows long, ordinary_windows long"
+        return with_fields(docs, text_function(compare, counts)(utf8()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with their measures, a ``score`` from 0 to 1, and ``predicted`` (1 from 0.5 on).
