@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, blank_separated, by_id, documents, prose
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    SYLLABLES,
+    blank_separated,
+    by_id,
+    documents,
+    prose,
+)
 from tickwright.llm.kneser_ney import LanguageModel
 from tickwright.llm.quality_classifier import classify_quality, perplexities
 from tickwright.llm.quality_rules import QualityRules
@@ -91,10 +100,11 @@ def test_joined_shards_give_the_textbook_perplexity_of_unseen_text(spark, rows):
 def test_sorted_arrays_give_the_textbook_perplexity_in_any_shards(spark, rows, broadcast_bytes):
     rules = QualityRules(broadcast_bytes=broadcast_bytes)
     found = by_id(rules.judge(spark.createDataFrame(rows, DOCUMENTS)))
-    expected = textbook_models(rows, rules.order)
+    halves = {text: zlib.crc32((text or "").encode()) % 2 for _, text, _ in rows}
     for doc_id, text, lang in rows:
-        words = len(blank_separated(text))
-        per_word = pytest.approx(expected[lang].bits(text) / words, rel=1e-5) if words else None
+        others = [other for _, other, own in rows if own == lang and halves[other] != halves[text]]
+        bits, words = TextbookModel(others, rules.order).bits(text), len(blank_separated(text))
+        per_word = pytest.approx(bits / words, rel=1e-5) if words else None
         assert found[doc_id].log_perplexity == per_word
 
 
@@ -130,13 +140,14 @@ def test_counts_and_base_rules_equal_plain_loops(spark):
 
 @pytest.fixture(scope="module")
 def mixed(spark):
-    """Prose in two languages with ids below 400, then made-up noise, a table and a wrong language."""
+    """Prose in two languages with ids below 400, and then made-up noise of several kinds."""
     generator = random.Random(6)
     made = [(prose(generator, 150, lang), lang) for lang in ("ka", "жу") for _ in range(200)]
     made.append((" ".join(f"{generator.getrandbits(32):x}" for _ in range(80)), "ka"))
     made.append((prose(generator, 150).replace(" ", " | "), "ka"))
     made.append((prose(generator, 60, "br"), "жу"))
     made += [(None, "ka"), ("sole text of its language", "new")]
+    made.append((" ".join(generator.choices(SYLLABLES["ka"], k=60)), "ka"))
     return spark.createDataFrame([(i, *row) for i, row in enumerate(made)], DOCUMENTS)
 
 
@@ -144,7 +155,7 @@ def test_bands_reject_both_extremes_and_keep_prose(mixed):
     found = by_id(QualityRules().judge(mixed))
     assert {doc_id for doc_id, row in found.items() if row.kept} == set(range(400))
     assert found[400].log_perplexity > found[400].band_high and not found[400].base_failed
-    assert found[401].log_perplexity < found[401].band_low and not found[401].base_failed
+    assert found[405].log_perplexity < found[405].band_low and not found[405].base_failed
     assert found[0].band_low != found[200].band_low
 
 

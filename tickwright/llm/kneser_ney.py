@@ -37,9 +37,9 @@ _START, _END = b"\xff", b"\xfe"
 _EMPTY_GRAM = 1
 
 
-def language_hash() -> Column:
+def language_hash(lang: Column | None = None) -> Column:
     """The hash that stands for ``lang`` in a model. Null is a language of its own."""
-    return F.xxhash64(F.col("lang").cast("string")).alias("language")
+    return F.xxhash64((F.col("lang") if lang is None else lang).cast("string")).alias("language")
 
 
 def _longest_grams(texts: pa.Array, order: int, starts: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -1,9 +1,12 @@
 """Quality rules: plain counts, and a band of n-gram perplexity for each language.
 
 A Kneser-Ney model is counted over the whole corpus and broadcast as sorted hash arrays, so the texts
-are never shuffled. Far too high a perplexity marks noise, and far too low a one tables and templates.
-The bands lie a multiple of the quartile range beyond each language's quartiles. Unlike a fixed
-quantile, they take next to nothing from a corpus that is clean.
+are never shuffled. A model finds any text that it has counted likely, however odd. So each language is
+split in two halves by a hash of the text, and each half is scored by the counts of the other.
+
+Far too high a perplexity marks noise, and far too low a one tables and templates. The bands lie a
+multiple of the quartile range beyond each language's quartiles. Unlike a fixed quantile, they take
+next to nothing from a corpus that is clean.
 """
 
 from __future__ import annotations
@@ -116,9 +119,18 @@ class QualityRules:
         return keyed.without(self._verdicts(keyed).where("NOT kept"))
 
     def _measures(self, docs: KeyedDocuments) -> DataFrame:
-        model = LanguageModel.train(docs.select("lang", "text"), self.order)
-        uniform = (F.octet_length(utf8()) + 1.0) * UNIFORM_BITS
-        rows = docs.select("doc_id", language_hash(), utf8().alias("text"), uniform.alias("bits"))
+        own_half, other_half = (
+            F.concat_ws(":", (F.crc32(utf8()) + step) % 2, F.col("lang").cast("string"))
+            for step in (0, 1)
+        )
+        model = LanguageModel.train(docs.select(own_half.alias("lang"), "text"), self.order)
+        rows = docs.select(
+            "doc_id",
+            language_hash(),
+            language_hash(other_half).alias("scored_by"),
+            utf8().alias("text"),
+            ((F.octet_length(utf8()) + 1.0) * UNIFORM_BITS).alias("bits"),
+        )
         shard = None
         for part in bounded_parts(model.weights, F.lit(12), self.broadcast_bytes):
             if shard is not None:
@@ -126,7 +138,7 @@ class QualityRules:
                 shard.unpersist()
             shard = rows.sparkSession.sparkContext.broadcast(SortedWeights(part, self.order))
             saved = text_function(partial(_bits_saved, shard), "double", _SCORED_AT_ONCE)
-            bits = F.col("bits") - saved("text", "language")
+            bits = F.col("bits") - saved("text", "scored_by")
             unscored, rows = rows, rows.withColumn("bits", bits)
 
         # In one projection, the last shard and the counts share one transfer of the texts.
