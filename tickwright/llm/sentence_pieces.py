@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import re
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +44,13 @@ _BATCH_BYTES = 3 << 20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
+def _as_text(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
+
+
 class _Merges:
     """Which pairs of symbols form a piece, and in which order they are merged."""
 
@@ -181,18 +189,15 @@ class _Vocabulary:
         return list_array(counts, ids)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        counts = id_lists.value_lengths().to_numpy()
-        ids, offsets = id_lists.flatten().to_numpy(), offsets_of(counts)
-        joined = pc.binary_join(list_array(counts, self._surfaces.take(ids)), b"").to_pylist()
-        texts = []
-        for data, first, end in zip(joined, offsets[:-1], offsets[1:]):
-            opening = next((i for i in ids[first:end] if self._visible[i]), None)
-            if opening is not None and self._has_added_space[opening]:
-                data = data[1:]
-            try:
-                texts.append(data.decode())
-            except UnicodeDecodeError:
-                texts.append(_ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape")))
+        ids, offsets = id_lists.flatten().to_numpy(), offsets_of(id_lists.value_lengths().to_numpy())
+        # Bytes on the two sides of a control id do not join up to a character.
+        bounds = np.union1d(offsets, np.flatnonzero(~self._visible[ids]))
+        runs = pc.binary_join(list_array(np.diff(bounds), self._surfaces.take(ids)), b"")
+        parts, texts = list(map(_as_text, runs.to_pylist())), []
+        for first, end in pairwise(np.searchsorted(bounds, offsets)):
+            visible = (i for i in ids[bounds[first] : bounds[end]] if self._visible[i])
+            added = next((int(self._has_added_space[i]) for i in visible), 0)
+            texts.append("".join(parts[first:end])[added:])
         return pa.array(texts, pa.string())
 
     def _cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
