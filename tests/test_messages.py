@@ -36,7 +36,12 @@ REJECTED_FRAMES = {
     '{"data": [{"s": "A"}]}': "bad_json",
     '{"data": "{\\"s\\": \\"A\\"}"}': "bad_json",
     '{"data": {"s": "A"}, "data": 5}': "bad_json",
+    '],"items":[{"s":"B","c":2}': "bad_json",
+    '{"s": "A", 1e5: 2}': "bad_json",
+    '{"s": "A", "c": 01e5}': "bad_json",
+    '{"s": "A", "data": 1e5}': "bad_json",
     "{}": "missing_symbol",
+    '{"s": 1e999, "c": 1}': "missing_symbol",
     '{"S": "A"}': "missing_symbol",
     '{"s": ""}': "missing_symbol",
     '{"s": 5, "c": null}': "missing_symbol",
@@ -69,6 +74,11 @@ PUBLISHED_FRAMES = {
     '{"s": "A", "c": 999999999999.99999999}': {"price": LARGEST_PRICE},
     '{"s": "data \\u00e4\\"}", "n": "7"}': {"symbol": 'data ä"}', "trades": 7},
     '{"s": "A", "n": 9223372036854775808}': {"trades": 0},
+    '{"s": "A", "c": 1, "n": {"a": 1, "a": 2}}': {"trades": 0},
+    '{"s": "1e5\\"", "v": 2, "c": 1.2345678901212345678e11}': {
+        "symbol": '1e5"',
+        "price": Decimal("123456789012.12345678"),
+    },
     '{"s": "A", "items": 1, "unreadable": "x", "end": []}': {"symbol": "A"},
 }
 
@@ -86,6 +96,11 @@ MESSAGE_MEMBERS = [
     ("symbol", '"' + "😀" * 20 + '"', "😀" * 20),
     ("symbol", '"' + "L" * 21 + '"', "bad_symbol"),
     ("symbol", "5", "bad_symbol"),
+    ("symbol", "1e999", "bad_symbol"),
+    ("symbol", '{"a": 1, "a": 2}', "bad_symbol"),
+    ("symbol", '"A"}],"items":[{"symbol":"B"', "bad_json"),
+    ("price", "1.2345678901212345678e11", Decimal("123456789012.12345678")),
+    ("price", "123456789012.123456784" + "9" * 30, Decimal("123456789012.12345678")),
     ("price", "NaN", "bad_json"),
     ("price", None, "bad_price"),
     ("price", "0.000000005", amount("1e-8")),
@@ -96,6 +111,7 @@ MESSAGE_MEMBERS = [
     ("price", '"1e99999999"', "bad_price"),
     ("timestamp", '"-9223372036854775808"', -(2**63)),
     ("timestamp", "9223372036854775808", "bad_timestamp"),
+    ("timestamp", "9.223372036854775807e18", 2**63 - 1),
     ("timestamp", "1.5", "bad_timestamp"),
     ("event_time", '"2025-03-09T02:00:00.5Z"', START.replace(microsecond=500_000)),
     ("event_time", '"2025-02-29T02:00:00"', "bad_event_time"),
