@@ -78,6 +78,12 @@ def test_move_alerts_of_other_sizes_on_coarse_prices(spark, basis_points):
     assert_same_rows(fired, _moves_by_loop(ticks, basis_points))
 
 
+def test_a_slow_drift_passes_on_only_the_extremes_of_its_blocks(spark):
+    ticks = [tick(number, START, 100 + number / 1500) for number in range(4000)]
+    fired = move_alerts(table_of(spark, TICKS, ticks), max_openings=8)
+    assert_same_rows(fired, _moves_by_loop(ticks))
+
+
 def test_a_move_of_exactly_one_percent_fires(spark):
     prices = [100, "100.99999999", 101, "99.99000001", "99.99"]
     ticks = [tick(number, START, price) for number, price in enumerate(prices)]

@@ -10,191 +10,208 @@ block, and from there on the block plays out the same way. So the job has three
 2. A walk over each symbol's openings finds the anchor that each block is really entered with.
 3. All blocks in parallel replay their ticks from that anchor.
 
-Ticks are handled one Arrow batch at a time, as whole numbers of the price's last decimal.
+A slow, steady drift makes every tick an opening. Such a block lists only its low and high, which is
+enough for the walk to pass it if nothing fires. Otherwise the walk waits, the block is played from the
+anchor that is now known, and the walk is repeated.
+
+Prices are handled as whole numbers of their last decimal.
 """
 
 from __future__ import annotations
 
 import sys
-from bisect import insort
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators.joins import lookup_join
 from tickwright.operators.ordered import BLOCK, split_evenly
-from tickwright.schemas import TICK_SERIES
+from tickwright.schemas import TICK_ORDER, TICK_SERIES
+from tickwright.session import checkpointed, checkpointed_with
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Batches = Iterator[pa.RecordBatch]
-
 _WHOLE = 10_000
 _PRICE = pa.decimal128(20, 8)
+_KEY = ["symbol", BLOCK]
+_CHUNK = 512
 _OPENING_SCHEMA = (
     f"symbol string, {BLOCK} int, step long, price decimal(20,8), last_anchor decimal(20,8), "
     "alerts long"
 )
-_ENTRY_SCHEMA = f"symbol string, {BLOCK} int, anchor decimal(20,8), alerts_before long"
+_ENTRY_SCHEMA = f"symbol string, {BLOCK} int, anchor decimal(20,8), alerts_before long, waits boolean"
 _ALERT_SCHEMA = (
     "id long, symbol string, event_time timestamp_ntz, price decimal(20,8), "
     "anchor_price decimal(20,8), alert_number long"
 )
 
 
-def move_alerts(ticks: DataFrame, basis_points: int = 100) -> DataFrame:
+def move_alerts(ticks: DataFrame, basis_points: int = 100, max_openings: int = 2048) -> DataFrame:
     """The ticks whose positive price is at least ``basis_points`` away from the symbol's anchor.
 
     The anchor is the symbol's first price at the start, and then the price of its last alert.
+    ``max_openings`` bounds what a block passes on to the walk, and does not change the result.
     """
     if not 0 < basis_points < _WHOLE:
         raise ValueError(f"the move must lie between 0 and {_WHOLE} basis points")
     priced = ticks.where(F.col("price") > 0).select("id", "symbol", "event_time", "price")
     blocks = split_evenly(priced, TICK_SERIES)
 
-    def in_order(rows: DataFrame) -> DataFrame:
-        return rows.repartition(BLOCK, "symbol").sortWithinPartitions(BLOCK, *TICK_SERIES)
-
-    entries = (
-        in_order(blocks)
-        .select("symbol", BLOCK, "price")
-        .mapInArrow(partial(_list_openings, move=basis_points), _OPENING_SCHEMA)
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", BLOCK, "step")
-        .mapInArrow(partial(_find_entries, move=basis_points), _ENTRY_SCHEMA)
-    )
-    entered = in_order(lookup_join(blocks, entries, ["symbol", BLOCK]))
-    return entered.mapInArrow(partial(_replay, move=basis_points), _ALERT_SCHEMA)
-
-
-def _fires(price: int, anchor: int, move: int) -> bool:
-    return abs(price - anchor) * _WHOLE >= anchor * move
-
+    def openings_of(some_blocks: DataFrame) -> DataFrame:
+        return some_blocks.groupBy(_KEY).applyInArrow(
+            lambda rows: _Block(rows, basis_points).openings(max_openings), _OPENING_SCHEMA
+        )
 
-def _list_openings(batches: Batches, move: int) -> Batches:
-    for (symbol, block), pieces in _by_block(batches):
-        prices = chain.from_iterable(_to_units(piece["price"]) for piece in pieces)
-        opening_prices, last_anchors, alerts = zip(*_openings(prices, move))
-        yield pa.record_batch(
+    openings = checkpointed(openings_of(blocks))
+    while True:
+        entries, measured = checkpointed_with(
+            openings.repartition("symbol")
+            .sortWithinPartitions(*_KEY, "step")
+            .mapInArrow(partial(_walk, move=basis_points), _ENTRY_SCHEMA),
+            waiting=F.count_if("waits"),
+        )
+        if not measured["waiting"]:
+            break
+        played = openings_of(lookup_join(blocks, entries.where("waits"), _KEY))
+        openings = checkpointed(openings.union(played).hint("rebalance"))
+    entered = lookup_join(blocks, entries, _KEY).groupBy(_KEY)
+    return entered.applyInArrow(lambda rows: _Block(rows, basis_points).replay(), _ALERT_SCHEMA)
+
+
+class _Block:
+    """One symbol's ticks in one block. The extremes of each chunk let a search skip quiet ones."""
+
+    def __init__(self, rows: pa.Table, move: int) -> None:
+        self._rows, self._move = rows.sort_by([(name, "ascending") for name in TICK_ORDER]), move
+        self._prices = _to_units(self._rows["price"].combine_chunks())
+        starts = np.arange(0, len(rows), _CHUNK)
+        self._lows = np.minimum.reduceat(self._prices, starts)
+        self._highs = np.maximum.reduceat(self._prices, starts)
+        self._endings: dict[int, tuple[int, int]] = {}
+
+    def openings(self, most: int) -> pa.Table:
+        """The one opening of a known anchor, or else all, or the extremes with 0 alerts for many."""
+        if "anchor" in self._rows.column_names:
+            ticks, steps = [self._next_firing(-1, self._entry_anchor())], [-1]
+        else:
+            ticks = steps = self._new_extremes().tolist()
+        if len(ticks) > most:
+            ticks, steps = [self._prices.argmin(), self._prices.argmax()], [0, 1]
+            last_ticks, alerts = ticks, [0, 0]
+        else:
+            last_ticks, alerts = map(list, zip(*map(self._ending, ticks)))
+        return pa.table(
             {
-                "symbol": [symbol] * len(alerts),
-                BLOCK: pa.array([block] * len(alerts), pa.int32()),
-                "step": range(len(alerts)),
-                "price": _to_prices(opening_prices),
-                "last_anchor": _to_prices(last_anchors),
+                **{name: pa.repeat(self._rows[name][0], len(ticks)) for name in _KEY},
+                "step": steps,
+                "price": _to_prices(self._prices[ticks]),
+                "last_anchor": _to_prices(self._prices[last_ticks]),
                 "alerts": alerts,
             }
         )
 
-
-def _openings(prices: Iterable[int], move: int) -> list[tuple[int, int, int]]:
-    """Each opening's price, last anchor and number of alerts, from one pass over the prices.
-
-    All openings are followed at once, and those that fire on the same tick go on as one.
-    """
-    anchors, successor, opened, waiting = [], {}, [], []
-    high = low = None
-    may_open = True
-    for price in prices:
-        number, is_anchor = len(anchors), False
-        # ``waiting`` is sorted by anchor, so those that fire are at its two ends.
-        for end in (0, -1):
-            while waiting and _fires(price, waiting[end][0], move):
-                successor[waiting.pop(end)[1]], is_anchor = number, True
-        if may_open and not (opened and low <= price <= high):
-            high, low = max(high or price, price), min(low or price, price)
-            may_open = high * (_WHOLE - move) < low * (_WHOLE + move)
-            opened.append(number)
-            is_anchor = True
-        if is_anchor:
-            anchors.append(price)
-            insort(waiting, (price, number))
-
-    last_anchors, alerts = list(anchors), [1] * len(anchors)
-    for earlier, later in reversed(successor.items()):
-        last_anchors[earlier], alerts[earlier] = last_anchors[later], alerts[later] + 1
-    return [(anchors[number], last_anchors[number], alerts[number]) for number in opened]
-
-
-def _find_entries(batches: Batches, move: int) -> Batches:
-    rows = chain.from_iterable(
-        zip(
-            batch["symbol"].to_pylist(),
-            batch[BLOCK].to_pylist(),
-            _to_units(batch["price"]),
-            _to_units(batch["last_anchor"]),
-            batch["alerts"].to_pylist(),
+    def replay(self) -> pa.Table:
+        """The block's alerts, given the anchor and the number of alerts that it is entered with."""
+        anchors, fired, tick = [self._entry_anchor()], [], -1
+        while (tick := self._next_firing(tick, anchors[-1])) is not None:
+            fired.append(tick)
+            anchors.append(self._prices[tick])
+        numbers = self._rows["alerts_before"][0].as_py() + 1 + np.arange(len(fired))
+        return (
+            self._rows.select(["id", "symbol", "event_time", "price"])
+            .take(np.array(fired, np.int64))
+            .append_column("anchor_price", _to_prices(anchors[:-1]))
+            .append_column("alert_number", pa.array(numbers))
         )
-        for batch in batches
-    )
+
+    def _entry_anchor(self) -> int:
+        return int(self._rows["anchor"][0].as_py().scaleb(_PRICE.scale))
+
+    def _new_extremes(self) -> np.ndarray:
+        lows, highs = np.minimum.accumulate(self._prices), np.maximum.accumulate(self._prices)
+        ticks = np.flatnonzero(np.append(True, (lows[1:] < lows[:-1]) | (highs[1:] > highs[:-1])))
+        # The margin outweighs any rounding, and a few openings too many do no harm.
+        two_moves = (_WHOLE + self._move) / (_WHOLE - self._move) * (1 + 1e-9)
+        return ticks[: np.count_nonzero(highs[ticks] < lows[ticks] * two_moves) + 1]
+
+    def _ending(self, tick: int) -> tuple[int, int]:
+        """The last tick to fire and the number of alerts, if ``tick`` fires. Paths soon join."""
+        path, following = [], tick
+        while following is not None and following not in self._endings:
+            path.append(following)
+            following = self._next_firing(following, self._prices[following])
+        last, alerts = (path[-1], 0) if following is None else self._endings[following]
+        for more, fired in enumerate(reversed(path), start=1):
+            self._endings[fired] = last, alerts + more
+        return self._endings[tick]
+
+    def _next_firing(self, after: int, anchor: int) -> int | None:
+        floor, ceiling = _limits(int(anchor), self._move)
+
+        def first(lows: np.ndarray, highs: np.ndarray, start: int, end: int | None) -> int | None:
+            hits = np.flatnonzero((lows[start:end] <= floor) | (highs[start:end] >= ceiling))
+            return start + int(hits[0]) if len(hits) else None
+
+        prices, chunk = self._prices, (after + 1) // _CHUNK + 1
+        near = first(prices, prices, after + 1, chunk * _CHUNK)
+        if near is None and (chunk := first(self._lows, self._highs, chunk, None)) is not None:
+            return first(prices, prices, chunk * _CHUNK, (chunk + 1) * _CHUNK)
+        return near
+
+
+def _limits(anchor: int, move: int) -> tuple[int, int]:
+    """The greatest price below and the least price above ``anchor`` that fire."""
+    distance = -(-anchor * move // _WHOLE)
+    return anchor - distance, anchor + distance
+
+
+def _walk(batches: Iterator[pa.RecordBatch], move: int) -> Iterator[pa.RecordBatch]:
+    def rows_of(batch: pa.RecordBatch) -> Iterable[tuple]:
+        units = (_to_units(batch[name]).tolist() for name in ("price", "last_anchor"))
+        return zip(*(batch[name].to_pylist() for name in _KEY), *units, batch["alerts"].to_pylist())
+
+    rows = (row for batch in batches for row in rows_of(batch))
     for symbol, of_symbol in groupby(rows, itemgetter(0)):
         anchor, alerts_so_far, entries = None, 0, []
         for block, of_block in groupby(of_symbol, itemgetter(1)):
             openings = [row[2:] for row in of_block]
             anchor = anchor or openings[0][0]
-            entries.append((block, anchor, alerts_so_far))
-            for price, last_anchor, alerts in openings:
-                if _fires(price, anchor, move):
-                    anchor, alerts_so_far = last_anchor, alerts_so_far + alerts
-                    break
-        blocks, anchors, alerts_before = zip(*entries)
+            floor, ceiling = _limits(anchor, move)
+            firing = (ending for price, *ending in openings if not floor < price < ceiling)
+            last_anchor, alerts = next(firing, (anchor, None))
+            entries.append((block, anchor, alerts_so_far, alerts == 0))
+            if alerts == 0:
+                break
+            anchor, alerts_so_far = last_anchor, alerts_so_far + (alerts or 0)
+        blocks, anchors, alerts_before, waits = zip(*entries)
         yield pa.record_batch(
             {
                 "symbol": [symbol] * len(blocks),
                 BLOCK: pa.array(blocks, pa.int32()),
                 "anchor": _to_prices(anchors),
                 "alerts_before": alerts_before,
+                "waits": waits,
             }
         )
 
 
-def _replay(batches: Batches, move: int) -> Batches:
-    for _, pieces in _by_block(batches):
-        first = next(pieces)
-        [anchor], alerts = _to_units(first["anchor"][:1]), first["alerts_before"][0].as_py()
-        for piece in chain([first], pieces):
-            fired = {}
-            for index, price in enumerate(_to_units(piece["price"])):
-                if _fires(price, anchor, move):
-                    fired[index], anchor = anchor, price
-            if fired:
-                numbers = range(alerts + 1, alerts + len(fired) + 1)
-                alerts = numbers[-1]
-                yield (
-                    piece.select(["id", "symbol", "event_time", "price"])
-                    .take(list(fired))
-                    .append_column("anchor_price", _to_prices(fired.values()))
-                    .append_column("alert_number", pa.array(numbers))
-                )
-
-
-def _by_block(batches: Batches) -> Iterator[tuple[tuple[str, int], Batches]]:
-    """Sorted batches regrouped, without copying, into the pieces of each symbol and block."""
-
-    def pieces() -> Batches:
-        for batch in filter(len, batches):
-            changes = [pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("symbol", BLOCK)]
-            starts = [index + 1 for index in pc.indices_nonzero(pc.or_(*changes)).to_pylist()]
-            for start, end in pairwise([0, *starts, len(batch)]):
-                yield batch.slice(start, end - start)
-
-    return groupby(pieces(), lambda piece: (piece["symbol"][0].as_py(), piece[BLOCK][0].as_py()))
-
-
-def _to_units(prices: pa.Array) -> Iterator[int]:
-    """Prices as whole numbers. They go by way of text, since the largest do not fit 64 bits."""
-    digits = prices.view(pa.decimal128(_PRICE.precision, 0)).cast(pa.string())
-    return map(int, digits.to_numpy(zero_copy_only=False))
+def _to_units(prices: pa.Array) -> np.ndarray:
+    """Positive prices as 64-bit integers, or as Python integers if one is too large for that."""
+    words = np.frombuffer(prices.buffers()[1], np.int64, 2 * len(prices), 16 * prices.offset)
+    low, high = words[::2], words[1::2]
+    if high.any() or (low < 0).any():
+        return (high.astype(object) << 64) + low.astype(np.uint64).astype(object)
+    return low.copy()
 
 
 def _to_prices(units: Iterable[int]) -> pa.Array:
-    return pa.array([Decimal(unit).scaleb(-_PRICE.scale) for unit in units], _PRICE)
+    return pa.array([Decimal(int(unit)).scaleb(-_PRICE.scale) for unit in units], _PRICE)
