@@ -2,22 +2,28 @@
 
 Pairing up the symbols of every window would shuffle symbols x symbols x windows rows. Instead the
 table of returns is cut into *tiles* of a few hundred symbols by one week. A task multiplies two
-tiles as dense matrices and emits one row of moments per pair of symbols, and the weeks are then
-merged. A tile's size is bounded, whatever the number of symbols or the length of the history.
+tiles as dense matrices, and another adds up that pair of tiles' weeks, one at a time. Only then do
+pairs of symbols become rows, and only those that are wanted. A tile's size is bounded, whatever the
+number of symbols or the length of the history.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import DAY, add_minutes, floor_time
+from tickwright.operators.graph import component_roots
 from tickwright.operators.joins import lookup_join
 from tickwright.schemas import CANDLE_KEY
 from tickwright.session import checkpointed_with
@@ -26,10 +32,8 @@ from tickwright.session import checkpointed_with
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIR = ["symbol_a", "symbol_b"]
-_MOMENTS_SCHEMA = (
-    "symbol_a string, symbol_b string, shared long, mean_a double, mean_b double, "
-    "squares_a double, squares_b double, products double"
-)
+_WEEK_SCHEMA = "left int, right int, rows array<string>, columns array<string>, moments binary"
+_PAIR_SCHEMA = "symbol_a string, symbol_b string, shared_count long, correlation double"
 # Centred squares this small against the raw ones have lost too many digits to be trusted.
 _CANCELLATION = 1e-4
 
@@ -52,14 +56,17 @@ def candle_returns(candles: DataFrame, minutes: int) -> DataFrame:
     )
 
 
-def correlations(returns: DataFrame, min_shared: int = 10, tile_symbols: int = 256) -> DataFrame:
+def correlations(
+    returns: DataFrame, min_shared: int = 10, tile_symbols: int = 256, at_least: float = -1.0
+) -> DataFrame:
     """The Pearson correlation of every two symbols over the windows in which both have a return.
 
-    Pairs with fewer than ``min_shared`` such windows, or with one side constant, have no row.
+    Pairs with fewer than ``min_shared`` such windows, with one side constant, or with a correlation
+    below ``at_least`` have no row.
     """
     returns, measured = checkpointed_with(returns, symbols=F.approx_count_distinct("symbol"))
     tiles = max(1, math.ceil(measured["symbols"] / tile_symbols))
-    weekly = (
+    return (
         returns.withColumns(
             {
                 "week": floor_time("window_start", 7 * DAY),
@@ -70,106 +77,103 @@ def correlations(returns: DataFrame, min_shared: int = 10, tile_symbols: int = 2
         .withColumns({"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")})
         .drop("partner")
         .groupBy("week", "left", "right")
-        .applyInPandas(_tile_moments, _MOMENTS_SCHEMA)
+        .applyInArrow(_week_moments, _WEEK_SCHEMA)
+        .repartition("left", "right")
+        .sortWithinPartitions("left", "right")
+        .mapInArrow(partial(_merge_weeks, min_shared, at_least), _PAIR_SCHEMA)
     )
 
-    # A week adds its own spread, plus its distance from the pair's overall mean.
-    shared, pair = F.col("shared"), Window.partitionBy(*_PAIR)
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}")
-        - F.sum(shared * F.col(f"mean_{side}")).over(pair) / F.sum(shared).over(pair)
-        for side in "ab"
-    }
-
-    def total(moment: str, first: str, second: str) -> Column:
-        return F.sum(F.col(moment) + shared * F.col(f"offset_{first}") * F.col(f"offset_{second}"))
-
-    def varies(side: str) -> Column:
-        return (F.max(f"squares_{side}") > 0) | (F.min(f"mean_{side}") < F.max(f"mean_{side}"))
-
-    spread = F.sqrt(total("squares_a", "a", "a") * total("squares_b", "b", "b"))
-    correlation = F.when(varies("a") & varies("b"), total("products", "a", "b") / spread)
-    return (
-        weekly.withColumns(offsets)
-        .groupBy(*_PAIR)
-        .agg(F.sum(shared).alias("shared_count"), correlation.alias("correlation"))
-        .where((F.col("shared_count") >= min_shared) & F.col("correlation").isNotNull())
-        .withColumn("correlation", F.greatest(F.lit(-1.0), F.least("correlation", F.lit(1.0))))
-    )
 
+class _Moments(NamedTuple):
+    """Six matrices over two sorted lists of symbols.
 
-def _tile_moments(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Count, means and centred moments of each pair with one symbol from either of two tiles."""
-    _, left_tile, right_tile = key
-    table = rows.pivot(index=["tile", "symbol"], columns="window_start", values="change")
-    tile, symbols = (table.index.get_level_values(name).to_numpy() for name in ("tile", "symbol"))
-    known = table.notna().to_numpy()
-    present, changes = known.astype(float), table.fillna(0.0).to_numpy()
-    left, right = np.flatnonzero(tile == left_tile), np.flatnonzero(tile == right_tile)
-
-    overlap = present[left] @ present[right].T
-    wanted = np.nonzero(np.triu(overlap, 1) if left_tile == right_tile else overlap)
-    first, second, shared = left[wanted[0]], right[wanted[1]], overlap[wanted]
-
-    def summed(of_left: np.ndarray, of_right: np.ndarray) -> np.ndarray:
-        return (of_left[left] @ of_right[right].T)[wanted]
+    They hold each pair's shared count, its two means, its two centred squares and its products.
+    """
 
-    means = np.array([summed(changes, present), summed(present, changes)]) / shared
-    raw_squares = np.array([summed(changes**2, present), summed(present, changes**2)])
+    rows: np.ndarray
+    columns: np.ndarray
+    matrices: np.ndarray
+
+    def plus(self, other: _Moments) -> _Moments:
+        """Both together. Each adds its own spread, and the distance between their means adds more."""
+        rows, columns = np.union1d(self.rows, other.rows), np.union1d(self.columns, other.columns)
+        first, second = np.zeros((2, 6, len(rows), len(columns)))
+        for wide, part in ((first, self), (second, other)):
+            places = np.ix_(rows.searchsorted(part.rows), columns.searchsorted(part.columns))
+            wide[:, *places] = part.matrices
+        total, gaps = first + second, second[1:3] - first[1:3]
+        share = second[0] / np.maximum(total[0], 1)
+        total[1:3] = first[1:3] + gaps * share
+        total[3:] += gaps[[0, 1, 0]] * gaps[[0, 1, 1]] * first[0] * share
+        return _Moments(rows, columns, total)
+
+
+def _week_moments(key: tuple, returns: pa.Table) -> pa.Table:
+    """The :class:`_Moments` of two tiles in one week, as one row."""
+    tiles = [side.as_py() for side in key[1:]]
+    table = returns.to_pandas().pivot(index=["tile", "symbol"], columns="window_start", values="change")
+    sides = [table[table.index.get_level_values("tile") == tile] for tile in tiles]
+    has_a, has_b = (side.notna().to_numpy(float) for side in sides)
+    a, b = (side.fillna(0.0).to_numpy() for side in sides)
+
+    shared = has_a @ has_b.T
+    means = np.array([a @ has_b.T, has_a @ b.T]) / np.maximum(shared, 1)
+    raw_squares = np.array([a**2 @ has_b.T, has_a @ b.T**2])
     squares = raw_squares - shared * means**2
-    products = summed(changes, changes) - shared * means[0] * means[1]
-
-    for pair in np.flatnonzero((shared > 1) & (squares < _CANCELLATION * raw_squares).any(axis=0)):
-        both = [first[pair], second[pair]]
-        values = changes[both][:, known[both].all(axis=0)]
-        means[:, pair] = values[:, 0] + (values - values[:, :1]).mean(axis=1)
-        centred = values - means[:, [pair]]
-        squares[:, pair], products[pair] = (centred**2).sum(axis=1), centred[0] @ centred[1]
-
-    names = np.array([symbols[first], symbols[second]])
-    swapped = names[0] > names[1]
-    moments = {"shared": shared.astype(np.int64), "products": products}
-    for name, sides in {"symbol": names, "mean": means, "squares": squares}.items():
-        moments[f"{name}_a"], moments[f"{name}_b"] = np.where(swapped, sides[::-1], sides)
-    return pd.DataFrame(moments)
+    products = a @ b.T - shared * means[0] * means[1]
+
+    doubtful = (shared > 1) & (squares < _CANCELLATION * raw_squares).any(axis=0)
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        partners = np.flatnonzero(doubtful[row])
+        both = has_a[row] * has_b[partners]
+        values = np.array(np.broadcast_arrays(a[row], b[partners]))
+        firsts = np.take_along_axis(values, both.argmax(axis=1)[None, :, None], axis=2)
+        offsets = ((values - firsts) * both).sum(axis=2) / shared[row, partners]
+        means[:, row, partners] = firsts[..., 0] + offsets
+        centred = (values - firsts - offsets[..., None]) * both
+        squares[:, row, partners] = (centred**2).sum(axis=2)
+        products[row, partners] = (centred[0] * centred[1]).sum(axis=1)
+
+    symbols = (side.index.get_level_values("symbol").tolist() for side in sides)
+    columns = [pa.array([tile], pa.int32()) for tile in tiles]
+    columns += [pa.array([names], pa.list_(pa.string())) for names in symbols]
+    columns.append(pa.array([np.array([shared, *means, *squares, products]).tobytes()]))
+    return pa.table(columns, ["left", "right", "rows", "columns", "moments"])
+
+
+def _merge_weeks(
+    min_shared: int, at_least: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def unpacked(week: dict) -> _Moments:
+        rows, columns = (np.array(week[side], object) for side in ("rows", "columns"))
+        matrices = np.frombuffer(week["moments"]).reshape(6, len(rows), len(columns))
+        return _Moments(rows, columns, matrices)
+
+    weeks = (week for batch in batches for week in batch.to_pylist())
+    for (left, right), own in groupby(weeks, lambda week: (week["left"], week["right"])):
+        total = reduce(_Moments.plus, map(unpacked, own))
+        shared, _, _, squares_a, squares_b, products = total.matrices
+        wanted = (shared >= min_shared) & (squares_a > 0) & (squares_b > 0)
+        correlation = np.clip(products / np.sqrt(np.where(wanted, squares_a * squares_b, 1)), -1, 1)
+        wanted &= correlation >= at_least
+        pairs = np.nonzero(np.triu(wanted, 1) if left == right else wanted)
+        names = np.sort([total.rows[pairs[0]], total.columns[pairs[1]]], axis=0)
+        yield pa.record_batch(
+            {
+                **{column: pa.array(side, pa.string()) for column, side in zip(_PAIR, names)},
+                "shared_count": shared[pairs].astype(np.int64),
+                "correlation": correlation[pairs],
+            }
+        )
 
 
 def linked_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
-    """Each symbol with the first symbol and the size of the group that chains of links join it to.
-
-    The links are rewired by alternating large-star and small-star steps until every group is a
-    star around its first symbol (Kiveris et al., "Connected Components in MapReduce and Beyond").
-    That takes a number of steps logarithmic in the length of a chain.
-    """
-    greater, lesser = F.col("greater"), F.col("lesser")
-    edges = links.select(F.greatest(*_PAIR).alias("greater"), F.least(*_PAIR).alias("lesser"))
-    edges, measured = checkpointed_with(edges, moved=F.count("*"))
-    while measured["moved"]:
-        edges, measured = checkpointed_with(_rewire(edges), moved=F.count_if("moved"))
-
-    sizes = edges.groupBy(lesser.alias("group_symbol")).agg((F.count("*") + 1).alias("size"))
-    members = symbols.join(edges, F.col("symbol") == greater, "left").select(
-        "symbol", F.coalesce(lesser, "symbol").alias("group_symbol")
+    """Each symbol with the first symbol and the size of the group that chains of links join it to."""
+    roots = component_roots(links, *_PAIR).toDF("symbol", "group_symbol")
+    sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("size"))
+    members = symbols.join(roots, "symbol", "left").select(
+        "symbol", F.coalesce("group_symbol", "symbol").alias("group_symbol")
     )
     return lookup_join(members, sizes, ["group_symbol"], "left").select(
         "symbol", "group_symbol", F.coalesce("size", F.lit(1)).alias("group_size")
     )
-
-
-def _rewire(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step. ``moved`` marks edges that either step changed."""
-    greater, lesser, least = F.col("greater"), F.col("lesser"), F.col("least")
-
-    def with_least_neighbour(rows: DataFrame, end: str) -> DataFrame:
-        neighbours = rows.groupBy(greater.alias(end)).agg(F.min(lesser).alias("least"))
-        return rows.join(neighbours, end, "left")
-
-    large_star = with_least_neighbour(edges.select(greater, lesser), "lesser").select(
-        greater, F.coalesce(least, lesser).alias("lesser"), least.isNotNull().alias("moved")
-    )
-    small_star = with_least_neighbour(large_star, "greater").select(
-        F.when(lesser == least, greater).otherwise(lesser).alias("greater"),
-        least.alias("lesser"),
-        (F.col("moved") | (lesser != least)).alias("moved"),
-    )
-    return small_star.groupBy(greater, lesser).agg(F.max("moved").alias("moved"))

@@ -53,9 +53,9 @@ def comoving_symbol_groups(
     spark: SparkSession, data_dir: str, min_correlation: float = 0.6
 ) -> DataFrame:
     """Groups of symbols that move together, directly or through others."""
-    symbols = read_input(spark, data_dir, STORED_CANDLES[5]).select("symbol").distinct()
-    links = return_correlation(spark, data_dir).where(F.col("correlation") >= min_correlation)
-    return linked_groups(symbols, links)
+    candles = read_input(spark, data_dir, STORED_CANDLES[5])
+    links = correlations(candle_returns(candles, 5), at_least=min_correlation)
+    return linked_groups(candles.select("symbol").distinct(), links)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
