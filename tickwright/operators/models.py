@@ -19,9 +19,6 @@ from tickwright.schemas import CANDLE_KEY, CANDLE_ORDER, CANDLE_SERIES, TICK_ORD
 from tickwright.session import checkpointed, checkpointed_with
 
 _RANGE_MEMORIES = (1, 5, 20)
-_OUTLIER_QUANTILE = 0.99
-_OUTLIER_HEADROOM = 2
-_MIN_TRAINING_ROWS = 50
 
 # Per signal, the narrowest band that counts as usual, so that a constant series still has a scale.
 _LEAST_USUAL_SPREAD = {"price": 1e-4, "volume": 1e-3, "rhythm": 0.1}
@@ -33,23 +30,22 @@ def forecast_ranges(candles: DataFrame, held_out_share: int = 5) -> DataFrame:
     """Forecast the relative high-low range of the newest candles from each symbol's earlier ones.
 
     The latest ``1 / held_out_share`` of the window starts is held out and returned. A linear
-    regression on recent mean ranges is learned from the rest. Ranges are capped well above the
-    usual ones first, so that one wild candle spoils neither the model nor the next forecasts.
+    regression on recent means is learned from the rest. It works on the square roots of the ranges,
+    so that a wild candle counts without swamping the model or the next forecasts. With nothing to
+    learn from, the forecast is the previous range.
     """
     low, high, start = F.col("low_price"), F.col("high_price"), F.col("window_start")
     ranges = candles.where((low > 0) & (low <= high)).select(
         *CANDLE_SERIES, relative_change(high, low).alias("actual_range")
     )
     is_training = start < moment(_first_held_out(ranges, held_out_share))
-    usual = ranges.where(is_training).approxQuantile("actual_range", [_OUTLIER_QUANTILE], 0.001)
-    cap = _OUTLIER_HEADROOM * usual[0] if usual and usual[0] > 0 else 1.0
     features = [f"mean_of_{memory}" for memory in _RANGE_MEMORIES]
 
     def history(series: WindowSpec) -> dict[str, Column]:
         means = [F.avg("label").over(series.rowsBetween(-back, -1)) for back in _RANGE_MEMORIES]
         return {"previous_range": F.lag("actual_range").over(series), **dict(zip(features, means))}
 
-    scaled = ranges.withColumn("label", F.least(F.col("actual_range") / cap, F.lit(1.0)))
+    scaled = ranges.withColumn("label", F.sqrt("actual_range"))
     examples, measured = checkpointed_with(
         with_trailing(
             split_evenly(scaled, CANDLE_SERIES),
@@ -60,19 +56,16 @@ def forecast_ranges(candles: DataFrame, held_out_share: int = 5) -> DataFrame:
         ).where(F.col("position") > 1),
         training_rows=F.count_if(is_training),
     )
-    if measured["training_rows"] >= _MIN_TRAINING_ROWS:
+    forecast = F.col("previous_range")
+    if measured["training_rows"]:
         vectors = examples.withColumn("features", array_to_vector(F.array(*features)))
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(vectors.where(is_training))
-        intercept, weights = model.intercept, model.coefficients.tolist()
-    else:
-        intercept, weights = 0.0, [1 / len(features)] * len(features)
-
-    forecast = intercept + sum(weight * F.col(name) for name, weight in zip(features, weights))
+        model = LinearRegression(solver="normal", regParam=1e-6).fit(vectors.where(is_training))
+        weighted = zip(model.coefficients.tolist(), features)
+        root = model.intercept + sum(weight * F.col(name) for weight, name in weighted)
+        # The mean of a square is the square of the mean plus the variance.
+        forecast = F.greatest(root, F.lit(0.0)) ** 2 + model.summary.meanSquaredError
     return examples.where(~is_training).select(
-        *CANDLE_KEY,
-        "actual_range",
-        "previous_range",
-        (cap * F.greatest(forecast, F.lit(0.0))).alias("predicted_range"),
+        *CANDLE_KEY, "actual_range", "previous_range", forecast.alias("predicted_range")
     )
 
 
