@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.decimals import mean_amount
 from tickwright.functions.times import MICROSECOND, duration, epoch_micros, floor_time, seconds
-from tickwright.operators.joins import lookup_join
+from tickwright.operators.joins import lookup_join, spread_join
 from tickwright.operators.ordered import as_of, previous, running_total
 from tickwright.schemas import DELIVERY_VERDICTS
 from tickwright.session import checkpointed, checkpointed_with
@@ -97,7 +97,8 @@ def delivery_verdicts(messages: DataFrame, ticks: DataFrame, tolerance: timedelt
         (F.col("first_stored_at") >= sent_at - reach) & (F.col("last_stored_at") <= sent_at + reach)
     )
     matched, measured = checkpointed_with(
-        messages.join(copies, _IDENTITY, "left"), unsettled=F.count_if(~is_settled)
+        spread_join(messages, copies, _IDENTITY, "log_offset", "left"),
+        unsettled=F.count_if(~is_settled),
     )
     verdicts = matched.where(is_settled).fillna(0, "stored_count").select(DELIVERY_VERDICTS.columns)
     if not measured["unsettled"]:

@@ -24,7 +24,7 @@ from tickwright.functions.times import (
 from tickwright.operators.messages import accepted, decode_messages, normalise_frames
 from tickwright.operators.ordered import exact_percentiles, running_max, split_evenly, with_running
 from tickwright.operators.ticks import LOOKBACK, arrival_time
-from tickwright.session import checkpointed
+from tickwright.session import checkpointed, checkpointed_with
 
 LATENCY_PERCENTS = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99}
 
@@ -93,7 +93,7 @@ def stage_latencies(
         )
         for stage, (rows, happened, arrived, goal) in stages.items()
     ]
-    return _latency_figures(checkpointed(reduce(DataFrame.union, timed)), ["stage", "arrival_date"])
+    return _latency_figures(reduce(DataFrame.union, timed), ["stage", "arrival_date"])
 
 
 def _is_slow(goal: timedelta) -> Column:
@@ -101,6 +101,7 @@ def _is_slow(goal: timedelta) -> Column:
 
 
 def _latency_figures(timed: DataFrame, keys: list[str]) -> DataFrame:
+    timed = checkpointed(timed)
     totals = timed.groupBy(keys).agg(
         F.count("*").alias("row_count"),
         F.max("latency").alias("max_micros"),
@@ -198,7 +199,8 @@ def arrival_disorder(ticks: DataFrame, allowance: timedelta = LOOKBACK) -> DataF
     """Per symbol, how often and how far a tick was stored after one with a later event time."""
     order = ["created_at", "id"]
     stored = ticks.where(F.col("created_at").isNotNull()).select("symbol", "event_time", *order)
-    blocks = split_evenly(stored, ["symbol", *order])
+    stored, measured = checkpointed_with(stored, count=F.count("*"))
+    blocks = split_evenly(stored, ["symbol", *order], measured["count"])
     time, setback = F.col("event_time"), F.col("setback")
     return (
         with_running(blocks, ["symbol"], order, front=running_max(time))

@@ -159,7 +159,7 @@ def as_of(
     """Add to each question figures over the facts with its ``keys`` and a time at or before its.
 
     Both sides bring their time as ``at`` and a tie-break as ``sequence``. They are merged into one
-    series, so the cost is linear however many facts precede a question.
+    series, so each is read once, and the cost is linear however many facts precede a question.
     """
     values = [figure.value.alias(name) for name, figure in figures.items()]
     merged = questions.withColumn("_asks", F.lit(True)).unionByName(
@@ -168,7 +168,9 @@ def as_of(
     )
     order = ["at", "_asks", "sequence"]
     carried = {name: figure._replace(value=F.col(name)) for name, figure in figures.items()}
-    answered = with_running(split_evenly(merged, [*keys, *order]), keys, order, **carried)
+    merged, measured = checkpointed_with(merged, count=F.count("*"))
+    blocks = split_evenly(merged, [*keys, *order], measured["count"])
+    answered = with_running(blocks, keys, order, **carried)
     return answered.where("_asks").drop("_asks", "at", "sequence")
 
 
