@@ -77,6 +77,7 @@ def test_wrong_options_are_refused(line):
         ("validate STORE TICKS", {"bad_price": 0}),
         ("deduplicate STORE TICKS", {"deduplicated_ticks": 1}),
         ("archive STORE TICKS DAY", {"2025-03-09": 2}),
+        ("expire STORE --before 2025-03-10", {"stored_candles_1min": 0}),
         ("export TICKS DAY OUTPUT", {"exported": 2}),
         ("encode TICKS OUTPUT", {"encoded": 2}),
         ("quarantine FRAMES OUTPUT", {"bad_json": 1}),
@@ -111,7 +112,7 @@ def test_service_records_its_batches(run, store, line):
 
 
 def test_separate_commands_share_a_store(run, store):
-    run("publish STORE FRAMES --once")
+    run("publish STORE FRAMES --symbol-list aaa,bbb --once")
     for command in ("consume", "topic-candles", "delivery-check"):
         run(f"{command} STORE --once")
     assert json.loads(run("replay STORE")) == {"ticks": 0}
@@ -121,9 +122,22 @@ def test_separate_commands_share_a_store(run, store):
     assert "|AAA   |2 " in run(f"report --name price_stats_last_hour --data {store.root}")
     lines = run(f"monitor FRAMES --data {store.root}").splitlines()
     totals = {"ticker_frames": "3", "ticks": "2", "stored_candles_1min": "MISSING"}
+    totals["topic_end_offsets"] = "2"
     assert dict(line.split()[:2] for line in lines).items() >= totals.items()
 
 
+def test_encoded_ticks_can_be_restored(run, store, tmp_path):
+    run("encode TICKS OUTPUT")
+    run(f"restore STORE --lines {tmp_path / 'output'} --once")
+    assert sorted(row.price for row in store.ticks.read().collect()) == [5, 7]
+
+
+def test_panels_take_symbols_and_a_range(run):
+    shown = run("panels --data DATA --symbols AAA DAY --panel candle_")
+    assert "candle_high" in shown and "bin_20" not in shown
+    assert "AAA" not in run("panels --data DATA --symbols BBB")
+
+
 def test_report_can_be_written(spark, run, tmp_path):
     run("report --name recent_symbol_ticks --symbol AAA --data DATA OUTPUT")
     assert spark.read.parquet(str(tmp_path / "output")).count() == 2

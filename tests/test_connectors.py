@@ -6,6 +6,8 @@ import uuid
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -97,6 +99,29 @@ def test_consumer_inserts_a_redelivered_record_once(spark, database, store, tmp_
     assert_same_rows(database.read(TICKS, START, at(hours=1), ["price"]), [(0,), (1,), (2,)])
 
 
+def test_consumer_fills_an_existing_table_and_resumes_after_a_refusal(spark, database, store):
+    database.execute(
+        """CREATE TABLE quotes (id INT GENERATED ALWAYS AS IDENTITY, symbol VARCHAR(20),
+        price DECIMAL(20, 8), epoch BIGINT, event_time TIMESTAMP, volume DECIMAL(20, 8),
+        created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP, CONSTRAINT cheap CHECK (price < 2))"""
+    )
+    mapped = replace(database, table_names={"ticks": "quotes"}, column_names={"timestamp_ms": "epoch"})
+    records = [record(offset, message(tick(0, START, offset))) for offset in range(3)]
+    store.topic.append(table_of(spark, TOPIC_RECORDS, records))
+    with pytest.raises(StreamingQueryException, match="DatabaseWriteError"):
+        run_jobs([start_consumer(store.topic.stream(), store, database=mapped)])
+    assert mapped.count(TICKS) == 0
+
+    database.execute("ALTER TABLE quotes DROP CONSTRAINT cheap")
+    run_jobs([start_consumer(store.topic.stream(), store, database=mapped)])
+    assert_same_rows(mapped.read(TICKS).dropna().select("price"), [(0,), (1,), (2,)])
+
+
+def test_an_unreachable_database_is_not_taken_for_a_missing_table(database):
+    with pytest.raises(Py4JJavaError, match="not found"):
+        replace(database, url="jdbc:derby:memory:none").create_table(TICKS)
+
+
 def test_password_comes_from_the_environment_and_is_never_shown(spark, monkeypatch):
     # The account is made up for the test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-secret")
@@ -128,7 +153,7 @@ def test_publisher_hands_only_usable_frames_to_kafka(spark, store, tmp_path, mon
     frames = stream_location(spark, tmp_path / "feed.parquet", TICKER_FRAMES)
     topic = KafkaTopic(spark, "one:9092", "prices")
     [report] = run_jobs([start_publisher(frames, store, topic=topic)])
-    assert [row.log_offset for row in sent] == [1]
+    assert [row.frame_id for row in sent] == [1]
     assert report.written == {"prices": 1, "rejected_frames": 1}
 
 

@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows
 from tickwright.plans import candles as candle_jobs
 from tickwright.plans import ticks as tick_jobs
 from tickwright.plans.dashboard import check_alerts, refresh_dashboard
-from tickwright.plans.store import create_store, refused_rows
+from tickwright.plans.store import create_store, describe_store, refused_rows
 from tickwright.schemas import (
     ALERT_RULES,
     CLEAN_TICKS,
@@ -25,6 +25,7 @@ from tickwright.schemas import (
     TICKS,
     TOPIC_RECORDS,
 )
+from tickwright.sources.tables import Table
 
 
 @pytest.fixture
@@ -115,6 +116,39 @@ def test_store_refuses_broken_rows_and_loads_once(spark, store):
     assert_same_rows(spark.sql(joined), [(1, 1)])
 
 
+def test_the_store_keeps_the_types_of_its_inputs_and_sql_sees_later_writes(spark, ticks, store):
+    candles = table_of(spark, STORED_CANDLES[1], [candle(1, at(days=-1), 2)])
+    create_store(store, ticks, {1: candles}, "kept_types")
+    session = spark.newSession()
+    assert session.table("kept_types.ticks").dtypes == ticks.dtypes
+    assert session.table("kept_types.stored_candles_1min").dtypes == candles.dtypes
+    assert spark.read.parquet(store.latest_prices.path).dtypes == ticks.dtypes[1:6]
+    assert describe_store(store, "kept_types").count() == 36
+
+    large = [tick(50 + n, at(days=2), 1, volume=9e11) for n in range(2)]
+    store.ticks.append(table_of(spark, TICKS, large))
+    candle_jobs.upsert_candles(store.ticks.read(at(days=1)), store, 1)
+    assert session.table("kept_types.ticks").count() == 42
+    volumes = session.sql("SELECT total_volume FROM kept_types.stored_candles_1min")
+    assert_same_rows(volumes, [(amount(1),), (amount(18e11),)])
+
+
+def test_ticks_expire_only_once_they_have_candles(spark, ticks, store, monkeypatch):
+    store.ticks.append(ticks.union(table_of(spark, TICKS, [tick(50, at(days=-3), 1, "GONE")])))
+    _store_candles(store, START, minutes=5)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "insert_missing", None)
+        candle_jobs.expire_ticks(store, at(minutes=10))
+    assert store.ticks.read().count() == 41
+
+    candle_jobs.expire_ticks(store, at(minutes=10))
+    files = set(store.ticks.read().inputFiles())
+    assert [new.count for new in candle_jobs.expire_ticks(store, at(minutes=10)).values()] == [0, 0]
+    assert set(store.ticks.read().inputFiles()) == files
+    assert_same_rows(store.ticks.read().select("id"), [(n,) for n in (*range(20, 40), 50)])
+    _assert_counts(store, 5, {-3 * 1440: 1, 0: 99, 5: 10})
+
+
 def test_a_second_replay_inserts_nothing(spark, ticks, store):
     store.ticks.append(ticks)
     payloads = [message(tick(0, START, 5)), message(tick(0, at(hours=1), 6)), "broken"]
@@ -166,7 +200,7 @@ def test_an_export_never_overwrites(ticks, tmp_path):
 
 def test_footprint_counts_the_bytes_on_disk(spark, store):
     store.ticks.append(table_of(spark, TICKS, [tick(day, at(days=day), 1) for day in range(3)]))
-    folders = map(Path, store.ticks.current_folders())
+    folders = sorted(Path(store.ticks.path).iterdir())
     sizes = [sum(file.stat().st_size for file in day.glob("*.parquet")) for day in folders]
     days = tick_jobs.measure_footprint([store.ticks]).orderBy("event_date").collect()
     assert [day.stored_bytes for day in days] == sizes

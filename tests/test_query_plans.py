@@ -25,11 +25,22 @@ def test_ticks_are_reduced_before_their_only_shuffle(spark, recorded_data, reduc
     assert "partial_max" in plan
 
 
+def test_latest_prices_sort_only_the_ticks_of_each_last_moment(spark, recorded_data):
+    plan = physical_plan(latest_prices(read_input(spark, recorded_data, TICKS)))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Sort")
+
+
 @pytest.mark.parametrize("name", ["candles_long_intervals", "price_change_lookbacks"])
-def test_several_intervals_cost_one_scan(spark, recorded_data, name):
+def test_several_intervals_share_a_scan(spark, recorded_data, name):
     assert _steps(physical_plan(REPORTS[name](spark, recorded_data)), "Scan parquet") == 1
 
 
+def test_change_history_does_not_go_back_to_the_ticks(spark, recorded_data):
+    plan = physical_plan(REPORTS["price_change_history"](spark, recorded_data))
+    assert _steps(plan, "Scan parquet") == 0
+
+
 def test_range_and_columns_reach_the_scan(spark, recorded_data):
     plan = physical_plan(REPORTS["price_stats_last_hour"](spark, recorded_data))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan)

@@ -29,6 +29,7 @@ UNSTATED = [
     "market_regime_clusters",
     "price_move_alerts",
     "price_quantiles_approx",
+    "publish_subscribed_stream",
     "smoothed_price_trend",
     "storage_footprint",
     "tick_anomaly_scores",

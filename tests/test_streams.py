@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import threading
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 from operator import itemgetter
 
@@ -14,12 +16,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import START, at, frame, message, record, tick, write_file
+from tests.builders import START, at, frame, message, record, table_of, tick, write_file
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.market import arrival
 from tickwright import schemas
 from tickwright.operators.messages import published_values
 from tickwright.operators.ticks import LOOKBACK
+from tickwright.operators.topic import partition_health
+from tickwright.plans.ticks import replay_topic
 from tickwright.queries import (
     alerts_sql,
     candles_sql,
@@ -29,13 +33,16 @@ from tickwright.queries import (
     shared_sql,
     ticks_sql,
 )
+from tickwright.queries.messages import publish_subscribed_stream
 from tickwright.queries.operations import job_run_metrics
 from tickwright.schemas import CANDLE_VALUES, TICK_VALUES, TICKER_FRAMES, TICKS, TOPIC_RECORDS
-from tickwright.sources.inputs import read_input, stream_location
+from tickwright.session import session_settings
+from tickwright.sources.inputs import read_input, stream_lines, stream_location
 from tickwright.sources.store import PriceStore
-from tickwright.sources.tables import Table
-from tickwright.streaming import alerts, candles, health, ingest, prices
+from tickwright.sources.tables import PERIOD_SETTING, Table
+from tickwright.streaming import alerts, candles, health, ingest, prices, runtime
 from tickwright.streaming.runtime import run_jobs
+from tickwright.streaming.takeover import start_takeover
 
 _ARRIVAL = {
     TICKS: arrival,
@@ -49,14 +56,16 @@ def interrupted(spark, market, store, tmp_path):
     """Runs jobs on the awkward market in three parts, starting them anew for each.
 
     The second run ends as if it had crashed after writing: Spark's note that its batch is done is
-    taken away, so the third run gets that batch again.
+    taken away, so the third run gets that batch again. Rows come by arrival unless ``shuffled``.
     """
 
-    def run(start_and_wait: Callable, *layouts: schemas.Layout) -> list:
+    def run(start_and_wait: Callable, *layouts: schemas.Layout, shuffled: bool = False) -> list:
         reports = []
         for part, shares in enumerate(pairwise([0, 0.4, 0.75, 1])):
             for layout in layouts:
                 rows = sorted(market[layout], key=_ARRIVAL[layout])
+                if shuffled:
+                    random.Random(0).shuffle(rows)
                 first, last = (int(share * len(rows)) for share in shares)
                 write_file(tmp_path / layout.name / f"{part}.parquet", layout, rows[first:last])
             streams = [stream_location(spark, tmp_path / each.name, each) for each in layouts]
@@ -84,6 +93,75 @@ def test_publisher(interrupted, store, awkward_data):
     assert_matches_sql(published, messages_sql.PUBLISH_TICKER_STREAM, awkward_data)
     rejects = store.read(schemas.REJECTED_FRAMES).select("frame_id", "reason", "payload")
     assert_matches_sql(rejects, messages_sql.FRAME_REJECTS, awkward_data)
+    _assert_offsets_count_messages(store.topic.read())
+
+
+def _assert_offsets_count_messages(records) -> None:
+    health = partition_health(records.withColumns({"sent_at": F.lit(0), "payload": F.lit("")}))
+    figures = health.select("partition_id", "first_offset", "missing_offsets", "redelivery_count")
+    assert_same_rows(figures, [(partition, 0, 0, 0) for partition in range(3)])
+
+
+def test_only_subscribed_symbols_are_published(spark, recorded_data):
+    published = publish_subscribed_stream(spark, recorded_data)
+    sql = f"""SELECT frame_id, symbol, price, timestamp_ms, volume FROM {shared_sql.PARSED_FRAMES}
+        WHERE reason IS NULL AND symbol IN (
+            SELECT upper(trim(unnest(string_split(symbol_list, ',')), ' ')) FROM subscriptions)"""
+    assert_matches_sql(published.drop(*schemas.RECORD_KEY), sql, recorded_data)
+    _assert_offsets_count_messages(published)
+
+
+def test_a_changed_list_applies_to_unread_frames(spark, store, tmp_path):
+    for part, wanted in enumerate("AB"):
+        sent = [frame(10 * part + n, f'{{"s": "{symbol}"}}') for n, symbol in enumerate("AABB")]
+        write_file(tmp_path / "feed" / f"{part}.parquet", TICKER_FRAMES, sent)
+        frames = stream_location(spark, tmp_path / "feed", TICKER_FRAMES)
+        symbols = spark.createDataFrame([(wanted,)], "symbol string")
+        run_jobs([ingest.start_publisher(frames, store, symbols=symbols)])
+    assert_same_rows(store.topic.read().select("frame_id"), [(0,), (1,), (12,), (13,)])
+    _assert_offsets_count_messages(store.topic.read())
+
+
+def test_consuming_after_a_replay_stores_nothing_twice(spark, store):
+    sent = [record(offset, message(tick(0, at(seconds=offset), 1))) for offset in range(3)]
+    store.topic.append(table_of(spark, TOPIC_RECORDS, sent))
+    replay_topic(store.topic.read().where("log_offset < 2"), store)
+    run_jobs([ingest.start_consumer(store.topic.stream(), store)])
+    assert_same_rows(store.read(schemas.DELIVERED_TICKS).select("log_offset"), [(0,), (1,), (2,)])
+
+
+def test_restoring_keeps_equal_lines_and_reports_cover_all_batches(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_KEPT_REPORTS", 1)
+    (tmp_path / "lines").mkdir()
+    for number in range(3):
+        (tmp_path / "lines" / f"{number}.json").write_text(f"{message(tick(0, START, 1))}\nbad\n")
+
+    def restore() -> list:
+        lines = stream_lines(spark, tmp_path / "lines", maxFilesPerTrigger="1")
+        return run_jobs([ingest.start_restore(lines, PriceStore(spark, store.root))])
+
+    assert [(each.rows_processed, each.written["ticks"]) for each in restore()] == [(4, 2), (2, 1)]
+    for note in tmp_path.glob("store/_jobs/*/checkpoint/commits/*2*"):
+        note.unlink()
+    assert [each.written["ticks"] for each in restore()] == [0]
+    assert store.ticks.read().count() == store.read(schemas.REJECTED_LINES).count() == 3
+
+
+def test_takeover_and_a_second_one(spark, interrupted, store, awkward_data):
+    retained = read_input(spark, awkward_data, TOPIC_RECORDS)
+    commits = read_input(spark, awkward_data, schemas.OFFSET_COMMITS)
+
+    def take_over(records, into) -> list:
+        return run_jobs([start_takeover(records, retained, commits, into)])
+
+    interrupted(take_over, TOPIC_RECORDS, shuffled=True)
+    stored = store.read(schemas.GROUP_TICKS).select(*schemas.GROUP_TICKS.key, *TICK_VALUES)
+    assert_matches_sql(stored, messages_sql.CONSUMER_GROUP_TAKEOVER, awkward_data)
+
+    elsewhere, committed = PriceStore.scratch(spark), store.read(schemas.GROUP_COMMITS)
+    records = stream_location(spark, f"{awkward_data}/topic_records.parquet", TOPIC_RECORDS)
+    [report] = run_jobs([start_takeover(records, retained, commits.union(committed), elsewhere)])
+    assert committed.count() > 0 and set(report.written.values()) == {0}
 
 
 def test_consumer(interrupted, store, market, awkward_data):
@@ -97,8 +175,10 @@ def test_consumer(interrupted, store, market, awkward_data):
 
 
 def test_candle_service(interrupted, store, awkward_data):
-    interrupted(_job(candles.start_candle_service), TICKS)
-    for minutes in (1, 5):
+    start = partial(candles.start_candle_service, intervals=(1, 5, 240))
+    with session_settings(store.spark, {PERIOD_SETTING: "1"}):
+        interrupted(_job(start), TICKS)
+    for minutes in (1, 5, 240):
         sql = f"SELECT * FROM {shared_sql.candles(shared_sql.TIMELY_TICKS, minutes)}"
         assert_matches_sql(store.candles(minutes).read().select(*CANDLE_VALUES), sql, awkward_data)
     sql = f"SELECT {shared_sql.TICK_VALUES} FROM {shared_sql.latest(shared_sql.TIMELY_TICKS)}"
@@ -117,14 +197,14 @@ def test_candle_service_redoes_a_cycle_that_failed_halfway(spark, store, tmp_pat
     run()
     write_file(tmp_path / "ticks" / "1.parquet", TICKS, [tick(2, START, 2)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(Table, "replace_periods", fail)
+        patch.setattr(Table, "append", fail)
         run()
     run()
     assert_same_rows(store.candles(1).read().select("close_price", "trade_count"), [(2, 2)])
 
 
-def test_topic_candles(interrupted, store, awkward_data):
-    reports = interrupted(_job(candles.start_topic_candles), TOPIC_RECORDS)
+def test_topic_candles_in_any_order(interrupted, store, awkward_data):
+    reports = interrupted(_job(candles.start_topic_candles), TOPIC_RECORDS, shuffled=True)
     built = store.candles(5).read().select(*CANDLE_VALUES)
     assert_matches_sql(built, candles_sql.STREAM_TOPIC_CANDLES, awkward_data)
     assert {reason for report in reports for reason in report.dropped} == {"rejected", "late"}
@@ -172,8 +252,8 @@ def test_live_prices(interrupted, store, awkward_data):
     assert_matches_sql(latest, prices_sql.STREAM_LATEST_PRICES, awkward_data)
 
 
-def test_trailing_statistics(interrupted, store, awkward_data):
-    interrupted(_job(prices.start_trailing_statistics), TICKS)
+def test_trailing_statistics_in_any_order(interrupted, store, awkward_data):
+    interrupted(_job(prices.start_trailing_statistics), TICKS, shuffled=True)
     statistics = store.read(schemas.TRAILING_STATISTICS)
     assert_matches_sql(statistics, prices_sql.STREAM_TRAILING_HOUR_STATS, awkward_data)
 
@@ -182,7 +262,7 @@ def test_trailing_statistics(interrupted, store, awkward_data):
     ("start", "layout"),
     [(prices.start_trailing_statistics, TICKS), (candles.start_topic_candles, TOPIC_RECORDS)],
 )
-def test_state_expires_by_arrival_and_not_by_a_wrong_clock(spark, store, tmp_path, start, layout):
+def test_a_wrong_clock_costs_no_other_tick(spark, store, tmp_path, start, layout):
     ticks = [
         tick(0, START, 1),
         tick(1, at(days=400), 1, created_at=at(hours=1)),
@@ -195,23 +275,22 @@ def test_state_expires_by_arrival_and_not_by_a_wrong_clock(spark, store, tmp_pat
         job = start(stream_location(spark, tmp_path / "input", layout), store)
         [report] = run_jobs([job])
         assert report.rows_dropped == 0
-        if row["id"] == 2:
-            progress = job.query.lastProgress
-            assert progress.eventTime["watermark"] == "2025-03-09T02:49:59.000Z"
-            assert all(state.numRowsRemoved == 1 for state in progress.stateOperators)
+        assert sum(report.written.values()) > 0
 
 
-def test_crossing_alerts(spark, interrupted, store, awkward_data):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_crossing_alerts(spark, interrupted, store, awkward_data, shuffled):
     rules = read_input(spark, awkward_data, schemas.ALERT_RULES)
-    interrupted(_job(lambda ticks, into: alerts.start_crossing_alerts(ticks, rules, into)), TICKS)
+    job = _job(lambda ticks, into: alerts.start_crossing_alerts(ticks, rules, into))
+    interrupted(job, TICKS, shuffled=shuffled)
     assert store.read(schemas.CROSSINGS).count() > 0
     alerts.finish_crossing_alerts(rules, store)
     found = store.read(schemas.CROSSINGS).drop("created_at")
     assert_matches_sql(found, alerts_sql.STREAM_ALERT_CROSSINGS, awkward_data)
 
 
-def test_feed_sessions(interrupted, store, awkward_data):
-    interrupted(_job(health.start_feed_sessions), TICKS)
+def test_feed_sessions_in_any_order(interrupted, store, awkward_data):
+    interrupted(_job(health.start_feed_sessions), TICKS, shuffled=True)
     sessions = store.read(schemas.FEED_SESSIONS)
     assert_matches_sql(sessions, operations_sql.STREAM_FEED_SESSIONS, awkward_data)
 

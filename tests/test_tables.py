@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import re
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import START, at, candle, table_of
+from tests.comparison import physical_plan
+from tickwright.functions.times import EPOCH, time_ranges
 from tickwright.schemas import candle_layout
 from tickwright.session import session_settings
 from tickwright.sources.folders import Folder
-from tickwright.sources.revisions import Revision, Revisions
 from tickwright.sources.tables import PERIOD_SETTING, Batch, Table
 
 LAYOUT = candle_layout(1)
@@ -44,13 +46,36 @@ def test_new_rows_get_unused_ids_and_a_creation_time(spark, table):
     assert all(row.id > before and row.created_at for row in added)
 
 
-def test_upsert_rewrites_only_its_own_days_and_leaves_readers_alone(spark, table):
-    before, untouched = table.read(), table.current_folders()[0]
+def test_upsert_rewrites_only_its_own_days(spark, table):
+    untouched = table.read(end=at(hours=-12)).inputFiles()
     fresh = {START: 20, at(days=1): 40}
     assert table.upsert(_candles(spark, fresh)) == 2
     assert _prices(Table(spark, table.path, LAYOUT).read()) == STORED | fresh
-    assert _prices(before) == STORED
-    assert untouched in table.current_folders()
+    assert set(untouched) < set(table.read().inputFiles())
+
+
+def test_a_plain_read_gives_each_key_once_after_many_runs(spark, table):
+    for price in range(10, 15):
+        Table(spark, table.path, LAYOUT).upsert(_candles(spark, {START: price}))
+    assert _prices(spark.read.parquet(table.path)) == STORED | {START: 14}
+    assert table.read().select("id").distinct().count() == 3
+
+
+@pytest.mark.parametrize("failing_move", range(6))
+def test_a_merge_that_dies_at_any_rename_is_whole_or_undone(spark, table, monkeypatch, failing_move):
+    moves, move_to = count(), Folder.move_to
+
+    def shaky_move(self, target):
+        if "last_id" not in target.path and next(moves) == failing_move:
+            raise OSError("power cut")
+        move_to(self, target)
+
+    fresh = {at(days=-1): 10, START: 20}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move_to", shaky_move)
+        table.upsert(_candles(spark, fresh))
+    expected = STORED | fresh if failing_move else STORED
+    assert _prices(Table(spark, table.path, LAYOUT).settled().read()) == expected
 
 
 def test_failed_upsert_loses_nothing(spark, table):
@@ -58,7 +83,7 @@ def test_failed_upsert_loses_nothing(spark, table):
     with pytest.raises(Exception, match="disk full"):
         table.upsert(failing)
     assert _prices(table.read()) == STORED
-    assert [child.name for child in Path(table.path).iterdir()] == ["revision=1"]
+    assert not list(Path(table.path).parent.glob("_staging/**/*.parquet"))
 
 
 def test_a_task_that_dies_while_writing_repeats_no_rows(spark, store):
@@ -102,19 +127,20 @@ def test_a_range_read_opens_only_its_periods(spark, store):
         store.candles(1).append(_candles(spark, {at(hours=hour): hour for hour in range(3)}))
     rows = Table(spark, store.candles(1).path, LAYOUT).read(at(hours=1), at(hours=2))
     assert (_prices(rows), len(rows.inputFiles())) == ({at(hours=1): 1}, 1)
+    assert re.search(r"PartitionFilters: .*period1h", physical_plan(rows))
 
 
-def test_only_files_of_the_same_run_are_removed(spark, table):
-    of_earlier_run = table.current_folders()[1]
-    later_run = Table(spark, table.path, LAYOUT, grace=timedelta(0))
-    for price in (20, 21):
-        later_run.upsert(_candles(spark, {START: price}))
-    assert later_run.superseded_folders() == [of_earlier_run]
-    assert _prices(later_run.read()) == STORED | {START: 21}
+def test_a_stray_time_opens_only_its_own_period(spark, table):
+    table.append(_candles(spark, {EPOCH: 9}))
+    rows = table.read_ranges(time_ranges(_candles(spark, {EPOCH: 0, START: 0}), "window_start"))
+    assert _prices(rows) == {EPOCH: 9, START: 2}
+    assert not set(rows.inputFiles()) & set(table.read(at(days=-2), at(hours=-12)).inputFiles())
 
 
-def test_the_second_of_two_writers_is_refused(spark, table):
-    root = Folder(spark, table.path)
-    with pytest.raises(FileExistsError):
-        Revisions(root, 24, timedelta(0)).publish(root / "_draft", Revision(24, number=1))
-    assert _prices(Table(spark, table.path, LAYOUT).read()) == STORED
+def test_only_files_of_the_same_run_are_removed(spark, table):
+    later_run = Table(spark, table.path, LAYOUT)
+    for price in (20, 21, 22):
+        later_run.upsert(_candles(spark, {START: price}))
+    [set_aside] = Path(table.path).parent.glob("_staging/*/done/*/replaced")
+    assert _prices(spark.read.parquet(str(set_aside))) == {START: 2, at(minutes=1): 3}
+    assert _prices(later_run.read()) == STORED | {START: 22}

@@ -56,31 +56,41 @@ def _flag(description: str) -> dict[str, object]:
 
 OPTIONS = {
     "allowance": _option("MINUTES", "leave out ticks that arrive later than this", type=minutes),
+    "before": _option("TIME", "expire the ticks before this time, such as a date", type=utc_time),
     "candles": _option("MINUTES=PATH", "existing candles to load", type=pair, nargs="+"),
+    "commits": _option("PATH", "Parquet files of the reader groups' offset commits"),
     "data": _option("FOLDER", "a folder of input tables, or a store"),
+    "database": _option("NAME", "the database of Spark's catalog in which to name the tables"),
     "end": _option("TIME", "end of the range, exclusive", type=utc_time),
     "every": _option("SECONDS", "time between batches", type=seconds),
     "feed_ended": _flag("no more ticks will come, so judge the held ones too"),
+    "filter_id": _option("ID", "apply only this one of the saved filters", type=int),
+    "filters": _option("PATH", "Parquet files of saved dashboard filters"),
     "frames": _option("PATH", "Parquet files of raw ticker frames"),
+    "group": _option("NAME", "the reader group to take over, if not all"),
     "include_open": _flag("also write the candles whose window has not ended"),
     "interval": _option("MINUTES", "length of a candle", type=positive),
     "intervals": _option("MINUTES", "lengths of the candles", type=positive, nargs="+"),
     "keep_stored": _flag("only add missing candles instead of replacing stored ones"),
+    "lines": _option("FOLDER", "text files with one JSON tick message on each line"),
     "lookback": _option("MINUTES", "how far back to read ticks", type=minutes),
     "merge": _flag("merge the ticks into the table instead of rebuilding it from them"),
     "name": _option("NAME", "one of the reports listed below", choices=sorted(REPORTS)),
     "now": _option("TIME", "the moment to run for, if not the present", type=utc_time),
     "output": _option("FOLDER", "a folder to write to, which must not exist yet"),
+    "panel": _option("NAME", "only the panels whose names begin so, such as candle or bin"),
     "partitions": _option("COUNT", "partitions of a topic folder", type=positive),
     "rows": _option("COUNT", "how many rows to print", type=positive),
     "rules": _option("PATH", "Parquet files of alert rules"),
     "source": _option(
-        "KEY=VALUE", "options of the source, such as maxBytesPerTrigger=10g", type=pair, nargs="+"
+        "KEY=VALUE", "options of the source, such as maxFilesPerTrigger=100", type=pair, nargs="+"
     ),
     "start": _option("TIME", "start of the range, inclusive", type=utc_time),
     "statement": _option("SQL", "Spark SQL over ticks, stored_candles_<N>min and latest_prices"),
     "store": _option("FOLDER", "the folder that holds the store's tables"),
     "symbol": _option("SYMBOL", "the symbol for reports and panels that show just one"),
+    "symbol_list": _option("A,B", "publish only these symbols, in any case"),
+    "symbols": _option("SYMBOL", "only these symbols, spelled exactly", nargs="+"),
     "then": _option("SQL", "statements for the database to run afterwards", nargs="+"),
     "ticks": _option("PATH", "Parquet files of ticks, if not the store's own"),
     "to_database": _flag("store the ticks in the database named by spark.tickwright.jdbc.*"),

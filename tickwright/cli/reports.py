@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickwright.operators.charts import filtered_panels
+from tickwright.operators.ticks import select_rows
 from tickwright.plans.store import check_data_flow
 from tickwright.queries.catalog import REPORTS
+from tickwright.schemas import DASHBOARD_FILTERS, TICKS
+from tickwright.sources.inputs import input_path, read_location
 from tickwright.sources.store import PriceStore
 
 
@@ -42,10 +49,33 @@ def report(
     _deliver(REPORTS[name](spark, data, **chosen), output, rows)
 
 
+def panels(
+    spark: SparkSession,
+    data: str,
+    symbols: Sequence[str] = (),
+    start: datetime | None = None,
+    end: datetime | None = None,
+    filters: str | None = None,
+    filter_id: int | None = None,
+    panel: str | None = None,
+    output: str | None = None,
+    rows: int = 20,
+) -> None:
+    """Show the dashboard's panels for some symbols and a time range, or under saved filters."""
+    ticks = read_location(spark, input_path(spark, data, TICKS), TICKS, start, end)
+    saved = spark.createDataFrame([(0, None, None, None)], DASHBOARD_FILTERS.schema)
+    if filters:
+        saved = read_location(spark, filters, DASHBOARD_FILTERS)
+    if filter_id is not None:
+        saved = saved.where(F.col("filter_id") == filter_id)
+    _deliver(filtered_panels(select_rows(ticks, symbols), saved, panel), output, rows)
+
+
 def sql(store: PriceStore, statement: str, output: str | None = None, rows: int = 20) -> None:
     """Run SQL on the store's tables, and print the first rows or write all of them."""
-    store.register_views()
+    for table in store.main_tables():
+        table.read().createOrReplaceTempView(table.name)
     _deliver(store.spark.sql(statement), output, rows)
 
 
-COMMANDS = (monitor, report, sql)
+COMMANDS = (monitor, report, panels, sql)

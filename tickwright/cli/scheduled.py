@@ -34,7 +34,10 @@ def _require_aligned(step: timedelta, *bounds: datetime | None) -> None:
 
 
 def init(
-    store: PriceStore, ticks: str | None = None, candles: Sequence[tuple[str, str]] = ()
+    store: PriceStore,
+    ticks: str | None = None,
+    candles: Sequence[tuple[str, str]] = (),
+    database: str = "default",
 ) -> dict[str, int]:
     """Create the store's tables, and load existing ticks and candles into them once."""
     spark = store.spark
@@ -42,7 +45,8 @@ def init(
         int(minutes): read_undeclared(spark, path, candle_layout(int(minutes)))
         for minutes, path in candles
     }
-    return create_store(store, read_location(spark, ticks, TICKS) if ticks else None, existing)
+    rows = read_location(spark, ticks, TICKS) if ticks else None
+    return create_store(store, rows, existing, database)
 
 
 def cycle(
@@ -54,7 +58,7 @@ def cycle(
     include_open: bool = False,
 ) -> dict[str, int]:
     """Build the candles of the last minutes and refresh the latest prices."""
-    rows = _read_ticks(store, ticks)
+    rows = _read_ticks(store, ticks) if ticks else store.ticks
     return candle_jobs.run_cycle(rows, store, or_present(now), lookback, intervals, include_open)
 
 
@@ -171,6 +175,14 @@ def archive(
     return {str(day.event_date): day.tick_count for day in sorted(days.collect())}
 
 
+def expire(
+    store: PriceStore, before: datetime, intervals: Sequence[int] = CANDLE_INTERVALS
+) -> dict[str, int]:
+    """Give old ticks the candles they lack, then take them out of the tick table."""
+    added = candle_jobs.expire_ticks(store, before, intervals).values()
+    return {candles.table.name: candles.count for candles in added}
+
+
 def export(
     spark: SparkSession, ticks: str, start: datetime, end: datetime, output: str
 ) -> dict[str, int]:
@@ -213,6 +225,7 @@ COMMANDS = (
     deduplicate,
     replay,
     archive,
+    expire,
     export,
     encode,
     quarantine,

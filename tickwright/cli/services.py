@@ -12,17 +12,28 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwright.functions.times import MINUTE, SECOND
-from tickwright.operators.ticks import LOOKBACK
-from tickwright.schemas import ALERT_RULES, JOB_METRICS, TICKER_FRAMES, TICKS, TOPIC_RECORDS
+from tickwright.operators.ticks import LOOKBACK, subscribed_symbols
+from tickwright.schemas import (
+    ALERT_RULES,
+    JOB_METRICS,
+    OFFSET_COMMITS,
+    PUBLISHED_RECORDS,
+    SUBSCRIPTIONS,
+    TICKER_FRAMES,
+    TICKS,
+    TOPIC_RECORDS,
+)
 from tickwright.sources.database import Database
-from tickwright.sources.inputs import read_location, stream_location
+from tickwright.sources.inputs import read_location, stream_lines, stream_location
 from tickwright.sources.kafka import KafkaTopic, is_kafka
 from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
 from tickwright.sources.tables import Table
 from tickwright.streaming import alerts, candles, health, ingest, prices
 from tickwright.streaming.runtime import StreamJob, run_jobs
+from tickwright.streaming.takeover import start_takeover
 
 SourceOptions = Sequence[tuple[str, str]]
 
@@ -70,6 +81,7 @@ def publish(
     frames: str,
     topic: str | None = None,
     partitions: int = 3,
+    symbol_list: str | None = None,
     every: timedelta | None = 10 * SECOND,
     source: SourceOptions = (),
 ) -> None:
@@ -77,9 +89,12 @@ def publish(
     if topic and is_kafka(topic):
         target = KafkaTopic.from_address(store.spark, topic)
     else:
-        target = Table(store.spark, topic or store.topic.path, TOPIC_RECORDS)
+        target = Table(store.spark, topic or store.topic.path, PUBLISHED_RECORDS)
     rows = _frames(store, frames, source)
-    _serve("publish", store, ingest.start_publisher(rows, store, every, target, partitions))
+    subscription = store.spark.createDataFrame([(0, symbol_list)], SUBSCRIPTIONS.schema)
+    symbols = None if symbol_list is None else subscribed_symbols(subscription)
+    job = ingest.start_publisher(rows, store, every, target, partitions, symbols)
+    _serve("publish", store, job)
 
 
 def consume(
@@ -88,11 +103,37 @@ def consume(
     to_database: bool = False,
     every: timedelta | None = 10 * SECOND,
     source: SourceOptions = (),
-) -> None:
+) -> dict[str, int] | None:
     """Store the topic's valid messages as ticks, each record once."""
     database = Database.from_settings(store.spark) if to_database else None
     rows = _records(store, topic, source)
     _serve("consume", store, ingest.start_consumer(rows, store, every, database))
+    return database and {"ticks_in_database": database.count(TICKS)}
+
+
+def restore(
+    store: PriceStore, lines: str, every: timedelta | None = MINUTE, source: SourceOptions = ()
+) -> None:
+    """Store the valid messages in text files, such as those that encode writes, as ticks."""
+    rows = stream_lines(store.spark, lines, **dict(source))
+    _serve("restore", store, ingest.start_restore(rows, store, every))
+
+
+def take_over(
+    store: PriceStore,
+    commits: str,
+    group: str | None = None,
+    topic: str | None = None,
+    every: timedelta | None = 10 * SECOND,
+    source: SourceOptions = (),
+) -> None:
+    """Store what reader groups have not read since their last commits, and commit for them."""
+    known, name = read_location(store.spark, commits, OFFSET_COMMITS), "takeover"
+    if group is not None:
+        known, name = known.where(F.col("group_name") == group), f"takeover_{group.encode().hex()}"
+    retained = read_location(store.spark, topic or store.topic.path, TOPIC_RECORDS)
+    rows = _records(store, topic, [("startingOffsets", "earliest"), *source])
+    _serve("take_over", store, start_takeover(rows, retained, known, store, every, name))
 
 
 def live_candles(
@@ -223,6 +264,8 @@ def delivery_check(
 COMMANDS = (
     publish,
     consume,
+    restore,
+    take_over,
     live_candles,
     flow,
     topic_candles,

@@ -7,7 +7,11 @@ The expressions here give the same result in every zone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 MICROS_PER_SECOND = 1_000_000
 
+_MOST_RANGES = 16
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z?\z"
 
 
@@ -66,6 +71,31 @@ def time_range(rows: DataFrame, time: str) -> tuple[datetime, datetime]:
     return (EPOCH, EPOCH) if first is None else (first, shifted(last, MICROSECOND))
 
 
+def covering_ranges(rows: DataFrame, column: str, day: Column) -> list[tuple]:
+    """A few closed ranges that hold every value of ``column``, and leave out its widest gaps.
+
+    Unlike one range from least to greatest, they do not grow to all of history for one stray value.
+    """
+    days = rows.where(F.isnotnull(column)).groupBy(day).agg(F.min(column), F.max(column)).collect()
+    spans = sorted(row[1:] for row in days)
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = [0, *sorted(widest[: _MOST_RANGES - 1]), len(spans)] if spans else []
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
+
+
+def time_ranges(
+    rows: DataFrame, time: str, margin: timedelta = timedelta(0)
+) -> list[tuple[datetime, datetime]]:
+    """The :func:`covering_ranges` of ``time``, half-open and widened by ``margin`` on both sides."""
+    closed = covering_ranges(rows, time, F.col(time).cast("date"))
+    return [(shifted(low, -margin), shifted(high, margin + MICROSECOND)) for low, high in closed]
+
+
+def in_any_range(time: str, ranges: Iterable[tuple[datetime, datetime]]) -> Column:
+    """Whether ``time`` lies in one of the half-open ``ranges``."""
+    return reduce(or_, (in_range(time, *ends) for ends in ranges), F.lit(False))
+
+
 def floor_time(time: Column | str, step: timedelta) -> Column:
     """The start of the epoch-aligned period that holds ``time``.
 

@@ -36,7 +36,7 @@ def only_watched(usable: Lookup, ticks: DataFrame) -> DataFrame:
 
 def rule_statuses(rules: DataFrame, ticks: DataFrame) -> DataFrame:
     """Every rule against its symbol's latest tick: invalid, no_data, firing or quiet."""
-    latest = latest_prices(ticks).select(
+    latest = latest_prices(ticks, rules.where(_is_usable())).select(
         F.col("symbol").alias("watched"), F.col("id").alias("tick_id"), "price", "event_time"
     )
     status = (

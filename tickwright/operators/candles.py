@@ -65,7 +65,8 @@ def summary_figures(order: Sequence[str] = TICK_ORDER, of_last: Sequence[str] =
     ]
 
 
-def _merged_figures() -> list[Column]:
+def merged_figures() -> list[Column]:
+    """The aggregates that merge several summaries into one."""
     return [
         F.min("first").alias("first"),
         F.max("last").alias("last"),
@@ -84,7 +85,7 @@ def summarise(ticks: DataFrame, minutes: int) -> DataFrame:
 
 def merge_summaries(summaries: DataFrame, minutes: int, *more_figures: Column) -> DataFrame:
     """Summaries merged into windows of the same length or a multiple of it."""
-    return by_window(summaries, minutes, "window_start").agg(*_merged_figures(), *more_figures)
+    return by_window(summaries, minutes, "window_start").agg(*merged_figures(), *more_figures)
 
 
 def candle_columns(minutes: Column | int) -> list[Column]:
@@ -126,7 +127,7 @@ def candles_at_intervals(ticks: DataFrame, intervals: Sequence[int]) -> DataFram
         .withColumn("interval_minutes", F.explode(F.lit(sorted(set(intervals)))))
         .withColumn("window_start", start - duration(SECOND) * seconds_in)
         .groupBy("window_start", "interval_minutes", "symbol")
-        .agg(*_merged_figures())
+        .agg(*merged_figures())
         .select(minutes, *candle_columns(minutes))
     )
 

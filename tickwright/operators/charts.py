@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -10,16 +11,25 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.decimals import AMOUNT_SUM, dollar_text, exact_mean, whole_quotient
 from tickwright.functions.times import DAY, HOUR, MINUTE, floor_time, moment
-from tickwright.operators.candles import candles_from_summaries, merge_summaries, summarise
-from tickwright.operators.joins import lookup_join
+from tickwright.operators.candles import (
+    candle_columns,
+    candles_from_summaries,
+    merge_summaries,
+    merged_figures,
+    summarise,
+    summary_figures,
+)
+from tickwright.operators.joins import Lookup, lookup_join
 from tickwright.operators.ordered import with_place
 from tickwright.operators.prices import latest_prices, trailing
-from tickwright.schemas import TICK_ORDER
 from tickwright.session import checkpointed, checkpointed_with
 
 SERIES_SPAN = HOUR
 CANDLESTICK_SPAN = 6 * HOUR
 ACTIVITY_SPAN = DAY
+HISTOGRAM_BINS = 20
+
+_CANDLE_PANELS = {f"candle_{name}": f"{name}_price" for name in ("open", "close", "high", "low")}
 
 
 def _latest_at(ticks: DataFrame, now: datetime) -> DataFrame:
@@ -102,7 +112,14 @@ def price_summary(ticks: DataFrame, page_size: int = 10) -> DataFrame:
     return with_place(latest, "price", "symbol").withColumn("page_number", page.cast("int"))
 
 
-def price_histogram(ticks: DataFrame, bins: int = 20) -> DataFrame:
+def _bin_of_price(bins: int) -> Column:
+    """The number of the bin between ``low`` and ``high`` that holds ``price``."""
+    price, low, high = F.col("price"), F.col("low"), F.col("high")
+    inner = whole_quotient((price - low) * bins, high - low) + 1
+    return F.when(low == high, 1).when(price == high, bins).otherwise(inner).cast("int")
+
+
+def price_histogram(ticks: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each symbol's prices in equally wide bins, empty ones included.
 
     A symbol whose prices are all equal has a single bin.
@@ -110,16 +127,13 @@ def price_histogram(ticks: DataFrame, bins: int = 20) -> DataFrame:
     low, high, number = F.col("low"), F.col("high"), F.col("bin_number")
     ranges = ticks.groupBy("symbol").agg(F.min("price").alias("low"), F.max("price").alias("high"))
     bin_count = F.when(low == high, 1).otherwise(bins)
-    bin_of_price = F.when(F.col("price") == high, bin_count).otherwise(
-        whole_quotient((F.col("price") - low) * bins, high - low) + 1
-    )
 
     def edge(index: Column) -> Column:
         return (low + (high - low) * index / bins).cast("double")
 
     return (
         lookup_join(ticks, ranges, ["symbol"])
-        .groupBy("symbol", "low", "high", bin_of_price.cast("int").alias("bin_number"))
+        .groupBy("symbol", "low", "high", _bin_of_price(bins).alias("bin_number"))
         .count()
         .groupBy("symbol", "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct(number, "count"))).alias("counts"))
@@ -157,6 +171,14 @@ def activity_by_hour_of_day(candles: DataFrame) -> DataFrame:
     return wide.toDF("symbol", *[f"h{hour:02d}" for hour in hours]).fillna(0)
 
 
+def _as_panels(rows: DataFrame, bucket: str, **amounts: str) -> DataFrame:
+    """A row for each panel, which shows one column of ``rows`` as its ``amount``."""
+    keys = [name for name in ("filter_id", "symbol") if name in rows.columns]
+    named = [F.col(column).cast(AMOUNT_SUM).alias(panel) for panel, column in amounts.items()]
+    wide = rows.select(*keys, F.col(bucket).alias("bucket"), *named)
+    return wide.unpivot([*keys, "bucket"], list(amounts), "panel", "amount")
+
+
 def dashboard_panels(ticks: DataFrame, now: datetime, featured_symbol: str) -> DataFrame:
     """Every panel as of ``now``, in long form: ``panel``, ``symbol``, ``bucket`` and ``amount``.
 
@@ -167,25 +189,20 @@ def dashboard_panels(ticks: DataFrame, now: datetime, featured_symbol: str) -> D
     featured = minutes.where(F.col("symbol") == featured_symbol)
     latest = _latest_at(ticks, now)
 
-    def panels(rows: DataFrame, bucket: str, **amounts: str) -> DataFrame:
-        named = [F.col(column).cast(AMOUNT_SUM).alias(panel) for panel, column in amounts.items()]
-        wide = rows.select("symbol", F.col(bucket).alias("bucket"), *named)
-        return wide.unpivot(["symbol", "bucket"], list(amounts), "panel", "amount")
-
     parts = [
-        panels(latest, "event_time", current_price="price", current_volume="volume"),
-        panels(
+        _as_panels(latest, "event_time", current_price="price", current_volume="volume"),
+        _as_panels(
             _recent(candles_from_summaries(minutes, 1, 1), now, SERIES_SPAN),
             "window_start",
             price_series="avg_price",
             volume_series="total_volume",
         ),
-        panels(
+        _as_panels(
             _recent(candles_from_summaries(featured, 1, 5), now, CANDLESTICK_SPAN),
             "window_start",
-            **{f"candle_{name}": f"{name}_price" for name in ("open", "close", "high", "low")},
+            **_CANDLE_PANELS,
         ),
-        panels(
+        _as_panels(
             merge_summaries(_recent(minutes, now, ACTIVITY_SPAN), 60),
             "window_start",
             activity="trade_count",
@@ -194,55 +211,98 @@ def dashboard_panels(ticks: DataFrame, now: datetime, featured_symbol: str) -> D
     return reduce(DataFrame.unionByName, parts).select("panel", "symbol", "bucket", "amount")
 
 
-def filter_slices(ticks: DataFrame, filters: DataFrame) -> DataFrame:
-    """Per saved filter and symbol, the count, extremes and last price of the ticks it selects.
+class _Segments:
+    """Ticks with their ``day`` and the ``start`` of their segment of time.
 
     Time is cut at midnights and at all filters' bounds. A filter takes such a segment whole or not
     at all, so the ticks are aggregated once per segment however many filters overlap.
     """
-    day = F.col("day")
-    cuts_by_day = (
-        filters.select(F.explode(F.array("range_start", "range_end")).alias("cut"))
-        .groupBy(F.col("cut").cast("date").alias("day"))
-        .agg(F.collect_set("cut").alias("cuts"))
-    )
-    last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("event_time")))
-    dated = ticks.withColumn("day", F.col("event_time").cast("date"))
-    segments, known = checkpointed_with(
-        lookup_join(dated, cuts_by_day, ["day"], "left")
-        .groupBy(F.coalesce(last_cut, day.cast("timestamp_ntz")).alias("start"), day, "symbol")
-        .agg(
-            F.count("*").alias("tick_count"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            F.max(F.struct(*TICK_ORDER, "price")).alias("last"),
-        ),
-        first_day=F.min(F.unix_date(day)),
-        last_day=F.max(F.unix_date(day)),
-    )
 
-    def day_number(bound: str) -> Column:
-        return F.unix_date(F.col(bound).cast("date"))
+    def __init__(self, ticks: DataFrame, filters: DataFrame) -> None:
+        day, date = F.col("day"), F.col("event_time").cast("date")
+        cuts_by_day = (
+            filters.select(F.explode(F.array("range_start", "range_end")).alias("cut"))
+            .groupBy(F.col("cut").cast("date").alias("day"))
+            .agg(F.collect_set("cut").alias("cuts"))
+        )
+        last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("event_time")))
+        dated = lookup_join(ticks.withColumn("day", date), cuts_by_day, ["day"], "left")
+        self.ticks = dated.withColumn("start", F.coalesce(last_cut, day.cast("timestamp_ntz")))
+
+        days, known = checkpointed_with(
+            ticks.select(date.alias("day")).distinct(),
+            first=F.min(F.unix_date(day)),
+            last=F.max(F.unix_date(day)),
+        )
+        since, until = (F.unix_date(F.col(f"range_{end}").cast("date")) for end in ("start", "end"))
+        first = F.greatest(since, F.lit(known["first"] or 0))
+        last = F.least(until, F.lit(known["last"] or 0))
+        self._filter_days = Lookup(
+            filters.where(first <= last)
+            .withColumn("day", F.explode(F.sequence(first, last)))
+            .withColumn("day", F.date_from_unix_date(day))
+            .join(days, "day", "left_semi")
+        )
 
-    first = F.greatest(day_number("range_start"), F.lit(known["first_day"] or 0))
-    last = F.least(day_number("range_end"), F.lit(known["last_day"] or 0))
-    filter_days = (
-        filters.where(first <= last)
-        .withColumn("day", F.explode(F.sequence(first, last)))
-        .withColumn("day", F.date_from_unix_date(day))
-        .join(segments.select(day).distinct(), "day", "left_semi")
-    )
-    start, takes_all = F.col("start"), F.col("symbols").isNull() | (F.size("symbols") == 0)
-    return (
-        lookup_join(segments, filter_days, ["day"])
-        .where(F.col("range_start").isNull() | (F.col("range_start") <= start))
-        .where(F.col("range_end").isNull() | (start < F.col("range_end")))
-        .where(takes_all | F.array_contains("symbols", F.col("symbol")))
-        .groupBy("filter_id", "symbol")
-        .agg(
-            F.sum("tick_count").alias("tick_count"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-            F.max("last")["price"].alias("last_price"),
+    def by_filter(self, *figures: Column, also_by: Collection[Column] = ()) -> DataFrame:
+        """The ``figures`` of each symbol's segments, once for every filter that selects them."""
+        start, takes_all = F.col("start"), F.col("symbols").isNull() | (F.size("symbols") == 0)
+        reduced = self.ticks.groupBy(*also_by, start, "day", "symbol").agg(*figures)
+        return (
+            self._filter_days.join_to(reduced, ["day"])
+            .where(F.col("range_start").isNull() | (F.col("range_start") <= start))
+            .where(F.col("range_end").isNull() | (start < F.col("range_end")))
+            .where(takes_all | F.array_contains("symbols", F.col("symbol")))
         )
+
+
+def filter_slices(ticks: DataFrame, filters: DataFrame) -> DataFrame:
+    """Per saved filter and symbol, the count, extremes and last price of the ticks it selects."""
+    selected = _Segments(ticks, filters).by_filter(*summary_figures())
+    return selected.groupBy("filter_id", "symbol").agg(
+        F.sum("trade_count").alias("tick_count"),
+        F.min("low_price").alias("min_price"),
+        F.max("high_price").alias("max_price"),
+        F.max("last")["price"].alias("last_price"),
     )
+
+
+def filtered_panels(ticks: DataFrame, filters: DataFrame, panel: str | None = None) -> DataFrame:
+    """Every panel over the ticks of each filter: ``filter_id``, and the long form of the dashboard.
+
+    The filter's symbols and range are the only limits. ``panel`` picks the panels whose names begin
+    with it, such as ``candle`` or ``bin``.
+    """
+    segments, key = _Segments(ticks, filters), ["filter_id", "symbol"]
+    minute = floor_time("event_time", MINUTE).alias("window_start")
+    pieces = segments.by_filter(*summary_figures(of_last=["volume"]), also_by=[minute])
+    minutes = checkpointed(pieces.groupBy("window_start", *key).agg(*merged_figures()))
+
+    def merged(length: timedelta) -> DataFrame:
+        window = floor_time("window_start", length).alias("window_start")
+        return minutes.groupBy(window, *key).agg(*merged_figures())
+
+    whole = checkpointed(minutes.groupBy(key).agg(*merged_figures()))
+    extremes = whole.selectExpr(*key, "low_price AS low", "high_price AS high", "last.event_time")
+    levels = segments.by_filter(F.count("*").alias("ticks"), also_by=[F.col("price")])
+    bin_name = F.concat(F.lit("bin_"), _bin_of_price(HISTOGRAM_BINS)).alias("panel")
+    parts = [
+        _as_panels(whole, "last.event_time", current_price="last.price", current_volume="last.volume"),
+        _as_panels(
+            minutes.select("filter_id", *candle_columns(1)),
+            "window_start",
+            price_series="avg_price",
+            volume_series="total_volume",
+        ),
+        _as_panels(
+            merged(5 * MINUTE).select("filter_id", *candle_columns(5)),
+            "window_start",
+            **_CANDLE_PANELS,
+        ),
+        _as_panels(merged(HOUR), "window_start", activity="trade_count"),
+        lookup_join(levels, extremes, key)
+        .groupBy(*key, bin_name, F.col("event_time").alias("bucket"))
+        .agg(F.sum("ticks").cast(AMOUNT_SUM).alias("amount")),
+    ]
+    rows = reduce(DataFrame.unionByName, parts).where(F.col("panel").startswith(panel or ""))
+    return rows.select("filter_id", "panel", "symbol", "bucket", "amount")

@@ -7,7 +7,7 @@ of its own, because Spark would evaluate it anew in every branch that mentions i
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.strict_json import (
+    allow_repeated_keys,
     if_finite,
     is_absent,
     is_null,
@@ -64,6 +65,7 @@ def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def _with_members(rows: DataFrame, parsed: Column, keys: Iterable[str]) -> DataFrame:
     """Add the ``parsed`` object, and each key's value for :func:`_text` and :func:`_number`."""
+    allow_repeated_keys(rows.sparkSession)
     return (
         rows.withColumn("_object", parsed)
         .withColumns({f"_{key}_text": unquoted(_member(key)) for key in keys})
@@ -102,7 +104,7 @@ def _with_ticker(frames: DataFrame) -> DataFrame:
 
 
 def normalise_frames(frames: DataFrame) -> DataFrame:
-    """Add each frame's ``event_time`` and tick ``message``, or the ``reason`` why it has none.
+    """Add each frame's ``symbol``, ``event_time`` and ``message``, or the ``reason`` it has none.
 
     Absent amounts become 0, and a frame without a time takes ``received_at``. Numbers keep their
     digits on the way into the message.
@@ -134,7 +136,7 @@ def normalise_frames(frames: DataFrame) -> DataFrame:
         .withColumn("timestamp", F.when(is_accepted, millis))
         .withColumn("event_time", from_epoch_millis(F.col("timestamp")))
         .withColumn("message", F.when(is_accepted, _frame_message()))
-        .select(*frames.columns, "reason", "event_time", "message")
+        .select(*frames.columns, "reason", "symbol", "event_time", "message")
     )
 
 
@@ -146,24 +148,15 @@ def _frame_message() -> Column:
     return F.concat(F.btrim(typed, F.lit("}")), *amounts, F.lit("}"))
 
 
-def as_topic_records(normalised: DataFrame, partitions: int) -> DataFrame:
-    """The accepted frames as topic records, dealt over the partitions with their id as offset."""
-    return accepted(normalised).select(
-        F.pmod(F.xxhash64("frame_id"), F.lit(partitions)).alias("partition_id"),
-        F.col("frame_id").alias("log_offset"),
-        F.col("received_at").alias("sent_at"),
-        F.col("message").alias("payload"),
-    )
-
-
-def published_values(records: DataFrame) -> DataFrame:
-    """All nine values of the messages in a topic that :func:`as_topic_records` filled."""
+def published_values(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """All nine values of the messages that the publisher wrote, and ``also`` other columns."""
     schema = (
         "symbol string, price double, timestamp long, event_time string, volume double, "
         "high double, low double, open double, trades long"
     )
-    return records.select("log_offset", F.from_json("payload", schema).alias("message")).select(
-        F.col("log_offset").alias("frame_id"),
+    return records.withColumn("message", F.from_json("payload", schema)).select(
+        "frame_id",
+        *also,
         "message.symbol",
         "message.price",
         F.col("message.timestamp").alias("timestamp_ms"),

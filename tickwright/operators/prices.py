@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tickwright.functions.decimals import exact_mean, percent_change
 from tickwright.functions.times import HOUR, duration, moment
 from tickwright.operators.candles import summarise
+from tickwright.operators.joins import lookup_join
 from tickwright.operators.ordered import as_of, previous, with_place
-from tickwright.schemas import LATEST_PRICES, TICK_ORDER, TICK_VALUES
+from tickwright.schemas import TICK_ORDER, TICK_VALUES
 
 
 def latest_tick() -> Column:
@@ -20,10 +21,31 @@ def latest_tick() -> Column:
     return F.max(F.struct(*TICK_ORDER, "price", "timestamp_ms", "volume"))
 
 
-def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Each symbol's latest tick by ``(event_time, id)``. A task passes on one row per symbol."""
-    latest = ticks.groupBy("symbol").agg(latest_tick().alias("tick"))
-    return latest.select("symbol", "tick.*").select(LATEST_PRICES.columns)
+def _last_moments(
+    ticks: DataFrame, conditions: Iterable[Column], symbols: DataFrame | None = None
+) -> DataFrame:
+    """The ticks at each symbol's last ``event_time`` among those that meet each of ``conditions``.
+
+    The maximum of a struct would sort all ticks. That of a time needs no sort, and leaves only ties.
+    """
+    times = [F.max(F.when(condition, F.col("event_time"))) for condition in conditions]
+    moments = ticks.groupBy("symbol").agg(F.array_distinct(F.array(*times)).alias("times"))
+    if symbols is not None:
+        moments = moments.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    moments = moments.select("symbol", F.explode("times").alias("event_time"))
+    return lookup_join(ticks, moments, ["symbol", "event_time"], "left_semi")
+
+
+def latest_of_few(ticks: DataFrame) -> DataFrame:
+    """Each symbol's latest tick by ``(event_time, id)``, for ticks that are few enough to sort."""
+    others = [name for name in ticks.columns if name not in ("symbol", *TICK_ORDER)]
+    latest = ticks.groupBy("symbol").agg(F.max(F.struct(*TICK_ORDER, *others)).alias("tick"))
+    return latest.select("symbol", "tick.*").select(ticks.columns)
+
+
+def latest_prices(ticks: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+    """The latest tick by ``(event_time, id)`` of each symbol, or of each one in ``symbols``."""
+    return latest_of_few(_last_moments(ticks, [F.lit(True)], symbols)).select(ticks.columns)
 
 
 def latest_price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -70,7 +92,7 @@ def lookback_changes(ticks: DataFrame, now: datetime, hours: Sequence[int]) -> D
         for back in sorted(set(hours))
     ]
     return (
-        ticks.where(known[0])
+        _last_moments(ticks.where(known[0]), known.values())
         .groupBy("symbol")
         .agg(last[0]["price"].alias("current_price"), F.array(*pasts).alias("pasts"))
         .select("symbol", "current_price", F.inline("pasts"))

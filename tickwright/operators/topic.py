@@ -6,9 +6,15 @@ Delivery is at least once: rows that share ``partition_id`` and ``log_offset`` a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.functions.decimals import whole_quotient
+from tickwright.operators.joins import lookup_join
 from tickwright.operators.messages import accepted, decode_messages
 from tickwright.operators.ordered import as_of, previous, running_max, split_evenly, with_running
 from tickwright.schemas import RECORD_KEY, TICK_VALUES
@@ -57,7 +63,10 @@ def day_snapshots(records: DataFrame) -> DataFrame:
 
 
 def missing_ticks(decoded: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The first-sent tick of each symbol and timestamp that the topic has and ``ticks`` lacks."""
+    """The first-sent tick of each symbol and timestamp that the topic has and ``ticks`` lacks.
+
+    Each keeps the key and time of its record, so that the consumer does not store it again.
+    """
     identity = ["timestamp_ms", "symbol"]
     first_sent = F.min(F.struct(*_SENDING_ORDER, "price", "event_time", "volume"))
     return (
@@ -67,14 +76,69 @@ def missing_ticks(decoded: DataFrame, ticks: DataFrame) -> DataFrame:
         .join(ticks.select(identity).distinct().withColumn("stored", F.lit(True)), identity, "left")
         .where(F.col("stored").isNull())
         .select(*identity, "tick.*")
-        .select(*TICK_VALUES)
+        .select(*TICK_VALUES, *_SENDING_ORDER)
     )
 
 
+def end_offsets(records: DataFrame) -> DataFrame:
+    """Each ``partition_id`` with its ``end_offset``, at which its next record would go."""
+    return records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("end_offset"))
+
+
 def end_offset_total(records: DataFrame) -> DataFrame:
     """One row with ``total``: the sum of all partitions' end offsets."""
-    ends = records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("end_offset"))
-    return ends.agg(F.coalesce(F.sum("end_offset"), F.lit(0)).alias("total"))
+    return end_offsets(records).agg(F.coalesce(F.sum("end_offset"), F.lit(0)).alias("total"))
+
+
+def at_next_offsets(messages: DataFrame, ends: Sequence[int]) -> tuple[DataFrame, list[int]]:
+    """Deal messages in turn to the partitions with the given end offsets; also return the new ends.
+
+    Counting the rows of each input split numbers them all without a shuffle. ``messages`` are read
+    twice and must keep their splits, as cached or checkpointed rows do.
+    """
+
+    def pick(numbers: Sequence[int], index: Column) -> Column:
+        return F.from_json(F.lit(json.dumps(numbers)), "array<long>")[index.cast("int")]
+
+    split, count, first = F.spark_partition_id(), len(ends), ends.index(min(ends))
+    sizes = dict(messages.groupBy(split).count().collect())
+    before = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    # The low 33 bits of this id count the rows of a split.
+    turn = pick(before, split) + F.monotonically_increasing_id() % 2**33
+    partition = (F.col("turn") + first) % count
+    offset = pick(ends, partition) + whole_quotient(F.col("turn"), count)
+    placed = {"partition_id": partition, "log_offset": offset}
+    added = [len(range((number - first) % count, before[-1], count)) for number in range(count)]
+    records = messages.withColumn("turn", turn).withColumns(placed).drop("turn")
+    return records, [end + more for end, more in zip(ends, added)]
+
+
+def start_offsets(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``start_offset`` of each group in each partition. Without a row, it is the beginning.
+
+    That is the group's last commit there, even a rewind. Where it has none, it starts after what the
+    partition held at the time of the group's last commit anywhere.
+    """
+    reader = ["group_name", "partition_id"]
+    last = F.max(F.struct("committed_at", "commit_id", "committed_offset"))
+    committed = commits.groupBy(reader).agg(last["committed_offset"].alias("committed"))
+
+    # Each group is paired with the days that the topic covers, and so with a record at most once.
+    dated = records.select(*_SENDING_ORDER, F.col("sent_at").cast("date").alias("day"))
+    days = dated.select("day", F.isnotnull("day").alias("any")).distinct()
+    stops = commits.groupBy("group_name").agg(F.max("committed_at").alias("stopped_at"))
+    group_days = lookup_join(days, stops.withColumn("any", F.lit(True)), ["any"])
+    stop_day = F.col("stopped_at").cast("date")
+    daily_ends = dated.groupBy("day", "partition_id").agg(F.max("log_offset").alias("log_offset"))
+    earlier = lookup_join(daily_ends, group_days.where(F.col("day") < stop_day), ["day"])
+    that_day = lookup_join(dated, group_days.where(F.col("day") == stop_day), ["day"])
+    passed = (
+        earlier.unionByName(that_day.where("sent_at <= stopped_at").drop("sent_at"))
+        .groupBy(reader)
+        .agg((F.max("log_offset") + 1).alias("passed"))
+    )
+    start = F.coalesce("committed", "passed").alias("start_offset")
+    return committed.join(passed, reader, "full").select(*reader, start)
 
 
 def partition_health(records: DataFrame) -> DataFrame:

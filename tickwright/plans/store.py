@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.decimals import AMOUNT
 from tickwright.operators.monitoring import stage_total
 from tickwright.operators.quality import enforce_constraints
 from tickwright.operators.topic import end_offset_total
@@ -16,7 +18,6 @@ from tickwright.plans.candles import refresh_latest
 from tickwright.schemas import (
     REFUSED_ROWS,
     STORED_CANDLES,
-    TICK_VALUES,
     TICKER_FRAMES,
     TICKS,
     TOPIC_RECORDS,
@@ -30,7 +31,7 @@ from tickwright.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
 
-_INITIAL_LOAD = Batch("initial load", 0)
+_INITIAL_LOAD = Batch("initial-load", 0)
 _FLOW_FIGURES = "total long, newest_at timestamp_ntz"
 
 
@@ -38,11 +39,14 @@ def create_store(
     store: PriceStore,
     ticks: DataFrame | None = None,
     candles: Mapping[int, DataFrame] | None = None,
+    database: str = "default",
 ) -> dict[str, int]:
-    """Create the store's tables unless they exist, load existing rows once and register SQL views.
+    """Create the store's tables unless they exist, load existing rows once and name them for SQL.
 
-    ``candles`` maps each interval to its existing rows. Rows that break a constraint go to a table
-    named ``refused_<table>``. Returns the number of rows loaded, by table.
+    ``candles`` maps each interval to its existing rows. Their sums keep their types until a candle
+    job first writes to the table and widens them. Rows that break a constraint go to a table named
+    ``refused_<table>``. The tables are named in the catalog's ``database``.
+    Returns the number of rows loaded, by table.
     """
 
     def load_ticks() -> int:
@@ -54,9 +58,12 @@ def create_store(
     actions = {store.ticks.name: load_ticks}
     for minutes, rows in {**dict.fromkeys(CANDLE_INTERVALS), **(candles or {})}.items():
         table = store.candles(minutes)
+        is_narrow = rows is not None and rows.schema["total_volume"].dataType == AMOUNT
+        if is_narrow and not table.periods():
+            table = store.table(replace(table.layout, fields=STORED_CANDLES[1].fields))
         actions[table.name] = partial(_load_once, store, table, rows)
     loaded = run_together(store.spark, actions)
-    store.register_views()
+    store.register_in_catalog(database)
     return loaded
 
 
@@ -66,8 +73,8 @@ def refused_rows(store: PriceStore, table: Table) -> Table:
 
 
 def _load_once(store: PriceStore, table: Table, rows: DataFrame | None) -> int:
+    table.create()
     if rows is None or table.has_applied(_INITIAL_LOAD):
-        table.create()
         return 0
     unique_keys = dict.fromkeys([("id",), table.layout.key])
     taken, refused = enforce_constraints(rows, table.read(), table.layout, list(unique_keys))
@@ -76,15 +83,16 @@ def _load_once(store: PriceStore, table: Table, rows: DataFrame | None) -> int:
     return table.append(taken, _INITIAL_LOAD).count
 
 
-def describe_store(store: PriceStore) -> DataFrame:
-    """One row per table and column: whether it is required, and how many rows have a value."""
-    tables = [store.ticks, *map(store.candles, store.candle_intervals())]
-    parts = [_describe(table, table.layout.columns) for table in tables]
-    parts.append(_describe(store.latest_prices, TICK_VALUES))
+def describe_store(store: PriceStore, database: str = "default") -> DataFrame:
+    """One row per table and column that SQL sees: whether it is required, and how many rows fill it."""
+    parts = [
+        _describe(table, store.spark.table(f"{database}.{table.name}"))
+        for table in store.main_tables()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _describe(table: Table, columns: Sequence[str]) -> DataFrame:
+def _describe(table: Table, rows: DataFrame) -> DataFrame:
     described = [
         F.struct(
             F.lit(table.name).alias("table_name"),
@@ -93,9 +101,9 @@ def _describe(table: Table, columns: Sequence[str]) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count(name).alias("filled_count"),
         )
-        for name in columns
+        for name in rows.columns
     ]
-    return table.read().agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
 def check_data_flow(

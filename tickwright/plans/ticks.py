@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.functions.times import covering_ranges
 from tickwright.operators.messages import (
+    accepted,
     decode_messages,
     encode_ticks,
     normalise_frames,
@@ -22,17 +25,19 @@ from tickwright.operators.topic import missing_ticks
 from tickwright.schemas import (
     CLEAN_TICKS,
     DEDUPLICATED_TICKS,
+    DELIVERED_TICKS,
     QUARANTINED_TICKS,
     REJECTED_MESSAGES,
     TICK_ARCHIVE,
     TICK_VALUES,
     TICKS,
 )
-from tickwright.session import checkpointed_with, no_rows, run_together
+from tickwright.session import checkpointed, no_rows, run_together
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Table, Written
 
 _DAYS_PER_MONTH = 30
+_MILLIS_PER_DAY = 86_400_000
 _FILE_ROWS = "table_name string, event_date date, file_path string, file_size long"
 
 
@@ -60,6 +65,11 @@ def export_messages(ticks: DataFrame, folder: str) -> DataFrame:
     return messages
 
 
+def dump_payloads(records: DataFrame, folder: str) -> None:
+    """Write the payload of every delivery, unchanged, as a line of text, if it fits on one."""
+    records.select("payload").where(~F.col("payload").rlike(r"[\r\n]")).write.text(folder)
+
+
 def validate_ticks(ticks: DataFrame, store: PriceStore) -> dict[str, int]:
     """Write each tick to the clean or the quarantine table, and count the breaches of each rule."""
     check_columns(ticks, TICKS)
@@ -85,24 +95,28 @@ def write_deduplicated(ticks: DataFrame, store: PriceStore) -> Written:
 def replay_topic(records: DataFrame, store: PriceStore) -> Written:
     """Append the topic's ticks that the tick table lacks, and record the rejected messages.
 
-    A topic reaches back far less than the table, so only ticks in its range of times are compared.
+    A topic reaches back far less than the table, so only ticks near its times are compared.
     """
-    millis = F.when(F.col("reason").isNull(), F.col("timestamp_ms"))
-    decoded, span = checkpointed_with(
-        without_accepted_payloads(decode_messages(records)), first=F.min(millis), last=F.max(millis)
-    )
-    stored = store.ticks.read().where(F.col("timestamp_ms").between(span["first"], span["last"]))
+    decoded = checkpointed(without_accepted_payloads(decode_messages(records)))
+    table, millis = store.table(DELIVERED_TICKS).settled(), F.col("timestamp_ms")
+    spans = covering_ranges(accepted(decoded), "timestamp_ms", _day_of(millis))
+    stored = table.read().where(reduce(or_, (millis.between(*ends) for ends in spans), F.lit(False)))
     rejects = rejected(decoded).select(REJECTED_MESSAGES.columns).distinct()
     written = run_together(
         store.spark,
         {
-            "ticks": lambda: store.ticks.append(missing_ticks(decoded, stored)),
+            "ticks": lambda: table.append(missing_ticks(decoded, stored)),
             "rejects": lambda: store.table(REJECTED_MESSAGES).insert_missing(rejects),
         },
     )
     return written["ticks"]
 
 
+def _day_of(millis: Column) -> Column:
+    """The day of an epoch time. All days that are centuries away from 1970 count as one."""
+    return F.greatest(F.lit(-100_000), F.least(F.floor(millis / _MILLIS_PER_DAY), F.lit(100_000)))
+
+
 def archive_days(ticks: DataFrame, store: PriceStore) -> DataFrame:
     """Archive whole days of ticks, replacing those days, and return what each day then holds.
 

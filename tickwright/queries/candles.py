@@ -19,6 +19,7 @@ from tickwright.schemas import (
     TICKS,
     TOPIC_RECORDS,
 )
+from tickwright.session import checkpointed
 from tickwright.sources.inputs import read_input, stream_input
 from tickwright.sources.store import PriceStore
 from tickwright.streaming.candles import run_flow, start_candle_service, start_topic_candles
@@ -88,7 +89,7 @@ def candles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _working_copy(spark, data_dir, 1)
     table = store.candles(1)
     last_old_id = table.last_id()
-    old_keys = table.read().select(*CANDLE_KEY).distinct().withColumn("was_stored", F.lit(True))
+    old_keys = checkpointed(table.read().select(*CANDLE_KEY, F.lit(True).alias("was_stored")).distinct())
     jobs.upsert_candles(read_input(spark, data_dir, TICKS), store, 1)
     outcome = (
         F.when(F.col("id") <= last_old_id, "kept")

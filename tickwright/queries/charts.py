@@ -35,6 +35,12 @@ def dashboard_filter_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.filter_slices(read_input(spark, data_dir, TICKS), filters)
 
 
+def dashboard_filtered_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the dashboard under each saved filter."""
+    filters = read_input(spark, data_dir, DASHBOARD_FILTERS)
+    return charts.filtered_panels(read_input(spark, data_dir, TICKS), filters)
+
+
 def chart_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Big-number tiles: each symbol's price as dollar text, with the last hour's trend."""
     return charts.current_price_tiles(*_rows_and_now(spark, data_dir, TICKS))

@@ -105,3 +105,33 @@ _HOUR_COLUMNS = ", ".join(
 )
 
 CHART_ACTIVITY_MATRIX = f"SELECT symbol, {_HOUR_COLUMNS} FROM stored_candles_1min GROUP BY 1"
+
+DASHBOARD_FILTERED_PANELS = f"""
+WITH chosen AS (
+    SELECT filter_id, ticks.*, min(price) OVER own AS low, max(price) OVER own AS high,
+           max(event_time) OVER own AS newest
+    FROM dashboard_filters, ticks
+    WHERE coalesce(event_time >= range_start, true) AND coalesce(event_time < range_end, true)
+      AND (coalesce(len(symbols), 0) = 0 OR list_contains(symbols, symbol))
+    WINDOW own AS (PARTITION BY filter_id, symbol)),
+placed AS (
+    SELECT *, unnest(['current_price', 'current_volume']) AS panel, newest AS bucket FROM chosen
+    UNION ALL
+    SELECT *, 'bin_' || coalesce(1 + {units("price - low")} * 20 // nullif({units("high - low")}, 0)
+                                   - (price = high)::INT, 1), newest FROM chosen
+    UNION ALL
+    SELECT *, unnest(['price_series', 'volume_series']), date_trunc('minute', event_time) FROM chosen
+    UNION ALL
+    SELECT *, unnest(['candle_open', 'candle_close', 'candle_high', 'candle_low']),
+           time_bucket(INTERVAL 5 MINUTE, event_time) FROM chosen
+    UNION ALL
+    SELECT *, 'activity', date_trunc('hour', event_time) FROM chosen)
+SELECT filter_id, panel, symbol, bucket,
+       (CASE WHEN panel IN ('current_price', 'candle_close') THEN last(price ORDER BY event_time, id)
+             WHEN panel = 'current_volume' THEN last(volume ORDER BY event_time, id)
+             WHEN panel = 'candle_open' THEN first(price ORDER BY event_time, id)
+             WHEN panel = 'candle_high' THEN max(price) WHEN panel = 'candle_low' THEN min(price)
+             WHEN panel = 'price_series' THEN {mean("price")}
+             WHEN panel = 'volume_series' THEN sum(volume)
+             ELSE count(*) END)::DECIMAL(30, 8) AS amount
+FROM placed GROUP BY filter_id, panel, symbol, bucket"""

@@ -18,6 +18,19 @@ GROUP BY 1"""
 
 STORE_TICK_STREAM = f"SELECT partition_id, log_offset, {TICK_VALUES} FROM {VALID_RECORDS}"
 
+DATABASE_TICK_INSERT = f"SELECT {TICK_VALUES} FROM {VALID_RECORDS}"
+
+CONSUMER_GROUP_TAKEOVER = f"""
+SELECT group_name, partition_id, log_offset, {TICK_VALUES}
+FROM (SELECT group_name, max(committed_at) AS stopped_at FROM offset_commits GROUP BY 1) g,
+     {VALID_RECORDS} r
+WHERE log_offset >= coalesce(
+    (SELECT last(committed_offset ORDER BY committed_at, commit_id) FROM offset_commits c
+     WHERE c.group_name = g.group_name AND c.partition_id = r.partition_id),
+    (SELECT max(t.log_offset) + 1 FROM topic_records t
+     WHERE t.partition_id = r.partition_id AND t.sent_at <= g.stopped_at),
+    log_offset)"""
+
 REPLAY_TOPIC_INTO_TICKS = f"""
 SELECT {TICK_VALUES} FROM {VALID_RECORDS} ANTI JOIN ticks USING (symbol, timestamp_ms)
 QUALIFY row_number() OVER (

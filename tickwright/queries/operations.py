@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,9 @@ def _stored_candles(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
 def create_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store from the recorded ticks and candles, and return a description of it."""
     store = PriceStore.scratch(spark)
-    create_store(store, read_input(spark, data_dir, TICKS), _stored_candles(spark, data_dir))
-    return describe_store(store)
+    ticks, database = read_input(spark, data_dir, TICKS), f"store_{uuid.uuid4().hex}"
+    create_store(store, ticks, _stored_candles(spark, data_dir), database)
+    return describe_store(store, database)
 
 
 def data_flow_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

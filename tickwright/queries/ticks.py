@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import DAY, floor_moment
+from tickwright.functions.times import DAY, floor_moment, shifted
 from tickwright.operators import ticks as selection
+from tickwright.plans.candles import expire_ticks
 from tickwright.plans.ticks import archive_days, export_range, validate_ticks, write_deduplicated
 from tickwright.queries import FEATURED_SYMBOL
 from tickwright.schemas import (
     DISTINCT_TICKS,
     LATE_TICKS,
     QUARANTINED_TICKS,
+    STORED_CANDLES,
     SUBSCRIPTIONS,
     TICK_ORDER,
     TICK_VALUES,
@@ -80,6 +83,33 @@ def tick_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_days(read_input(spark, data_dir, TICKS), PriceStore.scratch(spark))
 
 
+def tick_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire the ticks before yesterday in a working copy, and tell what each symbol's days keep."""
+    ticks, store = read_input(spark, data_dir, TICKS), PriceStore.scratch(spark)
+    store.ticks.append(ticks, regroup=False)
+    for minutes, layout in STORED_CANDLES.items():
+        store.candles(minutes).append(read_input(spark, data_dir, layout), regroup=False)
+    added = expire_ticks(store, shifted(floor_moment(selection.newest_time(ticks), DAY), -DAY))
+
+    def by_day(rows: DataFrame, time: str, *counts: str) -> DataFrame:
+        return rows.selectExpr("symbol", f"CAST({time} AS DATE) AS event_date", *counts)
+
+    parts = [
+        by_day(ticks, "event_time", "1 AS deleted_count"),
+        by_day(store.ticks.read(), "event_time", "-1 AS deleted_count", "1 AS kept_count"),
+    ]
+    for minutes, candles in added.items():
+        counts = f"1 AS added_{minutes}min", f"trade_count AS covered_{minutes}min"
+        parts.append(by_day(candles.read(), "window_start", *counts))
+    names = ["kept_count", "deleted_count"]
+    names += [f"{figure}_{minutes}min" for figure in ("added", "covered") for minutes in added]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("symbol", "event_date")
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+    )
+
+
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks, and return each distinct one that arrived in time."""
     store = PriceStore.scratch(spark)

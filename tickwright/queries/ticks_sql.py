@@ -58,3 +58,24 @@ SELECT id, symbol, event_time, created_at,
        (epoch_us(created_at) - epoch_us(event_time)) // 1000000 AS delay_seconds,
        date_trunc('minute', event_time) AS window_start
 FROM ticks WHERE created_at > event_time + INTERVAL 10 MINUTE"""
+
+TICK_RETENTION = f"""
+WITH marked AS (
+    SELECT symbol, event_time::DATE AS event_date,
+           event_time < date_trunc('day', {NOW}) - INTERVAL 1 DAY AS is_old,
+           row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, id DESC) = 1 AS is_latest,
+           time_bucket(INTERVAL 1 MINUTE, event_time) AS start_1,
+           time_bucket(INTERVAL 5 MINUTE, event_time) AS start_5
+    FROM ticks),
+lacking AS (
+    SELECT *, is_old AND NOT EXISTS (FROM stored_candles_1min c
+                  WHERE c.symbol = m.symbol AND c.window_start = start_1) AS lacks_1,
+              is_old AND NOT EXISTS (FROM stored_candles_5min c
+                  WHERE c.symbol = m.symbol AND c.window_start = start_5) AS lacks_5
+    FROM marked m)
+SELECT symbol, event_date, count(*) FILTER (is_latest OR NOT is_old) AS kept_count,
+       count(*) FILTER (is_old AND NOT is_latest) AS deleted_count,
+       count(DISTINCT start_1) FILTER (lacks_1) AS added_1min,
+       count(DISTINCT start_5) FILTER (lacks_5) AS added_5min,
+       count(*) FILTER (lacks_1) AS covered_1min, count(*) FILTER (lacks_5) AS covered_5min
+FROM lacking GROUP BY ALL"""

@@ -48,7 +48,8 @@ class Layout:
     """A table's columns, the key that merges go by, and the time that partitions its files.
 
     In a ``serial`` table, rows that are written without an ``id`` get an unused one. With
-    ``period_hours`` a table's partitions have that length whatever the session says.
+    ``period_hours`` a table's partitions have that length whatever the session says. Rows that
+    differ in a ``clustered_by`` column are kept apart within a partition, so a filter skips the rest.
     """
 
     name: str
@@ -57,6 +58,7 @@ class Layout:
     time_column: str | None = None
     serial: bool = False
     period_hours: int | None = None
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -148,11 +150,31 @@ DASHBOARD_FILTERS = Layout(
 
 # Ticks and what is set aside on the way to them
 
+# The topic as the publisher writes it: each record with the frame that it was made from.
+PUBLISHED_RECORDS = TOPIC_RECORDS.named("topic_records", *_optional(frame_id=_LONG))
 # The tick table as the consumer sees it: each tick with the record that delivered it.
-DELIVERED_TICKS = replace(
-    TICKS.named("ticks", *_optional(partition_id=_LONG, log_offset=_LONG, sent_at=_TIME)),
+_DELIVERY = _optional(partition_id=_LONG, log_offset=_LONG, sent_at=_TIME)
+DELIVERED_TICKS = replace(TICKS.named("ticks", *_DELIVERY, *_optional(frame_id=_LONG)), key=RECORD_KEY)
+# A database's tick table has no place for the record, so ticks pass through this table first.
+TICK_INBOX = Layout(
+    "tick_inbox",
+    _required(partition_id=_LONG, log_offset=_LONG, sent_at=_TIME)
+    + _TICK_FIELDS
+    + _required(pending=IntegerType()),
     key=RECORD_KEY,
+    time_column="sent_at",
+)
+GROUP_TICKS = replace(
+    TICKS.named("group_ticks", *_required(group_name=_TEXT), *_DELIVERY),
+    key=("group_name", *RECORD_KEY),
+    clustered_by=("group_name",),
 )
+GROUP_REJECTS = replace(
+    TOPIC_RECORDS.named("group_rejects", *_required(group_name=_TEXT, reason=_TEXT)),
+    key=GROUP_TICKS.key,
+)
+GROUP_COMMITS = replace(OFFSET_COMMITS, name="group_commits", key=("group_name", "partition_id"))
+REJECTED_LINES = Layout("rejected_lines", _required(file=_TEXT, payload=_TEXT, reason=_TEXT))
 REJECTED_FRAMES = TICKER_FRAMES.named("rejected_frames", *_required(reason=_TEXT))
 REJECTED_MESSAGES = TOPIC_RECORDS.named("rejected_messages", *_required(reason=_TEXT))
 REFUSED_ROWS = Layout("refused_rows", _required(reason=_TEXT, row_json=_TEXT))
@@ -193,9 +215,10 @@ CANDLE_SUMMARIES = Layout(
     key=CANDLE_KEY,
     time_column="window_start",
 )
-# The tick's id is kept so that a later merge can break a tie in event time.
-LATEST_PRICES = Layout("latest_prices", _TICK_FIELDS + _required(id=_LONG), key=("symbol",))
-LIVE_PRICES = LATEST_PRICES.named("live_prices", *_required(tick_count=_LONG))
+LATEST_PRICES = Layout("latest_prices", _TICK_FIELDS, key=("symbol",))
+# The jobs keep each latest tick's id for themselves, so that a merge can break a tie in event time.
+LATEST_TICKS = LATEST_PRICES.named("latest_ticks", *_required(id=_LONG))
+LIVE_PRICES = LATEST_TICKS.named("live_prices", *_required(tick_count=_LONG))
 
 # Dashboards, alerts and monitoring
 
@@ -225,10 +248,12 @@ NOTIFICATIONS = Layout(
     time_column="event_time",
 )
 CROSSINGS = NOTIFICATIONS.named("crossings", *_optional(previous_price=AMOUNT))
-HELD_TICKS = Layout(
-    "held_ticks",
-    _required(id=_LONG, symbol=_TEXT, event_time=_TIME, price=AMOUNT, judged=BooleanType()),
+WATCHED_TICKS = Layout(
+    "watched_ticks",
+    _required(id=_LONG, symbol=_TEXT, event_time=_TIME, price=AMOUNT),
+    time_column="event_time",
 )
+JUDGED_TICKS = Layout("judged_ticks", WATCHED_TICKS.fields + _required(judged_until=_TIME))
 FEED_SESSIONS = Layout(
     "feed_sessions",
     _required(symbol=_TEXT, first_event_time=_TIME, last_event_time=_TIME, tick_count=_LONG),

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from contextlib import closing
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tickwright.functions.times import in_range
+from tickwright.functions.times import EPOCH, MICROSECOND, in_range, shifted
 from tickwright.schemas import Layout
 from tickwright.session import settings_under
 
@@ -24,6 +26,15 @@ SETTINGS_PREFIX = "spark.tickwright.jdbc."
 PASSWORD_VARIABLE = "TICKWRIGHT_JDBC_PASSWORD"
 
 _SQL_TYPES = {"string": "VARCHAR(255)", "timestamp_ntz": "TIMESTAMP"}
+# The SQL states by which Derby, PostgreSQL, MySQL and SQL Server, and Db2 say that a table is missing.
+_NO_SUCH_TABLE = {"42X05", "42Y07", "42P01", "42S02", "S0002", "42704"}
+_DERBY_DROPPED = "08006"
+# Writing tasks take turns under a table lock, which is far quicker than a lock for every row.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
 
 
 class DatabaseWriteError(RuntimeError):
@@ -34,7 +45,7 @@ class DatabaseWriteError(RuntimeError):
 class Database:
     """A database and how to connect to it. At most ``connections`` tasks use it at a time.
 
-    ``table_names`` maps the library's table names to those of an existing schema.
+    ``table_names`` and ``column_names`` map the library's names to those of an existing schema.
     """
 
     spark: SparkSession
@@ -43,12 +54,14 @@ class Database:
     credentials: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     table_names: dict[str, str] = field(default_factory=dict)
+    column_names: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database in ``spark.tickwright.jdbc.{url,driver,user,connections,table.<name>}``.
+        """The database in ``spark.tickwright.jdbc.{url,driver,user,connections}``.
 
-        The password is read from the environment variable ``TICKWRIGHT_JDBC_PASSWORD``.
+        Settings ``table.<name>`` and ``column.<name>`` under the same prefix give other names. The
+        password is read from the environment variable ``TICKWRIGHT_JDBC_PASSWORD``.
         """
         settings = settings_under(spark, SETTINGS_PREFIX)
         if not {"url", "driver"} <= settings.keys():
@@ -61,81 +74,132 @@ class Database:
             credentials={name: value for name, value in given.items() if value},
             connections=int(settings.get("connections", cls.connections)),
             table_names=settings_under(spark, f"{SETTINGS_PREFIX}table."),
+            column_names=settings_under(spark, f"{SETTINGS_PREFIX}column."),
         )
 
+    @classmethod
+    @contextmanager
+    def embedded(cls, spark: SparkSession, **column_names: str) -> Iterator[Database]:
+        """An empty database for trying jobs out. It lives in the JVM of a ``local[n]`` session."""
+        for name, value in _DERBY_PROPERTIES.items():
+            spark.sparkContext._jvm.java.lang.System.setProperty(name, value)
+        url, driver = f"jdbc:derby:memory:{uuid.uuid4().hex}", "iapi.jdbc.AutoloadedDriver"
+        database = cls(spark, f"{url};create=true", f"org.apache.derby.{driver}", connections=4)
+        database.execute()
+        try:
+            yield replace(database, column_names=column_names)
+        finally:
+            replace(database, url=f"{url};drop=true")._succeeds([], {_DERBY_DROPPED})
+
     def create_table(self, layout: Layout, also_indexed: Sequence[str] = ()) -> None:
         """Create a table that is unique on its key and indexed by time, unless it exists."""
-        table, key = self._table(layout), list(layout.key)
-        if self._exists(table):
+        table, key = self.table(layout), list(map(self.column, layout.key))
+        if self._succeeds([f"SELECT 1 FROM {table} WHERE 1 = 0"], _NO_SUCH_TABLE):
             return
-        columns = [_definition(column, layout.serial) for column in layout.fields]
-        if "symbol" in key and self.url.startswith("jdbc:derby:"):
+        columns = [f"{self.column(f.name)} {_definition(f, layout.serial)}" for f in layout.fields]
+        if "symbol" in layout.key and self.url.startswith("jdbc:derby:"):
             # Derby ignores trailing spaces when it compares text, but symbols differ by them.
-            columns.append("symbol_length INT GENERATED ALWAYS AS (LENGTH(symbol))")
+            length = f"LENGTH({self.column('symbol')})"
+            columns.append(f"symbol_length INT GENERATED ALWAYS AS ({length})")
             key.append("symbol_length")
         create = f"CREATE TABLE {table} ({', '.join(columns)}, UNIQUE ({', '.join(key)}))"
         indexes = [
             f"CREATE INDEX {table.rpartition('.')[2]}_by_{column} ON {table} ({column})"
-            for column in (layout.time_column, *also_indexed)
+            for column in map(self.column, (layout.time_column, *also_indexed))
         ]
         self.execute(create, *indexes)
 
     def read(
-        self, layout: Layout, start: datetime, end: datetime, columns: Sequence[str] = ()
+        self,
+        layout: Layout,
+        start: datetime | None = None,
+        end: datetime | None = None,
+        columns: Sequence[str] = (),
     ) -> DataFrame:
-        """The rows with ``start <= time < end``. Each task asks the database for one slice."""
-        reader = self.spark.read.format("jdbc").options(**self._options(layout))
-        table = reader.options(preferTimestampNTZ=True, fetchsize=10_000).load()
+        """The rows with ``start <= time < end``, or all. Each task asks for one slice of the time."""
+        time = self.column(layout.time_column)
+        if start is None or end is None:
+            first, last = self._figures(layout, f"MIN({time}) AS low, MAX({time}) AS high")
+            start, end = start or first or EPOCH, end or shifted(last or EPOCH, MICROSECOND)
+        table = self._load(self.table(layout))
         cuts = [start + (end - start) * part / self.connections for part in range(self.connections)]
         ranges = pairwise([*cuts, end])
-        slices = [table.where(in_range(layout.time_column, *ends)) for ends in ranges]
+        slices = [table.where(in_range(time, *ends)) for ends in ranges]
         typed = [
-            F.col(name).cast(layout.schema[name].dataType).alias(name)
+            F.col(self.column(name)).cast(layout.schema[name].dataType).alias(name)
             for name in columns or layout.columns
         ]
         return reduce(DataFrame.union, slices).select(typed)
 
+    def count(self, layout: Layout) -> int:
+        """The number of rows in a table, as the database counts them."""
+        return self._figures(layout, "COUNT(*) AS total")[0]
+
     def append(self, layout: Layout, rows: DataFrame) -> None:
         """Insert rows in batches; raise :class:`DatabaseWriteError` if any is refused."""
-        writer = rows.write.format("jdbc").options(**self._options(layout)).mode("append")
+        rows = rows.toDF(*map(self.column, rows.columns))
+        writer = rows.write.format("jdbc").options(**self._options(self.table(layout))).mode("append")
         try:
             writer.options(numPartitions=self.connections, batchsize=10_000).save()
         except (Py4JJavaError, PySparkException) as error:
             raise DatabaseWriteError(f"writing to table {layout.name} failed") from error
 
     def execute(self, *statements: str) -> None:
-        """Run SQL that Spark has no writer for, such as DDL or the refresh of a view."""
+        """Run SQL that Spark has no writer for, such as DDL, in one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    with closing(connection.createStatement()) as statement:
+                        statement.execute(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def table(self, layout: Layout) -> str:
+        """The name that a table has in the database."""
+        return self.table_names.get(layout.name, layout.name)
+
+    def column(self, name: str) -> str:
+        """The name that a column has in the database."""
+        return self.column_names.get(name, name)
+
+    def _connect(self) -> JavaObject:
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         for name, value in self.credentials.items():
             properties.setProperty(name, value)
         loader = java.lang.Thread.currentThread().getContextClassLoader()
-        connector = loader.loadClass(self.driver_class).newInstance()
-        with closing(connector.connect(self.url, properties)) as connection:
-            for sql in statements:
-                with closing(connection.createStatement()) as statement:
-                    statement.execute(sql)
-
-    def _table(self, layout: Layout) -> str:
-        return self.table_names.get(layout.name, layout.name)
+        return loader.loadClass(self.driver_class).newInstance().connect(self.url, properties)
 
-    def _exists(self, table: str) -> bool:
+    def _succeeds(self, statements: Sequence[str], expected_states: set[str]) -> bool:
         try:
-            self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-        except Py4JJavaError:
+            self.execute(*statements)
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            if "getSQLState" not in dir(cause) or cause.getSQLState() not in expected_states:
+                raise
             return False
         return True
 
-    def _options(self, layout: Layout) -> dict[str, str]:
-        options = {"url": self.url, "driver": self.driver_class, "dbtable": self._table(layout)}
-        return options | self.credentials
+    def _figures(self, layout: Layout, aggregates: str) -> Row:
+        return self._load(f"(SELECT {aggregates} FROM {self.table(layout)}) figures").collect()[0]
+
+    def _load(self, table: str) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(**self._options(table))
+        return reader.options(preferTimestampNTZ=True, fetchsize=10_000).load()
+
+    def _options(self, table: str) -> dict[str, str]:
+        return {"url": self.url, "driver": self.driver_class, "dbtable": table} | self.credentials
 
 
 def _definition(column: StructField, serial: bool) -> str:
     kind = column.dataType.simpleString()
-    words = [column.name, _SQL_TYPES.get(kind, kind)]
+    words = [_SQL_TYPES.get(kind, kind)]
     if not column.nullable:
         words.append("NOT NULL")
+    if column.name == "created_at":
+        words.append("DEFAULT CURRENT_TIMESTAMP")
     if serial and column.name == "id":
         words.append("GENERATED BY DEFAULT AS IDENTITY")
     return " ".join(words)

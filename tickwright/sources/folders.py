@@ -28,6 +28,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        parent = copy(self)
+        parent.path = self._files.makeQualified(self._location).getParent().toString().rstrip("/")
+        return parent
+
     @property
     def uri(self) -> str:
         """The full address, with the scheme of the file system."""
@@ -40,28 +46,17 @@ class Folder:
         return self._files.isFile(self._location)
 
     def child_names(self) -> list[str]:
-        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
+        """The sorted names that Spark would read here: none that is hidden, none if it is missing."""
+        children = self._files.listStatus(self._location) if self.exists() else []
+        names = (status.getPath().getName() for status in children)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make(self) -> None:
         self._files.mkdirs(self._location)
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Write a new file; it is an error if one exists."""
-        stream = self._files.create(self._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
     def move_to(self, target: Folder) -> None:
-        """Rename this folder in one step, unless ``target`` exists."""
+        """Rename this file or folder in one step, unless ``target`` exists."""
+        self._files.mkdirs(target._location.getParent())
         moved = not target.exists() and self._files.rename(self._location, target._location)
         # If the target appears between the check and the rename, Hadoop moves the folder into it.
         if not moved or (target / self.name).exists():

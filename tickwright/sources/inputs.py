@@ -15,7 +15,7 @@ from tickwright.functions.times import in_range
 from tickwright.schemas import STORED_CANDLES, TICKER_FRAMES, TOPIC_RECORDS, Layout, candle_layout
 from tickwright.sources.folders import Folder
 from tickwright.sources.kafka import KafkaTopic, is_kafka
-from tickwright.sources.tables import Table
+from tickwright.sources.tables import Table, stream_options
 
 # Candles that the library wrote have wider sums than recorded ones.
 _AS_WRITTEN = {layout: candle_layout(minutes) for minutes, layout in STORED_CANDLES.items()}
@@ -48,18 +48,19 @@ def _table_at(spark: SparkSession, path: str, layout: Layout) -> Table | None:
     if Folder(spark, path).is_file():
         return None
     table = Table(spark, path, _AS_WRITTEN.get(layout, layout))
-    return table if table.exists() else None
+    is_empty = table.exists() and not Folder(spark, path).child_names()
+    return table if is_empty or table.periods() else None
 
 
 def stream_location(spark: SparkSession, path: str, layout: Layout, **options: str) -> DataFrame:
     """The rows at ``path`` as a stream, oldest file first.
 
-    ``options`` go to Spark's source; ``maxBytesPerTrigger`` bounds the size of a batch of files.
+    ``options`` go to Spark's source; ``maxBytesPerTrigger`` changes the size of a batch of files.
     """
     if is_kafka(path):
         return KafkaTopic.from_address(spark, path).stream(**options)
     location = Folder(spark, path)
-    reader = spark.readStream.schema(layout.schema).options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(layout.schema).options(**stream_options(spark, options))
     if not location.is_file():
         return reader.parquet(location.path)
     # The file source wants a folder or a pattern, so a single file is given as a pattern.
@@ -67,6 +68,12 @@ def stream_location(spark: SparkSession, path: str, layout: Layout, **options: s
     return _over_all_cores(rows) if layout in (TICKER_FRAMES, TOPIC_RECORDS) else rows
 
 
+def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Each line of the text files below ``folder`` as a ``payload``, with the ``file`` it is from."""
+    lines = spark.readStream.options(**stream_options(spark, options)).text(str(folder))
+    return lines.selectExpr("_metadata.file_path AS file", "value AS payload")
+
+
 def _over_all_cores(messages: DataFrame) -> DataFrame:
     """One file of compressed JSON keeps few cores busy, and parsing costs more than a shuffle."""
     return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.schemas import (
     LATEST_PRICES,
-    TICK_VALUES,
+    LATEST_TICKS,
+    PUBLISHED_RECORDS,
     TICKS,
-    TOPIC_RECORDS,
     Layout,
     candle_layout,
 )
@@ -28,7 +28,7 @@ class PriceStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._tables: dict[Layout, Table] = {}
+        self._tables: dict[tuple[str, Layout], Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> PriceStore:
@@ -39,9 +39,16 @@ class PriceStore:
         return f"{self.root}/{name}"
 
     def table(self, layout: Layout) -> Table:
-        if layout not in self._tables:
-            self._tables[layout] = Table(self.spark, self.folder(layout.name), layout)
-        return self._tables[layout]
+        return self._table_in(layout.name, layout)
+
+    def job_table(self, job: str, layout: Layout) -> Table:
+        """A table that is part of a job's progress, and so belongs with its checkpoint."""
+        return self._table_in(f"_jobs/{job}/{layout.name}", layout)
+
+    def _table_in(self, name: str, layout: Layout) -> Table:
+        if (name, layout) not in self._tables:
+            self._tables[name, layout] = Table(self.spark, self.folder(name), layout)
+        return self._tables[name, layout]
 
     def read(self, layout: Layout) -> DataFrame:
         """The rows of a table, or of a Parquet folder that a stream appends to."""
@@ -49,7 +56,7 @@ class PriceStore:
 
     @property
     def topic(self) -> Table:
-        return self.table(TOPIC_RECORDS)
+        return self.table(PUBLISHED_RECORDS)
 
     @property
     def ticks(self) -> Table:
@@ -59,21 +66,37 @@ class PriceStore:
     def latest_prices(self) -> Table:
         return self.table(LATEST_PRICES)
 
+    @property
+    def latest_ticks(self) -> Table:
+        """The latest prices with the ids of their ticks."""
+        return self.job_table(LATEST_PRICES.name, LATEST_TICKS)
+
     def candles(self, minutes: int) -> Table:
         return self.table(candle_layout(minutes))
 
     def candle_intervals(self) -> list[int]:
         """The intervals, in minutes, for which the store has a candle table."""
-        root = Folder(self.spark, self.root)
-        names = root.child_names() if root.exists() else []
+        names = Folder(self.spark, self.root).child_names()
         matches = (re.fullmatch(r"stored_candles_(\d+)min", name) for name in names)
         return sorted(int(match[1]) for match in matches if match)
 
-    def register_views(self) -> list[str]:
-        """Make ticks, candles and latest prices, as they are now, reachable by name from SQL."""
-        tables = [self.ticks, *map(self.candles, self.candle_intervals())]
-        views = {table.name: table.read() for table in tables}
-        views[self.latest_prices.name] = self.latest_prices.read().select(*TICK_VALUES)
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-        return list(views)
+    def main_tables(self) -> list[Table]:
+        """The ticks, the candles of each interval and the latest prices."""
+        return [self.ticks, *map(self.candles, self.candle_intervals()), self.latest_prices]
+
+    def register_in_catalog(self, database: str) -> None:
+        """Name the main tables in a database of Spark's catalog, for all sessions that share it.
+
+        Each is a view of its folder, so every query sees the files that are there when it starts.
+        """
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is not a plain name")
+        if not self.spark.catalog.databaseExists(database):
+            home = (Folder(self.spark, self.root) / "_catalog").uri.replace("'", r"\'")
+            self.spark.sql(f"CREATE DATABASE `{database}` LOCATION '{home}'")
+        for table in self.main_tables():
+            path = (Folder(self.spark, table.path).parent / table.name).path.replace("`", "``")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{database}`.{table.name} WITH SCHEMA TYPE EVOLUTION "
+                f"AS SELECT {', '.join(table.layout.columns)} FROM parquet.`{path}`"
+            )

@@ -1,17 +1,17 @@
-"""Parquet tables with append, replace and upsert that take effect all at once or not at all.
+"""Ordinary Parquet tables with append, replace and upsert that a failure cannot leave half done.
 
-A table is partitioned into *periods* of its time column, each named by its first hour, as in
-2025033000. A change writes only the periods it touches, and a read opens only those it asks for.
-Periods last a day, unless ``spark.tickwright.partitionHours`` says otherwise when the table is
-made. Shorter ones suit a large feed, since an upsert rewrites the periods that it changes.
+A table's folder holds its current rows and nothing else, so any Parquet reader can use it. It is
+partitioned into *periods* of its time column, as in ``period24h=2025033000``: the length of a period,
+and its first hour. Periods last a day, unless ``spark.tickwright.partitionHours`` says otherwise when
+the table is made. Shorter ones suit a large feed, since an upsert rewrites the periods it changes.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Iterable, Iterator
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -22,45 +22,46 @@ from tickwright.functions.times import (
     HOUR,
     MICROSECOND,
     floor_moment,
+    in_any_range,
     in_range,
-    time_range,
+    shifted,
+    time_ranges,
     utc_now,
 )
 from tickwright.schemas import Layout
 from tickwright.session import cached, no_rows
 from tickwright.sources.folders import Folder
-from tickwright.sources.revisions import PERIOD, Revision, Revisions, period_folders
+from tickwright.sources.staging import ADDED, REPLACING, Staging
 
 PERIOD_SETTING = "spark.tickwright.partitionHours"
 
+_PARTITION = re.compile(r"period(\d+)h=(\d+)")
+# No time falls in this period. It holds an empty file, which declares the table's types.
+_DECLARATION = 0
 _WRITERS_PER_HOUR = 8
 
 
 class Batch(NamedTuple):
-    """Names one step of one writer, so that a step which is run again is applied only once."""
+    """Names a writer's latest step, so that the step is applied only once if it is run again."""
 
     writer: str
     number: int
 
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number}"
+
 
 @dataclass(frozen=True)
 class Written:
-    """The rows that one change added to a table."""
+    """The rows that one change added to a table. They can be read until they are replaced."""
 
     table: Table
     count: int = 0
-    folders: Collection[str] = ()
+    files: Collection[str] = ()
 
     def read(self) -> DataFrame:
-        return _read_folders(self.table.spark, self.table.layout, self.folders)
-
-
-@dataclass
-class _Draft:
-    folder: Folder
-    base: Revision
-    last_id: int
-    periods: dict[int, str] = field(default_factory=dict)
+        spark, schema = self.table.spark, self.table.layout.schema.toNullable()
+        return spark.read.schema(schema).parquet(*self.files) if self.files else no_rows(spark, schema)
 
 
 class Table:
@@ -69,16 +70,15 @@ class Table:
     A change that would leave a required column null raises ``ValueError`` and has no effect.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, grace: timedelta = HOUR
-    ) -> None:
-        hours = layout.period_hours or int(spark.conf.get(PERIOD_SETTING, "24"))
-        if hours < 1 or 24 % hours:
-            raise ValueError(f"{PERIOD_SETTING} must divide a day, got {hours}")
-        self.spark = spark
-        self.layout = layout
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+        self.spark, self.layout = spark, layout
         self._root = Folder(spark, path)
-        self._revisions = Revisions(self._root, hours, grace)
+        self._staging = Staging(self._root, partitioned=layout.time_column is not None)
+        self._declaration_checked = False
+        self._hours = layout.period_hours or int(spark.conf.get(PERIOD_SETTING, "24"))
+        if self._hours < 1 or 24 % self._hours:
+            raise ValueError(f"{PERIOD_SETTING} must divide a day, got {self._hours}")
+        self.periods()
 
     @property
     def name(self) -> str:
@@ -88,79 +88,76 @@ class Table:
     def path(self) -> str:
         return self._root.path
 
-    @property
-    def period_length(self) -> timedelta:
-        return self._revisions.newest().period_hours * HOUR
-
     def exists(self) -> bool:
-        return self._revisions.newest().number > 0
+        return self._root.exists()
 
-    def last_id(self) -> int:
-        """The greatest id ever written. New rows get greater ones."""
-        return self._revisions.newest().last_id
+    def settled(self) -> Table:
+        """This table, with an interrupted change finished. Its writer calls this before reading."""
+        self._staging.recover()
+        return self
 
     def has_applied(self, batch: Batch | None) -> bool:
-        if batch is None:
-            return False
-        return self._revisions.newest().batches.get(batch.writer, -1) >= batch.number
+        return batch is not None and self._staging.is_done(str(batch))
+
+    def last_id(self) -> int:
+        """An id that no row exceeds. Writers leave a note of it, which saves reading all ids."""
+        if notes := (self._staging.folder / "last_id").child_names():
+            return int(notes[0])
+        return self.read().agg(F.max("id")).first()[0] if self.periods() else 0
 
     def periods(self, start: datetime | None = None, end: datetime | None = None) -> list[int]:
         """The periods that hold rows and overlap the half-open range."""
-        periods = sorted(self._revisions.newest().periods)
-        if start is not None:
-            first = self._period_at(start)
-            periods = [period for period in periods if period >= first]
-        if end is not None:
-            last = self._period_at(end - MICROSECOND)
-            periods = [period for period in periods if period <= last]
-        return periods
-
-    def periods_shared_with(self, rows: DataFrame) -> list[int]:
-        """The periods that hold rows and that any of ``rows`` would be filed under."""
-        held = set(self.periods())
-        touched = rows.select(self._period()).distinct().collect() if held else []
-        return sorted(held.intersection(period for (period,) in touched))
-
-    def current_folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table, for readers other than this library."""
-        return self._revisions.current_folders(self.periods())
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that hold no current rows, for a retention job to expire."""
-        return self._revisions.superseded_folders()
+        found = list(filter(None, map(_PARTITION.fullmatch, self._root.child_names())))
+        self._hours = int(found[0][1]) if found else self._hours
+        return self._overlapping(sorted(int(match[2]) for match in found), start, end)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The current rows with ``start <= time < end``. Later changes do not alter the result."""
+        """The rows with ``start <= time < end``. Use them before their periods are replaced."""
+        if self.layout.time_column is None:
+            return Written(self, files=[self.path] if self.exists() else []).read()
         rows = self.read_periods(self.periods(start, end))
         return rows.where(in_range(self.layout.time_column, start, end))
 
-    def read_periods(self, periods: Iterable[int]) -> DataFrame:
-        """The current rows of the given periods."""
-        return _read_folders(self.spark, self.layout, self._revisions.current_folders(periods))
+    def read_ranges(self, ranges: Sequence[tuple[datetime, datetime]]) -> DataFrame:
+        """The rows in any of the half-open ``ranges``."""
+        rows = self.read_periods(self.periods_in(ranges))
+        return rows.where(in_any_range(self.layout.time_column, ranges))
+
+    def periods_in(self, ranges: Sequence[tuple[datetime, datetime]]) -> list[int]:
+        held = self.periods()
+        return sorted({period for ends in ranges for period in self._overlapping(held, *ends)})
+
+    def read_periods(self, periods: Collection[int]) -> DataFrame:
+        """The rows of some of the table's :meth:`periods`. Other folders are not even listed."""
+        if not periods:
+            return Written(self).read()
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        rows = reader.parquet(*[(self._root / self._partition(period)).path for period in periods])
+        in_span = F.col(self._period_column).between(min(periods), max(periods))
+        return rows.where(in_span).drop(self._period_column)
 
     def stream(self, **options: str) -> DataFrame:
         """The rows as a stream, for a table that is only ever appended to."""
         self._root.make()
-        reader = self.spark.readStream.schema(self.layout.schema).options(**options)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        options = stream_options(self.spark, options)
+        return self.spark.readStream.schema(self.layout.schema).options(**options).parquet(self.path)
 
     def create(self) -> None:
-        """Make an empty table unless one exists."""
-        if not self.exists():
-            with self._draft() as draft:
-                self._publish(draft)
+        """Make the table unless it exists, with an empty file that declares its types."""
+        with self._staging.change() as draft:
+            if not self._declaration_in(self._root).exists():
+                self._declare(draft / ADDED)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, regroup: bool = True) -> Written:
         """Add rows. Turn ``regroup`` off to save a shuffle if they come roughly in time order."""
         if self.has_applied(batch):
             return Written(self)
-        with self._draft() as draft:
-            count = self._write(draft, rows, regroup)
-            return Written(self, count, self._publish(draft, batch))
+        with self._change(batch) as draft:
+            return self._written(self._write(draft / ADDED, rows, regroup), draft / ADDED)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Make ``rows`` the whole content of the table."""
-        return self.replace_periods(rows, self.periods(), batch)
+        return self.replace_periods(rows, self.settled().periods(), batch)
 
     def replace_periods(
         self, rows: DataFrame, periods: Iterable[int] = (), batch: Batch | None = None
@@ -168,120 +165,151 @@ class Table:
         """Replace the periods that ``rows`` fall in, and empty any other listed in ``periods``."""
         if self.has_applied(batch):
             return Written(self)
-        with self._draft() as draft:
-            count = self._write(draft, rows)
-            return Written(self, count, self._publish(draft, batch, {*periods, *draft.periods}))
+        with self._change(batch, emptied=periods) as draft:
+            return self._written(self._write(draft / REPLACING, rows), draft / REPLACING)
 
     def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> int:
         """Put ``rows`` in place of those with ``start <= time < end``. Returns their number."""
-        periods = set(self.periods(start, end))
-        cut_through = periods & {self._period_at(start - MICROSECOND), self._period_at(end)}
-        with self._draft() as draft:
-            count = self._write(draft, rows)
-            if cut_through:
+        periods = self.settled().periods(start, end)
+        edges = {self._period_at(shifted(start, -MICROSECOND)), self._period_at(end)}
+        with self._change(emptied=periods) as draft:
+            count = self._write(draft / REPLACING, rows)
+            if cut_through := edges.intersection(periods):
                 outside = ~in_range(self.layout.time_column, start, end)
-                self._write(draft, self.read_periods(cut_through).where(outside))
-            self._publish(draft, replaced=periods)
+                self._write(draft / REPLACING, self.read_periods(cut_through).where(outside))
         return count
 
     def upsert(self, rows: DataFrame) -> int:
         """Merge rows that are unique by key into the table; they win. Returns their number."""
         key = list(self.layout.key)
-        with self._draft() as draft:
-            count = self._write(draft, rows)
-            if shared := draft.periods.keys() & draft.base.periods.keys():
-                fresh = _read_folders(self.spark, self.layout, [draft.periods[at] for at in shared])
-                kept = self.read_periods(shared).join(fresh.select(key), key, "left_anti")
-                self._write(draft, kept)
-            self._publish(draft, replaced=shared)
+        with self._change() as draft:
+            staged = draft / REPLACING
+            count = self._write(staged, rows)
+            if self.layout.time_column is None:
+                stored = self.read() if self.exists() else None
+            else:
+                touched = set(staged.child_names())
+                shared = [period for period in self.periods() if self._partition(period) in touched]
+                stored = self.read_periods(shared) if shared else None
+            if stored is not None:
+                fresh = self.spark.read.schema(self.layout.schema).parquet(staged.path)
+                self._write(staged, stored.join(fresh.select(key), key, "left_anti"))
         return count
 
     def insert_missing(self, rows: DataFrame, same_time: str | None = None) -> Written:
-        """Append those of ``rows``, unique by key, whose key their period does not hold yet.
+        """Append those of ``rows``, unique by key, whose key the table does not hold yet.
 
-        Rows with the same key must agree in ``same_time``, by default the table's time column. Only
-        the stored rows in the new ones' range of it are read.
+        Rows with the same key must agree in the table's time column, and in ``same_time`` if it is
+        given. Only the stored rows near the new ones in these times are read.
         """
-        if not self.periods():
+        if not self.settled().periods():
             return self.append(rows)
-        time, key = same_time or self.layout.time_column, self.layout.key
         with cached(rows):
-            stored = self.read_periods(self.periods_shared_with(rows))
-            stored = stored.where(in_range(time, *time_range(rows, time))).alias("stored")
-            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
-            return self.append(rows.alias("new").join(stored, same, "left_anti"))
-
-    def _period(self) -> Column:
-        time, hours = self.layout.time_column, self.period_length // HOUR
-        if time is None:
-            return F.lit(0)
-        date = F.year(time).cast("long") * 10_000 + F.month(time) * 100 + F.day(time)
-        return date * 100 + F.floor(F.hour(time) / hours) * hours
+            stored = self.read_ranges(time_ranges(rows, self.layout.time_column))
+            if same_time:
+                stored = stored.where(in_any_range(same_time, time_ranges(rows, same_time)))
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in self.layout.key]
+            return self.append(rows.alias("new").join(stored.alias("old"), same, "left_anti"))
+
+    @property
+    def _period_column(self) -> str:
+        return f"period{self._hours}h"
+
+    def _partition(self, period: int) -> str:
+        return f"{self._period_column}={period}"
 
     def _period_at(self, time: datetime) -> int:
-        return int(f"{floor_moment(time, self.period_length):%Y%m%d%H}")
+        return int(f"{floor_moment(time, self._hours * HOUR):%Y%m%d%H}")
+
+    def _overlapping(self, periods: list[int], start: datetime | None, end: datetime | None) -> list:
+        first = self._period_at(start or datetime.min)
+        last = self._period_at(shifted(end, -MICROSECOND) if end else datetime.max)
+        return [period for period in periods if first <= period <= last]
 
     @contextmanager
-    def _draft(self) -> Iterator[_Draft]:
-        base = self._revisions.newest()
-        draft = _Draft(self._root / f"_draft-{uuid.uuid4().hex}", base, base.last_id)
-        try:
+    def _change(self, batch: Batch | None = None, emptied: Iterable[int] = ()) -> Iterator[Folder]:
+        with self._staging.change(batch and str(batch)) as draft:
             yield draft
-        finally:
-            draft.folder.remove()
-
-    def _write(self, draft: _Draft, rows: DataFrame, regroup: bool = True) -> int:
-        """Add rows to a draft and return their number."""
-        layout = self.layout
-        values = {"created_at": utc_now(), "id": F.lit(None)}
-        values |= {name: F.col(name) for name in rows.columns}
-        typed = [values[each.name].cast(each.dataType).alias(each.name) for each in layout.fields]
-        rows = rows.select(*typed, self._period().alias(PERIOD))
-        if layout.time_column and regroup:
-            rows = _regrouped(rows, layout.time_column)
+            for period in emptied:
+                (draft / REPLACING / self._partition(period)).make()
+            if not self._declaration_checked and self._declares_other_types():
+                self._declare(draft / REPLACING)
+        self._declaration_checked = True
+
+    def _declaration_in(self, root: Folder) -> Folder:
+        return root / self._partition(_DECLARATION) if self.layout.time_column else root
+
+    def _declare(self, staged: Folder) -> None:
+        Written(self).read().write.parquet(self._declaration_in(staged).path)
+
+    def _declares_other_types(self) -> bool:
+        """Whether this writer widens a column, as the candle jobs do to the sums of loaded candles."""
+        declaration = self._root / self._partition(_DECLARATION)
+        declared = self.spark.read.parquet(declaration.path).schema if declaration.exists() else []
+        return any(field.dataType != self.layout.schema[field.name].dataType for field in declared)
+
+    def _write(self, staged: Folder, rows: DataFrame, regroup: bool = True) -> int:
+        """Add rows to a staging folder and return their number."""
+        layout, time = self.layout, self.layout.time_column
+        values = {"created_at": utc_now()} | {name: F.col(name) for name in rows.columns}
+        rows = rows.select(
+            [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in layout.fields]
+        )
+        partitioning = [self._period_column] if time else []
+        grouping = [*partitioning, *layout.clustered_by]
+        if time:
+            rows = rows.withColumn(self._period_column, _period_of(time, self._hours * HOUR))
+            rows = _regrouped(rows, grouping, time) if regroup else rows
 
         figures = [F.count("*").alias("count"), F.count_if(layout.lacks_value()).alias("refused")]
         if layout.serial:
             # Ids are drawn in the writing task, so a task that is run again repeats none.
-            unused_id = F.monotonically_increasing_id() + draft.last_id + 1
-            rows = rows.withColumn("id", F.coalesce("id", unused_id))
-            figures.append(F.max("id").alias("last_id"))
+            last_id = self.last_id()
+            rows = rows.withColumn("id", F.coalesce("id", F.monotonically_increasing_id() + last_id + 1))
+            figures.append(F.greatest(F.max("id"), F.lit(last_id)).alias("last_id"))
         observation = Observation()
         rows = rows.observe(observation, *figures)
-        if layout.time_column and regroup:
-            rows = rows.sortWithinPartitions(PERIOD, layout.time_column)
-        rows.write.partitionBy(PERIOD).mode("append").parquet(draft.folder.path)
+        if time and regroup:
+            rows = rows.sortWithinPartitions(*grouping, time)
+        rows.write.partitionBy(*partitioning).mode("append").parquet(staged.path)
 
         observed = observation.get
         if refused := observed["refused"]:
             raise ValueError(f"{self.name}: {refused} rows lack one of {layout.required_columns}")
-        draft.periods = period_folders(draft.folder)
-        draft.last_id = max(draft.last_id, observed.get("last_id") or 0)
+        if layout.serial:
+            self._note_last_id(str(observed["last_id"]))
         return observed["count"]
 
-    def _publish(
-        self, draft: _Draft, batch: Batch | None = None, replaced: Collection[int] = ()
-    ) -> list[str]:
-        base, number = draft.base, draft.base.number + 1
-        periods = {period: held for period, held in base.periods.items() if period not in replaced}
-        periods |= {period: [*periods.get(period, []), number] for period in draft.periods}
-        if base.number and periods == base.periods:
-            return []
-        batches = base.batches | ({batch.writer: batch.number} if batch else {})
-        revision = Revision(base.period_hours, number, periods, batches, draft.last_id)
-        return self._revisions.publish(draft.folder, revision)
+    def _note_last_id(self, last_id: str) -> None:
+        notes = self._staging.folder / "last_id"
+        if (known := notes.child_names()) and known != [last_id]:
+            (notes / known[0]).move_to(notes / last_id)
+        else:
+            (notes / last_id).make()
+
+    def _written(self, count: int, staged: Folder) -> Written:
+        names = staged.child_names()
+        if self.layout.time_column:
+            names = [f"{folder}/{file}" for folder in names for file in (staged / folder).child_names()]
+        return Written(self, count, [(self._root / name).path for name in names])
+
 
+def stream_options(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    """Options for a stream of files. Unless they bound a batch, it has about 128 MiB for each core."""
+    bounded = {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options}
+    bound = {} if bounded else {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism << 27}
+    return {"recursiveFileLookup": "true", **bound, **options}
 
-def _regrouped(rows: DataFrame, time: str) -> DataFrame:
+
+def _period_of(time: str, length: timedelta) -> Column:
+    date = F.year(time).cast("long") * 10_000 + F.month(time) * 100 + F.day(time)
+    return date * 100 + F.hour(time) - F.hour(time) % (length // HOUR)
+
+
+def _regrouped(rows: DataFrame, grouping: Sequence[str], time: str) -> DataFrame:
     """Shuffle rows so that a file holds few hours, and a range read can skip most files.
 
     An hour is salted over a few tasks. Adaptive execution joins quiet ones and splits busy ones.
     """
     keys = {"_hour": F.hour(time), "_salt": F.spark_partition_id() % _WRITERS_PER_HOUR}
-    return rows.withColumns(keys).hint("rebalance", PERIOD, *keys).drop(*keys)
-
-
-def _read_folders(spark: SparkSession, layout: Layout, folders: Collection[str]) -> DataFrame:
-    if not folders:
-        return no_rows(spark, layout.schema.toNullable())
-    return spark.read.schema(layout.schema).parquet(*folders)
+    return rows.withColumns(keys).hint("rebalance", *grouping, *keys).drop(*keys)

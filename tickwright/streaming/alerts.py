@@ -1,31 +1,70 @@
-"""Live threshold alerts that are never taken back.
+"""Live threshold alerts.
 
-Whether a tick crosses a threshold depends on the tick before it, which may still be on its way. So
-a tick is held until the allowance for late ticks has passed, and is only then judged. The held
-ticks are a table and not keyed state, so that a busy symbol is judged by many tasks at once.
+Whether a tick crosses a threshold depends on the tick before it, which may still be on its way. So a
+tick is judged only once the allowance for late ticks has passed, and while ticks come in order of
+arrival, no alert is ever taken back. If a batch brings a tick from before that point, as a loaded
+history can, everything from that tick on is judged again and the crossings are corrected.
+
+The watched ticks are a table and not keyed state, so that a busy symbol is judged by many tasks.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import duration, moment
+from tickwright.functions.times import in_range, moment, shifted, utc_now
 from tickwright.operators.alerts import crossings, only_watched, usable_rules
-from tickwright.operators.joins import Lookup
+from tickwright.operators.prices import latest_prices
 from tickwright.operators.ticks import LOOKBACK, arrival_time, newest_time
-from tickwright.schemas import CROSSINGS, HELD_TICKS, TICK_ORDER
+from tickwright.schemas import CROSSINGS, JUDGED_TICKS, WATCHED_TICKS
 from tickwright.session import cached
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch
 from tickwright.streaming.ingest import timely
-from tickwright.streaming.runtime import StreamJob, job_table, start_batches
+from tickwright.streaming.runtime import StreamJob, start_batches
+
+logger = logging.getLogger(__name__)
 
 _JOB = "crossing_alerts"
 
 
+class _Judge:
+    """The ticks that rules watch, and for each symbol the last one that has been judged."""
+
+    def __init__(self, rules: DataFrame, store: PriceStore) -> None:
+        self.rules = usable_rules(rules)
+        self.watched = store.job_table(_JOB, WATCHED_TICKS)
+        self._judged = store.job_table(_JOB, JUDGED_TICKS)
+        self._crossings = store.table(CROSSINGS)
+
+    def advance(self, horizon: datetime, earliest_new: datetime | None = None) -> int:
+        """Judge the ticks before ``horizon`` that are new or may follow a new one."""
+        judged = self._judged.settled().read()
+        start = judged.agg(F.max("judged_until")).first()[0] or datetime.min
+        end, again = max(start, horizon), earliest_new is not None and earliest_new < start
+        before = judged.drop("judged_until")
+        if again:
+            logger.warning("ticks came out of order; judging again from %s", earliest_new)
+            start, before = earliest_new, latest_prices(self.watched.read(end=earliest_new))
+
+        ticks = before.unionByName(self.watched.settled().read(start, end))
+        found = crossings(self.rules, ticks).where(in_range("event_time", start, None))
+        if again:
+            sent = self._crossings.settled().read(start, end).select(*CROSSINGS.key, "created_at")
+            found = found.join(sent, [*CROSSINGS.key], "left")
+            stamped = found.withColumn("created_at", F.coalesce("created_at", utc_now()))
+            written = self._crossings.replace_range(stamped, start, end)
+        else:
+            written = self._crossings.insert_missing(found).count
+        if end < datetime.max:
+            self._judged.replace(latest_prices(ticks).withColumn("judged_until", moment(end)))
+        return written
+
+
 def start_crossing_alerts(
     ticks: DataFrame,
     rules: DataFrame,
@@ -35,39 +74,24 @@ def start_crossing_alerts(
 ) -> StreamJob:
     """Append a row to ``crossings`` each time a price passes a rule's threshold.
 
-    Ticks must come in order of arrival. A shorter ``allowance`` gives quicker alerts and leaves out
-    more late ticks. Stopping the job keeps the held ticks for its next start, which is also when
-    changed ``rules`` take effect.
+    A shorter ``allowance`` gives quicker alerts and leaves out more late ticks. Stopping the job
+    keeps the unjudged ticks for its next start, which is also when changed ``rules`` take effect.
     """
-    held, usable = job_table(store, _JOB, HELD_TICKS), usable_rules(rules)
+    judge = _Judge(rules, store)
 
-    def judge(new_ticks: DataFrame, batch: Batch) -> dict[str, int]:
-        if held.has_applied(batch):
-            return {}
+    def take(new_ticks: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(new_ticks):
-            horizon = moment(newest_time(new_ticks, "arrived_at")) - duration(allowance)
-            is_settled = F.col("judged") | (F.col("event_time") < horizon)
-            known = only_watched(usable, new_ticks).drop("arrived_at").unionByName(held.read())
-            notified = _notify(known.where(is_settled), usable, store)
-            last_judged = (
-                known.where(is_settled)
-                .groupBy("symbol")
-                .agg(F.max(F.struct(*TICK_ORDER, "price")).alias("tick"))
-                .select("symbol", "tick.*", F.lit(True).alias("judged"))
-            )
-            held.replace(known.where(~is_settled).unionByName(last_judged), batch)
-        return {CROSSINGS.name: notified}
-
-    arriving = timely(ticks, allowance).withColumn("judged", F.lit(False))
-    arriving = arriving.select(*HELD_TICKS.columns, arrival_time().alias("arrived_at"))
-    return start_batches(_JOB, arriving, judge, store, every)
+            horizon = shifted(newest_time(new_ticks, "arrived_at"), -allowance)
+            watched = only_watched(judge.rules, new_ticks)
+            judge.watched.append(watched, batch)
+            earliest = watched.agg(F.min("event_time")).first()[0]
+        return {CROSSINGS.name: judge.advance(horizon, earliest)}
 
+    arrived_at = arrival_time().alias("arrived_at")
+    arriving = timely(ticks, allowance).select(*WATCHED_TICKS.columns, arrived_at)
+    return start_batches(_JOB, arriving, take, store, every)
 
-def finish_crossing_alerts(rules: DataFrame, store: PriceStore) -> int:
-    """Judge the ticks that are still held, once the feed has ended for good."""
-    return _notify(job_table(store, _JOB, HELD_TICKS).read(), usable_rules(rules), store)
 
-
-def _notify(ticks: DataFrame, usable: Lookup, store: PriceStore) -> int:
-    found = crossings(usable, ticks).where(~F.col("judged"))
-    return store.table(CROSSINGS).insert_missing(found).count
+def finish_crossing_alerts(rules: DataFrame, store: PriceStore) -> int:
+    """Judge the ticks that are still held back, once the feed has ended for good."""
+    return _Judge(rules, store).advance(datetime.max)

@@ -11,25 +11,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import MINUTE
+from tickwright.functions.times import MINUTE, floor_time, time_ranges
 from tickwright.operators.candles import by_window, candle_columns, merge_summaries, summary_figures
 from tickwright.operators.messages import accepted, decode_messages
 from tickwright.operators.ticks import LOOKBACK, is_late
 from tickwright.plans.candles import merge_latest
-from tickwright.schemas import CANDLE_SUMMARIES, DELIVERED_TICKS, TICK_VALUES
+from tickwright.schemas import (
+    CANDLE_KEY,
+    CANDLE_SUMMARIES,
+    DELIVERED_TICKS,
+    DISTINCT_TICKS,
+    TICK_VALUES,
+)
 from tickwright.session import cached, run_together
 from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
-from tickwright.sources.tables import PERIOD_SETTING, Batch, Table
+from tickwright.sources.tables import Batch, Table
 from tickwright.streaming.ingest import start_consumer, start_publisher, timely
-from tickwright.streaming.runtime import (
-    BatchReport,
-    StreamJob,
-    job_table,
-    run_jobs,
-    start_batches,
-    tallied,
-)
-from tickwright.streaming.state import by_live_window, watermarked, without_copies
+from tickwright.streaming.runtime import BatchReport, StreamJob, run_jobs, start_batches, tallied
 
 _FOR_LATEST_PRICES = ("timestamp_ms", "volume")
 
@@ -43,14 +41,12 @@ def start_candle_service(
 ) -> StreamJob:
     """Keep the candle tables and the latest prices current, open windows included.
 
-    Each batch is reduced to minute summaries, which are merged with those of earlier batches. So no
-    tick is read twice, and ticks may come in any order. Ticks later than ``allowance`` are left
-    out; without an allowance all count.
+    Each batch is reduced to minute summaries, which are merged with the earlier ones of the same
+    windows. So no tick is read twice, and ticks may come in any order. Ticks later than ``allowance``
+    are left out; without an allowance all count.
     """
     name = "candle_service"
-    history = job_table(store, name, CANDLE_SUMMARIES)
-    if any(history.period_length % (minutes * MINUTE) for minutes in intervals):
-        raise ValueError(f"live intervals must divide {PERIOD_SETTING}, got {intervals} minutes")
+    history = store.job_table(name, CANDLE_SUMMARIES)
     any_changed = F.bool_or("changed").alias("changed")
 
     def upsert(summaries: DataFrame, minutes: int) -> int:
@@ -63,13 +59,14 @@ def start_candle_service(
             return {}
         reduced = by_window(new_ticks, 1).agg(*summary_figures(of_last=_FOR_LATEST_PRICES))
         with ExitStack() as kept:
-            kept.enter_context(cached(reduced)).count()
-            summaries = reduced.withColumns(
+            kept.enter_context(cached(reduced))
+            nearby = time_ranges(reduced, "window_start", (max(intervals) - 1) * MINUTE)
+            summaries = fresh = reduced.withColumns(
                 {"last": F.col("last").dropFields(*_FOR_LATEST_PRICES), "changed": F.lit(True)}
             )
-            if periods := history.periods_shared_with(reduced):
-                earlier = history.read_periods(periods).withColumn("changed", F.lit(False))
-                merged = merge_summaries(summaries.unionByName(earlier), 1, any_changed)
+            if history.periods_in(nearby):
+                earlier = history.read_ranges(nearby).withColumn("changed", F.lit(False))
+                merged = merge_summaries(fresh.unionByName(earlier), 1, any_changed)
                 summaries = kept.enter_context(cached(merged))
 
             writes = {
@@ -77,10 +74,10 @@ def start_candle_service(
                 for minutes in intervals
             }
             closing_ticks = reduced.select("symbol", "last.*")
-            writes[store.latest_prices.name] = partial(merge_latest, closing_ticks, store)
+            writes[store.latest_prices.name] = partial(merge_latest, closing_ticks, store, few=True)
             written = run_together(store.spark, writes)
             # The history goes last, so a cycle that fails halfway is redone from the same one.
-            history.replace_periods(summaries, batch=batch)
+            history.append(fresh, batch)
         return written
 
     counted = tallied(ticks) if allowance is None else timely(ticks, allowance)
@@ -97,21 +94,28 @@ def start_topic_candles(
     """Build candles straight from the topic, without the tick table in between.
 
     Messages with equal values are one tick. As ticks have no id here, ties in time go by price.
-    Records must come in the order in which they were sent.
+    The distinct ticks are kept in a table of the job, from which each window that a batch touches is
+    built anew. So records may come in any order, and only ``allowance`` leaves any out.
     """
+    name, table = "topic_candles", store.candles(minutes)
+    seen, length = store.job_table(name, DISTINCT_TICKS), minutes * MINUTE
+
+    def rebuild_touched(new_ticks: DataFrame, _: Batch) -> dict[str, int]:
+        with cached(new_ticks):
+            nearby = time_ranges(new_ticks, "event_time", length)
+            seen.insert_missing(new_ticks.distinct())
+            touched = new_ticks.select("symbol", floor_time("event_time", length)).toDF(*CANDLE_KEY)
+            candles = (
+                by_window(seen.read_ranges(nearby), minutes)
+                .agg(*summary_figures(order=["event_time"]))
+                .join(touched.distinct(), [*CANDLE_KEY], "left_semi")
+            )
+            return {table.name: table.upsert(candles.select(candle_columns(minutes)))}
+
     valid, late = F.col("reason").isNull(), is_late(allowance, F.col("sent_at"))
     decoded = tallied(decode_messages(records), rejected=~valid, late=valid & late)
     ticks = accepted(decoded).where(~late).select(*TICK_VALUES)
-    distinct = without_copies(watermarked(ticks, records.select("sent_at"), allowance))
-    candles = (
-        by_live_window(distinct, minutes * MINUTE, "window_start")
-        .agg(*summary_figures(order=["event_time"]))
-        .select(candle_columns(minutes))
-    )
-    table = store.candles(minutes)
-    return start_batches(
-        "topic_candles", candles, lambda rows, _: {table.name: table.upsert(rows)}, store, every
-    )
+    return start_batches(name, ticks, rebuild_touched, store, every)
 
 
 def run_flow(
@@ -129,7 +133,7 @@ def run_flow(
 
     def start_candles() -> StreamJob:
         ticks = store.table(DELIVERED_TICKS).stream()
-        in_frame_order = ticks.withColumn("id", F.coalesce("log_offset", "id"))
+        in_frame_order = ticks.withColumn("id", F.coalesce("frame_id", "id"))
         return start_candle_service(in_frame_order, store, every, allowance=None)
 
     stages: list[Callable[[], StreamJob]] = [

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import MINUTE, shifted, time_range
+from tickwright.functions.times import MINUTE, in_range, time_ranges
 from tickwright.operators.feeds import activity_spans, delivery_verdicts, merge_sessions
 from tickwright.operators.messages import accepted, decode_messages
 from tickwright.operators.ticks import LOOKBACK
@@ -16,7 +18,7 @@ from tickwright.session import cached
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch, Table
 from tickwright.streaming.ingest import timely
-from tickwright.streaming.runtime import StreamJob, job_table, start_batches, tallied
+from tickwright.streaming.runtime import StreamJob, start_batches, tallied
 
 
 def start_feed_sessions(
@@ -34,17 +36,29 @@ def start_feed_sessions(
     table = store.table(FEED_SESSIONS)
 
     def extend(new_ticks: DataFrame, batch: Batch) -> dict[str, int]:
+        if table.has_applied(batch):
+            return {}
         with cached(activity_spans(new_ticks, max_gap)) as spans:
-            earliest = spans.agg(F.min("first_event_time")).first()[0]
-            if earliest is None:
-                return {}
-            periods = table.periods(start=shifted(earliest, -max_gap))
+            periods = _periods_to_merge(table, time_ranges(spans, "first_event_time", 2 * max_gap))
             sessions = merge_sessions(spans.unionByName(table.read_periods(periods)), max_gap)
             return {table.name: table.replace_periods(sessions, periods, batch).count}
 
     return start_batches(table.name, timely(ticks, allowance), extend, store, every)
 
 
+def _periods_to_merge(sessions: Table, ranges: list[tuple[datetime, datetime]]) -> list[int]:
+    """The periods of ``ranges``, and those of the sessions that reach into them from a later end."""
+    if not ranges or not sessions.periods(start=ranges[0][0]):
+        return []
+    overlaps = (
+        in_range("last_event_time", start, None) & in_range("first_event_time", None, end)
+        for start, end in ranges
+    )
+    # Parquet's statistics answer this for the files of all other times.
+    reaching = sessions.read(start=ranges[0][0]).where(reduce(or_, overlaps))
+    return sessions.periods_in([*ranges, *time_ranges(reaching, "last_event_time")])
+
+
 def start_delivery_check(
     records: DataFrame,
     ticks: DataFrame,
@@ -58,12 +72,11 @@ def start_delivery_check(
     two streams may run at any pace and in any order.
     """
     name, verdicts = "delivery_check", store.table(DELIVERY_VERDICTS)
-    seen_ticks = job_table(store, name, STORAGE_EVENTS)
+    seen_ticks = store.job_table(name, STORAGE_EVENTS)
     message_columns = [*RECORD_KEY, "sent_at", "symbol", "timestamp_ms"]
 
     def near(table: Table, rows: DataFrame, time: str) -> DataFrame:
-        start, end = time_range(rows, time)
-        return table.read(shifted(start, -tolerance), shifted(end, tolerance))
+        return table.settled().read_ranges(time_ranges(rows, time, tolerance))
 
     def check(arrivals: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(arrivals):

@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.operators.joins import Lookup
 from tickwright.operators.messages import (
     accepted,
-    as_topic_records,
     decode_messages,
     normalise_frames,
     rejected,
     without_accepted_payloads,
 )
 from tickwright.operators.ticks import LOOKBACK, is_late, late_ticks
-from tickwright.plans.database import insert_delivered_ticks
+from tickwright.operators.topic import at_next_offsets, end_offsets
+from tickwright.plans.database import create_tick_tables, insert_delivered_ticks
 from tickwright.schemas import (
     DELIVERED_TICKS,
     DISTINCT_TICKS,
     LATE_TICKS,
     REJECTED_FRAMES,
+    REJECTED_LINES,
     REJECTED_MESSAGES,
     TICK_VALUES,
     TIMELY_TICKS,
 )
-from tickwright.session import cached, run_together
+from tickwright.session import cached, checkpointed, run_together
 from tickwright.sources.database import Database
 from tickwright.sources.kafka import KafkaTopic
 from tickwright.sources.store import PriceStore
@@ -40,27 +43,44 @@ def start_publisher(
     every: timedelta | None = None,
     topic: Table | KafkaTopic | None = None,
     partitions: int = 3,
+    symbols: DataFrame | None = None,
 ) -> StreamJob:
     """Publish a tick message for each usable frame, and keep the others in ``rejected_frames``.
 
-    Messages go to the store's own topic folder, exactly once, unless another ``topic`` is given.
+    Messages go to the store's own topic folder, exactly once, unless another ``topic`` is given. In a
+    folder, each partition's offsets count its messages. With a table of ``symbols``, the frames of all
+    others are passed over; a changed table applies to the unread frames after a restart.
     """
     topic, rejects = topic or store.topic, store.table(REJECTED_FRAMES)
-
-    def send(records: DataFrame, batch: Batch) -> int:
-        if isinstance(topic, Table):
-            return topic.append(records, batch, regroup=False).count
-        topic.send(records)
-        return records.count()
+    wanted = None if symbols is None else Lookup(symbols.select("symbol").distinct())
+    ends = [0] * partitions
+    if isinstance(topic, Table) and topic.settled().periods():
+        known = dict(end_offsets(topic.read()).collect())
+        ends = [known.get(partition, 0) for partition in range(partitions)]
+
+    def send(messages: DataFrame, batch: Batch) -> int:
+        if not isinstance(topic, Table):
+            topic.send(messages)
+            return messages.count()
+        if topic.has_applied(batch):
+            return 0
+        records, ends[:] = at_next_offsets(messages, ends)
+        return topic.append(records, batch, regroup=False).count
 
     def publish(normalised: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(normalised):
-            return {
-                topic.name: send(as_topic_records(normalised, partitions), batch),
-                rejects.name: rejects.append(rejected(normalised), batch).count,
+            chosen = accepted(normalised)
+            if wanted:
+                chosen = checkpointed(wanted.join_to(chosen, ["symbol"], "left_semi"))
+            messages = chosen.selectExpr("frame_id", "received_at AS sent_at", "message AS payload")
+            writes = {
+                topic.name: partial(send, messages, batch),
+                rejects.name: lambda: rejects.append(rejected(normalised), batch).count,
             }
+            return run_together(store.spark, writes)
 
-    return start_batches("publisher", _parsed(normalise_frames(frames)), publish, store, every)
+    normalised = with_reject_count(normalise_frames(frames))
+    return start_batches("publisher", normalised, publish, store, every)
 
 
 def start_consumer(
@@ -75,6 +95,8 @@ def start_consumer(
     often and however late it is delivered again. With a ``database``, the ticks go there.
     """
     rejects = store.table(REJECTED_MESSAGES)
+    if database is not None:
+        create_tick_tables(database)
 
     def insert(ticks: DataFrame) -> int:
         if database is not None:
@@ -89,10 +111,30 @@ def start_consumer(
             }
             return run_together(store.spark, writes)
 
-    return start_batches("consumer", _parsed(decode_messages(records)), consume, store, every)
+    decoded = with_reject_count(decode_messages(records))
+    return start_batches("consumer", decoded, consume, store, every)
+
+
+def start_restore(lines: DataFrame, store: PriceStore, every: timedelta | None = None) -> StreamJob:
+    """Store each line that is a valid message as a tick, and keep the others in ``rejected_lines``.
+
+    Lines have no identity, so equal ones all stay. Each file is stored once.
+    """
+    ticks, rejects = store.ticks, store.table(REJECTED_LINES)
+
+    def restore(decoded: DataFrame, batch: Batch) -> dict[str, int]:
+        with cached(decoded):
+            writes = {
+                ticks.name: lambda: ticks.append(accepted(decoded), batch).count,
+                rejects.name: lambda: rejects.append(rejected(decoded).hint("rebalance"), batch).count,
+            }
+            return run_together(store.spark, writes)
+
+    return start_batches("restore", with_reject_count(decode_messages(lines)), restore, store, every)
 
 
-def _parsed(rows: DataFrame) -> DataFrame:
+def with_reject_count(rows: DataFrame) -> DataFrame:
+    """Parsed rows, whose rejects show in the batch reports and alone keep their payload."""
     return tallied(without_accepted_payloads(rows), rejected=F.col("reason").isNotNull())
 
 

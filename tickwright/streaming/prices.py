@@ -7,17 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import HOUR, MINUTE, duration, moment, time_range
+from tickwright.functions.times import HOUR, MINUTE, floor_time, time_ranges
 from tickwright.operators.feeds import pane_figures, window_statistics
 from tickwright.operators.prices import latest_tick
-from tickwright.operators.ticks import LOOKBACK, arrival_time
+from tickwright.operators.ticks import LOOKBACK
 from tickwright.schemas import LIVE_PRICES, PRICE_PANES, TRAILING_STATISTICS
 from tickwright.session import cached
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch
 from tickwright.streaming.ingest import timely
-from tickwright.streaming.runtime import StreamJob, job_table, start_batches
-from tickwright.streaming.state import by_live_window, watermarked
+from tickwright.streaming.runtime import StreamJob, start_batches
 
 
 def start_live_prices(
@@ -47,36 +46,24 @@ def start_trailing_statistics(
 
     A sliding aggregation would copy every tick into each of its windows. Here a tick goes into one
     pane of length ``slide``, and the windows that a batch changed are put together from panes.
-    Ticks must come in order of arrival.
+    Each batch adds its own panes to a table of the job, so ticks may come in any order, and only
+    ``allowance`` leaves any out.
     """
+    if length % slide:
+        raise ValueError("length must be a multiple of slide")
     table = store.table(TRAILING_STATISTICS)
-    pane_table = job_table(store, table.name, PRICE_PANES)
-    if length % slide or length > pane_table.period_length:
-        raise ValueError(f"length must be a multiple of slide, up to {pane_table.period_length}")
-    pane_start, reach = F.col("pane_start"), duration(length)
-    nearby = F.explode(F.array(pane_start - reach, pane_start, pane_start + reach))
+    history = store.job_table(table.name, PRICE_PANES)
 
-    def refresh(changed: DataFrame, _: Batch) -> dict[str, int]:
-        with cached(changed):
-            periods = pane_table.periods_shared_with(changed.select(nearby.alias("pane_start")))
-            panes = changed.withColumn("changed", F.lit(True))
-            if periods:
-                start, end = time_range(changed, "pane_start")
-                panes = panes.unionByName(
-                    pane_table.read_periods(periods)
-                    .where(pane_start.between(moment(start) - reach, moment(end) + reach))
-                    .join(changed, [*PRICE_PANES.key], "left_anti")
-                    .withColumn("changed", F.lit(False))
-                )
+    def refresh(new_ticks: DataFrame, batch: Batch) -> dict[str, int]:
+        if history.has_applied(batch):
+            return {}
+        by_pane = new_ticks.groupBy("symbol", floor_time("event_time", slide).alias("pane_start"))
+        with cached(by_pane.agg(*pane_figures())) as fresh:
+            earlier = history.read_ranges(time_ranges(fresh, "pane_start", length - slide))
+            panes = fresh.withColumn("changed", F.lit(True)).unionByName(earlier, True)
             windows = window_statistics(panes, length, slide, F.bool_or("changed").alias("changed"))
             written = table.upsert(windows.where("changed"))
-            pane_table.upsert(changed)
+            history.append(fresh, batch)
         return {table.name: written}
 
-    counted = watermarked(timely(ticks, allowance), ticks.select(arrival_time()), allowance)
-    changed_panes = (
-        by_live_window(counted, slide, "pane_start")
-        .agg(*pane_figures())
-        .select(PRICE_PANES.columns)
-    )
-    return start_batches(table.name, changed_panes, refresh, store, every)
+    return start_batches(table.name, timely(ticks, allowance), refresh, store, every)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwright.functions.times import as_utc
-from tickwright.schemas import JOB_METRICS, Layout
+from tickwright.schemas import JOB_METRICS
 from tickwright.session import is_local, session_settings
 from tickwright.sources.store import PriceStore
 from tickwright.sources.tables import Batch, Table
@@ -38,11 +38,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_REQUIRED_SETTINGS = {
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    # No job emits rows when a watermark passes, so batches without data would only cost time.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
 
 class BatchReport(NamedTuple):
@@ -59,6 +54,21 @@ class BatchReport(NamedTuple):
     dropped: dict[str, int]
     written: dict[str, int]
 
+    def plus(self, later: BatchReport) -> BatchReport:
+        """The totals of this batch and a later one, under the number and time of this one."""
+        processed, duration_ms = (
+            self.rows_processed + later.rows_processed,
+            self.duration_ms + later.duration_ms,
+        )
+        return self._replace(
+            rows_processed=processed,
+            rows_dropped=self.rows_dropped + later.rows_dropped,
+            duration_ms=duration_ms,
+            rows_per_second=1000 * processed / max(duration_ms, 1),
+            dropped=dict(Counter(self.dropped) + Counter(later.dropped)),
+            written=dict(Counter(self.written) + Counter(later.written)),
+        )
+
     def __str__(self) -> str:
         return (
             f"{self.job} batch {self.batch_id}: {self.rows_processed} rows in "
@@ -85,9 +95,6 @@ class StreamJob:
             tally = progress.observedMetrics.get(_TALLY)
             dropped = tally.asDict() if tally else {}
             processed = dropped.pop("processed", progress.numInputRows)
-            if behind := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                logger.warning("%s: input is not in arrival order, rows were dropped", self.name)
-                dropped["behind_watermark"] = behind
             duration_ms = progress.durationMs["triggerExecution"]
             reports.append(
                 BatchReport(
@@ -120,9 +127,11 @@ def run_jobs(
 ) -> list[BatchReport]:
     """Wait until all jobs end, one fails or ``stop`` is set; then stop the rest.
 
-    Every batch is logged, and appended to ``metrics`` if given. Returns the most recent reports.
+    Every batch is logged, and appended to ``metrics`` if given. The reports returned cover all
+    batches: in a long run, each job's oldest ones are added up into one.
     """
-    reports: deque[BatchReport] = deque(maxlen=_KEPT_REPORTS)
+    totals: dict[str, BatchReport] = {}
+    reports: deque[BatchReport] = deque()
 
     def take_reports() -> None:
         new = [report for job in jobs for report in job.new_reports()]
@@ -131,6 +140,9 @@ def run_jobs(
         if new and metrics is not None:
             metrics.append(metrics.spark.createDataFrame(new, JOB_METRICS.schema))
         reports.extend(new)
+        while len(reports) > _KEPT_REPORTS:
+            oldest = reports.popleft()
+            totals[oldest.job] = totals[oldest.job].plus(oldest) if oldest.job in totals else oldest
 
     try:
         while not (stop and stop.is_set()):
@@ -142,12 +154,7 @@ def run_jobs(
         for job in jobs:
             job.stop()
         take_reports()
-    return list(reports)
-
-
-def job_table(store: PriceStore, job: str, layout: Layout) -> Table:
-    """A table that is part of a job's progress, and so belongs with its checkpoint."""
-    return Table(store.spark, store.folder(f"_jobs/{job}/{layout.name}"), layout)
+    return [*totals.values(), *reports]
 
 
 def tallied(rows: DataFrame, **dropped: Column) -> DataFrame:
@@ -206,4 +213,4 @@ def _query_settings(spark: SparkSession) -> dict[str, str]:
     if is_local(spark):
         # Nothing coalesces a stream's partitions, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: spark.conf.get(key, value) for key, value in defaults.items()} | _REQUIRED_SETTINGS
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
