@@ -1,8 +1,8 @@
 """Turn raw documents into token ids for training.
 
 Toxic documents go first, then those of poor quality, then all but one of each group of near copies,
-then those that repeat a benchmark passage. What is left is encoded. Each stage works on all that the
-one before it kept, and its result is written to the folder that ``spark.checkpoint.dir`` names.
+then those that repeat a benchmark passage. What is left is encoded. Each stage works on all that
+the one before it kept, and its result is written to the folder that ``spark.checkpoint.dir`` names.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """

@@ -105,7 +105,9 @@ def test_consumer_fills_an_existing_table_and_resumes_after_a_refusal(spark, dat
         price DECIMAL(20, 8), epoch BIGINT, event_time TIMESTAMP, volume DECIMAL(20, 8),
         created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP, CONSTRAINT cheap CHECK (price < 2))"""
     )
-    mapped = replace(database, table_names={"ticks": "quotes"}, column_names={"timestamp_ms": "epoch"})
+    mapped = replace(
+        database, table_names={"ticks": "quotes"}, column_names={"timestamp_ms": "epoch"}
+    )
     records = [record(offset, message(tick(0, START, offset))) for offset in range(3)]
     store.topic.append(table_of(spark, TOPIC_RECORDS, records))
     with pytest.raises(StreamingQueryException, match="DatabaseWriteError"):

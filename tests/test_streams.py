@@ -130,7 +130,9 @@ def test_consuming_after_a_replay_stores_nothing_twice(spark, store):
     assert_same_rows(store.read(schemas.DELIVERED_TICKS).select("log_offset"), [(0,), (1,), (2,)])
 
 
-def test_restoring_keeps_equal_lines_and_reports_cover_all_batches(spark, store, tmp_path, monkeypatch):
+def test_restoring_keeps_equal_lines_and_reports_cover_all_batches(
+    spark, store, tmp_path, monkeypatch
+):
     monkeypatch.setattr(runtime, "_KEPT_REPORTS", 1)
     (tmp_path / "lines").mkdir()
     for number in range(3):

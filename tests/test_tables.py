@@ -62,7 +62,9 @@ def test_a_plain_read_gives_each_key_once_after_many_runs(spark, table):
 
 
 @pytest.mark.parametrize("failing_move", range(6))
-def test_a_merge_that_dies_at_any_rename_is_whole_or_undone(spark, table, monkeypatch, failing_move):
+def test_a_merge_that_dies_at_any_rename_is_whole_or_undone(
+    spark, table, monkeypatch, failing_move
+):
     moves, move_to = count(), Folder.move_to
 
     def shaky_move(self, target):

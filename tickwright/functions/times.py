@@ -86,7 +86,7 @@ def covering_ranges(rows: DataFrame, column: str, day: Column) -> list[tuple]:
 def time_ranges(
     rows: DataFrame, time: str, margin: timedelta = timedelta(0)
 ) -> list[tuple[datetime, datetime]]:
-    """The :func:`covering_ranges` of ``time``, half-open and widened by ``margin`` on both sides."""
+    """The :func:`covering_ranges` of ``time``, half-open and with ``margin`` on both sides."""
     closed = covering_ranges(rows, time, F.col(time).cast("date"))
     return [(shifted(low, -margin), shifted(high, margin + MICROSECOND)) for low, high in closed]
 

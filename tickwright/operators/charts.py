@@ -287,7 +287,9 @@ def filtered_panels(ticks: DataFrame, filters: DataFrame, panel: str | None = No
     levels = segments.by_filter(F.count("*").alias("ticks"), also_by=[F.col("price")])
     bin_name = F.concat(F.lit("bin_"), _bin_of_price(HISTOGRAM_BINS)).alias("panel")
     parts = [
-        _as_panels(whole, "last.event_time", current_price="last.price", current_volume="last.volume"),
+        _as_panels(
+            whole, "last.event_time", current_price="last.price", current_volume="last.volume"
+        ),
         _as_panels(
             minutes.select("filter_id", *candle_columns(1)),
             "window_start",

@@ -95,7 +95,7 @@ class _Moments(NamedTuple):
     matrices: np.ndarray
 
     def plus(self, other: _Moments) -> _Moments:
-        """Both together. Each adds its own spread, and the distance between their means adds more."""
+        """Both together. Their spreads add up, and the distance between their means adds more."""
         rows, columns = np.union1d(self.rows, other.rows), np.union1d(self.columns, other.columns)
         first, second = np.zeros((2, 6, len(rows), len(columns)))
         for wide, part in ((first, self), (second, other)):
@@ -111,7 +111,9 @@ class _Moments(NamedTuple):
 def _week_moments(key: tuple, returns: pa.Table) -> pa.Table:
     """The :class:`_Moments` of two tiles in one week, as one row."""
     tiles = [side.as_py() for side in key[1:]]
-    table = returns.to_pandas().pivot(index=["tile", "symbol"], columns="window_start", values="change")
+    table = returns.to_pandas().pivot(
+        index=["tile", "symbol"], columns="window_start", values="change"
+    )
     sides = [table[table.index.get_level_values("tile") == tile] for tile in tiles]
     has_a, has_b = (side.notna().to_numpy(float) for side in sides)
     a, b = (side.fillna(0.0).to_numpy() for side in sides)
@@ -168,7 +170,7 @@ def _merge_weeks(
 
 
 def linked_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
-    """Each symbol with the first symbol and the size of the group that chains of links join it to."""
+    """Each symbol with the first symbol and the size of the group that links join it to."""
     roots = component_roots(links, *_PAIR).toDF("symbol", "group_symbol")
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("size"))
     members = symbols.join(roots, "symbol", "left").select(

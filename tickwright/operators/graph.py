@@ -13,9 +13,9 @@ def component_roots(links: DataFrame, first: str, second: str) -> DataFrame:
     """Each ``node`` with the smallest node that it can reach, its ``root``. Roots have no row.
 
     The links are rewired by alternating large-star and small-star steps until every component is a
-    star around its root (Kiveris et al., "Connected Components in MapReduce and Beyond"). That takes
-    a number of steps logarithmic in the length of a chain. Both steps salt the links of a node, so a
-    hub's links never meet in one task.
+    star around its root (Kiveris et al., "Connected Components in MapReduce and Beyond"). That
+    takes a number of steps logarithmic in the length of a chain. Both steps salt the links of a
+    node, so a hub's links never meet in one task.
     """
     edges = links.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")

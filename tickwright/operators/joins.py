@@ -65,8 +65,8 @@ def spread_join(
 ) -> DataFrame:
     """Join two tables of any size, where one key may hold much of ``large``.
 
-    The rows of a key are salted by their column ``spread_by``. A row of ``other`` is copied only for
-    the salts that its key really has, so rare keys cost one copy. ``large`` is read twice.
+    The rows of a key are salted by their column ``spread_by``. A row of ``other`` is copied only
+    for the salts that its key really has, so rare keys cost one copy. ``large`` is read twice.
     """
     salted = large.withColumn("_salt", salt_of(large, spread_by))
     copies = salted.select(*on, "_salt").distinct().join(other, list(on))

@@ -11,8 +11,8 @@ block, and from there on the block plays out the same way. So the job has three
 3. All blocks in parallel replay their ticks from that anchor.
 
 A slow, steady drift makes every tick an opening. Such a block lists only its low and high, which is
-enough for the walk to pass it if nothing fires. Otherwise the walk waits, the block is played from the
-anchor that is now known, and the walk is repeated.
+enough for the walk to pass it if nothing fires. Otherwise the walk waits, the block is played from
+the anchor that is now known, and the walk is repeated.
 
 Prices are handled as whole numbers of their last decimal.
 """
@@ -48,7 +48,9 @@ _OPENING_SCHEMA = (
     f"symbol string, {BLOCK} int, step long, price decimal(20,8), last_anchor decimal(20,8), "
     "alerts long"
 )
-_ENTRY_SCHEMA = f"symbol string, {BLOCK} int, anchor decimal(20,8), alerts_before long, waits boolean"
+_ENTRY_SCHEMA = (
+    f"symbol string, {BLOCK} int, anchor decimal(20,8), alerts_before long, waits boolean"
+)
 _ALERT_SCHEMA = (
     "id long, symbol string, event_time timestamp_ntz, price decimal(20,8), "
     "anchor_price decimal(20,8), alert_number long"
@@ -99,7 +101,7 @@ class _Block:
         self._endings: dict[int, tuple[int, int]] = {}
 
     def openings(self, most: int) -> pa.Table:
-        """The one opening of a known anchor, or else all, or the extremes with 0 alerts for many."""
+        """The opening of a known anchor, or else all; of too many, the extremes with 0 alerts."""
         if "anchor" in self._rows.column_names:
             ticks, steps = [self._next_firing(-1, self._entry_anchor())], [-1]
         else:

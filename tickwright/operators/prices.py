@@ -26,7 +26,8 @@ def _last_moments(
 ) -> DataFrame:
     """The ticks at each symbol's last ``event_time`` among those that meet each of ``conditions``.
 
-    The maximum of a struct would sort all ticks. That of a time needs no sort, and leaves only ties.
+    The maximum of a struct would sort all ticks. That of a time needs no sort, and leaves only
+    ties.
     """
     times = [F.max(F.when(condition, F.col("event_time"))) for condition in conditions]
     moments = ticks.groupBy("symbol").agg(F.array_distinct(F.array(*times)).alias("times"))

@@ -116,8 +116,8 @@ def at_next_offsets(messages: DataFrame, ends: Sequence[int]) -> tuple[DataFrame
 def start_offsets(commits: DataFrame, records: DataFrame) -> DataFrame:
     """The ``start_offset`` of each group in each partition. Without a row, it is the beginning.
 
-    That is the group's last commit there, even a rewind. Where it has none, it starts after what the
-    partition held at the time of the group's last commit anywhere.
+    That is the group's last commit there, even a rewind. Where it has none, it starts after what
+    the partition held at the time of the group's last commit anywhere.
     """
     reader = ["group_name", "partition_id"]
     last = F.max(F.struct("committed_at", "commit_id", "committed_offset"))

@@ -84,7 +84,7 @@ def _load_once(store: PriceStore, table: Table, rows: DataFrame | None) -> int:
 
 
 def describe_store(store: PriceStore, database: str = "default") -> DataFrame:
-    """One row per table and column that SQL sees: whether it is required, and how many rows fill it."""
+    """Per table and column that SQL sees: whether it is required, and how many rows fill it."""
     parts = [
         _describe(table, store.spark.table(f"{database}.{table.name}"))
         for table in store.main_tables()

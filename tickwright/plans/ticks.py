@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import covering_ranges
@@ -100,7 +100,9 @@ def replay_topic(records: DataFrame, store: PriceStore) -> Written:
     decoded = checkpointed(without_accepted_payloads(decode_messages(records)))
     table, millis = store.table(DELIVERED_TICKS).settled(), F.col("timestamp_ms")
     spans = covering_ranges(accepted(decoded), "timestamp_ms", _day_of(millis))
-    stored = table.read().where(reduce(or_, (millis.between(*ends) for ends in spans), F.lit(False)))
+    stored = table.read().where(
+        reduce(or_, (millis.between(*ends) for ends in spans), F.lit(False))
+    )
     rejects = rejected(decoded).select(REJECTED_MESSAGES.columns).distinct()
     written = run_together(
         store.spark,

@@ -89,7 +89,9 @@ def candles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _working_copy(spark, data_dir, 1)
     table = store.candles(1)
     last_old_id = table.last_id()
-    old_keys = checkpointed(table.read().select(*CANDLE_KEY, F.lit(True).alias("was_stored")).distinct())
+    old_keys = checkpointed(
+        table.read().select(*CANDLE_KEY, F.lit(True).alias("was_stored")).distinct()
+    )
     jobs.upsert_candles(read_input(spark, data_dir, TICKS), store, 1)
     outcome = (
         F.when(F.col("id") <= last_old_id, "kept")

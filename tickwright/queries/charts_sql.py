@@ -120,14 +120,16 @@ placed AS (
     SELECT *, 'bin_' || coalesce(1 + {units("price - low")} * 20 // nullif({units("high - low")}, 0)
                                    - (price = high)::INT, 1), newest FROM chosen
     UNION ALL
-    SELECT *, unnest(['price_series', 'volume_series']), date_trunc('minute', event_time) FROM chosen
+    SELECT *, unnest(['price_series', 'volume_series']),
+           date_trunc('minute', event_time) FROM chosen
     UNION ALL
     SELECT *, unnest(['candle_open', 'candle_close', 'candle_high', 'candle_low']),
            time_bucket(INTERVAL 5 MINUTE, event_time) FROM chosen
     UNION ALL
     SELECT *, 'activity', date_trunc('hour', event_time) FROM chosen)
 SELECT filter_id, panel, symbol, bucket,
-       (CASE WHEN panel IN ('current_price', 'candle_close') THEN last(price ORDER BY event_time, id)
+       (CASE WHEN panel IN ('current_price', 'candle_close')
+             THEN last(price ORDER BY event_time, id)
              WHEN panel = 'current_volume' THEN last(volume ORDER BY event_time, id)
              WHEN panel = 'candle_open' THEN first(price ORDER BY event_time, id)
              WHEN panel = 'candle_high' THEN max(price) WHEN panel = 'candle_low' THEN min(price)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwright.operators import models, series
 from tickwright.operators.correlation import candle_returns, correlations, linked_groups

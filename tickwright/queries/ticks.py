@@ -84,7 +84,7 @@ def tick_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire the ticks before yesterday in a working copy, and tell what each symbol's days keep."""
+    """Expire the ticks before yesterday in a working copy, and count them by symbol and day."""
     ticks, store = read_input(spark, data_dir, TICKS), PriceStore.scratch(spark)
     store.ticks.append(ticks, regroup=False)
     for minutes, layout in STORED_CANDLES.items():

@@ -63,7 +63,8 @@ TICK_RETENTION = f"""
 WITH marked AS (
     SELECT symbol, event_time::DATE AS event_date,
            event_time < date_trunc('day', {NOW}) - INTERVAL 1 DAY AS is_old,
-           row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, id DESC) = 1 AS is_latest,
+           row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, id DESC) = 1
+               AS is_latest,
            time_bucket(INTERVAL 1 MINUTE, event_time) AS start_1,
            time_bucket(INTERVAL 5 MINUTE, event_time) AS start_5
     FROM ticks),

@@ -49,7 +49,8 @@ class Layout:
 
     In a ``serial`` table, rows that are written without an ``id`` get an unused one. With
     ``period_hours`` a table's partitions have that length whatever the session says. Rows that
-    differ in a ``clustered_by`` column are kept apart within a partition, so a filter skips the rest.
+    differ in a ``clustered_by`` column are kept apart within a partition, so a filter skips the
+    rest.
     """
 
     name: str
@@ -154,7 +155,9 @@ DASHBOARD_FILTERS = Layout(
 PUBLISHED_RECORDS = TOPIC_RECORDS.named("topic_records", *_optional(frame_id=_LONG))
 # The tick table as the consumer sees it: each tick with the record that delivered it.
 _DELIVERY = _optional(partition_id=_LONG, log_offset=_LONG, sent_at=_TIME)
-DELIVERED_TICKS = replace(TICKS.named("ticks", *_DELIVERY, *_optional(frame_id=_LONG)), key=RECORD_KEY)
+DELIVERED_TICKS = replace(
+    TICKS.named("ticks", *_DELIVERY, *_optional(frame_id=_LONG)), key=RECORD_KEY
+)
 # A database's tick table has no place for the record, so ticks pass through this table first.
 TICK_INBOX = Layout(
     "tick_inbox",

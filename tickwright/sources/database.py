@@ -26,7 +26,7 @@ SETTINGS_PREFIX = "spark.tickwright.jdbc."
 PASSWORD_VARIABLE = "TICKWRIGHT_JDBC_PASSWORD"
 
 _SQL_TYPES = {"string": "VARCHAR(255)", "timestamp_ntz": "TIMESTAMP"}
-# The SQL states by which Derby, PostgreSQL, MySQL and SQL Server, and Db2 say that a table is missing.
+# The SQL states for a missing table in Derby, PostgreSQL, MySQL, SQL Server and Db2.
 _NO_SUCH_TABLE = {"42X05", "42Y07", "42P01", "42S02", "S0002", "42704"}
 _DERBY_DROPPED = "08006"
 # Writing tasks take turns under a table lock, which is far quicker than a lock for every row.
@@ -116,7 +116,7 @@ class Database:
         end: datetime | None = None,
         columns: Sequence[str] = (),
     ) -> DataFrame:
-        """The rows with ``start <= time < end``, or all. Each task asks for one slice of the time."""
+        """The rows with ``start <= time < end``, or all. Each task asks for one slice."""
         time = self.column(layout.time_column)
         if start is None or end is None:
             first, last = self._figures(layout, f"MIN({time}) AS low, MAX({time}) AS high")
@@ -138,7 +138,9 @@ class Database:
     def append(self, layout: Layout, rows: DataFrame) -> None:
         """Insert rows in batches; raise :class:`DatabaseWriteError` if any is refused."""
         rows = rows.toDF(*map(self.column, rows.columns))
-        writer = rows.write.format("jdbc").options(**self._options(self.table(layout))).mode("append")
+        writer = rows.write.format("jdbc").options(
+            **self._options(self.table(layout))
+        ).mode("append")
         try:
             writer.options(numPartitions=self.connections, batchsize=10_000).save()
         except (Py4JJavaError, PySparkException) as error:

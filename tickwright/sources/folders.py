@@ -46,7 +46,7 @@ class Folder:
         return self._files.isFile(self._location)
 
     def child_names(self) -> list[str]:
-        """The sorted names that Spark would read here: none that is hidden, none if it is missing."""
+        """The sorted names in this folder that are not hidden. A missing folder has none."""
         children = self._files.listStatus(self._location) if self.exists() else []
         names = (status.getPath().getName() for status in children)
         return sorted(name for name in names if not name.startswith(("_", ".")))

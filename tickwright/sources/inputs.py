@@ -69,7 +69,7 @@ def stream_location(spark: SparkSession, path: str, layout: Layout, **options: s
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Each line of the text files below ``folder`` as a ``payload``, with the ``file`` it is from."""
+    """Each line of the text files below ``folder`` as a ``payload``, with its ``file``."""
     lines = spark.readStream.options(**stream_options(spark, options)).text(str(folder))
     return lines.selectExpr("_metadata.file_path AS file", "value AS payload")
 

@@ -1,7 +1,8 @@
 """Moving finished Parquet files into a table, in steps that can be taken up again after a failure.
 
 Overwriting Parquet in place deletes the old files before the new ones are in position, so a failed
-merge would lose rows. A change is therefore written beside the table, and passes through three names::
+merge would lose rows. A change is therefore written beside the table, and passes through three
+names::
 
     _staging/<table>/drafts/<id>    being written; a failure here changes nothing
     _staging/<table>/ready/<id>     complete; if its writer fails, the next one moves the rest in

@@ -1,9 +1,10 @@
 """Ordinary Parquet tables with append, replace and upsert that a failure cannot leave half done.
 
 A table's folder holds its current rows and nothing else, so any Parquet reader can use it. It is
-partitioned into *periods* of its time column, as in ``period24h=2025033000``: the length of a period,
-and its first hour. Periods last a day, unless ``spark.tickwright.partitionHours`` says otherwise when
-the table is made. Shorter ones suit a large feed, since an upsert rewrites the periods it changes.
+partitioned into *periods* of its time column, as in ``period24h=2025033000``: the length of a
+period, and its first hour. Periods last a day, unless ``spark.tickwright.partitionHours`` says
+otherwise when the table is made. Shorter ones suit a large feed, since an upsert rewrites the
+periods it changes.
 """
 
 from __future__ import annotations
@@ -61,7 +62,9 @@ class Written:
 
     def read(self) -> DataFrame:
         spark, schema = self.table.spark, self.table.layout.schema.toNullable()
-        return spark.read.schema(schema).parquet(*self.files) if self.files else no_rows(spark, schema)
+        if not self.files:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(*self.files)
 
 
 class Table:
@@ -139,8 +142,8 @@ class Table:
     def stream(self, **options: str) -> DataFrame:
         """The rows as a stream, for a table that is only ever appended to."""
         self._root.make()
-        options = stream_options(self.spark, options)
-        return self.spark.readStream.schema(self.layout.schema).options(**options).parquet(self.path)
+        reader = self.spark.readStream.options(**stream_options(self.spark, options))
+        return reader.schema(self.layout.schema).parquet(self.path)
 
     def create(self) -> None:
         """Make the table unless it exists, with an empty file that declares its types."""
@@ -208,7 +211,9 @@ class Table:
             stored = self.read_ranges(time_ranges(rows, self.layout.time_column))
             if same_time:
                 stored = stored.where(in_any_range(same_time, time_ranges(rows, same_time)))
-            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in self.layout.key]
+            same = [
+                F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in self.layout.key
+            ]
             return self.append(rows.alias("new").join(stored.alias("old"), same, "left_anti"))
 
     @property
@@ -221,7 +226,9 @@ class Table:
     def _period_at(self, time: datetime) -> int:
         return int(f"{floor_moment(time, self._hours * HOUR):%Y%m%d%H}")
 
-    def _overlapping(self, periods: list[int], start: datetime | None, end: datetime | None) -> list:
+    def _overlapping(
+        self, periods: list[int], start: datetime | None, end: datetime | None
+    ) -> list:
         first = self._period_at(start or datetime.min)
         last = self._period_at(shifted(end, -MICROSECOND) if end else datetime.max)
         return [period for period in periods if first <= period <= last]
@@ -243,7 +250,7 @@ class Table:
         Written(self).read().write.parquet(self._declaration_in(staged).path)
 
     def _declares_other_types(self) -> bool:
-        """Whether this writer widens a column, as the candle jobs do to the sums of loaded candles."""
+        """Whether this writer widens a column, as candle jobs do to the sums of loaded candles."""
         declaration = self._root / self._partition(_DECLARATION)
         declared = self.spark.read.parquet(declaration.path).schema if declaration.exists() else []
         return any(field.dataType != self.layout.schema[field.name].dataType for field in declared)
@@ -265,7 +272,9 @@ class Table:
         if layout.serial:
             # Ids are drawn in the writing task, so a task that is run again repeats none.
             last_id = self.last_id()
-            rows = rows.withColumn("id", F.coalesce("id", F.monotonically_increasing_id() + last_id + 1))
+            rows = rows.withColumn(
+                "id", F.coalesce("id", F.monotonically_increasing_id() + last_id + 1)
+            )
             figures.append(F.greatest(F.max("id"), F.lit(last_id)).alias("last_id"))
         observation = Observation()
         rows = rows.observe(observation, *figures)
@@ -290,12 +299,14 @@ class Table:
     def _written(self, count: int, staged: Folder) -> Written:
         names = staged.child_names()
         if self.layout.time_column:
-            names = [f"{folder}/{file}" for folder in names for file in (staged / folder).child_names()]
+            names = [
+                f"{folder}/{file}" for folder in names for file in (staged / folder).child_names()
+            ]
         return Written(self, count, [(self._root / name).path for name in names])
 
 
 def stream_options(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
-    """Options for a stream of files. Unless they bound a batch, it has about 128 MiB for each core."""
+    """Options for a stream of files. Unless they bound a batch, it has 128 MiB for each core."""
     bounded = {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options}
     bound = {} if bounded else {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism << 27}
     return {"recursiveFileLookup": "true", **bound, **options}

@@ -1,7 +1,7 @@
 """Live threshold alerts.
 
-Whether a tick crosses a threshold depends on the tick before it, which may still be on its way. So a
-tick is judged only once the allowance for late ticks has passed, and while ticks come in order of
+Whether a tick crosses a threshold depends on the tick before it, which may still be on its way. So
+a tick is judged only once the allowance for late ticks has passed, and while ticks come in order of
 arrival, no alert is ever taken back. If a batch brings a tick from before that point, as a loaded
 history can, everything from that tick on is judged again and the crossings are corrected.
 

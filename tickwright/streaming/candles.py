@@ -42,8 +42,8 @@ def start_candle_service(
     """Keep the candle tables and the latest prices current, open windows included.
 
     Each batch is reduced to minute summaries, which are merged with the earlier ones of the same
-    windows. So no tick is read twice, and ticks may come in any order. Ticks later than ``allowance``
-    are left out; without an allowance all count.
+    windows. So no tick is read twice, and ticks may come in any order. Ticks later than
+    ``allowance`` are left out; without an allowance all count.
     """
     name = "candle_service"
     history = store.job_table(name, CANDLE_SUMMARIES)
@@ -93,8 +93,8 @@ def start_topic_candles(
 ) -> StreamJob:
     """Build candles straight from the topic, without the tick table in between.
 
-    Messages with equal values are one tick. As ticks have no id here, ties in time go by price.
-    The distinct ticks are kept in a table of the job, from which each window that a batch touches is
+    Messages with equal values are one tick. As ticks have no id here, ties in time go by price. The
+    distinct ticks are kept in a table of the job, from which each window that a batch touches is
     built anew. So records may come in any order, and only ``allowance`` leaves any out.
     """
     name, table = "topic_candles", store.candles(minutes)

@@ -47,7 +47,7 @@ def start_feed_sessions(
 
 
 def _periods_to_merge(sessions: Table, ranges: list[tuple[datetime, datetime]]) -> list[int]:
-    """The periods of ``ranges``, and those of the sessions that reach into them from a later end."""
+    """The periods of ``ranges``, and those of the sessions that overlap them but end later."""
     if not ranges or not sessions.periods(start=ranges[0][0]):
         return []
     overlaps = (

@@ -47,9 +47,9 @@ def start_publisher(
 ) -> StreamJob:
     """Publish a tick message for each usable frame, and keep the others in ``rejected_frames``.
 
-    Messages go to the store's own topic folder, exactly once, unless another ``topic`` is given. In a
-    folder, each partition's offsets count its messages. With a table of ``symbols``, the frames of all
-    others are passed over; a changed table applies to the unread frames after a restart.
+    Messages go to the store's own topic folder, exactly once, unless another ``topic`` is given. In
+    a folder, each partition's offsets count its messages. With a table of ``symbols``, the frames
+    of all others are passed over; a changed table applies to the unread frames after a restart.
     """
     topic, rejects = topic or store.topic, store.table(REJECTED_FRAMES)
     wanted = None if symbols is None else Lookup(symbols.select("symbol").distinct())
@@ -126,11 +126,15 @@ def start_restore(lines: DataFrame, store: PriceStore, every: timedelta | None =
         with cached(decoded):
             writes = {
                 ticks.name: lambda: ticks.append(accepted(decoded), batch).count,
-                rejects.name: lambda: rejects.append(rejected(decoded).hint("rebalance"), batch).count,
+                rejects.name: lambda: rejects.append(
+                    rejected(decoded).hint("rebalance"), batch
+                ).count,
             }
             return run_together(store.spark, writes)
 
-    return start_batches("restore", with_reject_count(decode_messages(lines)), restore, store, every)
+    return start_batches(
+        "restore", with_reject_count(decode_messages(lines)), restore, store, every
+    )
 
 
 def with_reject_count(rows: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def start_takeover(
 ) -> StreamJob:
     """Store in ``group_ticks`` what each group in ``commits`` has not read, and commit for it.
 
-    ``records`` is the topic as a stream and ``retained`` the same as a table. Each record is decoded
-    once for all groups. The new positions go to ``group_commits`` after a batch is stored; give them
-    with the other ``commits`` to the next takeover. A takeover that is restarted carries on from its
-    checkpoint, so those of different groups need different names.
+    ``records`` is the topic as a stream and ``retained`` the same as a table. Each record is
+    decoded once for all groups. The new positions go to ``group_commits`` after a batch is stored;
+    give them with the other ``commits`` to the next takeover. A takeover that is restarted carries
+    on from its checkpoint, so those of different groups need different names.
     """
     ticks, rejects = store.table(GROUP_TICKS), store.table(GROUP_REJECTS)
     positions = store.table(GROUP_COMMITS).settled()
@@ -64,12 +64,12 @@ def start_takeover(
         reached = read.select(*_READER, (F.col("log_offset") + 1).alias("committed_offset"))
         # Batches need not come in order of offsets, so this takeover's own commits never go back.
         so_far = earlier.where(F.col("commit_id") > last_id).select(reached.columns)
-        newest = reached.union(so_far).groupBy(_READER).max("committed_offset").toDF(*reached.columns)
+        newest = reached.union(so_far).groupBy(_READER).max("committed_offset")
         stamps = {
             "commit_id": F.monotonically_increasing_id() + first_id,
             "committed_at": F.greatest(utc_now(), moment(last_time) + duration(MICROSECOND)),
         }
-        return positions.upsert(newest.withColumns(stamps))
+        return positions.upsert(newest.toDF(*reached.columns).withColumns(stamps))
 
     decoded = with_reject_count(decode_messages(records))
     return start_batches(name, decoded, store_unread, store, every)
