@@ -1,4 +1,4 @@
-"""The recurrent network by numerical gradients, and language identification by held-out accuracy."""
+"""The network by numerical gradients, and language identification by held-out accuracy."""
 
 from __future__ import annotations
 
@@ -39,7 +39,9 @@ def test_padding_changes_no_label():
 def corpus(spark):
     generator = random.Random(10)
     languages = generator.choices(list(SYLLABLES), weights=[8, 1, 1], k=400)
-    rows = [(i, prose(generator, generator.randint(3, 80), own), own) for i, own in enumerate(languages)]
+    rows = [
+        (i, prose(generator, generator.randint(3, 80), own), own) for i, own in enumerate(languages)
+    ]
     rows += [(-1, "no language", None), (-2, None, "ka"), (-3, "123", "digits")]
     return spark.createDataFrame(rows, DOCUMENTS)
 
@@ -79,4 +81,5 @@ def test_texts_without_a_letter_are_undetermined(spark, identifier):
 
 def test_an_untrained_network_determines_nothing(corpus):
     untrained = LanguageIdentifier.train(corpus.where("doc_id < 0"))
-    assert untrained.predict(corpus).select("lang_pred", "score").distinct().collect() == [("und", 0)]
+    answers = untrained.predict(corpus).select("lang_pred", "score").distinct()
+    assert answers.collect() == [("und", 0)]

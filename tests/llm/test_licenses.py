@@ -19,8 +19,9 @@ MIT = """# Permission is hereby granted, free of charge, to any person
 # obtaining a copy of this software, to deal in it without restriction.
 #
 # The above copyright notice and this permission notice shall be included in all copies."""
-GNU = """// You can redistribute it under the terms of the GNU {}General Public License as published by
-// the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+GNU = """// You can redistribute it under the terms of the GNU {}General Public License as
+// published by the Free Software Foundation; either version {} of the License,
+// or (at your option) any later version."""
 
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),
@@ -33,7 +34,9 @@ NOTICES = {
     "Distributed under GPLv2+.": (["GPL-2.0-or-later"], "copyleft"),
     GNU.format("", "2"): (["GPL-2.0-or-later"], "copyleft"),
     GNU.format("Lesser ", "2.1"): (["LGPL-2.1-or-later"], "copyleft"),
-    "x = 1\n// SPDX-License-Identifier: MIT OR Apache-2.0\ny": (["Apache-2.0", "MIT"], "permissive"),
+    "x = 1\n// SPDX-License-Identifier: MIT OR Apache-2.0\ny": (
+        ["Apache-2.0", "MIT"], "permissive"
+    ),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Text is available under the Creative Commons Attribution-ShareAlike License 3.0; see terms": (
         ["CC-BY-SA-3.0"],

@@ -113,7 +113,9 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if blank_separated(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

@@ -23,7 +23,9 @@ def test_ids_and_round_trip_equal_the_library(spark, library, add_bos):
     pieces = [library.id_to_piece(i) for i in range(len(library))]
     texts = [*ODD_TEXTS, "<s> </s> <unk> <0x41>", "�\U0010ffff﻿"]
     texts += [f"{' ' * n}a{' ' * (n // 2)}" for n in range(70)] + ["=" * n for n in range(70)]
-    texts += [prose(generator, 200, lang).replace(" ", gap) for lang in SYLLABLES for gap in (" ", "")]
+    texts += [
+        prose(generator, 200, lang).replace(" ", gap) for lang in SYLLABLES for gap in (" ", "")
+    ]
     texts += ["".join(generator.choices(pieces, k=generator.randint(1, 60))) for _ in range(400)]
     texts += ["".join(chr(generator.randint(1, 0xD7FF)) for _ in range(40)) for _ in range(40)]
     encoded = encode(documents(spark, texts), piece_model_path(), add_bos, not add_bos, True)
@@ -42,6 +44,8 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     some = [0, 1, 2, 28705, 259, 261, 262, *range(3, 259, 7)]
     lists = [generator.choices(some, k=generator.randint(1, 8)) for _ in range(600)]
     rows = [*enumerate(lists), (-1, None), (-2, []), (-3, [None, 262])]
-    found = by_id(decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), piece_model_path()))
+    found = by_id(
+        decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), piece_model_path())
+    )
     assert [found[i].decoded for i in range(600)] == [library.decode(ids) for ids in lists]
     assert [found[i].decoded for i in (-1, -2, -3)] == ["", "", "in"]

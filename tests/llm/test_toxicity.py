@@ -24,7 +24,9 @@ def insulting(generator, text):
 def corpus(spark):
     """Every fifth text is toxic, and the first 400 are labelled."""
     generator = random.Random(7)
-    texts = [prose(generator, generator.randint(10, 300), "ka" if i % 2 else "br") for i in range(600)]
+    texts = [
+        prose(generator, generator.randint(10, 300), "ka" if i % 2 else "br") for i in range(600)
+    ]
     texts = [text if i % 5 else insulting(generator, text) for i, text in enumerate(texts)]
     labels = [(i, int(i % 5 == 0)) for i in range(400)] + [(0, 1), (5, 0), (None, 1), (401, None)]
     return documents(spark, texts), spark.createDataFrame(labels, LABELS)
@@ -38,7 +40,9 @@ def model(corpus):
 def test_held_out_documents_are_told_apart(corpus, model):
     scored = by_id(model.score(corpus[0]))
     assert sum(scored[i].predicted == (i % 5 == 0) for i in range(400, 600)) >= 198
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored.values())
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored.values()
+    )
 
 
 def test_training_does_not_depend_on_partitioning(corpus, model):

@@ -76,7 +76,9 @@ def test_order_and_repeats_of_the_input_change_no_byte(spark, pages, archive, tm
 
 
 def test_small_payloads_are_not_revisited(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, "c", "xy"), (4, "d", "xy")], PAGES)
+    rows = spark.createDataFrame(
+        [(1, "a", "x"), (2, "b", "x"), (3, "c", "xy"), (4, "d", "xy")], PAGES
+    )
     WarcWriter(min_revisit_bytes=2).write(rows, str(tmp_path))
     found = by_id(read_archive(spark, str(tmp_path)), "page_id")
     assert [found[i].refers_to for i in (1, 2, 3, 4)] == [None, None, 4, None]
@@ -93,6 +95,8 @@ def test_an_archive_is_what_its_manifest_lists_and_is_never_replaced(spark, arch
 
 def test_a_damaged_record_is_an_error():
     # Deliberately corrupted: one byte of the block differs.
-    damaged = gzip.decompress(member({"WARC-Type": "resource"}, b"block")).replace(b"block", b"black")
+    damaged = gzip.decompress(
+        member({"WARC-Type": "resource"}, b"block")
+    ).replace(b"block", b"black")
     with pytest.raises(ValueError, match="damaged"):
         list(read_records(io.BytesIO(gzip.compress(damaged))))

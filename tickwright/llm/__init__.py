@@ -1,5 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
-Nothing else in the library imports this package. Its operators read the columns ``doc_id``, ``text``
-and ``lang`` by name. Where a result column has the name of an input column, it replaces that column.
+Nothing else in the library imports this package. Its operators read the columns ``doc_id``,
+``text`` and ``lang`` by name. Where a result column has the name of an input column, it replaces
+that column.
 """

@@ -1,17 +1,19 @@
 """An exact Jaccard self-join on word n-grams, by vertical partitioning.
 
-The global order of the n-gram hashes is cut into *fragments*. The overlap of two documents is counted
-in each fragment separately, and the partial overlaps are summed per pair (Rong et al., "Fast and
-Scalable Distributed Set Similarity Joins for Big Data Analytics", 2017). These steps keep that small:
+The global order of the n-gram hashes is cut into *fragments*. The overlap of two documents is
+counted in each fragment separately, and the partial overlaps are summed per pair (Rong et al.,
+"Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics", 2017). These steps keep
+that small:
 
 1. Documents with equal sets are replaced by one representative.
 2. A fragment is read in *slices* that fit a task. There, n-grams of a single document are dropped,
    and n-grams that exactly the same documents hold are folded into one weighted *bundle*.
-3. With rare bundles first, a pair can link only if enough of both sets is left from the first bundle
-   that they share. That rules out pairs that share mere boilerplate without forming them.
+3. With rare bundles first, a pair can link only if enough of both sets is left from the first
+   bundle that they share. That rules out pairs that share mere boilerplate without forming them.
 4. For components, no pair is formed whose documents are known to be connected already.
 
-None of these loses a link. N-grams and bundles are told apart by 64-bit hashes, sets by 128-bit ones.
+None of these loses a link. N-grams and bundles are told apart by 64-bit hashes, sets by 128-bit
+ones.
 """
 
 from __future__ import annotations
@@ -152,7 +154,7 @@ def _bundle_slice(crowded: Broadcast, rows: pa.Table) -> pa.Table:
 
 
 class JaccardJoin:
-    """The links among ``docs``: two link if their sets share ``min_percent`` of their union or more.
+    """The links among ``docs``: two link if they share at least ``min_percent`` of their union.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case,
     or all its words as one if it has fewer. A null or blank text has an empty set and links with
@@ -177,7 +179,9 @@ class JaccardJoin:
             .groupBy("digest", "size")
             .agg(F.min("row_key").alias("row_key"))
         )
-        self._bundles = checkpointed(self._in_order_of_rarity(self._held(measured["shingles"] or 0)))
+        self._bundles = checkpointed(
+            self._in_order_of_rarity(self._held(measured["shingles"] or 0))
+        )
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, and least reachable id as ``component_id``."""
@@ -204,7 +208,9 @@ class JaccardJoin:
     def _held(self, shingles: int) -> DataFrame:
         """The bundles of those representatives that share enough of their set to have a link."""
         marks = self._sets.select(F.explode("marks").alias("hash")).groupBy("hash").count()
-        top = marks.where(F.col("count") >= _CROWDED_MARKS).sort(F.desc("count")).limit(_MAX_CROWDED)
+        top = marks.where(
+            F.col("count") >= _CROWDED_MARKS
+        ).sort(F.desc("count")).limit(_MAX_CROWDED)
         context = marks.sparkSession.sparkContext
         hashes = top.toArrow()["hash"].to_numpy().view(np.uint64)
         crowded = context.broadcast(HashSet(np.sort(hashes)))
@@ -229,7 +235,7 @@ class JaccardJoin:
 
     @staticmethod
     def _in_order_of_rarity(held: DataFrame) -> DataFrame:
-        """Shared bundles, with the ``rest`` of their document's n-grams that are at least as common."""
+        """Shared bundles, with the ``rest`` of their document that is at least as common."""
         held = checkpointed(held)
         holders = held.groupBy("bundle").count().where("count > 1")
         commonest_first = Window.partitionBy("row_key").orderBy(F.desc("count"), "bundle")
@@ -237,7 +243,7 @@ class JaccardJoin:
         return shared.withColumn("rest", F.sum("weight").over(commonest_first)).drop("count")
 
     def _prefixes(self) -> DataFrame:
-        """The bundles that can be the first of a link, with the largest partner within ``reach``."""
+        """The bundles that can be a link's first, with the largest partner within ``reach``."""
         reach = F.expr(f"rest * {100 + self._percent} DIV {self._percent} - size")
         early = self._bundles.where(100 * F.col("rest") >= self._percent * F.col("size"))
         return early.select(
@@ -270,7 +276,9 @@ class JaccardJoin:
         in_both = F.map_zip_with(
             "anchor_weights", "weights", lambda _, a, b: F.when(a == b, a).otherwise(0)
         )
-        partial_overlap = F.aggregate(F.map_values(in_both), F.lit(0).cast("long"), lambda a, b: a + b)
+        partial_overlap = F.aggregate(
+            F.map_values(in_both), F.lit(0).cast("long"), lambda a, b: a + b
+        )
         overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
         return (
             spread_join(checkpointed(pairs), anchor_segments, ["anchor"], "row_key")
@@ -284,9 +292,10 @@ class JaccardJoin:
     def _roots(self) -> DataFrame:
         """The components of the representatives.
 
-        First each bundle's holders meet its most central one, which connects most of a group. A link
-        that is still missing has an end outside the largest component among its bundle's holders, so
-        these outsiders are the next anchors. Where there are many, some go first to absorb the rest.
+        First each bundle's holders meet its most central one, which connects most of a group. A
+        link that is still missing has an end outside the largest component among its bundle's
+        holders, so these outsiders are the next anchors. Where there are many, some go first to
+        absorb the rest.
         """
         prefixes = self._prefixes()
         central = F.struct(F.col("size") - F.col("reach"), "row_key", "size", "reach", "root")

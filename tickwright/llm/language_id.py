@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.frames import text_function, utf8
 from tickwright.llm.recurrent import ByteTagger
-from tickwright.llm.texts import Texts, count_between, list_array, offsets_of, run_starts, struct_array
+from tickwright.llm.texts import (
+    Texts,
+    count_between,
+    list_array,
+    offsets_of,
+    run_starts,
+    struct_array,
+)
 from tickwright.session import checkpointed_with
 
 UNDETERMINED = "und"
@@ -90,7 +97,7 @@ class LanguageIdentifier:
         return cls(tuple(sample), ByteTagger.train(list(sample.values()), hidden, steps))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``probabilities`` by language, the likeliest ``lang_pred`` and its ``score``.
+        """``docs`` with ``probabilities`` by language, the best ``lang_pred`` and its ``score``.
 
         Only the text counts, and all of it. A text that is null or has no letter is ``und`` with
         score 0. Of equally likely languages, the first in code point order wins.
@@ -124,7 +131,9 @@ class LanguageIdentifier:
 
     def _pool(self, batch: pa.Array) -> pa.Array:
         windows, lengths, counts = Texts.of(batch, after=b"").windows(WINDOW_BYTES)
-        by_window = [(each * filled).sum(axis=1).T for each, filled in self._label(windows, lengths)]
+        by_window = [
+            (each * filled).sum(axis=1).T for each, filled in self._label(windows, lengths)
+        ]
         sums = np.add.reduceat(np.concatenate(by_window, dtype=float), offsets_of(counts)[:-1])
         shares = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
         return list_array(np.full(len(counts), len(self.languages)), shares.ravel())

@@ -1,7 +1,7 @@
 """The sentences that licence notices are made of, and the rules that combine them into licences.
 
-Patterns match normalised sentences: lower case, single spaces, no punctuation but the dots of version
-numbers, no trailing ``.0``, ``license`` for ``licence``, and ``version 2`` for ``v2``.
+Patterns match normalised sentences: lower case, single spaces, no punctuation but the dots of
+version numbers, no trailing ``.0``, ``license`` for ``licence``, and ``version 2`` for ``v2``.
 """
 
 from __future__ import annotations
@@ -27,14 +27,15 @@ KEYWORDS = (
     *("advertising", "rechte vorbehalten", "droits réservés", "derechos reservados"),
 )
 
+_PUT_UNDER = r"(licensed|released|distributed|available|published|provided|offered|shared) under\b"
 # A licence's name counts only in a sentence that grants it, or that is little more than the name.
 GRANT = (
-    r"\b(licensed|released|distributed|available|published|provided|offered|shared) under\b"
+    rf"\b{_PUT_UNDER}"
     r"|\b(under|subject to) the terms of\b|\bgoverned by\b|\b(redistribute|reuse) (it|this)\b"
     r"|^(spdx license identifier|license) |^(the )?(mit|isc|apache) license( version 2\b.*)?$"
     r"|^(cc by|cc0|gnu( \w+)? general public license|mozilla public license)( \S+){0,6}$"
 )
-DENIAL = r"\b(not|never|no longer) (\w+ )?(licensed|released|distributed|available|published) under\b"
+DENIAL = rf"\b(not|never|no longer) (\w+ )?{_PUT_UNDER}"
 
 # The sentences of full licence texts and of standard headers, by their telling words.
 CLAUSES = {

@@ -103,11 +103,11 @@ def matching_licenses(ids: Column, rules: Sequence[Rule] = known.RULES) -> Colum
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = known.RULES) -> DataFrame:
-    """``docs`` with the ``sentence_ids`` and ``licenses`` of each whole text, and their ``category``.
+    """``docs`` with the ``sentence_ids`` and ``licenses`` of each text, and their ``category``.
 
     The category is that of the most restrictive licence. It is ``unknown`` if there are legal
-    sentences that no rule matches, and ``none`` if there are none, as in a null or empty text. Every
-    row is scanned by itself, and a notice that is repeated counts once.
+    sentences that no rule matches, and ``none`` if there are none, as in a null or empty text.
+    Every row is scanned by itself, and a notice that is repeated counts once.
     """
     ids, licenses = F.col("sentence_ids"), F.col("licenses")
     by_category = (

@@ -1,7 +1,7 @@
 """Rate documents by their perplexity under a Kneser-Ney model of trusted text.
 
-The model stays a distributed table, so it may be far larger than any one machine. The documents of a
-language are dealt into blocks. Each block asks once for every distinct n-gram in it, a join finds
+The model stays a distributed table, so it may be far larger than any one machine. The documents of
+a language are dealt into blocks. Each block asks once for every distinct n-gram in it, a join finds
 these in the model's shards, and the answers meet the block again to be summed per document. However
 common an n-gram is, it has only one row per block in the join.
 """
@@ -61,7 +61,9 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def perplexities(
+    docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` (its bytes and an end mark) and ``perplexity`` per token.
 
     A null text counts as empty. The perplexity is null where the model lacks the language. The
@@ -101,9 +103,9 @@ def classify_quality(
     are not kept. Equal texts fall on the same side. ``bucket`` is ``head``, ``middle`` or ``tail``,
     by the thirds of all documents of the language.
 
-    Null is a language of its own. Where a language lacks trusted text for a model or a cutoff, these
-    figures are null and its documents are kept. A null or empty text is never kept. Repeated rows
-    each get a result; repeated and null trusted ids change nothing.
+    Null is a language of its own. Where a language lacks trusted text for a model or a cutoff,
+    these figures are null and its documents are kept. A null or empty text is never kept. Repeated
+    rows each get a result; repeated and null trusted ids change nothing.
     """
     trusted = Lookup(trusted_ids.select(F.col("doc_id").cast("long")).dropna().distinct())
     folds = F.lit(_CALIBRATION_FOLDS)

@@ -1,8 +1,9 @@
 """Quality rules: plain counts, and a band of n-gram perplexity for each language.
 
-A Kneser-Ney model is counted over the whole corpus and broadcast as sorted hash arrays, so the texts
-are never shuffled. A model finds any text that it has counted likely, however odd. So each language is
-split in two halves by a hash of the text, and each half is scored by the counts of the other.
+A Kneser-Ney model is counted over the whole corpus and broadcast as sorted hash arrays, so the
+texts are never shuffled. A model finds any text that it has counted likely, however odd. So each
+language is split in two halves by a hash of the text, and each half is scored by the counts of the
+other.
 
 Far too high a perplexity marks noise, and far too low a one tables and templates. The bands lie a
 multiple of the quartile range beyond each language's quartiles. Unlike a fixed quantile, they take
@@ -88,13 +89,13 @@ def _bits_saved(shard: Broadcast, batch: pa.Array, languages: pa.Array) -> pa.Ar
 class QualityRules:
     """Which documents are good enough to keep.
 
-    The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in 3-word
-    windows that the text has twice. The band reaches ``band_width`` quartile ranges, of
+    The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in
+    3-word windows that the text has twice. The band reaches ``band_width`` quartile ranges, of
     ``min_spread`` bits at least, beyond the quartiles of the language. A model of more than
     ``broadcast_bytes`` is applied in shards of that size, with a pass over the documents for each.
 
-    A null text has no words and fails the base rules. A text without words has no perplexity. Null is
-    a language of its own. Repeated rows all count, and each gets a verdict.
+    A null text has no words and fails the base rules. A text without words has no perplexity. Null
+    is a language of its own. Repeated rows all count, and each gets a verdict.
     """
 
     min_words: int = 50
@@ -105,7 +106,7 @@ class QualityRules:
     broadcast_bytes: int = 64 << 20
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id``, its counts, its perplexity and band, ``base_failed`` and ``kept``.
+        """Each row's ``doc_id``, counts, perplexity and band, ``base_failed`` and ``kept``.
 
         The counts are ``n_words`` (between white space), ``word_chars``, ``n_symbols`` (of
         ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier one) and

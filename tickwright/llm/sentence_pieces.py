@@ -4,8 +4,8 @@ A text starts as one symbol per character. An agenda holds the adjacent pairs th
 the pair with the highest score, the leftmost among equals, is merged until none is left.
 
 No merge can cross two bytes that are neighbours in no piece. Each Arrow batch is cut at all such
-places, and every distinct chunk is encoded once. The ``sentencepiece`` library reads the model file,
-normalises the texts and checks the results; it computes none of them.
+places, and every distinct chunk is encoded once. The ``sentencepiece`` library reads the model
+file, normalises the texts and checks the results; it computes none of them.
 """
 
 from __future__ import annotations
@@ -66,7 +66,9 @@ class _Merges:
         self._by_pair = {pair: (int(ranks[symbol]), symbol) for pair, symbol in merged.items()}
         self._pairs = pd.Index(list(merged), dtype=np.int64)
         # A pair that the index lacks has position -1, and so finds the last entry.
-        self._ranks, self._results = np.array([*self._by_pair.values(), (_NO_MERGE, -1)], np.int32).T
+        self._ranks, self._results = np.array(
+            [*self._by_pair.values(), (_NO_MERGE, -1)], np.int32
+        ).T
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """Merge within consecutive chunks of the given lengths. Freed places become -1."""
@@ -189,7 +191,9 @@ class _Vocabulary:
         return list_array(counts, ids)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        ids, offsets = id_lists.flatten().to_numpy(), offsets_of(id_lists.value_lengths().to_numpy())
+        ids, offsets = id_lists.flatten().to_numpy(), offsets_of(
+            id_lists.value_lengths().to_numpy()
+        )
         # Bytes on the two sides of a control id do not join up to a character.
         bounds = np.union1d(offsets, np.flatnonzero(~self._visible[ids]))
         runs = pc.binary_join(list_array(np.diff(bounds), self._surfaces.take(ids)), b"")
@@ -261,9 +265,9 @@ def encode(
 ) -> DataFrame:
     """``docs`` with the ``ids`` of each whole text and their number, ``n_tokens``.
 
-    ``with_decoded`` adds the text that the ids give back, as ``decoded``. The first row of each batch
-    and every ``check_every``-th after it also go through the library, and a difference fails the
-    job. Only the driver needs to see ``model_path``.
+    ``with_decoded`` adds the text that the ids give back, as ``decoded``. The first row of each
+    batch and every ``check_every``-th after it also go through the library, and a difference fails
+    the job. Only the driver needs to see ``model_path``.
 
     A null text is encoded as the empty one, which has only the ids asked for by ``add_bos`` and
     ``add_eos``. Every row is encoded by itself, and an empty table gives an empty result.

@@ -104,7 +104,7 @@ class HashSet:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of several texts. Text ``i`` has those in ``offsets[i]:offsets[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -175,7 +175,7 @@ class Texts:
         return Words(starts, ends, self._hash(starts, ends), np.searchsorted(starts, self.offsets))
 
     def byte_grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every ``length`` (at most 8) consecutive bytes as an integer, and their number by text."""
+        """Every ``length`` (at most 8) consecutive bytes as an integer, and counts by text."""
         inside = np.ones(len(self.data), bool)
         sizes = np.diff(self.offsets)
         for back in range(1, length):

@@ -1,13 +1,14 @@
 """Toxicity by compression distance, with one Zstandard dictionary for each kind of text.
 
 Every window of a text is compressed with the toxic and with the ordinary dictionary. The windows in
-which each does better are counted, and a logistic curve, calibrated on all labelled documents, turns
-the counts into a probability. The count that it takes to reach one half rises with the text's length.
-
-Zstandard's own trainer fills a dictionary with the commonest strings, which both kinds of text share,
-so that chance decides which one wins a window. The trainer here also covers the documents of a kind
-greedily, but with *segments*, the beginnings of words, that are rare in the other kind. The other
-dictionary gets each segment's near misses, so that only a whole segment wins a window.
+which each does better are counted, and a logistic curve, calibrated on all labelled documents,
+turns the counts into a probability. The count that it takes to reach one half rises with the text's
+length.
+
+Zstandard's own trainer fills a dictionary with the commonest strings, which both kinds of text
+share, so that chance decides which one wins a window. The trainer here also covers the documents of
+a kind greedily, but with *segments*, the beginnings of words, that are rare in the other kind. The
+other dictionary gets each segment's near misses, so that only a whole segment wins a window.
 """
 
 from __future__ import annotations
@@ -149,7 +150,7 @@ def _telling_segments(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
         rows = sorted(texts.select(bits("text")).toArrow()[0].to_pylist())
         held = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8)).reshape(-1, _CANDIDATES)
         picked = [candidates[i] for i in _cover(held[:, : len(candidates)], top["cost"].to_numpy())]
-        # A segment that begins with another adds nothing, and its near misses would cancel that one.
+        # A segment that begins with another adds nothing, and its near misses would cancel it.
         return [segment for segment in picked if sum(map(segment.startswith, picked)) == 1]
 
     return (
@@ -184,7 +185,9 @@ def _calibrate(measured: DataFrame, ridge: float = 0.1) -> tuple[float, ...]:
     for _ in range(100):
         scores = 0.5 + 0.5 * np.tanh(evidence @ weights / 2)
         slope = evidence.T @ (counts * (scores - toxic)) + ridge * weights
-        bend = (evidence.T * counts * scores * (1 - scores)) @ evidence + ridge * np.eye(len(weights))
+        bend = (
+            evidence.T * counts * scores * (1 - scores)
+        ) @ evidence + ridge * np.eye(len(weights))
         step = np.linalg.solve(bend, slope)
         weights -= step / max(np.abs(step).max(), 1)
     return tuple(weights.tolist())
@@ -204,8 +207,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-        The dictionaries are fitted on at most ``sample_per_kind`` whole texts of each kind, chosen by
-        a hash of their id. The curve is calibrated on every labelled document.
+        The dictionaries are fitted on at most ``sample_per_kind`` whole texts of each kind, chosen
+        by a hash of their id. The curve is calibrated on every labelled document.
 
         Labels with a null are ignored, and of conflicting ones the toxic one holds. Without a toxic
         label, the model finds nothing toxic.
@@ -246,7 +249,9 @@ class ToxicityModel:
         """
         odds = sum(weight * value for weight, value in zip(self.weights, _evidence()))
         score = 1 / (1 + F.exp(-odds))
-        return self.measure(docs).withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+        return self.measure(docs).withColumns(
+            {"score": score, "predicted": (score >= 0.5).cast("int")}
+        )
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The documents that are not predicted to be toxic, with their own columns."""

@@ -4,8 +4,8 @@ Records are sorted by URL and cut into ranges of about equal size. A task writes
 begins a new file whenever the compressed size would pass a limit. Ids, headers and digests are all
 made from the pages, so the same pages give the same bytes on any cluster.
 
-A file is written under a temporary name and then renamed, so a task that runs twice does no harm. The
-manifest is written last, in the same way. Readers trust only the files that it lists.
+A file is written under a temporary name and then renamed, so a task that runs twice does no harm.
+The manifest is written last, in the same way. Readers trust only the files that it lists.
 """
 
 from __future__ import annotations
@@ -120,10 +120,10 @@ def _rows(batches: Iterable[pa.RecordBatch], large_column: str) -> Iterator[list
 class WarcWriter:
     """How an archive is laid out.
 
-    There is a range for about each ``shard_bytes`` of pages, and ``min_shards`` at least. A file has
-    at most ``file_bytes``, unless one record alone is larger. Of pages with equal payloads of at least
-    ``min_revisit_bytes``, that with the largest id is a response, and the others revisit it. All
-    records carry ``date``.
+    There is a range for about each ``shard_bytes`` of pages, and ``min_shards`` at least. A file
+    has at most ``file_bytes``, unless one record alone is larger. Of pages with equal payloads of
+    at least ``min_revisit_bytes``, that with the largest id is a response, and the others revisit
+    it. All records carry ``date``.
     """
 
     date: str = "1970-01-01T00:00:00Z"
@@ -135,10 +135,10 @@ class WarcWriter:
     def write(self, pages: DataFrame, folder: str) -> DataFrame:
         """Archive ``pages`` (``page_id``, ``url``, ``html``) and return the rows of the manifest.
 
-        All executors must reach ``folder``, and it must not hold an archive yet. Null ``html`` is an
-        empty payload, a missing URL is ``about:blank``, and a null id is left out and ranks lowest.
-        Rows that are equal in all three columns give one record. Other columns are ignored. No pages
-        give an empty manifest.
+        All executors must reach ``folder``, and it must not hold an archive yet. Null ``html`` is
+        an empty payload, a missing URL is ``about:blank``, and a null id is left out and ranks
+        lowest. Rows that are equal in all three columns give one record. Other columns are ignored.
+        No pages give an empty manifest.
         """
         target = Folder(pages.sparkSession, folder)
         if (target / MANIFEST).exists():
@@ -188,8 +188,12 @@ class WarcWriter:
             .toDF("content", "original", "copies")
             .where("copies > 1")
         )
-        copies = spread_join(large.select("content", "identity"), originals, ["content"], "identity")
-        return copies.where("identity != original.identity").select("identity", "original").distinct()
+        copies = spread_join(
+            large.select("content", "identity"), originals, ["content"], "identity"
+        )
+        return copies.where(
+            "identity != original.identity"
+        ).select("identity", "original").distinct()
 
     def _range_limits(self, index: DataFrame, size: int) -> list[bytes]:
         """The last sort key of each range, from a sample that the pages' own hashes draw by size.
@@ -216,7 +220,9 @@ class WarcWriter:
             members = [_page_member(page, self.date) for page in pages]
             yield pa.record_batch([shards, keys, members], _MEMBERS)
 
-    def _write_ranges(self, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _write_ranges(
+        self, uri: str, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         rows = (row for run in _rows(batches, "member") for row in run)
         for shard, own in groupby(rows, lambda row: row["shard"]):
             distinct = (member for member, _ in groupby(row["member"] for row in own))
