@@ -27,6 +27,7 @@ from tickwright.queries import FEATURED_SYMBOL, SECOND_SYMBOL
 from tickwright.schemas import (
     ALERT_RULES,
     DASHBOARD_FILTERS,
+    MESSAGE_TRACES,
     OFFSET_COMMITS,
     STORED_CANDLES,
     SUBSCRIPTIONS,
@@ -120,6 +121,17 @@ def _numbered(layout: Layout, *rows: tuple) -> list[dict]:
     return [dict(zip(layout.columns, (number, *row))) for number, row in enumerate(rows, 1)]
 
 
+def _traces(records: list[dict]) -> list[dict]:
+    """Traces with missing readings, skewed clocks, repeats and offsets that the topic lacks."""
+    chance, traces = random.Random(8), []
+    for row in chance.choices(records, k=300):
+        steps = [timedelta(milliseconds=chance.choice([-10, 0, 10, 50, 70])) for _ in range(3)]
+        readings = [row["sent_at"] + step if chance.random() < 0.9 else None for step in steps]
+        offset = row["log_offset"] if chance.random() < 0.9 else -1
+        traces.append((row["partition_id"], offset, row["sent_at"] - SECOND / 10, *readings))
+    return _numbered(MESSAGE_TRACES, *traces)
+
+
 def awkward_market() -> dict[Layout, list[dict]]:
     """The rows of every input table, the same on each call."""
     chance = random.Random(7)
@@ -128,10 +140,12 @@ def awkward_market() -> dict[Layout, list[dict]]:
         (group, chance.randrange(4), chance.randrange(900), chance.choice(ticks)["event_time"])
         for group in ["store"] * 60 + ["Store"] * 20
     ]
+    records = _records(chance, ticks)
     return {
         TICKS: ticks,
         TICKER_FRAMES: _frames(ticks),
-        TOPIC_RECORDS: _records(chance, ticks),
+        TOPIC_RECORDS: records,
+        MESSAGE_TRACES: _traces(records),
         STORED_CANDLES[1]: _candles(chance, 1),
         STORED_CANDLES[5]: _candles(chance, 5),
         OFFSET_COMMITS: _numbered(OFFSET_COMMITS, *commits),

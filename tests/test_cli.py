@@ -13,7 +13,15 @@ import pytest
 
 from tests.builders import START, amount, at, candle, frame, millis, tick, write_data_folder
 from tickwright.cli.main import COMMANDS, main
-from tickwright.schemas import ALERT_RULES, JOB_METRICS, STORED_CANDLES, TICKER_FRAMES, TICKS
+from tickwright.schemas import (
+    ALERT_RULES,
+    GROUP_TICKS,
+    JOB_METRICS,
+    OFFSET_COMMITS,
+    STORED_CANDLES,
+    TICKER_FRAMES,
+    TICKS,
+)
 
 
 @pytest.fixture
@@ -24,6 +32,10 @@ def run(spark, store, tmp_path, capsys):
         TICKER_FRAMES: [frame(*sent) for sent in enumerate([*payloads, "ping"])],
         TICKS: [tick(1, START, 5), tick(2, START, 7, created_at=at(hours=1))],
         STORED_CANDLES[1]: [candle(1, at(days=-1), 4)],
+        OFFSET_COMMITS: [
+            dict(zip(OFFSET_COMMITS.columns, (number, group, 0, 1, START)))
+            for number, group in enumerate("ab")
+        ],
         ALERT_RULES: [{"rule_id": 1, "symbol": "AAA", "comparator": ">", "threshold": amount(4)}],
     }
     data = write_data_folder(tmp_path / "data", tables)
@@ -126,6 +138,20 @@ def test_separate_commands_share_a_store(run, store):
     assert dict(line.split()[:2] for line in lines).items() >= totals.items()
 
 
+def test_scheduled_commands_use_the_store_s_own_tables(run):
+    run("init STORE TICKS")
+    assert json.loads(run("cycle STORE NOW"))["stored_candles_5min"] == 1
+    assert json.loads(run("alerts STORE RULES")) == {"firing": 1}
+
+
+def test_one_group_is_taken_over(run, store):
+    run("publish STORE FRAMES --partitions 1 --once")
+    run("take-over STORE --commits DATA/offset_commits.parquet --group a --once")
+    assert [
+        (row.group_name, row.log_offset) for row in store.read(GROUP_TICKS).collect()
+    ] == [("a", 1)]
+
+
 def test_encoded_ticks_can_be_restored(run, store, tmp_path):
     run("encode TICKS OUTPUT")
     run(f"restore STORE --lines {tmp_path / 'output'} --once")

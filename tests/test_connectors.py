@@ -24,8 +24,10 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, physical_plan
 from tickwright.cli.main import main
 from tickwright.functions.times import to_instant
-from tickwright.operators.candles import build_candles
+from tickwright.operators.candles import build_candles, candles_at_intervals
 from tickwright.plans.database import run_database_cycle
+from tickwright.plans.store import check_data_flow
+from tickwright.queries.candles import minute_candles
 from tickwright.schemas import CANDLE_VALUES, TICKER_FRAMES, TICKS, TOPIC_RECORDS, candle_layout
 from tickwright.session import session_settings
 from tickwright.sources.database import (
@@ -90,6 +92,15 @@ def test_command_works_on_an_existing_schema(spark, database, capsys):
     assert database.read(candle_layout(1), START, at(hours=1)).count() == 6
 
 
+def test_reports_and_the_monitor_read_the_database(spark, database):
+    ticks = _load_ticks(database)
+    settings = {"url": database.url, "driver": database.driver_class, "connections": "2"}
+    with session_settings(spark, {SETTINGS_PREFIX + key: settings[key] for key in settings}):
+        assert_same_rows(minute_candles(spark, "jdbc:"), candles_at_intervals(ticks, [1, 5]))
+        totals = dict(check_data_flow(spark, "jdbc:").select("item", "total").collect())
+    assert (totals["ticks"], totals["stored_candles_1min"]) == (15, None)
+
+
 def test_consumer_inserts_a_redelivered_record_once(spark, database, store, tmp_path):
     records = [record(offset, message(tick(0, START, offset))) for offset in range(3)]
     for number, delivered in enumerate([records[:2], records[1:]]):

@@ -59,7 +59,7 @@ OPTIONS = {
     "before": _option("TIME", "expire the ticks before this time, such as a date", type=utc_time),
     "candles": _option("MINUTES=PATH", "existing candles to load", type=pair, nargs="+"),
     "commits": _option("PATH", "Parquet files of the reader groups' offset commits"),
-    "data": _option("FOLDER", "a folder of input tables, or a store"),
+    "data": _option("FOLDER", "a folder of input tables, a store, or jdbc: for the database"),
     "database": _option("NAME", "the database of Spark's catalog in which to name the tables"),
     "end": _option("TIME", "end of the range, exclusive", type=utc_time),
     "every": _option("SECONDS", "time between batches", type=seconds),

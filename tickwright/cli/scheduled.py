@@ -140,7 +140,7 @@ def dashboard(
 
 def alerts(store: PriceStore, rules: str, ticks: str | None = None) -> dict[str, int]:
     """Check the alert rules against the latest prices, and queue notifications."""
-    prices = _read_ticks(store, ticks) if ticks else store.latest_prices.read()
+    prices = _read_ticks(store, ticks) if ticks else store.latest_ticks.read()
     statuses = check_alerts(read_location(store.spark, rules, ALERT_RULES), prices, store)
     return dict(statuses.groupBy("status").count().collect())
 

@@ -21,9 +21,11 @@ from tickwright.functions.times import (
     moment,
     whole_seconds,
 )
+from tickwright.operators.joins import spread_join
 from tickwright.operators.messages import accepted, decode_messages, normalise_frames
 from tickwright.operators.ordered import exact_percentiles, running_max, split_evenly, with_running
 from tickwright.operators.ticks import LOOKBACK, arrival_time
+from tickwright.schemas import RECORD_KEY
 from tickwright.session import checkpointed, checkpointed_with
 
 LATENCY_PERCENTS = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99}
@@ -34,6 +36,14 @@ TOPIC_GOAL = timedelta(milliseconds=200)
 STORAGE_GOAL = SECOND
 CANDLE_GOAL = 70 * SECOND
 
+# The hops of a message's way: the clock readings at their two ends, and the milliseconds allowed.
+HOPS = {
+    "feed": ("event_time", "received_at", 100),
+    "publish": ("received_at", "sent_at", 10),
+    "fetch": ("sent_at", "fetched_at", 50),
+    "insert": ("fetched_at", "finished_at", 20),
+}
+
 
 def stage_total(rows: DataFrame, time: str) -> DataFrame:
     """One row with a table's ``total`` number of rows and its greatest time as ``newest_at``."""
@@ -96,6 +106,29 @@ def stage_latencies(
     return _latency_figures(reduce(DataFrame.union, timed), ["stage", "arrival_date"])
 
 
+def hop_latencies(traces: DataFrame, records: DataFrame) -> DataFrame:
+    """Per hop and topic partition, exact latency percentiles and how many traces missed the goal.
+
+    A trace counts for each hop whose two readings are known. Skewed clocks can make a hop negative.
+    """
+    sent = records.select(*RECORD_KEY, "sent_at").distinct()
+    hops = [
+        F.struct(
+            F.lit(hop).alias("hop"),
+            micros(F.col(end) - F.col(start)).alias("latency"),
+            F.lit(1000 * goal).alias("goal"),
+        )
+        for hop, (start, end, goal) in HOPS.items()
+    ]
+    timed = (
+        spread_join(traces, sent, RECORD_KEY, "trace_id", "left")
+        .select("partition_id", F.inline(F.array(*hops)))
+        .where(F.isnotnull("latency"))
+        .selectExpr("hop", "partition_id", "latency", "latency >= goal AS is_slow")
+    )
+    return _latency_figures(timed, ["hop", "partition_id"])
+
+
 def _is_slow(goal: timedelta) -> Column:
     return (F.col("latency") >= goal // MICROSECOND).alias("is_slow")
 

@@ -23,9 +23,7 @@ from tickwright.schemas import (
     TOPIC_RECORDS,
 )
 from tickwright.session import run_together
-from tickwright.sources.folders import Folder
-from tickwright.sources.inputs import input_path, read_location
-from tickwright.sources.kafka import is_kafka
+from tickwright.sources.inputs import input_path, location_exists, read_location
 from tickwright.sources.store import CANDLE_INTERVALS, PriceStore
 from tickwright.sources.tables import Batch, Table
 
@@ -117,7 +115,7 @@ def check_data_flow(
     elsewhere, items = {TICKER_FRAMES: frames, TOPIC_RECORDS: topic}, {}
     for layout in (TICKER_FRAMES, TOPIC_RECORDS, TICKS, *STORED_CANDLES.values()):
         path = elsewhere.get(layout) or input_path(spark, data_dir, layout)
-        if not (is_kafka(path) or Folder(spark, path).exists()):
+        if not location_exists(spark, path, layout):
             logger.warning("%s is missing: nothing at %s", layout.name, path)
             items[layout.name] = spark.createDataFrame([(None, None)], _FLOW_FIGURES)
             continue

@@ -15,6 +15,7 @@ from tickwright.plans.ticks import measure_footprint
 from tickwright.schemas import (
     FEED_SESSIONS,
     JOB_METRICS,
+    MESSAGE_TRACES,
     STORED_CANDLES,
     TICK_ORDER,
     TICKER_FRAMES,
@@ -111,6 +112,12 @@ def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, how long each hop from the feed to the insert takes, by the traces."""
+    traces = read_input(spark, data_dir, MESSAGE_TRACES)
+    return monitoring.hop_latencies(traces, read_input(spark, data_dir, TOPIC_RECORDS))
+
+
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's estimated median and tail storage latency."""
     return estimates.latency_percentiles(read_input(spark, data_dir, TICKS))

@@ -94,6 +94,21 @@ days AS (
     WHERE arrived IS NOT NULL GROUP BY 1, 2)
 SELECT stage, arrival_date, n AS row_count, {_PERCENTILES}, slow_count FROM days"""
 
+HOP_LATENCY = f"""
+WITH hops AS (
+    SELECT partition_id, unnest(['feed', 'publish', 'fetch', 'insert']) AS hop,
+           unnest([100000, 10000, 50000, 20000]) AS goal,
+           epoch_us(unnest([received_at, sent_at, fetched_at, finished_at]))
+               - epoch_us(unnest([event_time, received_at, sent_at, fetched_at])) AS latency
+    FROM message_traces
+    LEFT JOIN (SELECT DISTINCT partition_id, log_offset, sent_at FROM topic_records)
+        USING (partition_id, log_offset)),
+groups AS (
+    SELECT hop, partition_id, count(*) AS n, list_sort(list(latency)) AS latencies,
+           count(*) FILTER (latency >= goal) AS slow_count
+    FROM hops WHERE latency IS NOT NULL GROUP BY 1, 2)
+SELECT hop, partition_id, n AS row_count, {_PERCENTILES}, slow_count FROM groups"""
+
 AGGREGATION_LATENCY = " UNION ALL ".join(
     f"""SELECT {minutes} AS interval_minutes, date_trunc('hour', window_start) AS hour_start,
                count(*) AS candle_count, count(*) - count(delay) AS unknown_count,

@@ -119,6 +119,11 @@ OFFSET_COMMITS = Layout(
     _required(commit_id=_LONG, group_name=_TEXT, partition_id=_LONG)
     + _required(committed_offset=_LONG, committed_at=_TIME),
 )
+MESSAGE_TRACES = Layout(
+    "message_traces",
+    _required(trace_id=_LONG, partition_id=_LONG, log_offset=_LONG, event_time=_TIME)
+    + _optional(received_at=_TIME, fetched_at=_TIME, finished_at=_TIME),
+)
 TICKS = Layout(
     "ticks",
     _required(id=_LONG) + _TICK_FIELDS + _optional(created_at=_TIME),

@@ -91,10 +91,14 @@ class Database:
         finally:
             replace(database, url=f"{url};drop=true")._succeeds([], {_DERBY_DROPPED})
 
+    def has_table(self, layout: Layout) -> bool:
+        """Whether a table exists. Any other trouble with the database is an error."""
+        return self._succeeds([f"SELECT 1 FROM {self.table(layout)} WHERE 1 = 0"], _NO_SUCH_TABLE)
+
     def create_table(self, layout: Layout, also_indexed: Sequence[str] = ()) -> None:
         """Create a table that is unique on its key and indexed by time, unless it exists."""
         table, key = self.table(layout), list(map(self.column, layout.key))
-        if self._succeeds([f"SELECT 1 FROM {table} WHERE 1 = 0"], _NO_SUCH_TABLE):
+        if self.has_table(layout):
             return
         columns = [f"{self.column(f.name)} {_definition(f, layout.serial)}" for f in layout.fields]
         if "symbol" in layout.key and self.url.startswith("jdbc:derby:"):

@@ -2,7 +2,8 @@
 
 A location is a Parquet file, a folder of them, a :class:`~tickwright.sources.tables.Table`, or for
 topic records a ``kafka://`` address. A data folder holds one location per input, named
-``<table>.parquet`` or just ``<table>``, so a price store is a data folder too.
+``<table>.parquet`` or just ``<table>``, so a price store is a data folder too. For batch reads,
+``jdbc:`` stands for the database in the session's settings, as a location or as a data folder.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.times import in_range
 from tickwright.schemas import STORED_CANDLES, TICKER_FRAMES, TOPIC_RECORDS, Layout, candle_layout
+from tickwright.sources.database import Database
 from tickwright.sources.folders import Folder
 from tickwright.sources.kafka import KafkaTopic, is_kafka
 from tickwright.sources.tables import Table, stream_options
 
+DATABASE = "jdbc:"
+
 # Candles that the library wrote have wider sums than recorded ones.
 _AS_WRITTEN = {layout: candle_layout(minutes) for minutes, layout in STORED_CANDLES.items()}
 
@@ -31,6 +35,8 @@ def read_location(
     """The rows at ``path`` with ``start <= time < end``; the range is pushed into the scan."""
     if is_kafka(path):
         rows = KafkaTopic.from_address(spark, path).read()
+    elif path == DATABASE:
+        return Database.from_settings(spark).read(_AS_WRITTEN.get(layout, layout), start, end)
     elif table := _table_at(spark, path, layout):
         return table.read(start, end)
     else:
@@ -38,6 +44,13 @@ def read_location(
     return rows.where(in_range(layout.time_column, start, end))
 
 
+def location_exists(spark: SparkSession, path: str, layout: Layout) -> bool:
+    """Whether there is anything at ``path``. A Kafka topic is taken to exist."""
+    if path == DATABASE:
+        return Database.from_settings(spark).has_table(layout)
+    return is_kafka(path) or Folder(spark, path).exists()
+
+
 def read_undeclared(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The rows at ``path`` with the columns that its files really have, for checking those."""
     table = _table_at(spark, path, layout)
@@ -81,6 +94,8 @@ def _over_all_cores(messages: DataFrame) -> DataFrame:
 
 def input_path(spark: SparkSession, data_dir: str, layout: Layout) -> str:
     """Where a data folder keeps one of its inputs."""
+    if data_dir == DATABASE:
+        return DATABASE
     table = Folder(spark, data_dir) / layout.name
     return table.path if table.exists() else f"{table.path}.parquet"
 
