@@ -142,7 +142,7 @@ def find_contamination(
         {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     )
     shared = None
-    for part in bounded_parts(items, size, broadcast_bytes):
+    for part in bounded_parts(checkpointed(items), size, broadcast_bytes):
         if shared is not None:
             found = checkpointed(found)
             shared.unpersist()

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.texts import PIECE_BYTES, pieces
 from tickwright.operators.joins import Lookup, spread_join
-from tickwright.session import checkpointed, checkpointed_with
+from tickwright.session import checkpointed, scratch_folder
+from tickwright.sources.folders import Folder
 
 
 def utf8(column: str = "text") -> Column:
@@ -48,10 +51,28 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes rows to the shared folder and reads them back, for a ``with`` block.
+
+    For many narrow rows, Parquet takes a fraction of the room of a checkpoint.
+    """
+    folder, numbers = Folder(spark, scratch_folder(spark, "tables")), count()
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = (folder / str(next(numbers))).path
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield written
+    finally:
+        folder.remove()
+
+
 def bounded_parts(rows: DataFrame, row_bytes: Column, part_bytes: int) -> Iterator[pa.Table]:
     """Measure ``rows`` and fetch them in parts of about ``part_bytes``, to be broadcast in turn."""
-    rows, measured = checkpointed_with(rows, size=F.sum(row_bytes))
-    parts = max(math.ceil((measured["size"] or 0) / part_bytes), 1)
+    parts = max(math.ceil((rows.select(F.sum(row_bytes)).first()[0] or 0) / part_bytes), 1)
     for part in range(parts):
         yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(parts)) == part).toArrow()
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import utf8
+from tickwright.llm.frames import scratch_tables, utf8
 from tickwright.llm.texts import Texts, offsets_of, pieces, rows_by_value, tally
 from tickwright.operators.joins import lookup_join
 from tickwright.session import checkpointed
@@ -62,23 +62,26 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             )
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
-    """How often each longest n-gram occurs, and how many bytes can precede each shorter one."""
-    level = checkpointed(
+def _longest_counts(docs: DataFrame, order: int) -> DataFrame:
+    return (
         docs.select(language_hash(), utf8().alias("text"))
         .mapInArrow(partial(_count, order), "language long, gram long, count long")
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
     )
+
+
+def _adjusted_counts(level: DataFrame, order: int) -> DataFrame:
+    """How often each longest n-gram occurs, and how many bytes can precede each shorter one."""
     levels = [level.withColumn("length", F.lit(order))]
     for length in range(order - 1, 0, -1):
         level = level.groupBy("language", _suffix(F.col("gram"), length).alias("gram")).count()
         levels.append(level.withColumn("length", F.lit(length)))
-    return checkpointed(reduce(DataFrame.union, levels).repartition("language", "gram"))
+    return reduce(DataFrame.union, levels)
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """The discounts for counts of 1, 2 and more. One that the data cannot give is half the count."""
+    """The discounts for counts of 1, 2 and more. Without enough data, half the count."""
     seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
@@ -96,7 +99,7 @@ def _smoothed(counts: DataFrame) -> DataFrame:
     context = Window.partitionBy("language", "context")
     discount = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
     total = F.sum("count").over(context)
-    return checkpointed(
+    return (
         lookup_join(counts, _discounts(counts), ["language", "length"])
         .withColumn("context", F.shiftright("gram", 8))
         .select(
@@ -109,6 +112,29 @@ def _smoothed(counts: DataFrame) -> DataFrame:
     )
 
 
+def _weights(smoothed: DataFrame, order: int) -> DataFrame:
+    """Interpolate each length with the one below it, and turn the probabilities into weights."""
+    backed_off = F.col("backoff") * F.col("lower")
+    levels = [smoothed.where("length = 1").withColumn("lower", F.lit(0.5**UNIFORM_BITS))]
+    for length in range(2, order + 1):
+        shorter = levels[-1].select(
+            "language", F.col("gram").alias("suffix"), (F.col("share") + backed_off).alias("lower")
+        )
+        longer = smoothed.where(F.col("length") == length)
+        longer = longer.withColumn("suffix", _suffix(F.col("gram"), length - 1))
+        levels.append(longer.join(shorter, ["language", "suffix"]).drop("suffix"))
+
+    def entry(gram: Column, weight: Column) -> Column:
+        return F.struct(gram.bitwiseXOR(F.col("language")).alias("key"), weight.alias("weight"))
+
+    gain = entry(F.col("gram"), F.log2(1 + F.col("share") / backed_off))
+    backoff = entry(F.shiftright("gram", 8), F.log2("backoff"))
+    # A key has at most one gain, which is positive, and copies of one backoff, which is not.
+    weight = F.greatest(F.max("weight"), F.lit(0)) + F.least(F.min("weight"), F.lit(0))
+    entries = reduce(DataFrame.unionByName, levels).select(F.inline(F.array(gain, backoff)))
+    return entries.groupBy("key").agg(weight.cast("float").alias("weight"))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The ``weights`` (``key``, ``weight``) of all n-grams of up to ``order`` bytes."""
@@ -121,26 +147,9 @@ class LanguageModel:
         """Learn from the whole ``text`` of every row, by ``lang``. A null text counts as empty."""
         if not 2 <= order <= 7:
             raise ValueError("the order must be 2 to 7")
-        smoothed = _smoothed(_adjusted_counts(docs, order))
-        backed_off = F.col("backoff") * F.col("lower")
-        levels = [smoothed.where("length = 1").withColumn("lower", F.lit(0.5**UNIFORM_BITS))]
-        for length in range(2, order + 1):
-            shorter = levels[-1].select(
-                "language", F.col("gram").alias("suffix"), (F.col("share") + backed_off).alias("lower")
-            )
-            longer = smoothed.where(F.col("length") == length)
-            longer = longer.withColumn("suffix", _suffix(F.col("gram"), length - 1))
-            levels.append(longer.join(shorter, ["language", "suffix"]).drop("suffix"))
-
-        def entry(gram: Column, weight: Column) -> Column:
-            return F.struct(gram.bitwiseXOR(F.col("language")).alias("key"), weight.alias("weight"))
-
-        gain = entry(F.col("gram"), F.log2(1 + F.col("share") / backed_off))
-        backoff = entry(F.shiftright("gram", 8), F.log2("backoff"))
-        # A key has at most one gain, which is positive, and copies of one backoff, which is not.
-        weight = F.greatest(F.max("weight"), F.lit(0)) + F.least(F.min("weight"), F.lit(0))
-        entries = reduce(DataFrame.unionByName, levels).select(F.inline(F.array(gain, backoff)))
-        return cls(checkpointed(entries.groupBy("key").agg(weight.cast("float").alias("weight"))), order)
+        with scratch_tables(docs.sparkSession) as written:
+            counts = written(_adjusted_counts(written(_longest_counts(docs, order)), order))
+            return cls(checkpointed(_weights(written(_smoothed(counts)), order)), order)
 
 
 def needed_keys(language: int, texts: pa.Array, order: int) -> np.ndarray:
@@ -182,5 +191,7 @@ class SortedWeights:
         keys, weights = grams ^ language, np.zeros(len(grams))
         ascending = np.argsort(keys)
         places = np.searchsorted(self._keys, keys[ascending])
-        weights[ascending] = np.where(self._keys[places] == keys[ascending], self._weights[places], 0)
+        weights[ascending] = np.where(
+            self._keys[places] == keys[ascending], self._weights[places], 0
+        )
         return weights
