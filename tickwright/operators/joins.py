@@ -26,7 +26,7 @@ class Lookup:
         self.rows, measured = checkpointed_with(rows, size=size)
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         self.is_empty = measured["size"] is None
-        self._fits = self.is_empty or measured["size"] <= int(limit)
+        self.fits = self.is_empty or measured["size"] <= int(limit)
 
     def join_to(
         self, large: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True
@@ -37,7 +37,7 @@ class Lookup:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined with {how!r}")
-        if self._fits:
+        if self.fits:
             return large.join(F.broadcast(self.rows), list(on), how)
         if not skewed:
             return large.join(self.rows, list(on), how)
