@@ -8,6 +8,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tickwright.llm.toxicity import WINDOW_BYTES, ToxicityModel
+from tickwright.operators.joins import BROADCAST_LIMIT_SETTING
+from tickwright.session import session_settings
 
 INSULTS = ["grobwit", "Snarfle", "dulpgax", "vexmud"]
 LABELS = "doc_id long, toxic int"
@@ -45,9 +47,10 @@ def test_held_out_documents_are_told_apart(corpus, model):
     )
 
 
-def test_training_does_not_depend_on_partitioning(corpus, model):
+def test_training_does_not_depend_on_partitioning_or_the_kind_of_join(corpus, model):
     docs, labels = corpus
-    assert ToxicityModel.train(docs.repartition(3), labels.repartition(5), 250) == model
+    with session_settings(docs.sparkSession, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert ToxicityModel.train(docs.repartition(3), labels.repartition(5), 250) == model
 
 
 def test_an_insult_is_seen_wherever_it_stands(spark, model):

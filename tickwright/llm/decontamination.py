@@ -10,7 +10,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in
 from __future__ import annotations
 
 import string
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import bounded_parts, text_function, utf8, with_fields
+from tickwright.llm.frames import bounded_parts, free_name, text_function, utf8, with_fields
 from tickwright.llm.texts import HashSet, Texts, Words, count_between, struct_array
+from tickwright.operators.joins import Lookup
 from tickwright.session import checkpointed
 
 WINDOW_WORDS = 10
@@ -110,6 +111,19 @@ def _scan(
     )
 
 
+def _scan_in_turn(docs: DataFrame, parts: list[DataFrame], window_words: int) -> DataFrame:
+    """``docs`` with their hits on all ``parts``, of which one at a time is in use."""
+    found = docs.withColumns(
+        {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+    )
+    for number, part in enumerate(parts):
+        found = checkpointed(found) if number else found
+        windows = _BenchmarkWindows(part.toArrow(), window_words)
+        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(windows))
+        found = with_fields(found, text_function(scan, _FINDINGS)(utf8(), "spans", "item_ids"))
+    return found
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -138,17 +152,18 @@ def find_contamination(
     ).distinct()
     size = F.octet_length("words") + F.octet_length(utf8("item_id")) + 1
 
-    found = docs.withColumns(
-        {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    shared = None
-    for part in bounded_parts(checkpointed(items), size, broadcast_bytes):
-        if shared is not None:
-            found = checkpointed(found)
-            shared.unpersist()
-        shared = docs.sparkSession.sparkContext.broadcast(_BenchmarkWindows(part, window_words))
-        scan = text_function(partial(_scan, shared), _FINDINGS)
-        found = with_fields(found, scan(utf8(), "spans", "item_ids"))
+    parts = bounded_parts(checkpointed(items), size, broadcast_bytes)
+    scan = partial(_scan_in_turn, window_words=window_words)
+    if len(parts) == 1:
+        found = scan(docs, parts)
+    else:
+        # Only the few texts that some part hits have to be carried from one part to the next.
+        key = free_name(docs, "text_hash")
+        hashed = docs.withColumn(key, F.xxhash64("text"))
+        hit = (checkpointed(scan(hashed, [part]).where("n_hit > 0").select(key)) for part in parts)
+        suspects = Lookup(reduce(DataFrame.union, hit).distinct())
+        clean = scan(suspects.join_to(hashed, [key], "left_anti"), [items.limit(0)])
+        found = scan(suspects.join_to(hashed, [key], "left_semi"), parts).union(clean).drop(key)
     clean_text = F.coalesce(F.col("clean_text").cast("string"), F.col("text"))
     return found.withColumns({"clean_text": clean_text, "contaminated": F.col("n_hit") > 0})
 

@@ -70,11 +70,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         folder.remove()
 
 
-def bounded_parts(rows: DataFrame, row_bytes: Column, part_bytes: int) -> Iterator[pa.Table]:
-    """Measure ``rows`` and fetch them in parts of about ``part_bytes``, to be broadcast in turn."""
+def bounded_parts(rows: DataFrame, row_bytes: Column, part_bytes: int) -> list[DataFrame]:
+    """Measure ``rows`` and cut them into parts of about ``part_bytes``, to be broadcast in turn."""
     parts = max(math.ceil((rows.select(F.sum(row_bytes)).first()[0] or 0) / part_bytes), 1)
-    for part in range(parts):
-        yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(parts)) == part).toArrow()
+    number = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
+    return [rows.where(number == part) for part in range(parts)]
 
 
 class KeyedDocuments:

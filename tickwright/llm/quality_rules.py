@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.frames import KeyedDocuments, bounded_parts, text_function, utf8
@@ -125,31 +125,33 @@ class QualityRules:
             for step in (0, 1)
         )
         model = LanguageModel.train(docs.select(own_half.alias("lang"), "text"), self.order)
-        rows = docs.select(
-            "doc_id",
-            language_hash(),
-            language_hash(other_half).alias("scored_by"),
-            utf8().alias("text"),
-            ((F.octet_length(utf8()) + 1.0) * UNIFORM_BITS).alias("bits"),
+        scored_by = language_hash(other_half).alias("model")
+        rows = docs.select("doc_id", language_hash(), scored_by, utf8().alias("text"))
+
+        def broadcast(shard: DataFrame) -> tuple[Broadcast, Column]:
+            arrays = SortedWeights(shard.toArrow(), self.order)
+            shared = shard.sparkSession.sparkContext.broadcast(arrays)
+            saved = text_function(partial(_bits_saved, shared), "double", _SCORED_AT_ONCE)
+            return shared, saved("text", "model").alias("saved")
+
+        first, *further = bounded_parts(model.weights, F.lit(12), self.broadcast_bytes)
+        shared, saved = broadcast(first)
+        uniform = ((F.octet_length("text") + 1.0) * UNIFORM_BITS).alias("bits")
+        counts = text_function(_plain_counts, _COUNTS)("text").alias("counts")
+        measured = checkpointed(
+            rows.select("row_key", "doc_id", "language", uniform, counts, saved)
         )
-        shard = None
-        for part in bounded_parts(model.weights, F.lit(12), self.broadcast_bytes):
-            if shard is not None:
-                rows = checkpointed(rows)
-                shard.unpersist()
-            shard = rows.sparkSession.sparkContext.broadcast(SortedWeights(part, self.order))
-            saved = text_function(partial(_bits_saved, shard), "double", _SCORED_AT_ONCE)
-            bits = F.col("bits") - saved("text", "scored_by")
-            unscored, rows = rows, rows.withColumn("bits", bits)
-
-        # In one projection, the last shard and the counts share one transfer of the texts.
-        counts = text_function(_plain_counts, _COUNTS)("text")
-        per_word = F.try_divide("bits", "counts.n_words").alias("log_perplexity")
-        measured = unscored.withColumns({"bits": bits, "counts": counts})
+        for shard in further:
+            shared.unpersist()
+            shared, saved = broadcast(shard)
+            so_far = measured.withColumn("bits", F.expr("bits - saved")).drop("saved")
+            measured = checkpointed(so_far.join(rows.select("row_key", saved), "row_key"))
+        shared.unpersist()
+        per_word = F.try_divide(F.expr("bits - saved"), "counts.n_words").alias("log_perplexity")
         return measured.select("row_key", "doc_id", "language", "counts.*", per_word)
 
     def _verdicts(self, docs: KeyedDocuments) -> DataFrame:
-        measures = checkpointed(self._measures(docs))
+        measures = self._measures(docs)
         perplexity, words = F.col("log_perplexity"), F.col("n_words")
         # Rounding bounds the histogram that an exact percentile keeps for each language.
         quartiles = F.percentile(F.round(perplexity, 2), [0.25, 0.75])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.frames import text_function, utf8, with_fields
 from tickwright.llm.texts import Texts, count_between, offsets_of, struct_array
-from tickwright.operators.joins import lookup_join
+from tickwright.operators.joins import Lookup
 from tickwright.session import checkpointed, checkpointed_with
 
 SAMPLE_PER_KIND = 8000
@@ -232,8 +232,13 @@ class ToxicityModel:
         )
         toxic, ordinary = _telling_segments(sample)
         model = cls(_dictionary(toxic, ordinary), _dictionary(ordinary, toxic))
-        labelled = lookup_join(texts, labels, ["doc_id"])
-        return replace(model, weights=_calibrate(model.measure(labelled)))
+        return replace(model, weights=_calibrate(model._measure_labelled(texts, Lookup(labels))))
+
+    def _measure_labelled(self, texts: DataFrame, labels: Lookup) -> DataFrame:
+        """Labels that are too many to broadcast meet the measures, so no text is ever shuffled."""
+        if labels.fits:
+            return self.measure(labels.join_to(texts, ["doc_id"]))
+        return labels.join_to(self.measure(texts).drop("text"), ["doc_id"], skewed=False)
 
     def measure(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``n_windows``, and how many of them each dictionary compresses better."""
