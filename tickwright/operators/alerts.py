@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.operators.joins import Lookup, lookup_join
+from tickwright.operators.joins import Lookup
 from tickwright.operators.ordered import BLOCK, previous, rows_before, split_evenly, with_running
 from tickwright.operators.prices import latest_prices
 from tickwright.schemas import TICK_ORDER, TICK_SERIES
@@ -46,7 +46,7 @@ def rule_statuses(rules: DataFrame, ticks: DataFrame) -> DataFrame:
         .otherwise("quiet")
     )
     watching = rules.withColumn("watched", F.when(_is_usable(), F.col("symbol")))
-    return lookup_join(watching, latest, ["watched"], "left").select(
+    return watching.join(latest, "watched", "left").select(
         "rule_id", "symbol", status.alias("status"), "price", "event_time", "tick_id"
     )
 

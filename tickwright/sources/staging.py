@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from tickwright.sources.folders import Folder
 
@@ -23,6 +24,16 @@ from tickwright.sources.folders import Folder
 ADDED, REPLACING, _REPLACED = "added", "replacing", "replaced"
 
 
+class Batch(NamedTuple):
+    """Names a writer's latest step, so that the step is applied only once if it is run again."""
+
+    writer: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number}"
+
+
 class Staging:
     """The changes to one table.
 
@@ -33,12 +44,11 @@ class Staging:
         self.folder = table.parent / "_staging" / table.name
         self._table, self._partitioned = table, partitioned
         self._own_files: dict[str, list[str]] = {}
-        self._disposable: Folder | None = None
+        self._receipts: dict[str, Folder | None] = {}
 
-    def is_done(self, name: str) -> bool:
-        """Whether the latest named change was ``name``, or an earlier run ended with it."""
+    def is_done(self, batch: Batch) -> bool:
         self.recover()
-        return (self.folder / "done" / name).exists()
+        return (self.folder / "done" / str(batch)).exists()
 
     def recover(self) -> None:
         """Finish the change of a writer that failed while moving it in."""
@@ -46,26 +56,27 @@ class Staging:
             self._move_in(name)
 
     @contextmanager
-    def change(self, name: str | None = None) -> Iterator[Folder]:
+    def change(self, batch: Batch | None = None) -> Iterator[Folder]:
         """A folder to write a change to, which takes effect if the ``with`` block succeeds."""
         self.recover()
         draft = self.folder / "drafts" / uuid.uuid4().hex
+        ready = self.folder / "ready" / str(batch or draft.name)
         draft.make()
         try:
             yield draft
-            draft.move_to(self.folder / "ready" / (name or draft.name))
+            draft.move_to(ready)
         finally:
             draft.remove()
 
         only_own = True
-        for new, old in self._partitions(self.folder / "ready" / (name or draft.name) / REPLACING):
+        for new, old in self._partitions(ready / REPLACING):
             only_own &= old.child_names() in ([], self._own_files.get(old.name))
             self._own_files[old.name] = new.child_names()
-        done = self._move_in(name or draft.name)
-        # A named change's folder tells that it is done, so it stays until the next named one.
+        done = self._move_in(ready.name)
+        # A batch's folder tells that it is done, so it stays until that writer's next batch.
         finished = done if only_own else None
-        if name:
-            finished, self._disposable = self._disposable, finished
+        if batch:
+            finished, self._receipts[batch.writer] = self._receipts.get(batch.writer), finished
         if finished:
             finished.remove()
 

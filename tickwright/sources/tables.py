@@ -14,7 +14,6 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from tickwright.functions.times import (
 from tickwright.schemas import Layout
 from tickwright.session import cached, no_rows
 from tickwright.sources.folders import Folder
-from tickwright.sources.staging import ADDED, REPLACING, Staging
+from tickwright.sources.staging import ADDED, REPLACING, Batch, Staging
 
 PERIOD_SETTING = "spark.tickwright.partitionHours"
 
@@ -42,16 +41,6 @@ _DECLARATION = 0
 _WRITERS_PER_HOUR = 8
 
 
-class Batch(NamedTuple):
-    """Names a writer's latest step, so that the step is applied only once if it is run again."""
-
-    writer: str
-    number: int
-
-    def __str__(self) -> str:
-        return f"{self.writer}-{self.number}"
-
-
 @dataclass(frozen=True)
 class Written:
     """The rows that one change added to a table. They can be read until they are replaced."""
@@ -100,7 +89,7 @@ class Table:
         return self
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self._staging.is_done(str(batch))
+        return batch is not None and self._staging.is_done(batch)
 
     def last_id(self) -> int:
         """An id that no row exceeds. Writers leave a note of it, which saves reading all ids."""
@@ -235,7 +224,7 @@ class Table:
 
     @contextmanager
     def _change(self, batch: Batch | None = None, emptied: Iterable[int] = ()) -> Iterator[Folder]:
-        with self._staging.change(batch and str(batch)) as draft:
+        with self._staging.change(batch) as draft:
             yield draft
             for period in emptied:
                 (draft / REPLACING / self._partition(period)).make()
