@@ -297,5 +297,6 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
     responses = pages.where("original_id IS NULL")
     originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", "payload")
     revisits = pages.where("original_id IS NOT NULL").drop("payload")
-    resolved = spread_join(revisits, originals, ["original_id"], "record_id", "left")
+    # Spark takes the records to be as small as the manifest, and would broadcast them.
+    resolved = spread_join(revisits, originals.hint("merge"), ["original_id"], "record_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("original_id")
