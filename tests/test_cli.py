@@ -147,9 +147,7 @@ def test_scheduled_commands_use_the_store_s_own_tables(run):
 def test_one_group_is_taken_over(run, store):
     run("publish STORE FRAMES --partitions 1 --once")
     run("take-over STORE --commits DATA/offset_commits.parquet --group a --once")
-    assert [
-        (row.group_name, row.log_offset) for row in store.read(GROUP_TICKS).collect()
-    ] == [("a", 1)]
+    assert store.read(GROUP_TICKS).select("group_name", "log_offset").collect() == [("a", 1)]
 
 
 def test_encoded_ticks_can_be_restored(run, store, tmp_path):

@@ -142,11 +142,9 @@ class Database:
     def append(self, layout: Layout, rows: DataFrame) -> None:
         """Insert rows in batches; raise :class:`DatabaseWriteError` if any is refused."""
         rows = rows.toDF(*map(self.column, rows.columns))
-        writer = rows.write.format("jdbc").options(
-            **self._options(self.table(layout))
-        ).mode("append")
+        writer = rows.write.format("jdbc").options(**self._options(self.table(layout)))
         try:
-            writer.options(numPartitions=self.connections, batchsize=10_000).save()
+            writer.options(numPartitions=self.connections, batchsize=10_000).save(mode="append")
         except (Py4JJavaError, PySparkException) as error:
             raise DatabaseWriteError(f"writing to table {layout.name} failed") from error
 

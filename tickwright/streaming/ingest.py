@@ -124,11 +124,10 @@ def start_restore(lines: DataFrame, store: PriceStore, every: timedelta | None =
 
     def restore(decoded: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(decoded):
+            refused = rejected(decoded).hint("rebalance")
             writes = {
                 ticks.name: lambda: ticks.append(accepted(decoded), batch).count,
-                rejects.name: lambda: rejects.append(
-                    rejected(decoded).hint("rebalance"), batch
-                ).count,
+                rejects.name: lambda: rejects.append(refused, batch).count,
             }
             return run_together(store.spark, writes)
 
