@@ -3,10 +3,10 @@
 The tokens are the bytes of a text, so any script is covered and no vocabulary has to be cut off.
 Spark counts and smooths all n-grams, and none is pruned.
 
-A model is a table of ``key`` and ``weight``. An n-gram's weight is the log2 of the factor by which
-knowing it raises the probability over backing off, plus the log2 of its own backoff as a context. A
-text's log-probability is then a plain sum over its n-grams of all lengths, so a model can be split
-into any shards, whose sums add up.
+A model is a table of ``key`` and ``weight``. One weight of an n-gram is the log2 of the factor by
+which knowing it raises the probability over backing off. If it is a context too, it has a second:
+the log2 of its backoff. A text's log-probability is then a plain sum over its n-grams of all
+lengths, so a model can be split into any shards, whose sums add up.
 
 An n-gram is held as an integer: a 1 followed by its bytes. Its key is that integer combined with a
 hash of the language.
@@ -21,13 +21,13 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm.frames import scratch_tables, utf8
-from tickwright.llm.texts import Texts, offsets_of, pieces, rows_by_value, tally
+from tickwright.llm.texts import Texts, offsets_of, pieces, rows_by_value, run_starts, tally
 from tickwright.operators.joins import lookup_join
-from tickwright.session import checkpointed
+from tickwright.session import scratch_folder
 
 # What a token costs under the uniform distribution, with which the shortest n-grams interpolate.
 UNIFORM_BITS = 8
@@ -95,7 +95,10 @@ def _discounts(counts: DataFrame) -> DataFrame:
 
 
 def _smoothed(counts: DataFrame) -> DataFrame:
-    """Each n-gram's discounted ``share`` of its context, and that context's ``backoff``."""
+    """Each n-gram's discounted ``share`` of its context, and that context's ``backoff``.
+
+    One n-gram ``leads`` each context.
+    """
     context = Window.partitionBy("language", "context")
     discount = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
     total = F.sum("count").over(context)
@@ -108,6 +111,7 @@ def _smoothed(counts: DataFrame) -> DataFrame:
             "gram",
             ((F.col("count") - discount) / total).alias("share"),
             (F.sum(discount).over(context) / total).alias("backoff"),
+            (F.col("gram") == F.min("gram").over(context)).alias("leads"),
         )
     )
 
@@ -124,15 +128,13 @@ def _weights(smoothed: DataFrame, order: int) -> DataFrame:
         longer = longer.withColumn("suffix", _suffix(F.col("gram"), length - 1))
         levels.append(longer.join(shorter, ["language", "suffix"]).drop("suffix"))
 
-    def entry(gram: Column, weight: Column) -> Column:
-        return F.struct(gram.bitwiseXOR(F.col("language")).alias("key"), weight.alias("weight"))
+    def entries(rows: DataFrame, gram: Column, factor: Column) -> DataFrame:
+        key = gram.bitwiseXOR(F.col("language"))
+        return rows.select(key.alias("key"), F.log2(factor).cast("float").alias("weight"))
 
-    gain = entry(F.col("gram"), F.log2(1 + F.col("share") / backed_off))
-    backoff = entry(F.shiftright("gram", 8), F.log2("backoff"))
-    # A key has at most one gain, which is positive, and copies of one backoff, which is not.
-    weight = F.greatest(F.max("weight"), F.lit(0)) + F.least(F.min("weight"), F.lit(0))
-    entries = reduce(DataFrame.unionByName, levels).select(F.inline(F.array(gain, backoff)))
-    return entries.groupBy("key").agg(weight.cast("float").alias("weight"))
+    grams = reduce(DataFrame.unionByName, levels)
+    gains = entries(grams, F.col("gram"), 1 + F.col("share") / backed_off)
+    return gains.union(entries(smoothed.where("leads"), F.shiftright("gram", 8), F.col("backoff")))
 
 
 @dataclass(frozen=True)
@@ -143,13 +145,23 @@ class LanguageModel:
     order: int
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int) -> LanguageModel:
-        """Learn from the whole ``text`` of every row, by ``lang``. A null text counts as empty."""
+    def train(cls, docs: DataFrame, order: int, path: str | None = None) -> LanguageModel:
+        """Learn from the whole ``text`` of every row, by ``lang``. A null text counts as empty.
+
+        The model is written to the new folder ``path``, by default inside the shared folder.
+        """
         if not 2 <= order <= 7:
             raise ValueError("the order must be 2 to 7")
+        path = path or scratch_folder(docs.sparkSession, "language-model")
         with scratch_tables(docs.sparkSession) as written:
             counts = written(_adjusted_counts(written(_longest_counts(docs, order)), order))
-            return cls(checkpointed(_weights(written(_smoothed(counts)), order)), order)
+            _weights(written(_smoothed(counts)), order).write.parquet(path)
+        return cls.load(docs.sparkSession, path, order)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, order: int) -> LanguageModel:
+        """The model of that ``order`` which :meth:`train` wrote to ``path``."""
+        return cls(spark.read.schema("key long, weight float").parquet(path), order)
 
 
 def needed_keys(language: int, texts: pa.Array, order: int) -> np.ndarray:
@@ -165,8 +177,10 @@ class SortedWeights:
 
     def __init__(self, shard: pa.Table, order: int) -> None:
         shard = shard.sort_by("key")
-        self._keys = np.append(shard["key"].to_numpy(), np.iinfo(np.int64).max)
-        self._weights = np.append(shard["weight"].to_numpy(), np.float32(0))
+        keys = shard["key"].to_numpy()
+        firsts = run_starts(keys)
+        self._keys = np.append(keys[firsts], np.iinfo(np.int64).max)
+        self._weights = np.pad(np.add.reduceat(shard["weight"].to_numpy(), firsts), (0, 1))
         self._order = order
 
     def sums(self, language: int, texts: pa.Array) -> np.ndarray:
