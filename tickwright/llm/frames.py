@@ -16,6 +16,25 @@ from tickwright.operators.joins import Lookup, spread_join
 from tickwright.session import checkpointed, scratch_folder
 from tickwright.sources.folders import Folder
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, whose session now hands them to Python 4 MiB at a time unless it has its own limit.
+
+    The JVM and the Python worker each hold several copies of a batch and of its results, outside
+    the heap. With Spark's limit of 64 MiB, that takes hundreds of megabytes for each core.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
+def release_memory() -> None:
+    """Give back what the allocators have kept. A Python process lives on through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def utf8(column: str = "text") -> Column:
     """The UTF-8 bytes of a text column. Null has none."""
@@ -36,6 +55,7 @@ def text_function(
     """A column function that calls ``measure(texts, *others)`` on small runs of Arrow rows."""
 
     def apply(*columns: pa.Array) -> pa.Array:
+        release_memory()
         runs = pieces(columns[0], piece_bytes)
         return pa.concat_arrays([measure(*(column[run] for column in columns)) for run in runs])
 
@@ -44,9 +64,9 @@ def text_function(
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """``rows`` with a column for each field of ``struct``, which is evaluated once."""
+    """``rows`` with a column for each field of ``struct``, the result of a text function."""
     name = free_name(rows, "fields")
-    rows = rows.withColumn(name, struct)
+    rows = in_small_batches(rows).withColumn(name, struct)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

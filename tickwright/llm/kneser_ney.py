@@ -14,6 +14,7 @@ hash of the language.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import scratch_tables, utf8
-from tickwright.llm.texts import Texts, offsets_of, pieces, rows_by_value, run_starts, tally
+from tickwright.llm.frames import in_small_batches, scratch_tables, utf8
+from tickwright.llm.texts import Tally, Texts, offsets_of, pieces, rows_by_value
 from tickwright.operators.joins import lookup_join
 from tickwright.session import scratch_folder
 
@@ -35,6 +36,7 @@ UNIFORM_BITS = 8
 # Neither byte occurs in UTF-8.
 _START, _END = b"\xff", b"\xfe"
 _EMPTY_GRAM = 1
+_TALLIED_AT_ONCE = 1 << 20
 
 
 def language_hash(lang: Column | None = None) -> Column:
@@ -53,18 +55,28 @@ def _suffix(gram: Column | np.ndarray, length: int) -> Column | np.ndarray:
 
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the n-grams of a task, and pass them on whenever there are too many to keep."""
+    tallies: dict[int, Tally] = defaultdict(Tally)
+
+    def emptied() -> Iterator[pa.RecordBatch]:
+        while tallies:
+            language, own = tallies.popitem()
+            languages = np.full(len(own.values), language)
+            yield pa.record_batch({"language": languages, "gram": own.values, "count": own.counts})
+
     for batch in batches:
         for language, rows in rows_by_value(batch["language"]):
-            found = _longest_grams(batch["text"].take(rows), order, order - 1)
-            grams, counts = tally(grams for grams, _ in found)
-            yield pa.record_batch(
-                {"language": np.full(len(grams), language), "gram": grams, "count": counts}
-            )
+            for grams, _ in _longest_grams(batch["text"].take(rows), order, order - 1):
+                tallies[language].add(grams)
+        if sum(len(own.values) for own in tallies.values()) > _TALLIED_AT_ONCE:
+            yield from emptied()
+    yield from emptied()
 
 
 def _longest_counts(docs: DataFrame, order: int) -> DataFrame:
     return (
-        docs.select(language_hash(), utf8().alias("text"))
+        in_small_batches(docs)
+        .select(language_hash(), utf8().alias("text"))
         .mapInArrow(partial(_count, order), "language long, gram long, count long")
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
@@ -166,7 +178,10 @@ class LanguageModel:
 
 def needed_keys(language: int, texts: pa.Array, order: int) -> np.ndarray:
     """The distinct keys that :meth:`SortedWeights.sums` looks up for ``texts``."""
-    levels = [tally(grams for grams, _ in _longest_grams(texts, order, order))[0]]
+    longest = Tally()
+    for grams, _ in _longest_grams(texts, order, order):
+        longest.add(grams)
+    levels = [longest.values]
     for length in range(order - 1, -1, -1):
         levels.append(pd.unique(_suffix(levels[-1], length)))
     return np.concatenate(levels) ^ language
@@ -176,11 +191,13 @@ class SortedWeights:
     """A shard of a model as two arrays: its hashes in ascending order, and their weights."""
 
     def __init__(self, shard: pa.Table, order: int) -> None:
-        shard = shard.sort_by("key")
-        keys = shard["key"].to_numpy()
-        firsts = run_starts(keys)
-        self._keys = np.append(keys[firsts], np.iinfo(np.int64).max)
-        self._weights = np.pad(np.add.reduceat(shard["weight"].to_numpy(), firsts), (0, 1))
+        keys = np.concatenate([*shard["key"].chunks, [np.iinfo(np.int64).max]])
+        weights = np.concatenate([*shard["weight"].chunks, [0]], dtype=np.float32)[keys.argsort()]
+        keys.sort()
+        is_first = np.append(True, keys[1:] != keys[:-1])
+        seconds = np.flatnonzero(~is_first)
+        weights[seconds - 1] += weights[seconds]
+        self._keys, self._weights = keys[is_first], weights[is_first]
         self._order = order
 
     def sums(self, language: int, texts: pa.Array) -> np.ndarray:

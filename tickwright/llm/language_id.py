@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import text_function, utf8
+from tickwright.llm.frames import in_small_batches, text_function, utf8
 from tickwright.llm.recurrent import ByteTagger
 from tickwright.llm.texts import (
     Texts,
@@ -106,7 +106,8 @@ class LanguageIdentifier:
         shares, names = F.col("probabilities"), F.lit(list(self.languages))
         likeliest = names[F.array_position(shares, F.array_max(shares)).cast("int") - 1]
         determined = utf8().cast("string").rlike(_LETTER) & (likeliest != UNDETERMINED)
-        return docs.withColumn("probabilities", pooled).withColumns(
+        docs = in_small_batches(docs).withColumn("probabilities", pooled)
+        return docs.withColumns(
             {
                 "probabilities": F.map_from_arrays(names, shares),
                 "lang_pred": F.when(determined, likeliest).otherwise(UNDETERMINED),
@@ -120,7 +121,7 @@ class LanguageIdentifier:
         A null or empty text has none.
         """
         segments = text_function(self._runs, "array<struct<start: long, lang: string>>")
-        return docs.withColumn("segments", segments(utf8()))
+        return in_small_batches(docs).withColumn("segments", segments(utf8()))
 
     def _label(self, windows: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For some windows at a time, the probabilities of their positions, and which hold text."""

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import utf8
+from tickwright.llm.frames import in_small_batches, utf8
 from tickwright.llm.kneser_ney import (
     UNIFORM_BITS,
     LanguageModel,
@@ -84,7 +84,7 @@ def perplexities(
         known = rows.select(["doc_id", "language", "text_hash"])
         return known.append_column("n_tokens", [tokens]).append_column("perplexity", perplexity)
 
-    blocks = _in_blocks(docs, block_bytes).groupBy(_BLOCK)
+    blocks = _in_blocks(in_small_batches(docs), block_bytes).groupBy(_BLOCK)
     questions = blocks.applyInArrow(ask, "language long, block long, key long")
     answers = questions.join(model.weights.hint("shuffle_hash"), "key")
     return blocks.cogroup(answers.groupBy(_BLOCK)).applyInArrow(score, _SCORES)

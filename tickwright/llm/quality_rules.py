@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import KeyedDocuments, bounded_parts, text_function, utf8
+from tickwright.llm.frames import KeyedDocuments, bounded_parts, release_memory, text_function, utf8
 from tickwright.llm.kneser_ney import UNIFORM_BITS, LanguageModel, SortedWeights, language_hash
 from tickwright.llm.texts import (
     HashSet,
@@ -130,6 +130,7 @@ class QualityRules:
 
         def broadcast(shard: DataFrame) -> tuple[Broadcast, Column]:
             arrays = SortedWeights(shard.toArrow(), self.order)
+            release_memory()
             shared = shard.sparkSession.sparkContext.broadcast(arrays)
             saved = text_function(partial(_bits_saved, shared), "double", _SCORED_AT_ONCE)
             return shared, saved("text", "model").alias("saved")

@@ -40,7 +40,7 @@ CHECK_EVERY = 32
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _NO_MERGE = np.iinfo(np.int32).max
 _LOCKSTEP_SYMBOLS = 48
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 5 << 19
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,17 +72,20 @@ def rows_by_value(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(value), np.flatnonzero(values == value)) for value in np.unique(values))
 
 
-def tally(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct integers of all ``parts`` in ascending order, and how often each occurs."""
-    values, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for part in map(np.sort, parts):
-        starts = run_starts(part)
-        values = np.append(values, part[starts])
-        counts = np.append(counts, np.diff(starts, append=len(part)))
+class Tally:
+    """Distinct integer ``values`` in ascending order, and their ``counts``."""
+
+    def __init__(self) -> None:
+        self.values, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, more: np.ndarray) -> None:
+        more = np.sort(more)
+        starts = run_starts(more)
+        values = np.append(self.values, more[starts])
+        counts = np.append(self.counts, np.diff(starts, append=len(more)))
         order = np.argsort(values, kind="stable")
         starts = run_starts(values[order])
-        values, counts = values[order[starts]], np.add.reduceat(counts[order], starts)
-    return values, counts
+        self.values, self.counts = values[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 class HashSet:

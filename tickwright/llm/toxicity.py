@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.frames import text_function, utf8, with_fields
+from tickwright.llm.frames import in_small_batches, text_function, utf8, with_fields
 from tickwright.llm.texts import Texts, count_between, offsets_of, struct_array
 from tickwright.operators.joins import Lookup
 from tickwright.session import checkpointed, checkpointed_with
@@ -213,7 +213,7 @@ class ToxicityModel:
         Labels with a null are ignored, and of conflicting ones the toxic one holds. Without a toxic
         label, the model finds nothing toxic.
         """
-        texts = docs.select("doc_id", utf8().alias("text"))
+        texts = in_small_batches(docs).select("doc_id", utf8().alias("text"))
         labels = checkpointed(
             labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
             .dropna()
