@@ -51,6 +51,7 @@ MIN_PERCENT = 75
 
 _FRAGMENT_SHIFT = 61
 _SLICE_SHINGLES = 1_500_000
+_MAX_SLICE_TASKS = 1 << 18
 _BLOCK_BYTES = 6 << 20
 # N-grams of very many documents are dealt out by document, and each is a bundle of its own.
 _HOLDERS_PER_MARK = 4
@@ -117,7 +118,7 @@ def _cut_into_slices(
         steps[starts] = keys[starts]
         yield pa.record_batch(
             {
-                "slice": routes[starts].astype(np.int64),
+                "slice": routes[starts].astype(np.int32),
                 "hashes": _pack(hashes, starts),
                 "steps": _pack(steps, starts),
             }
@@ -219,7 +220,8 @@ class JaccardJoin:
         cut = partial(_cut_into_slices, self._words, slices, crowded)
         return (
             self._docs.select(utf8().alias("text"))
-            .mapInArrow(cut, "slice long, hashes binary, steps binary")
+            .mapInArrow(cut, "slice int, hashes binary, steps binary")
+            .repartitionById(min(slices, _MAX_SLICE_TASKS), "slice")
             .groupBy("slice")
             .applyInArrow(
                 lambda rows: _bundle_slice(crowded, rows), "row_key long, bundle long, weight long"
