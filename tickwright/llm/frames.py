@@ -134,5 +134,5 @@ class KeyedDocuments:
     def with_columns_of(self, results: DataFrame) -> DataFrame:
         """The documents with the columns that ``results`` has for their ``row_key``."""
         added = [name for name in results.columns if name != "row_key"]
-        lookup = Lookup(results.withColumnRenamed("row_key", self._key))
-        return lookup.join_to(self._rows.drop(*added), [self._key], skewed=False).drop(self._key)
+        keyed = results.withColumnRenamed("row_key", self._key)
+        return self._rows.drop(*added).join(keyed, self._key).drop(self._key)
