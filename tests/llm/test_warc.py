@@ -95,8 +95,7 @@ def test_an_archive_is_what_its_manifest_lists_and_is_never_replaced(spark, arch
 
 def test_a_damaged_record_is_an_error():
     # Deliberately corrupted: one byte of the block differs.
-    damaged = gzip.decompress(
-        member({"WARC-Type": "resource"}, b"block")
-    ).replace(b"block", b"black")
+    whole = gzip.decompress(member({"WARC-Type": "resource"}, b"block"))
+    damaged = whole.replace(b"block", b"black")
     with pytest.raises(ValueError, match="damaged"):
         list(read_records(io.BytesIO(gzip.compress(damaged))))

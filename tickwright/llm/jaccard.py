@@ -209,9 +209,8 @@ class JaccardJoin:
     def _held(self, shingles: int) -> DataFrame:
         """The bundles of those representatives that share enough of their set to have a link."""
         marks = self._sets.select(F.explode("marks").alias("hash")).groupBy("hash").count()
-        top = marks.where(
-            F.col("count") >= _CROWDED_MARKS
-        ).sort(F.desc("count")).limit(_MAX_CROWDED)
+        frequent = marks.where(F.col("count") >= _CROWDED_MARKS)
+        top = frequent.sort(F.desc("count")).limit(_MAX_CROWDED)
         context = marks.sparkSession.sparkContext
         hashes = top.toArrow()["hash"].to_numpy().view(np.uint64)
         crowded = context.broadcast(HashSet(np.sort(hashes)))

@@ -185,10 +185,8 @@ def _calibrate(measured: DataFrame, ridge: float = 0.1) -> tuple[float, ...]:
     for _ in range(100):
         scores = 0.5 + 0.5 * np.tanh(evidence @ weights / 2)
         slope = evidence.T @ (counts * (scores - toxic)) + ridge * weights
-        bend = (
-            evidence.T * counts * scores * (1 - scores)
-        ) @ evidence + ridge * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
+        bend = (evidence.T * counts * scores * (1 - scores)) @ evidence
+        step = np.linalg.solve(bend + ridge * np.eye(len(weights)), slope)
         weights -= step / max(np.abs(step).max(), 1)
     return tuple(weights.tolist())
 

@@ -191,9 +191,8 @@ class WarcWriter:
         copies = spread_join(
             large.select("content", "identity"), originals, ["content"], "identity"
         )
-        return copies.where(
-            "identity != original.identity"
-        ).select("identity", "original").distinct()
+        revisits = copies.where("identity != original.identity")
+        return revisits.select("identity", "original").distinct()
 
     def _range_limits(self, index: DataFrame, size: int) -> list[bytes]:
         """The last sort key of each range, from a sample that the pages' own hashes draw by size.
