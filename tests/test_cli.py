@@ -15,6 +15,7 @@ from tests.builders import START, amount, at, candle, frame, millis, tick, write
 from tickwright.cli.main import COMMANDS, main
 from tickwright.schemas import (
     ALERT_RULES,
+    DASHBOARD_PANELS,
     GROUP_TICKS,
     JOB_METRICS,
     OFFSET_COMMITS,
@@ -144,6 +145,17 @@ def test_scheduled_commands_use_the_store_s_own_tables(run):
     assert json.loads(run("alerts STORE RULES")) == {"firing": 1}
 
 
+def test_recent_ticks_give_the_same_panels(run, store):
+    run("init STORE TICKS")
+    assert json.loads(run("cycle STORE NOW --recent-only"))["latest_prices"] == 1
+    for moment, rows in (("NOW", 9), ("--now 2025-03-20", 2)):
+        shown = []
+        for option in ("", "--recent-only"):
+            run(f"dashboard STORE {moment} --symbol AAA {option}")
+            shown.append(sorted(store.table(DASHBOARD_PANELS).read().collect()))
+        assert shown[0] == shown[1] and len(shown[0]) == rows
+
+
 def test_one_group_is_taken_over(run, store):
     run("publish STORE FRAMES --partitions 1 --once")
     run("take-over STORE --commits DATA/offset_commits.parquet --group a --once")

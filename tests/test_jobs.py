@@ -62,6 +62,33 @@ def test_an_empty_cycle_still_refreshes_the_latest_prices(ticks, store):
     assert store.latest_prices.read().first().price == 39
 
 
+@pytest.fixture
+def stocked(spark, ticks, store):
+    """A store whose latest prices cover ``ticks`` and a symbol that went quiet days before."""
+    quiet = [tick(90 + day, at(days=-day), day, "OLD") for day in (3, 4)]
+    store.ticks.append(ticks.union(table_of(spark, TICKS, quiet)))
+    candle_jobs.refresh_latest(store.ticks.read(), store)
+    return store
+
+
+def test_stored_latest_prices_stand_in_for_old_periods(stocked):
+    rows = candle_jobs.recent_or_latest(stocked.ticks.read, stocked, START)
+    assert {Path(file).parent.name for file in rows.inputFiles()} == {"period24h=2025030900"}
+    assert sorted(row.id for row in rows.collect()) == [*range(40), 93]
+
+
+def test_a_past_moment_is_not_answered_from_newer_latest_prices(stocked):
+    rows = candle_jobs.recent_or_latest(stocked.ticks.read, stocked, at(days=-2), at(days=-1))
+    assert rows.count() == 42
+
+
+def test_a_cycle_on_recent_ticks_makes_up_for_its_downtime(spark, stocked):
+    stocked.ticks.append(table_of(spark, TICKS, [tick(99, at(days=1), 8, "NEW")]))
+    candle_jobs.run_cycle(stocked.ticks, stocked, at(days=5), recent_only=True)
+    prices = stocked.latest_prices.read().select("symbol", "price")
+    assert dict(prices.collect()) == {"AAA": 39, "NEW": 8, "OLD": 3}
+
+
 def test_nothing_survives_a_rebuild(ticks, store):
     _store_candles(store, at(days=-3), START, minutes=5)
     assert candle_jobs.rebuild_history(ticks, store, [5]) == {"stored_candles_5min": 4}

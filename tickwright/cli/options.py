@@ -80,6 +80,7 @@ OPTIONS = {
     "output": _option("FOLDER", "a folder to write to, which must not exist yet"),
     "panel": _option("NAME", "only the panels whose names begin so, such as candle or bin"),
     "partitions": _option("COUNT", "partitions of a topic folder", type=positive),
+    "recent_only": _flag("take older prices from the latest-price table instead of all ticks"),
     "rows": _option("COUNT", "how many rows to print", type=positive),
     "rules": _option("PATH", "Parquet files of alert rules"),
     "source": _option(

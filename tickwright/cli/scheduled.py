@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.cli.options import or_present
 from tickwright.functions.times import DAY, MINUTE, floor_moment
+from tickwright.operators.charts import ACTIVITY_SPAN
 from tickwright.operators.ticks import LOOKBACK
 from tickwright.plans import candles as candle_jobs
 from tickwright.plans import ticks as tick_jobs
@@ -56,10 +58,13 @@ def cycle(
     lookback: timedelta = LOOKBACK,
     intervals: Sequence[int] = CANDLE_INTERVALS,
     include_open: bool = False,
+    recent_only: bool = False,
 ) -> dict[str, int]:
     """Build the candles of the last minutes and refresh the latest prices."""
     rows = _read_ticks(store, ticks) if ticks else store.ticks
-    return candle_jobs.run_cycle(rows, store, or_present(now), lookback, intervals, include_open)
+    return candle_jobs.run_cycle(
+        rows, store, or_present(now), lookback, intervals, include_open, recent_only
+    )
 
 
 def database_cycle(
@@ -131,10 +136,19 @@ def latest(store: PriceStore, ticks: str | None = None, merge: bool = False) ->
 
 
 def dashboard(
-    store: PriceStore, symbol: str, ticks: str | None = None, now: datetime | None = None
+    store: PriceStore,
+    symbol: str,
+    ticks: str | None = None,
+    now: datetime | None = None,
+    recent_only: bool = False,
 ) -> dict[str, int]:
     """Refresh all dashboard panels as of one moment."""
-    panels = refresh_dashboard(_read_ticks(store, ticks), store, or_present(now), symbol)
+    now, read = or_present(now), partial(_read_ticks, store, ticks)
+    if recent_only:
+        rows = candle_jobs.recent_or_latest(read, store, now - ACTIVITY_SPAN, as_of=now)
+    else:
+        rows = read()
+    panels = refresh_dashboard(rows, store, now, symbol)
     return {panels.table.name: panels.count}
 
 
