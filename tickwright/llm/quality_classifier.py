@@ -100,8 +100,8 @@ def classify_quality(
 
     The model learns from four fifths of the documents whose ``doc_id`` is in ``trusted_ids``. The
     ``cutoff`` of a language is the ``trusted_quantile`` of the other fifth, and documents above it
-    are not kept. Equal texts fall on the same side. ``bucket`` is ``head``, ``middle`` or ``tail``,
-    by the thirds of all documents of the language.
+    are not kept. Equal texts fall on the same side, and count once in the cutoff. ``bucket`` is
+    ``head``, ``middle`` or ``tail``, by the thirds of all documents of the language.
 
     Null is a language of its own. Where a language lacks trusted text for a model or a cutoff,
     these figures are null and its documents are kept. A null or empty text is never kept. Repeated
@@ -120,6 +120,8 @@ def classify_quality(
     cutoffs = (
         trusted.join_to(scores, ["doc_id"], "left_semi", skewed=False)
         .where((F.pmod("text_hash", folds) == 0) & (F.col("n_tokens") > 1))
+        .groupBy("language", "text_hash")
+        .agg(F.max(perplexity).alias("perplexity"))
         .groupBy("language")
         .agg(F.percentile(coarse, trusted_quantile).alias("cutoff"))
     )
