@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
+from statistics import quantiles
 
 import pytest
 
@@ -103,7 +105,8 @@ def test_sorted_arrays_give_the_textbook_perplexity_in_any_shards(spark, rows, b
     halves = {text: zlib.crc32((text or "").encode()) % 2 for _, text, _ in rows}
     for doc_id, text, lang in rows:
         others = [other for _, other, own in rows if own == lang and halves[other] != halves[text]]
-        bits, words = TextbookModel(others, rules.order).bits(text), len(blank_separated(text))
+        bits = TextbookModel(others, rules.order).bits(text)
+        words = sum(bool(re.search(r"[^\W_]|[^\0-\x7F]", word)) for word in blank_separated(text))
         per_word = pytest.approx(bits / words, rel=1e-5) if words else None
         assert found[doc_id].log_perplexity == per_word
 
@@ -158,7 +161,48 @@ def test_bands_reject_both_extremes_and_keep_prose(mixed):
     assert {doc_id for doc_id, row in found.items() if row.kept} == set(range(400))
     assert found[400].log_perplexity > found[400].band_high and not found[400].base_failed
     assert found[405].log_perplexity < found[405].band_low and not found[405].base_failed
-    assert found[0].band_low != found[200].band_low
+    assert found[0].band_high != found[200].band_high
+    for ids in ([*range(200), 400, 401, 405], [*range(200, 400), 402]):
+        low, _, high = quantiles([found[i].log_perplexity for i in ids], method="inclusive")
+        band = pytest.approx((0.6 * low, high + 3 * max(high - low, 0.25)), abs=0.04)
+        assert all((found[i].band_low, found[i].band_high) == band for i in ids)
+
+
+def test_separators_do_not_hide_junk_that_the_model_has_counted(spark):
+    generator = random.Random(7)
+    texts = [prose(generator, 150) for _ in range(230)]
+    texts[200:] = [" | ".join(dict.fromkeys(text.split())) for text in texts[200:]]
+    texts.append(" ".join("".join(generator.choices("+-=.", k=5)) for _ in range(80)))
+    found = by_id(QualityRules().judge(documents(spark, texts)))
+    assert not any(row.base_failed for row in found.values())
+    assert {doc_id for doc_id, row in found.items() if row.kept} == set(range(200))
+    assert found[230].log_perplexity is None
+
+
+@pytest.mark.parametrize("added_words", [0, 2])
+def test_a_flood_of_copies_does_not_push_prose_out_of_the_band(spark, added_words):
+    generator = random.Random(8)
+    texts, template = [prose(generator, 150) for _ in range(100)], prose(generator, 150, "br")
+    texts += [f"{template} {prose(generator, added_words)}" for _ in range(400)]
+    assert set(by_id(QualityRules().filter(documents(spark, texts)))) >= set(range(100))
+
+
+def test_prose_is_kept_although_the_model_knows_it_from_near_copies(spark):
+    generator = random.Random(9)
+    texts = [prose(generator, 150) for _ in range(200)]
+    texts += [f"{texts[0]} {prose(generator, 2)}" for _ in range(100)]
+    found = by_id(QualityRules().judge(documents(spark, texts)))
+    assert found[0].log_perplexity < min(found[i].log_perplexity for i in range(1, 200))
+    assert all(row.kept for row in found.values())
+
+
+def test_trusted_copies_count_once_in_the_cutoff(spark, mixed):
+    calibrating = mixed.where("doc_id < 200 AND pmod(xxhash64(text), 5) = 0").first()
+    copies = [(1000 + i, calibrating.text, "ka") for i in range(3000)]
+    flooded = mixed.union(spark.createDataFrame(copies, DOCUMENTS))
+    trusted = flooded.where("doc_id NOT BETWEEN 400 AND 999")
+    plain, skewed = (by_id(classify_quality(docs, trusted)) for docs in (mixed, flooded))
+    assert skewed[0].cutoff == pytest.approx(plain[0].cutoff)
 
 
 def test_the_classifier_keeps_unseen_prose_and_rejects_the_rest(spark, mixed):

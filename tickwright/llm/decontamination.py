@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.frames import bounded_parts, free_name, text_function, utf8, with_fields
-from tickwright.llm.texts import HashSet, Texts, Words, count_between, struct_array
+from tickwright.llm.texts import LETTER_OR_DIGIT, HashSet, Texts, Words, count_between, struct_array
 from tickwright.operators.joins import Lookup
 from tickwright.session import checkpointed
 
@@ -27,7 +27,6 @@ WINDOW_WORDS = 10
 BROADCAST_TEXT_BYTES = 16 << 20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_BYTES = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 _SPANS = "array<struct<start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>, clean_text binary"
@@ -39,7 +38,7 @@ class _BenchmarkWindows:
     def __init__(self, items: pa.Table, window_words: int) -> None:
         self._item_ids = items["item_id"].to_pylist()
         texts = Texts.of(items["words"])
-        words = texts.words(_WORD_BYTES)
+        words = texts.words(LETTER_OR_DIGIT)
         firsts, hashes = words.shingles(window_words)
         order = np.argsort(hashes)
         firsts = firsts[order]
@@ -76,7 +75,7 @@ def _scan(
     benchmark: _BenchmarkWindows = shared.value
     texts = Texts.of(batch)
     lowered = texts.lower()
-    words = lowered.words(_WORD_BYTES)
+    words = lowered.words(LETTER_OR_DIGIT)
     hit = np.zeros(len(words.starts), bool)
     items = [set(found) for found in earlier_items.to_pylist()]
     for first, found in zip(words.offsets, earlier_spans.to_pylist()):

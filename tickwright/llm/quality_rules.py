@@ -5,9 +5,15 @@ texts are never shuffled. A model finds any text that it has counted likely, how
 language is split in two halves by a hash of the text, and each half is scored by the counts of the
 other.
 
-Far too high a perplexity marks noise, and far too low a one tables and templates. The bands lie a
-multiple of the quartile range beyond each language's quartiles. Unlike a fixed quantile, they take
-next to nothing from a corpus that is clean.
+Far too high a perplexity marks noise and markup, and far too low a one templates. It is taken per
+word that has a letter or digit, or else a separator between all words would halve it. The bands lie
+a multiple of the quartile range beyond each language's quartiles. Unlike a fixed quantile, they
+take next to nothing from a corpus that is clean. The lower one leaves more room, as good prose with
+near copies in the other half is cheaper than other prose.
+
+A flood of copies would draw both quartiles to itself and push all else out of the band. So texts
+with the same least shingle hash, as copies and most near copies have, form a *family*, which enters
+the quartiles once with its mean.
 """
 
 from __future__ import annotations
@@ -24,6 +30,7 @@ from pyspark.sql import functions as F
 from tickwright.llm.frames import KeyedDocuments, bounded_parts, release_memory, text_function, utf8
 from tickwright.llm.kneser_ney import UNIFORM_BITS, LanguageModel, SortedWeights, language_hash
 from tickwright.llm.texts import (
+    LETTER_OR_DIGIT,
     HashSet,
     Texts,
     Words,
@@ -39,7 +46,10 @@ from tickwright.session import checkpointed
 _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _CONTINUATION = bytes(0x80 <= byte < 0xC0 for byte in range(256))
 _NOT_NEWLINE = bytes(byte != ord("\n") for byte in range(256))
-_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_COUNTS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "n_spelled long, family long"
+)
 _SCORED_AT_ONCE = 16 << 20
 
 
@@ -65,6 +75,19 @@ def _repeated_words(words: Words, length: int = 3) -> np.ndarray:
     return count_between(np.flatnonzero(covered), words.offsets)
 
 
+def _spelled_words(texts: Texts, words: Words) -> np.ndarray:
+    letters = np.frombuffer(texts.translate(LETTER_OR_DIGIT).data, bool)
+    spelled = np.logical_or.reduceat(letters, words.starts)
+    return count_between(np.flatnonzero(spelled), words.offsets)
+
+
+def _families(words: Words, length: int = 5) -> np.ndarray:
+    firsts, hashes = words.shingles(length)
+    families, worded = np.zeros(len(words.counts), np.uint64), np.flatnonzero(words.counts)
+    families[worded] = np.minimum.reduceat(hashes, np.searchsorted(firsts, words.offsets[worded]))
+    return families.view(np.int64)
+
+
 def _plain_counts(batch: pa.Array) -> pa.Array:
     texts = Texts.of(batch)
     words = texts.words()
@@ -75,6 +98,8 @@ def _plain_counts(batch: pa.Array) -> pa.Array:
         n_symbols=texts.count_bytes(_SYMBOLS),
         n_dup_lines=_duplicate_lines(texts, words),
         n_repeat_words=_repeated_words(words),
+        n_spelled=_spelled_words(texts, words),
+        family=_families(words),
     )
 
 
@@ -91,11 +116,13 @@ class QualityRules:
 
     The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in
     3-word windows that the text has twice. The band reaches ``band_width`` quartile ranges, of
-    ``min_spread`` bits at least, beyond the quartiles of the language. A model of more than
-    ``broadcast_bytes`` is applied in shards of that size, with a pass over the documents for each.
+    ``min_spread`` bits at least, beyond the quartiles of the language, and in any case down to
+    ``low_share`` of the lower quartile. A model of more than ``broadcast_bytes`` is applied in
+    shards of that size, with a pass over the documents for each.
 
-    A null text has no words and fails the base rules. A text without words has no perplexity. Null
-    is a language of its own. Repeated rows all count, and each gets a verdict.
+    A null text has no words and fails the base rules. A text of nothing but ASCII punctuation and
+    white space has no perplexity and is not kept. Null is a language of its own. Repeated rows all
+    count in the model but once in the bands, and each gets a verdict.
     """
 
     min_words: int = 50
@@ -103,6 +130,7 @@ class QualityRules:
     order: int = 5
     band_width: float = 3.0
     min_spread: float = 0.25
+    low_share: float = 0.6
     broadcast_bytes: int = 64 << 20
 
     def judge(self, docs: DataFrame) -> DataFrame:
@@ -148,7 +176,7 @@ class QualityRules:
             so_far = measured.withColumn("bits", F.expr("bits - saved")).drop("saved")
             measured = checkpointed(so_far.join(rows.select("row_key", saved), "row_key"))
         shared.unpersist()
-        per_word = F.try_divide(F.expr("bits - saved"), "counts.n_words").alias("log_perplexity")
+        per_word = F.try_divide(F.expr("bits - saved"), "counts.n_spelled").alias("log_perplexity")
         return measured.select("row_key", "doc_id", "language", "counts.*", per_word)
 
     def _verdicts(self, docs: KeyedDocuments) -> DataFrame:
@@ -157,11 +185,15 @@ class QualityRules:
         # Rounding bounds the histogram that an exact percentile keeps for each language.
         quartiles = F.percentile(F.round(perplexity, 2), [0.25, 0.75])
         margin = self.band_width * F.greatest(quartiles[1] - quartiles[0], F.lit(self.min_spread))
-        bands = measures.groupBy("language").agg(
-            (quartiles[0] - margin).alias("band_low"), (quartiles[1] + margin).alias("band_high")
+        families = measures.groupBy("language", "family").agg(
+            F.avg(perplexity).alias("log_perplexity")
+        )
+        low = F.least(quartiles[0] - margin, self.low_share * quartiles[0])
+        bands = families.groupBy("language").agg(
+            low.alias("band_low"), (quartiles[1] + margin).alias("band_high")
         )
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * words
         failed = (words < self.min_words) | repetitive
         in_band = perplexity.between(F.col("band_low"), F.col("band_high")).eqNullSafe(True)
-        banded = lookup_join(measures, bands, ["language"]).drop("language")
+        banded = lookup_join(measures, bands, ["language"]).drop("language", "n_spelled", "family")
         return banded.withColumns({"base_failed": failed, "kept": ~failed & in_band})

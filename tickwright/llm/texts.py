@@ -15,6 +15,8 @@ PIECE_BYTES = 1 << 20
 
 # A table for ``bytes.translate``: 1 for the bytes of words that white space separates.
 NOT_BLANK = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+# Another: 1 for ASCII letters and digits, and for the bytes of all non-ASCII characters.
+LETTER_OR_DIGIT = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
