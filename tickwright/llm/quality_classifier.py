@@ -8,6 +8,8 @@ common an n-gram is, it has only one row per block in the join.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +35,7 @@ BLOCK_BYTES = 24 << 20
 _BLOCK = ["language", "block"]
 _SCORES = "doc_id long, language long, text_hash long, n_tokens long, perplexity double"
 _CALIBRATION_FOLDS = 5
+_MAX_TASKS = 1 << 18
 
 
 def _compress(texts: pa.Array) -> pa.Array:
@@ -44,21 +47,22 @@ def _block_texts(block: pa.Table) -> pa.Array:
     return pa.array(map(decompress, block["packed"].to_pylist()), pa.binary())
 
 
-def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """The documents with their block, and with their text compressed for the shuffle."""
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The documents with their block and compressed text, and the tasks for a block each."""
     size = F.sum(F.octet_length(utf8()) + 64).alias("size")
     sizes, measured = checkpointed_with(docs.groupBy(language_hash()).agg(size), all=F.sum("size"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     target = min(block_bytes, (measured["all"] or 1) / (4 * cores))
     blocks = sizes.select("language", F.ceil(F.col("size") / target).alias("blocks"))
     texts = docs.select(F.col("doc_id").cast("long"), language_hash(), utf8().alias("text"))
-    return lookup_join(texts, blocks, ["language"]).select(
+    packed = lookup_join(texts, blocks, ["language"]).select(
         "language",
         F.pmod(F.xxhash64("doc_id", "text"), F.col("blocks")).alias("block"),
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.arrow_udf(_compress, "binary")("text").alias("packed"),
     )
+    return packed, min(math.ceil((measured["all"] or 1) / target), _MAX_TASKS)
 
 
 def perplexities(
@@ -84,9 +88,10 @@ def perplexities(
         known = rows.select(["doc_id", "language", "text_hash"])
         return known.append_column("n_tokens", [tokens]).append_column("perplexity", perplexity)
 
-    blocks = _in_blocks(in_small_batches(docs), block_bytes).groupBy(_BLOCK)
+    packed, tasks = _in_blocks(in_small_batches(docs), block_bytes)
+    blocks = packed.repartition(tasks, *_BLOCK).groupBy(_BLOCK)
     questions = blocks.applyInArrow(ask, "language long, block long, key long")
-    answers = questions.join(model.weights.hint("shuffle_hash"), "key")
+    answers = questions.join(model.weights.hint("shuffle_hash"), "key").repartition(tasks, *_BLOCK)
     return blocks.cogroup(answers.groupBy(_BLOCK)).applyInArrow(score, _SCORES)
 
 
