@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
-from tickwright.llm.license_rules import RULES, Rule
+from tickwright.llm.license_rules import CLAUSES, FAMILIES, RULES, Rule
 from tickwright.llm.licenses import drop_by_license, scan_licenses
 
 BSD_GRANT = """/* Copyright (c) 2001 Example Inc. All rights reserved.
@@ -65,6 +67,68 @@ def test_notices_are_recognised(spark):
     assert results == list(NOTICES.values())
 
 
+def scanned(spark, texts, *columns):
+    found = by_id(scan_licenses(documents(spark, texts)))
+    return {row.text: tuple(row[name] for name in columns) for row in found.values()}
+
+
+def test_short_and_wrapped_notices_are_recognised(spark):
+    notices = {
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "Available under BSD-3-Clause.": (["BSD-3-Clause"], "permissive"),
+        "Distributed under MPL 2.0.": (["MPL-2.0"], "copyleft"),
+        "Published under the GFDL.": (["GFDL"], "copyleft"),
+        "All rights reserved. Released under MIT.": (["MIT"], "permissive"),
+        "All rights\nreserved.": (["All-Rights-Reserved"], "proprietary"),
+        "Shared under Creative\nCommons Attribution-NonCommercial 4.0.": (
+            ["CC-BY-NC-4.0"],
+            "restricted",
+        ),
+        "Not released under MIT.": ([], "unknown"),
+        "A talk on Creative\nCommons.": ([], "unknown"),
+    }
+    assert scanned(spark, notices, "licenses", "category") == notices
+
+
+def test_everyday_uses_of_the_same_words_are_not_legal(spark):
+    texts = [
+        "We reserved a table on the commons.",
+        "A simple example under discussion.",
+        "They studied under a professor at MIT.",
+        "The reply is not available under this domain.",
+        "Good ideas, isolated.",
+        "What it is known as, is unclear.",
+    ]
+    assert scanned(spark, texts, "sentence_ids", "category") == dict.fromkeys(texts, ([], "none"))
+
+
+def test_skipping_plain_text_changes_no_result(spark, monkeypatch):
+    grants = ["Offered under", "Not shared under", "Subject to the terms of", "Governed by"]
+    grants += ["Reuse it as", "Redistribute this as", "Licence:", ""]
+    names = ["MIT", "ISC", "BSD", "Apache v2", "MPL 2.0", "EPL-2.0", "GFDL", "Unlicense", "CC BY"]
+    names += ["CC0", "Creative Commons Zero", "AGPL", "LGPL", "GNU General Public Licence"]
+    sentences = [
+        *(f"{grant} {name}." for grant in grants for name in names),
+        *(MIT, BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAME),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose",
+        "Permission is granted to anyone to use this software for any purpose",
+        "Permission is hereby granted, free of charge, to any person or organization",
+        "All advertising materials mentioning features",
+        "This is free and unencumbered software released into the public domain",
+        "You may not use this file except in compliance with the License",
+        *("Provided as is", "Without any warranty", "It is in the public domain", "© 2020"),
+        *("Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"),
+    ]
+    gaps = [" ", "  ", "\n", "\r\n", "\n * ", "\t", "\xa0", "-", "_"]
+    texts = [sentence.replace(" ", gap) for sentence in sentences for gap in gaps]
+    skipping = scanned(spark, texts, "sentence_ids", "licenses", "category")
+    monkeypatch.setattr("tickwright.llm.licenses._may_be_legal", lambda text: F.lit(True))
+    assert skipping == scanned(spark, texts, "sentence_ids", "licenses", "category")
+    seen = {name for ids, _, _ in skipping.values() for name in ids}
+    assert seen >= {*CLAUSES, *(family[-1].license for family in FAMILIES)}
+
+
 def test_an_earlier_rule_uses_up_its_sentences(spark):
     own = Rule("House-Terms", "restricted", ("mit-grant",))
     row = scan_licenses(documents(spark, [MIT]), [own, *RULES]).first()

@@ -20,12 +20,15 @@ class Rule(NamedTuple):
 # From the most to the least restrictive.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_domain")
 
-# Only a sentence with one of these is looked up. Each pattern below needs one of them.
+# These make a sentence a legal one, even if no pattern matches it. Each of CLAUSES needs one.
 KEYWORDS = (
     *("licen", "copyright", "©", "rights reserved", "public domain", "creative commons"),
     *("cc by", "cc-by", "cc0", "gpl", "redistribut", "permission", "warrant", "as is", "as-is"),
     *("advertising", "rechte vorbehalten", "droits réservés", "derechos reservados"),
 )
+# A grant without a keyword needs one of the first for GRANT, and one of the second for FAMILIES.
+GRANT_WORDS = ("under", "terms", "governed", "reuse")
+NAME_WORDS = ("mit", "isc", "bsd", "apache", "mpl", "epl", "gfdl")
 
 _PUT_UNDER = r"(licensed|released|distributed|available|published|provided|offered|shared) under\b"
 # A licence's name counts only in a sentence that grants it, or that is little more than the name.

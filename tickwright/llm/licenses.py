@@ -1,6 +1,6 @@
 """Recognise licence notices by their sentences, in Spark SQL alone and without a shuffle.
 
-A text is split into sentences. Those with a legal keyword are normalised and mapped to the ids of
+A text is split into sentences. Those that may be legal are normalised and mapped to the ids of
 known licence sentences. The sequence of ids is then matched against ordered rules (German, Manabe
 and Inoue, "A sentence-matching method for automatic license identification", 2010).
 """
@@ -26,6 +26,7 @@ _LAYOUT = (
     (r"(?m)^[ \t]*+((?:spdx-license-identifier:|licen[sc]e:|copyright [(©\d]|©).*+)", "\n$1\n"),
 )
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r]*+\n"
+_WORD_GAP = r"[^\p{L}\d]+"
 _NORMAL_FORM = (
     (r"(?<=\d)\+", " or later"),
     (r"(?<=\d)\.0\b", ""),
@@ -42,23 +43,55 @@ def _rewritten(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
     return reduce(lambda so_far, pair: F.regexp_replace(so_far, *pair), replacements, text)
 
 
-def _has_keyword(text: Column) -> Column:
-    return reduce(operator.or_, map(text.contains, known.KEYWORDS))
+def _mentions(text: Column, phrases: Iterable[str]) -> Column:
+    """Whether ``text`` has one of the phrases, whatever blanks or signs stand between its words."""
+
+    def has(phrase: str) -> Column:
+        words = phrase.split()
+        found = text.contains(max(words, key=len))
+        return found & text.rlike(_WORD_GAP.join(words)) if len(words) > 1 else found
+
+    return reduce(operator.or_, map(has, phrases))
+
+
+def _may_be_legal(text: Column) -> Column:
+    """Holds for every lower-cased text or sentence that can get an id, so it only saves work."""
+    may_grant = _mentions(text, known.GRANT_WORDS) & _mentions(text, known.NAME_WORDS)
+    return _mentions(text, known.KEYWORDS) | may_grant
+
+
+def _with_normal_form(sentence: Column) -> Column:
+    normal = F.trim(_rewritten(sentence, _NORMAL_FORM))
+    return F.struct(sentence.alias("written"), normal.alias("normal"))
+
+
+def _has_keyword(sentence: Column) -> Column:
+    wrapped = sentence.rlike(rf"\b({'|'.join(known.KEYWORDS)})\b".replace(" ", r"[\s\h]+"))
+    return reduce(operator.or_, map(sentence.contains, known.KEYWORDS)) | wrapped
 
 
 def _first_match(sentence: Column, patterns: Iterable[tuple[str, str]]) -> Column:
     return F.coalesce(*(F.when(sentence.rlike(pattern), name) for name, pattern in patterns))
 
 
-def _ids_of(sentence: Column) -> Column:
-    """The id of a known clause, or else those of the licences granted, or else ``unknown``."""
-    clause = _first_match(sentence, [("denial", known.DENIAL), *known.CLAUSES.items()])
+def _ids_of(forms: Column) -> Column:
+    """The id of a known clause, or else those of the licences granted, or else ``unknown``.
+
+    Everyday sentences get no id: ``unknown`` takes a keyword, and a denial a keyword or a name.
+    """
+    sentence, legal = forms["normal"], _has_keyword(forms["written"])
+    named = sentence.rlike("|".join(name.pattern for family in known.FAMILIES for name in family))
+    denial = F.when(sentence.rlike(known.DENIAL) & (legal | named), "denial")
+    clause = F.coalesce(denial, _first_match(sentence, known.CLAUSES.items()))
     names = (((name.license, name.pattern) for name in family) for family in known.FAMILIES)
     granted = F.array(*(_first_match(sentence, family) for family in names))
     choices = F.array(
-        F.array(clause), F.when(sentence.rlike(known.GRANT), granted), F.array(F.lit(UNKNOWN))
+        F.array(clause),
+        F.when(sentence.rlike(known.GRANT), granted),
+        F.array(F.when(legal, UNKNOWN)),
     )
-    return F.filter(F.transform(choices, lambda ids: F.array_compact(ids)), _has_any)[0]
+    found = F.filter(F.transform(choices, lambda ids: F.array_compact(ids)), _has_any)
+    return F.flatten(F.slice(found, 1, 1))
 
 
 def _has_any(values: Column) -> Column:
@@ -66,14 +99,14 @@ def _has_any(values: Column) -> Column:
 
 
 def sentence_ids(text: Column) -> Column:
-    """The ids of the sentences of ``text`` that have a legal keyword, in order."""
+    """The ids of the sentences of ``text`` that match a pattern or have a keyword, in order."""
 
     def legal_sentences(lowered: Column) -> Column:
-        legal = F.filter(F.split(_rewritten(lowered, _LAYOUT), _SENTENCE_END), _has_keyword)
-        return F.transform(legal, lambda sentence: F.trim(_rewritten(sentence, _NORMAL_FORM)))
+        legal = F.filter(F.split(_rewritten(lowered, _LAYOUT), _SENTENCE_END), _may_be_legal)
+        return F.transform(legal, _with_normal_form)
 
-    # As a list of one, the text is lower-cased once, and is not split unless it has a keyword.
-    suspects = F.filter(F.array(F.lower(text)), _has_keyword)
+    # As a list of one, the text is lower-cased once, and is not split unless it may be legal.
+    suspects = F.filter(F.array(F.lower(text)), _may_be_legal)
     return F.flatten(F.transform(F.flatten(F.transform(suspects, legal_sentences)), _ids_of))
 
 
