@@ -69,6 +69,19 @@ def test_files_are_sorted_rolled_and_listed(archive):
     assert ordinary == sorted(ordinary)
 
 
+def test_long_addresses_are_sorted_to_their_end_and_spread_over_ranges(spark, tmp_path):
+    stem = "http://example.com/" + "a" * 3000
+    urls = [f"{stem}/{i:03d}{end}" for i in range(60) for end in ("", "\0", "/b")]
+    rows = spark.createDataFrame([(i, url, f"page {i}") for i, url in enumerate(urls)], PAGES)
+    entries = WarcWriter(min_shards=4).write(rows, str(tmp_path)).sort("file").collect()
+    written = []
+    for entry in entries:
+        _, *rest = read_records(io.BytesIO((tmp_path / entry.file).read_bytes()))
+        written += [int(record.fields["warc-page-id"]) for record in rest]
+    assert written == list(range(len(urls)))
+    assert max(entry.records for entry in entries) < len(urls) / 2
+
+
 def test_order_and_repeats_of_the_input_change_no_byte(spark, pages, archive, tmp_path):
     again = spark.createDataFrame(pages[::-1] + pages[5:30], PAGES).repartition(5)
     WRITER.write(again.selectExpr("*", "1 AS payload", "2 AS identity"), str(tmp_path))

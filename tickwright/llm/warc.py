@@ -41,7 +41,6 @@ MANIFEST = "manifest.jsonl"
 
 _MAX_SHARDS = 1 << 15
 _SAMPLES_PER_SHARD = 16
-_SORTED_URL_BYTES = 256
 _HEADER_BYTES = 512
 _ROWS_READ_AT_ONCE = 256
 
@@ -166,7 +165,8 @@ class WarcWriter:
     def _identified(pages: DataFrame) -> DataFrame:
         """The pages with hashes of their ``content`` and ``identity``, and their place in order."""
         identity = F.unhex(F.sha1(F.to_json(F.struct("page_id", "url", "content"))))
-        url = F.substring(utf8("url"), 1, _SORTED_URL_BYTES)
+        # Two zeros end the URL and its own are escaped, so it precedes all that begin with it.
+        escaped = F.replace(F.coalesce("url", F.lit("")), F.lit("\0"), F.lit("\0\1"))
         return (
             pages.select(
                 F.col("page_id").cast("long"),
@@ -176,7 +176,7 @@ class WarcWriter:
             .withColumn("size", F.octet_length("payload").cast("long") + _HEADER_BYTES)
             .withColumn("content", F.sha2("payload", 256))
             .withColumn("identity", identity)
-            .withColumn("sort_key", F.concat(url, F.lit(b"\0"), "identity"))
+            .withColumn("sort_key", F.concat(escaped.cast("binary"), F.lit(b"\0\0"), "identity"))
         )
 
     def _revisits(self, index: DataFrame) -> DataFrame:
