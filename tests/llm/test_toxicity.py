@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tickwright.llm.toxicity import WINDOW_BYTES, ToxicityModel
+from tickwright.llm.toxicity import WINDOW_BYTES, ToxicityModel, _dictionaries
 from tickwright.operators.joins import BROADCAST_LIMIT_SETTING
 from tickwright.session import session_settings
 
@@ -58,6 +59,31 @@ def test_an_insult_is_seen_wherever_it_stands(spark, model):
     assert model.measure(documents(spark, texts)).where("toxic_windows = 0").count() == 0
 
 
+def test_every_insult_of_a_large_vocabulary_is_learnt(spark):
+    generator = random.Random(11)
+    insults = ["".join(generator.choices(string.ascii_lowercase, k=11)) for _ in range(900)]
+    toxic = [f"{prose(generator, 8)} {insult}" for insult in insults for _ in range(3)]
+    texts = toxic + [prose(generator, 60) for _ in toxic]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], LABELS)
+    learnt = ToxicityModel.train(documents(spark, texts), labels)
+    assert learnt.measure(documents(spark, insults)).where("toxic_windows = 0").count() == 0
+    unseen = [f"{prose(generator, 8)} {insult}" for insult in insults]
+    plain = [prose(generator, 60) for _ in range(300)]
+    kept = learnt.filter(documents(spark, plain + unseen))
+    assert set(by_id(kept)) == set(range(len(plain)))
+
+
+@pytest.mark.parametrize("stem", ["", "grob"])
+def test_every_entry_of_large_dictionaries_is_found(spark, stem):
+    generator = random.Random(12)
+    words = [stem + "".join(generator.choices(string.ascii_lowercase, k=11)) for _ in range(4000)]
+    segments = [f" {word[:11]}".encode() for word in words]
+    large = ToxicityModel(*_dictionaries(segments[:2000], segments[2000:]))
+    found = by_id(large.measure(documents(spark, map(bytes.decode, segments))))
+    wins = [(found[i].toxic_windows, found[i].ordinary_windows) for i in range(len(words))]
+    assert wins == [(1, 0)] * 2000 + [(0, 1)] * 2000
+
+
 def test_odd_texts_are_not_toxic(spark, model):
     scored = by_id(model.score(documents(spark, ODD_TEXTS)))
     assert [row.predicted for row in scored.values()] == [0] * len(ODD_TEXTS)

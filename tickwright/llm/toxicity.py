@@ -13,6 +13,7 @@ other dictionary gets each segment's near misses, so that only a whole segment w
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cache, partial
 
@@ -32,8 +33,6 @@ SAMPLE_PER_KIND = 8000
 WINDOW_BYTES = 60
 
 _SEGMENT_BYTES = range(5, 13)
-_CANDIDATES = 2048
-_MAX_SEGMENTS = 384
 _MIN_LIFT = 12
 # A segment must cover this many documents, and this share of the sample.
 _MIN_COVER, _MIN_COVERED_SHARE = 1.0, 0.001
@@ -41,18 +40,21 @@ _COST_OF_OTHER_USE = 0.25
 _PLAIN = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Zeros after a window let the search reach its last bytes, and keep it from being stored raw.
 _PADDING = 24
-# All content lies one to two such distances before a window, where every match costs the same.
-_DISTANCE = 1 << 14
+_MIN_DISTANCE = 1 << 14
 
 
 def _compressed_sizes(dictionary: bytes, windows: np.ndarray) -> np.ndarray:
+    # The tables hold the whole dictionary, and the search passes all entries that begin alike.
+    content, shortest = dictionary.rstrip(b"\xff"), _SEGMENT_BYTES[0]
+    alike = Counter(content[start : start + shortest] for start in range(len(content)))
+    table_log = len(dictionary).bit_length()
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
-        min_match=_SEGMENT_BYTES[0],
-        search_log=6,
+        min_match=shortest,
+        search_log=max(6, max(alike.values(), default=0).bit_length() + 1),
         window_log=14,
-        chain_log=15,
-        hash_log=15,
+        chain_log=table_log,
+        hash_log=table_log,
     )
     prepared = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=settings)
@@ -80,8 +82,8 @@ def _openings(batch: pa.Array) -> pa.Array:
     return pa.array(map(list, openings), pa.list_(pa.binary()))
 
 
-def _candidate_bits(candidates: list[bytes], batch: pa.Array) -> pa.Array:
-    """For each text, a bit for each candidate segment that tells whether a word begins with it."""
+def _held_candidates(candidates: list[bytes], batch: pa.Array) -> pa.Array:
+    """For each text, the packed numbers of the candidate segments that a word begins with."""
     numbers = {segment: number for number, segment in enumerate(candidates)}
     heads = {segment[: _SEGMENT_BYTES[0]] for segment in candidates}
 
@@ -89,23 +91,25 @@ def _candidate_bits(candidates: list[bytes], batch: pa.Array) -> pa.Array:
     def found_in(opening: bytes) -> list[int]:
         return [numbers[opening[:size]] for size in _SEGMENT_BYTES if opening[:size] in numbers]
 
-    held = np.zeros((len(batch), _CANDIDATES), bool)
-    for row, openings in enumerate(_openings(batch).to_pylist()):
+    rows = []
+    for openings in _openings(batch).to_pylist():
         likely = (opening for opening in openings if opening[: _SEGMENT_BYTES[0]] in heads)
-        held[row, [number for opening in likely for number in found_in(opening)]] = True
-    return pa.array(map(bytes, np.packbits(held, axis=1)), pa.binary())
+        held = {number for opening in likely for number in found_in(opening)}
+        rows.append(np.array(sorted(held), np.int32).tobytes())
+    return pa.array(rows, pa.binary())
 
 
-def _cover(held: np.ndarray, costs: np.ndarray) -> list[int]:
-    """Greedily pick columns that cover the rows. Each time a row is covered, it counts half."""
-    needs = np.ones(len(held), np.float32)
-    gains, enough = held.sum(axis=0) - costs, max(_MIN_COVER, _MIN_COVERED_SHARE * len(held))
+def _cover(rows: list[bytes], costs: np.ndarray, enough: float) -> list[int]:
+    """Greedily pick candidates until none gains ``enough``. Each cover of a row counts half."""
+    held = [np.frombuffer(row, np.int32) for row in rows]
+    numbers, ends = np.frombuffer(b"".join(rows), np.int32), np.cumsum(list(map(len, held)))
+    needs, gains = np.ones(len(held)), np.bincount(numbers, minlength=len(costs)) - costs
     picked: list[int] = []
-    while len(picked) < _MAX_SEGMENTS and gains.max(initial=0) >= enough:
+    while gains.max(initial=0) >= enough:
         picked.append(int(gains.argmax()))
-        covered = np.flatnonzero(held[:, picked[-1]])
-        needs[covered] /= 2
-        gains -= needs[covered] @ held[covered]
+        for covered in np.searchsorted(ends, np.flatnonzero(numbers == picked[-1]), "right"):
+            needs[covered] /= 2
+            gains[held[covered]] -= needs[covered]
         gains[picked[-1]] = 0
     return picked
 
@@ -132,24 +136,25 @@ def _segment_uses(sample: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 
 def _telling_segments(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """The toxic and the ordinary segments. The driver gets a row of bits for each sampled text."""
+    """The toxic and the ordinary segments. Only candidates' numbers are collected, not texts."""
     uses, totals = _segment_uses(sample)
 
     def telling(own: str, other: str, texts: DataFrame) -> list[bytes]:
         cost = _COST_OF_OTHER_USE * F.col(other)
-        top = (
+        enough = max(_MIN_COVER, _MIN_COVERED_SHARE * texts.count())
+        # No segment covers more texts than it has uses, so those left out could never be picked.
+        able = (
             uses.where(F.col(own) * totals[other] >= (F.col(other) + 1) * _MIN_LIFT * totals[own])
             .where(F.col(own) > 2)
+            .where(F.col(own) - cost >= enough)
             .sort(cost - F.col(own), F.desc("segment"))
             .select("segment", cost.alias("cost"))
-            .limit(_CANDIDATES)
             .toArrow()
         )
-        candidates = top["segment"].to_pylist()
-        bits = text_function(partial(_candidate_bits, candidates), "binary")
-        rows = sorted(texts.select(bits("text")).toArrow()[0].to_pylist())
-        held = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8)).reshape(-1, _CANDIDATES)
-        picked = [candidates[i] for i in _cover(held[:, : len(candidates)], top["cost"].to_numpy())]
+        candidates = able["segment"].to_pylist()
+        held = text_function(partial(_held_candidates, candidates), "binary")
+        rows = sorted(texts.select(held("text")).toArrow()[0].to_pylist())
+        picked = [candidates[i] for i in _cover(rows, able["cost"].to_numpy(), enough)]
         # A segment that begins with another adds nothing, and its near misses would cancel it.
         return [segment for segment in picked if sum(map(segment.startswith, picked)) == 1]
 
@@ -159,9 +164,17 @@ def _telling_segments(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
     )
 
 
-def _dictionary(own: list[bytes], other: list[bytes]) -> bytes:
+def _content(own: list[bytes], other: list[bytes]) -> bytes:
     near_misses = [part for segment in other for part in (segment[:-1], segment[1:])]
-    return b"\xff".join([b"", *near_misses, *own]) + b"\xff" * _DISTANCE
+    return b"\xff".join([b"", *near_misses, *own])
+
+
+def _dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """All content lies one to two distances before a window, where every match costs the same."""
+    contents = _content(toxic, ordinary), _content(ordinary, toxic)
+    reach = max(map(len, contents)) + WINDOW_BYTES + _PADDING
+    distance = max(_MIN_DISTANCE, 1 << reach.bit_length())
+    return [content + b"\xff" * distance for content in contents]
 
 
 def _evidence() -> list[Column]:
@@ -228,8 +241,7 @@ class ToxicityModel:
             .select("toxic", "text")
             .distinct()
         )
-        toxic, ordinary = _telling_segments(sample)
-        model = cls(_dictionary(toxic, ordinary), _dictionary(ordinary, toxic))
+        model = cls(*_dictionaries(*_telling_segments(sample)))
         return replace(model, weights=_calibrate(model._measure_labelled(texts, Lookup(labels))))
 
     def _measure_labelled(self, texts: DataFrame, labels: Lookup) -> DataFrame:
