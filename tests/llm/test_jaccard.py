@@ -86,6 +86,29 @@ def test_no_link_is_lost_among_densely_overlapping_sets(spark, monkeypatch, perc
     }
 
 
+def test_the_fringe_of_a_large_group_does_not_meet_all_its_members(spark, monkeypatch):
+    generator, text = random.Random(3), " ".join(f"w{i}" for i in range(28))
+    texts = [edited(generator, text, edits) for edits in [1] * 750 + [4] * 240 + [5] * 10]
+    counts, verified = [], JaccardJoin._verified
+
+    def counted(join, pairs):
+        counts.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
+    labels = assert_components(JaccardJoin(documents(spark, texts), 1), texts, 1, 75)
+    assert labels.count(0) == 990
+    assert sum(counts) < 20 * len(texts)
+
+
+def test_a_single_link_to_the_least_central_member_is_found(spark):
+    generator, words = random.Random(4), [f"w{i}" for i in range(28)]
+    head, tail = " ".join(words[:8]), " ".join(words[8:])
+    texts = [f"{head} {edited(generator, tail, 1)}" for _ in range(100)]
+    texts += [" ".join(["a", "b", "c", *words[3:]]), " ".join(["d", "e", "f", "g", *words[4:]])]
+    assert set(assert_components(JaccardJoin(documents(spark, texts), 1), texts, 1, 75)) == {0}
+
+
 def test_rows_with_repeated_or_null_ids_stay_apart(spark):
     rows = [(5, "a b"), (5, "a b"), (5, "c d"), (None, "a b"), (None, "e"), (-3, "c d"), (9, None)]
     join = JaccardJoin(spark.createDataFrame([(*row, None) for row in rows], DOCUMENTS))

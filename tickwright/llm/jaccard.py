@@ -10,7 +10,8 @@ that small:
    and n-grams that exactly the same documents hold are folded into one weighted *bundle*.
 3. With rare bundles first, a pair can link only if enough of both sets is left from the first
    bundle that they share. That rules out pairs that share mere boilerplate without forming them.
-4. For components, no pair is formed whose documents are known to be connected already.
+4. For components, no pair is formed whose documents are known to be connected already, and a
+   document on the fringe of a group stops looking for partners there once it has joined it.
 
 None of these loses a link. N-grams and bundles are told apart by 64-bit hashes, sets by 128-bit
 ones.
@@ -57,7 +58,9 @@ _BLOCK_BYTES = 6 << 20
 _HOLDERS_PER_MARK = 4
 _CROWDED_MARKS = 64
 _MAX_CROWDED = 1 << 20
-_ANCHOR_GROWTH = 256
+# How many of a bundle's holders its outsiders meet at first, and how that grows with each pass.
+_FIRST_ANCHORS = 32
+_ANCHOR_GROWTH = 8
 
 
 def _shingle_sets(batch: pa.Array, length: int) -> list[np.ndarray]:
@@ -295,50 +298,78 @@ class JaccardJoin:
 
         First each bundle's holders meet its most central one, which connects most of a group. A
         link that is still missing has an end outside the largest component among its bundle's
-        holders, so these outsiders are the next anchors. Where there are many, some go first to
-        absorb the rest.
+        holders. These outsiders meet ever more of the holders, central ones first, until they have
+        joined that component or met them all. So the pairs of one that links with some share of a
+        group do not grow in number with the group.
         """
         prefixes = self._prefixes()
         central = F.struct(F.col("size") - F.col("reach"), "row_key", "size", "reach", "root")
         hubs = prefixes.groupBy("bundle").agg(F.min(central).alias("hub")).select("bundle", "hub.*")
         roots = component_roots(self._verified(self._meetings(prefixes, hubs)), "anchor", "row_key")
 
-        quota = _ANCHOR_GROWTH
+        quota = _FIRST_ANCHORS
         while True:
-            contested, measured = checkpointed_with(self._contested(roots), most=F.max("outsiders"))
+            contested, measured = checkpointed_with(
+                self._contested(prefixes, roots), most=F.max("holders")
+            )
             if measured["most"] is None:
                 return roots
-            in_turn = F.pmod(F.xxhash64("row_key"), F.col("outsiders")) < quota
-            anchors = contested.where((F.col("root") != F.col("largest")) & in_turn)
-            links = self._verified(self._meetings(contested, anchors)).select("anchor", "row_key")
-            roots = component_roots(roots.union(links), "node", "root")
+            links = self._verified(self._outsider_meetings(contested, quota))
+            roots = component_roots(roots.union(links.select("anchor", "row_key")), "node", "root")
             if measured["most"] <= quota:
                 return roots
+            prefixes = contested.where(F.col("holders") > quota).select(prefixes.columns)
             quota *= _ANCHOR_GROWTH
 
-    def _contested(self, roots: DataFrame) -> DataFrame:
-        """The prefixes that may still link two components, with the figures of their bundle."""
+    def _outsider_meetings(self, contested: DataFrame, quota: int) -> DataFrame:
+        """Each bundle's outsiders with about ``quota`` holders. The fewer are the anchors."""
+        outside, in_turn = F.col("root") != F.col("largest"), F.col("place") < quota
+        many_outside = F.col("outsiders") > quota
+        return self._meetings(
+            contested.where(F.when(many_outside, outside).otherwise(in_turn)),
+            contested.where(F.when(many_outside, in_turn).otherwise(outside)),
+        )
+
+    @staticmethod
+    def _contested(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
+        """The prefixes that may still link two components, with the figures of their bundle.
+
+        A ``place`` lies below the number of ``holders``, and is low for central ones. Equally
+        central ones draw lots, so that no task has to sort all the holders of a bundle.
+        """
         labelled = checkpointed(
-            self._prefixes()
-            .join(roots.toDF("row_key", "known"), "row_key", "left")
+            prefixes.join(roots.toDF("row_key", "known"), "row_key", "left")
             .withColumn("root", F.coalesce("known", "root"))
+            .withColumn("slack", F.col("reach") - F.col("size"))
             .drop("known")
         )
         extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
         bundles = (
             labelled.groupBy("bundle", "root")
-            .agg(F.count("*").alias("holders"), *extremes)
+            .agg(F.count("*").alias("members"), *extremes)
             .groupBy("bundle")
             .agg(
-                F.max(F.struct("holders", "root"))["root"].alias("largest"),
-                (F.sum("holders") - F.max("holders")).alias("outsiders"),
+                F.max(F.struct("members", "root"))["root"].alias("largest"),
+                F.sum("members").alias("holders"),
+                (F.sum("members") - F.max("members")).alias("outsiders"),
                 *extremes,
             )
             .where("outsiders > 0 AND size <= reach")
             .withColumnsRenamed({"size": "least_size", "reach": "most_reach"})
         )
-        contested = spread_join(labelled, bundles, ["bundle"], "row_key")
-        return contested.where("size <= most_reach AND least_size <= reach")
+        central_first = Window.partitionBy("bundle").orderBy(F.desc("slack"))
+        levels = (
+            labelled.groupBy("bundle", "slack")
+            .agg(F.count("*").alias("tied"))
+            .join(bundles, "bundle")
+            .withColumn("ahead", F.sum("tied").over(central_first) - F.col("tied"))
+        )
+        lot = F.shiftrightunsigned(F.xxhash64("row_key"), 48) / (1 << 16)
+        return (
+            spread_join(labelled, levels, ["bundle", "slack"], "row_key")
+            .where("size <= most_reach AND least_size <= reach")
+            .withColumn("place", F.col("ahead") + F.floor(lot * F.col("tied")))
+        )
 
     def _members(self, roots: DataFrame | None = None) -> DataFrame:
         """Every row with its ``leader``: its set's representative, or the root that this has."""
