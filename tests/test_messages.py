@@ -183,6 +183,44 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
     assert judged == {text: _is_json_object(text) for text in texts}
 
 
+def test_usual_messages_are_decoded_without_variants(spark, monkeypatch):
+    def unreadable(_, members):
+        return strict_object(F.lit(""), members)
+
+    monkeypatch.setattr("tickwright.operators.messages.strict_object", unreadable)
+    payloads = [
+        '{"symbol":"Ä b ","price":1.5,"timestamp":5,"event_time":"2025-03-09T02:00:00","volume":2}',
+        ' { "volume": null, "price": 7, "event_time": "2025-03-09T02:00:00Z", "low": -0.5,\n'
+        '"venue": "x}", "live": true, "timestamp": "-5", "symbol": "", "price": "0.000000005" } ',
+    ]
+    rows = decode_messages(table_of(spark, TOPIC_RECORDS, [record(0, each) for each in payloads]))
+    expected = [("Ä b ", amount(1.5), 5, START, 2), ("", amount("1e-8"), -5, START, None)]
+    assert_same_rows(accepted(rows).select(*TICK_VALUES), expected)
+
+
+def test_flat_messages_decode_as_they_do_through_variants(spark, monkeypatch):
+    values = [*_VALID_MEMBERS.values(), *(text for _, text, _ in MESSAGE_MEMBERS if text)]
+    values += ["-0", "-0.0", "5.0", '"5.00"', "true", '"\\u0041"', '" 1"', "[]"]
+    values += ["9" * 18, "9" * 19]
+    keys = [*_VALID_MEMBERS, "high", "trades", "Price", "pric\\u0065", "unreadable", ""]
+    chance, payloads = random.Random(2), [None, "", "{}"]
+    for _ in range(4000):
+        members = chance.sample(list(_VALID_MEMBERS.items()), chance.choice([4, 5, 5, 5]))
+        for _ in range(chance.randrange(3)):
+            members.append((chance.choice(keys), chance.choice(values)))
+        text = "{" + ", ".join(f'"{key}": {value}' for key, value in members) + "}"
+        cut, inserted = chance.randrange(len(text) + 1), chance.choice('{}[],:"\\ 0.e-\t\n\f')
+        payloads += [text, text[:cut] + inserted + text[cut + chance.randrange(2) :]]
+    records = table_of(spark, TOPIC_RECORDS, [record(*each) for each in enumerate(payloads)])
+
+    def decode() -> list:
+        return [sorted(decode_messages(records, figures).collect()) for figures in (False, True)]
+
+    found = decode()
+    monkeypatch.setattr("tickwright.operators.messages.is_flat", lambda _: F.lit(False))
+    assert found == decode()
+
+
 def test_exported_messages_decode_to_the_same_ticks(spark, market, tmp_path):
     ticks = table_of(spark, TICKS, market[TICKS]).where(F.length("symbol") <= MAX_SYMBOL_LENGTH)
     messages = export_messages(ticks, str(tmp_path / "topic"))
