@@ -139,6 +139,12 @@ def test_separate_commands_share_a_store(run, store):
     assert dict(line.split()[:2] for line in lines).items() >= totals.items()
 
 
+def test_sql_leaves_no_view_that_hides_the_catalog(spark, run):
+    run("init STORE TICKS")
+    assert "|2 " in run("sql STORE --statement 'SELECT count(*) FROM ticks'")
+    assert spark.sql("SHOW VIEWS").where("isTemporary").collect() == []
+
+
 def test_scheduled_commands_use_the_store_s_own_tables(run):
     run("init STORE TICKS")
     assert json.loads(run("cycle STORE NOW"))["stored_candles_5min"] == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,12 @@ def panels(
 
 def sql(store: PriceStore, statement: str, output: str | None = None, rows: int = 20) -> None:
     """Run SQL on the store's tables, and print the first rows or write all of them."""
-    for table in store.main_tables():
-        table.read().createOrReplaceTempView(table.name)
-    _deliver(store.spark.sql(statement), output, rows)
+    with ExitStack() as views:
+        for table in store.main_tables():
+            table.read().createOrReplaceTempView(table.name)
+            # Left in the session, it would hide the catalog's table of the same name.
+            views.callback(store.spark.catalog.dropTempView, table.name)
+        _deliver(store.spark.sql(statement), output, rows)
 
 
 COMMANDS = (monitor, report, panels, sql)
